@@ -1,0 +1,10 @@
+"""Numbers inside SQL text.
+
+Projections over some sixty feature columns are written as SQL text, because building them from
+`Column` objects takes a call into the JVM for every node.
+"""
+
+
+def double(value: float) -> str:
+    """The SQL literal that stands for exactly this finite double."""
+    return f"{float(value)!r}D"

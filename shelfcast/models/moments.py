@@ -1,0 +1,103 @@
+"""Counts, means and co-deviations of columns: all that a linear model needs to know of its rows.
+
+Their size depends only on the number of columns, and those of two sets of rows add up. So one pass
+over the rows serves any number of penalties, periods or groups, and only summaries are shuffled.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shelfcast.models.base import as_matrix, ship_with_tasks
+
+# The summaries of a group's partitions are merged into at most this many.
+_MERGED_PARTS = 256
+# A task hands its summaries on once it holds this many groups.
+_GROUPS_PER_TASK = 1024
+
+
+@dataclass(frozen=True)
+class Moments:
+    """`scatter` sums the products of deviations from the mean, which stays accurate for large ids."""
+
+    count: int = 0
+    mean: np.ndarray | None = None
+    scatter: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "Moments":
+        mean = matrix.mean(axis=0)
+        centred = matrix - mean
+        return cls(len(matrix), mean, centred.T @ centred)
+
+    @classmethod
+    def from_records(cls, records: Iterable[Mapping[str, Any]]) -> "Moments":
+        total = cls()
+        for record in records:
+            mean = np.frombuffer(record["mean"])
+            total += cls(record["count"], mean, np.frombuffer(record["scatter"]).reshape(len(mean), len(mean)))
+        return total
+
+    def record(self) -> dict[str, Any]:
+        return {"count": self.count, "mean": self.mean.tobytes(), "scatter": self.scatter.tobytes()}
+
+    def __add__(self, other: "Moments") -> "Moments":
+        if not self.count or not other.count:
+            return self if self.count else other
+        count = self.count + other.count
+        step = other.mean - self.mean
+        between = np.outer(step, step) * (self.count * other.count / count)
+        return Moments(count, self.mean + step * (other.count / count), self.scatter + other.scatter + between)
+
+
+def moment_records(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """A bounded number of records for each value of `key`, which `Moments.from_records` adds up."""
+    schema = StructType([rows.schema[key]]).add("count", "long").add("mean", "binary").add("scatter", "binary")
+    arrow_schema = to_arrow_schema(schema)
+
+    def as_batch(groups: Mapping[Any, Moments]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{key: name, **part.record()} for name, part in groups.items()], arrow_schema)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = defaultdict(Moments)
+        for batch in batches:
+            matrix, keys = as_matrix(batch, columns), batch.column(key).dictionary_encode()
+            indices = keys.indices.to_numpy()
+            for index, name in enumerate(keys.dictionary.to_pylist()):
+                groups[name] += Moments.of(matrix[indices == index])
+            if len(groups) >= _GROUPS_PER_TASK:
+                yield as_batch(groups)
+                groups.clear()
+        if groups:
+            yield as_batch(groups)
+
+    def merge(parts: pa.Table) -> pa.Table:
+        records = parts.to_pylist()
+        return pa.Table.from_batches([as_batch({records[0][key]: Moments.from_records(records)})])
+
+    return (
+        rows.selectExpr(*dict.fromkeys([key, *columns]))
+        .mapInArrow(summarise, schema)
+        .withColumn("part", F.spark_partition_id() % _MERGED_PARTS)
+        .groupBy(key, "part")
+        .applyInArrow(merge, schema)
+    )
+
+
+def collect_moments(rows: DataFrame, columns: Sequence[str], key: str) -> Mapping[Any, Moments]:
+    """The moments for each of the few values of `key`, such as splits. A value without rows has empty ones."""
+    groups = defaultdict(Moments)
+    for record in moment_records(rows, columns, key).collect():
+        groups[record[key]] += Moments.from_records([record])
+    return groups
+
+
+ship_with_tasks(__name__)
