@@ -1,10 +1,14 @@
 """Numbers inside SQL text.
 
 Projections over some sixty feature columns are written as SQL text, because building them from
-`Column` objects takes a call into the JVM for every node.
+`Column` objects takes several calls into the JVM for every node.
 """
 
+from math import isfinite
 
-def double(value: float) -> str:
-    """The SQL literal that stands for exactly this finite double."""
-    return f"{float(value)!r}D"
+
+def double(value: float | None) -> str:
+    """The SQL expression that stands for exactly this double."""
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"{float(value)!r}D" if isfinite(value) else f"CAST('{value}' AS DOUBLE)"

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 MISSING_TEXTS = ("", "<NULL>")
 
 # The formats of the exports: "01.02.2020 9:05:00", "СК000007", "12" or "12.0", and "-1.5".
-_TIME = r"\A\d\d?\.\d\d?\.(?:19|20)\d\d (?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
+_TIME = r"\A(\d{1,2})\.(\d{1,2})\.((?:19|20)\d\d)( \d{1,2}:\d{1,2}:\d{1,2})\z"
 _CODE = r"(?s)\A..-?\d{1,18} *\z"
 _INTEGER = r"\A-?\d{1,18}(?:\.0)?\z"
 _DECIMAL = r"\A-?\d{1,18}(?:\.\d*)?\z"
@@ -39,14 +39,12 @@ def parse_text(text: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """A day-first time without a zone.
 
-    The fields are put in ISO order and cast. That is faster than a date-time pattern, and it
-    refuses a day such as 31 February under every parser policy of the session.
+    One match checks the layout and puts the fields in ISO order; of any other text it leaves two
+    dashes. The cast then refuses days and hours that do not exist. Unlike a date-time pattern, this
+    depends on neither the time zone nor the parser policy of the session.
     """
-    day = F.substring_index(text, ".", 1)
-    month = F.substring_index(F.substring_index(text, ".", 2), ".", -1)
-    year = F.substring_index(F.substring_index(text, " ", 1), ".", -1)
-    iso = F.concat_ws(" ", F.concat_ws("-", year, month, day), F.substring_index(text, " ", -1))
-    return F.when(text.rlike(_TIME), iso.try_cast("timestamp_ntz"))
+    iso = F.regexp_replace(text, f"{_TIME}|(?s:.+)", "$3-$2-$1$4")
+    return F.nullif(iso, F.lit("--")).try_cast("timestamp_ntz")
 
 
 def is_code(text: Column) -> Column:

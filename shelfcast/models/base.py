@@ -1,14 +1,16 @@
 """What the models have in common."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.session import small_table
+from shelfcast.sources.schemas import Schema
 
 
 class Model(Protocol):
@@ -33,10 +35,17 @@ def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str], dtype: ty
     return matrix
 
 
-def ranked(features: DataFrame, measure: str = "importance") -> DataFrame:
-    """Add `importance_rank`, from 1 for the greatest measure, to a table with one row per feature."""
-    order = Window.orderBy(F.desc(measure), "feature")
-    return features.withColumn("importance_rank", F.row_number().over(order))
+def stable_label(label: str) -> str:
+    """The column as `label`, rounded so that totals which differ only by their order of addition are equal."""
+    return f"rint({label} * 1e9) / 1e9 AS label"
+
+
+def ranking(spark: SparkSession, rows: Iterable[Sequence], schema: Schema, measure: str = "importance") -> DataFrame:
+    """A table of one named row per feature, with `importance_rank` from 1 for the greatest measure. Ties go by name."""
+    place = list(schema).index(measure)
+    ordered = sorted(rows, key=lambda row: (-row[place], row[0]))
+    ranked = [(*row, rank) for rank, row in enumerate(ordered, start=1)]
+    return small_table(spark, ranked, {**schema, "importance_rank": "int"})
 
 
 ship_with_tasks(__name__)

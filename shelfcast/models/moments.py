@@ -58,46 +58,54 @@ class Moments:
         return Moments(count, self.mean + step * (other.count / count), self.scatter + other.scatter + between)
 
 
-def moment_records(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    """A bounded number of records for each value of `key`, which `Moments.from_records` adds up."""
-    schema = StructType([rows.schema[key]]).add("count", "long").add("mean", "binary").add("scatter", "binary")
+def moment_records(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """A bounded number of records for each value of `keys`, which `Moments.from_records` adds up."""
+    rows = rows.selectExpr(*dict.fromkeys([*keys, *columns]))
+    schema = StructType([rows.schema[key] for key in keys]).add("count", "long").add("mean", "binary").add("scatter", "binary")
     arrow_schema = to_arrow_schema(schema)
 
-    def as_batch(groups: Mapping[Any, Moments]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{key: name, **part.record()} for name, part in groups.items()], arrow_schema)
+    def as_table(groups: Mapping[tuple, Moments]) -> pa.Table:
+        return pa.Table.from_pylist([dict(zip(keys, key)) | part.record() for key, part in groups.items()], arrow_schema)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = defaultdict(Moments)
         for batch in batches:
-            matrix, keys = as_matrix(batch, columns), batch.column(key).dictionary_encode()
-            indices = keys.indices.to_numpy()
-            for index, name in enumerate(keys.dictionary.to_pylist()):
-                groups[name] += Moments.of(matrix[indices == index])
+            matrix = as_matrix(batch, columns)
+            for key, places in _places_by_key(batch, keys):
+                groups[key] += Moments.of(matrix[places])
             if len(groups) >= _GROUPS_PER_TASK:
-                yield as_batch(groups)
+                yield from as_table(groups).to_batches()
                 groups.clear()
-        if groups:
-            yield as_batch(groups)
+        yield from as_table(groups).to_batches()
 
     def merge(parts: pa.Table) -> pa.Table:
         records = parts.to_pylist()
-        return pa.Table.from_batches([as_batch({records[0][key]: Moments.from_records(records)})])
+        return as_table({tuple(records[0][key] for key in keys): Moments.from_records(records)})
 
-    return (
-        rows.selectExpr(*dict.fromkeys([key, *columns]))
-        .mapInArrow(summarise, schema)
-        .withColumn("part", F.spark_partition_id() % _MERGED_PARTS)
-        .groupBy(key, "part")
-        .applyInArrow(merge, schema)
-    )
+    parts = rows.mapInArrow(summarise, schema).selectExpr("*", f"spark_partition_id() % {_MERGED_PARTS} AS part")
+    return parts.groupBy(*keys, "part").applyInArrow(merge, schema)
 
 
 def collect_moments(rows: DataFrame, columns: Sequence[str], key: str) -> Mapping[Any, Moments]:
     """The moments for each of the few values of `key`, such as splits. A value without rows has empty ones."""
+    return by_key(moment_records(rows, columns, [key]).collect(), key)
+
+
+def by_key(records: Iterable[Mapping[str, Any]], key: str) -> Mapping[Any, Moments]:
     groups = defaultdict(Moments)
-    for record in moment_records(rows, columns, key).collect():
+    for record in records:
         groups[record[key]] += Moments.from_records([record])
     return groups
 
 
+def _places_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray | slice]]:
+    if not keys:
+        yield (), slice(None)
+        return
+    places = pa.table({key: batch[key] for key in keys} | {"place": np.arange(batch.num_rows)})
+    groups = places.group_by(keys, use_threads=False).aggregate([("place", "list")])
+    for key, members in zip(groups.select(keys).to_pylist(), groups["place_list"]):
+        yield tuple(key.values()), members.values.to_numpy()
+
+
 ship_with_tasks(__name__)

@@ -9,19 +9,15 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.errors import EmptySplitError
 from shelfcast.functions.literals import double
-from shelfcast.models.base import ranked, ship_with_tasks
-from shelfcast.models.moments import Moments, collect_moments
-from shelfcast.session import small_table
+from shelfcast.models.base import ranking, ship_with_tasks
+from shelfcast.models.moments import Moments, moment_records
+from shelfcast.settings import CONSTANT_TOLERANCE
 from shelfcast.sources.files import Files
 from shelfcast.sources.schemas import require_columns
 
-# A column whose deviation is at most this share of its mean is constant but for rounding errors.
-CONSTANT_TOLERANCE = 1e-9
-
 
 def deviations(moments: Moments) -> np.ndarray:
     """The population deviation of each column, and 0 for a constant one."""
@@ -50,7 +46,7 @@ def rmse_on(rows: Moments, train: Moments, slope: np.ndarray) -> float | None:
 
 
 def _moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    moments = collect_moments(rows.withColumn("all_rows", F.lit(0)), columns, "all_rows")[0]
+    moments = Moments.from_records(moment_records(rows, columns, []).collect())
     if not moments.count:
         raise EmptySplitError("there are no rows to fit on")
     return moments
@@ -73,11 +69,12 @@ class Scaler:
         scales = [float(deviation) or 1.0 for deviation in deviations(moments)[: len(features)]]
         return cls(list(features), moments.mean[: len(features)].tolist(), scales)
 
-    def expressions(self) -> list[str]:
-        """The standardised features, as SQL."""
+    def expressions(self, weights: Sequence[float] | None = None) -> list[str]:
+        """The standardised features as SQL, each times its weight if any are given."""
+        factors = np.divide(1.0 if weights is None else weights, self.scales)
         return [
-            f"(({name} - {double(mean)}) * {double(1 / scale)})"
-            for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
+            f"({name} - {double(mean)}) * {double(factor)}"
+            for name, mean, factor in zip(self.features, self.means, factors, strict=True)
         ]
 
 
@@ -113,8 +110,7 @@ class RidgeModel:
 
     def expression(self) -> str:
         """The prediction, as SQL."""
-        terms = [f"{value} * {double(weight)}" for value, weight in zip(self.scaler.expressions(), self.weights)]
-        return " + ".join([double(self.intercept), *terms])
+        return " + ".join([double(self.intercept), *self.scaler.expressions(self.weights)])
 
     def predict(self, rows: DataFrame, keep: Sequence[str], output: str) -> DataFrame:
         require_columns(rows, self.features, "the table to score")
@@ -123,7 +119,7 @@ class RidgeModel:
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features with their signed `weight`, ranked by its size."""
         rows = [(name, weight, abs(weight)) for name, weight in zip(self.features, self.weights)]
-        return ranked(small_table(spark, rows, "feature string, weight double, importance double"))
+        return ranking(spark, rows, {"feature": "string", "weight": "double", "importance": "double"})
 
 
 ship_with_tasks(__name__)

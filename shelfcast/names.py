@@ -18,6 +18,8 @@ MODEL = "model_name"
 # The quantity of an order line; in a weekly table, the week's total and so the label.
 QUANTITY = "item_cnt_day"
 FORECAST = "item_cnt_week"
+ACTUAL = "actual"
+ERROR = "forecast_error"
 
 SKU = [ITEM, VARIANT]
 SERIES = [WAREHOUSE, *SKU]
@@ -25,21 +27,31 @@ CELL = [WEEK, *SERIES]
 # Lead times are planned and measured per route, from a manufacturer to a warehouse.
 ROUTE = [WAREHOUSE, MANUFACTURER]
 CATALOG_VALUES = [PRICE, MANUFACTURER, CATEGORY]
+CATALOG_ENTRY = [*SKU, MANUFACTURER, CATEGORY, PRICE]
+ORDER_LINE = [ORDERED_AT, *CELL, QUANTITY]
+DEMAND = [*CELL, QUANTITY, PRICE, LINES]
 PANEL = [*CELL, QUANTITY, *CATALOG_VALUES, DELIVERY]
 
 TRAIN = "train"
 VALIDATION = "validation"
 TEST = "test"
 
+BASE_MODELS = ("ridge", "boosted", "forest")
+STACK = "stack"
+
 # An encoding is a measure of the week's order lines that share a cell's SKU, warehouse or category.
-ENCODING_KEYS = [PACKED_SKU, WAREHOUSE, CATEGORY]
-ENCODING_MEASURES = ["avg_item_price", "sum_item_cnt_day", "avg_item_cnt_day"]
+ENCODING_KEYS = (PACKED_SKU, WAREHOUSE, CATEGORY)
+ENCODING_MEASURES = ("avg_item_price", "sum_item_cnt_day", "avg_item_cnt_day")
 ENCODINGS = [f"{key}_{measure}" for key in ENCODING_KEYS for measure in ENCODING_MEASURES]
 LAGGED = (*ENCODINGS, QUANTITY)
 
 
+def prediction_name(model: str) -> str:
+    return f"{model}_pred"
+
+
 def lag_name(column: str, lag: int) -> str:
-    return f"{column}_lag_{lag}"
+    return f"{column}_lag_{lag}" if lag else column
 
 
 def lag_names(lags: Sequence[int], columns: Sequence[str] = LAGGED) -> list[str]:

@@ -1,6 +1,6 @@
 """From raw orders, catalogue and planned lead times to typed tables without missing values."""
 
-from typing import Literal
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,11 @@ from shelfcast.functions.parsing import (
 )
 from shelfcast.functions.periods import week_number
 from shelfcast.names import (
-    CATEGORY,
-    DELIVERY,
+    CATALOG_ENTRY,
+    CATALOG_VALUES,
     ITEM,
-    MANUFACTURER,
+    ORDER_LINE,
     ORDERED_AT,
-    PRICE,
     QUANTITY,
     SKU,
     VARIANT,
@@ -29,43 +28,37 @@ from shelfcast.names import (
     WEEK,
 )
 from shelfcast.operators.columns import compute_once
-
-MissingPolicy = Literal["drop", "zero"]
+from shelfcast.settings import MissingPolicy
 
 
 def missing_to_null(rows: DataFrame, missing: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
     """Turn NaN, infinite numbers and the `missing` texts into null, in every column."""
+    columns = [(field, F.col(field.name)) for field in rows.schema]
     return rows.withColumns(
-        {field.name: F.when(has_value(F.col(field.name), field.dataType, missing), F.col(field.name)) for field in rows.schema}
+        {field.name: F.when(has_value(column, field.dataType, missing), column) for field, column in columns}
     )
 
 
 def handle_missing(rows: DataFrame, policy: MissingPolicy) -> DataFrame:
     """Drop the rows that lack a value, or put zero in place of each missing number and text."""
-    if policy == "zero":
-        return missing_to_null(rows).na.fill(0).na.fill("0")
-    for field in rows.schema:
-        rows = rows.where(has_value(F.col(field.name), field.dataType))
-    return rows
+    marked = missing_to_null(rows)
+    return marked.na.fill(0).na.fill("0") if policy == "zero" else marked.na.drop()
 
 
-def clean_orders(orders: DataFrame, incomplete: MissingPolicy = "drop") -> DataFrame:
-    """Typed order lines with their week. Repeats, returns and extreme quantities stay.
+def clean_orders(orders: DataFrame, incomplete: MissingPolicy = "drop", keep: Sequence[str] = ()) -> DataFrame:
+    """Typed order lines with their week and the `keep` columns. Repeats, returns and extreme quantities stay.
 
     A line without a readable time, item or warehouse is always dropped. `incomplete` decides about
     one that lacks its variant or its quantity.
     """
-    lines = handle_missing(orders.select("order_date", WAREHOUSE, ITEM, VARIANT, QUANTITY), incomplete)
-    lines = lines.where(is_code(F.col(WAREHOUSE)) & is_code(F.col(ITEM)))
-    lines = compute_once(lines, {ORDERED_AT: parse_time(F.col("order_date"))})
-    return lines.where(F.col(ORDERED_AT).isNotNull()).select(
-        ORDERED_AT,
-        week_number(F.col(ORDERED_AT)).alias(WEEK),
-        code_number(F.col(WAREHOUSE)).alias(WAREHOUSE),
-        code_number(F.col(ITEM)).alias(ITEM),
-        VARIANT,
-        QUANTITY,
-    )
+    warehouse, item = F.col(WAREHOUSE), F.col(ITEM)
+    lines = orders.selectExpr("order_date", WAREHOUSE, ITEM, VARIANT, QUANTITY, *keep)
+    if incomplete == "zero":
+        lines = handle_missing(lines, "zero")
+    lines = lines.where(f"{VARIANT} IS NOT NULL").where(is_finite(F.col(QUANTITY)) & is_code(warehouse) & is_code(item))
+    lines = compute_once(lines, {ORDERED_AT: parse_time(F.col("order_date"))}).where(f"{ORDERED_AT} IS NOT NULL")
+    typed = {WEEK: week_number(F.col(ORDERED_AT)), WAREHOUSE: code_number(warehouse), ITEM: code_number(item)}
+    return lines.withColumns(typed).selectExpr(*ORDER_LINE, *keep)
 
 
 def rejected_orders(orders: DataFrame) -> DataFrame:
@@ -92,11 +85,15 @@ def rejected_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def with_number(rows: DataFrame, code: str) -> DataFrame:
+    """The rows whose column `code` can be read, with its number in its place."""
+    text = F.col(code)
+    return rows.where(is_code(text)).withColumn(code, code_number(text))
+
+
 def readable_catalog(catalog: DataFrame) -> DataFrame:
     """The catalogue rows that name an item, without names. Their missing numbers are still missing."""
-    return catalog.where(is_code(F.col(ITEM))).select(
-        code_number(F.col(ITEM)).alias(ITEM), VARIANT, MANUFACTURER, CATEGORY, PRICE
-    )
+    return with_number(catalog, ITEM).selectExpr(*CATALOG_ENTRY)
 
 
 def catalog_entries(catalog: DataFrame) -> DataFrame:
@@ -109,11 +106,18 @@ def clean_catalog(catalog: DataFrame) -> DataFrame:
 
     Of several entries, the greatest by price, then manufacturer, then category wins as a whole.
     """
-    winners = catalog_entries(catalog).groupBy(*SKU).agg(F.max(F.struct(PRICE, MANUFACTURER, CATEGORY)).alias("entry"))
-    return winners.select(*SKU, f"entry.{MANUFACTURER}", f"entry.{CATEGORY}", f"entry.{PRICE}")
+    return greatest_per_key(catalog_entries(catalog), SKU, CATALOG_VALUES)
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's greatest row by the `order` columns, which must be all the others.
+
+    As an aggregate, and unlike a ranking window, this thins out a hot key before the shuffle.
+    """
+    winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({', '.join(order)})) AS winner"))
+    return winners.selectExpr(*[name if name in keys else f"winner.{name}" for name in rows.columns])
 
 
 def delivery_entries(delivery_times: DataFrame) -> DataFrame:
     """The complete rows of the lead-time lookup. A route may still be listed several times."""
-    complete = handle_missing(delivery_times, "drop").where(is_code(F.col(WAREHOUSE)))
-    return complete.select(code_number(F.col(WAREHOUSE)).alias(WAREHOUSE), MANUFACTURER, DELIVERY)
+    return handle_missing(with_number(delivery_times, WAREHOUSE), "drop")

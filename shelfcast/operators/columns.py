@@ -1,4 +1,4 @@
-"""Reshaping the columns of a table."""
+"""Small building blocks for grouping a table and reshaping its columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from shelfcast.names import PACKED_SKU, SKU
 
 
+def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """One row per value of `keys`, with a column for each named SQL aggregate."""
+    return rows.groupBy(*keys).agg(*[F.expr(f"{measure} AS {name}") for name, measure in measures.items()])
+
+
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for costly expressions that are filtered on afterwards.
 
@@ -19,6 +24,16 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
+def in_small_methods(value: str) -> str:
+    """The same SQL value, written so that Spark compiles the projection around it as many small methods.
+
+    Whole-stage code generation puts a projection of sixty computed columns into one method, which
+    the JVM needs tens of seconds to compile, or never compiles. It leaves out any projection that
+    holds a lambda.
+    """
+    return f"transform(array({value}), same -> same)[0]"
+
+
 def rename_values(rows: DataFrame, keys: Sequence[str], prefix: str = "", suffix: str = "") -> DataFrame:
     """Put a prefix and a suffix on the name of every column but the keys."""
     return rows.toDF(*[name if name in keys else f"{prefix}{name}{suffix}" for name in rows.columns])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.names import (
     CATALOG_VALUES,
     CELL,
+    DEMAND,
     ENCODING_KEYS,
     ITEM,
     LINES,
@@ -18,10 +19,19 @@ from shelfcast.names import (
     VARIANT,
     WEEK,
 )
+from shelfcast.operators.columns import aggregate
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.outliers import below_cap
 from shelfcast.settings import Caps
 
+_MEAN_LINE_PRICE = f"sum({PRICE} * {LINES}) / sum({LINES})"
+# The mean price, total quantity and mean quantity of order lines, as aggregates over their cells.
+LINE_MEASURES = {
+    "avg_item_price": _MEAN_LINE_PRICE,
+    "sum_item_cnt_day": f"sum({QUANTITY})",
+    "avg_item_cnt_day": f"sum({QUANTITY}) / sum({LINES})",
+}
+
 
 def enrich_orders(lines: DataFrame, catalog: DataFrame, catalog_rows: int) -> DataFrame:
     """Add price, manufacturer and category to every order line; an unlisted SKU gets zeros.
@@ -31,18 +41,23 @@ def enrich_orders(lines: DataFrame, catalog: DataFrame, catalog_rows: int) -> Da
     return _zero_if_unlisted(lookup_join(lines, catalog, SKU, catalog_rows), lines.columns)
 
 
-def attach_catalog(cells: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add price, manufacturer and category to cells. A SKU has few cells, so no key of this join is hot."""
-    return _zero_if_unlisted(cells.join(catalog, SKU, "left"), cells.columns)
+def attach_catalog(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add price, manufacturer and category to totals such as cells. A SKU has few, so no key of this join is hot."""
+    return _zero_if_unlisted(totals.join(catalog, SKU, "left"), totals.columns)
 
 
 def _zero_if_unlisted(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return joined.select(*columns, *CATALOG_VALUES).na.fill(0, CATALOG_VALUES)
+    return joined.selectExpr(*columns, *[f"coalesce({name}, 0) AS {name}" for name in CATALOG_VALUES])
 
 
 def cell_totals(lines: DataFrame) -> DataFrame:
     """The total quantity and the number of lines of every cell that has lines."""
-    return lines.groupBy(*CELL).agg(F.sum(QUANTITY).alias(QUANTITY), F.count("*").alias(LINES))
+    return aggregate(lines, CELL, {QUANTITY: f"sum({QUANTITY})", LINES: "count(*)"})
+
+
+def quantity_counts(lines: DataFrame) -> DataFrame:
+    """How many lines each SKU has of each quantity, which is all that the outlier rules look at."""
+    return aggregate(lines, [*SKU, QUANTITY], {LINES: "count(*)"})
 
 
 def weekly_demand(
@@ -54,42 +69,24 @@ def weekly_demand(
     drops a cell whole. The lines can therefore be totalled before the catalogue is joined, and a
     best seller's lines never meet in one task. All lines of `untrimmed_week` count.
     """
-    exempt = F.lit(False) if untrimmed_week is None else F.col(WEEK) == untrimmed_week
-    cells = cell_totals(lines.where(below_cap(QUANTITY, caps.quantity) | exempt))
-    return attach_catalog(cells, catalog).where(below_cap(PRICE, caps.price) | exempt)
+    exempt = "false" if untrimmed_week is None else f"{WEEK} = {untrimmed_week}"
+    cells = cell_totals(lines.where(f"{below_cap(QUANTITY, caps.quantity)} OR {exempt}"))
+    return attach_catalog(cells, catalog).where(f"{below_cap(PRICE, caps.price)} OR {exempt}")
 
 
 def add_demand(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The demand of two sets of lines together: totals add up, and mean prices are weighted by their lines."""
-    columns = [*CELL, QUANTITY, PRICE, LINES]
-    return (
-        stored.select(*columns)
-        .union(new.select(*columns))
-        .groupBy(*CELL)
-        .agg(F.sum(QUANTITY).alias(QUANTITY), _mean_line_price().alias(PRICE), F.sum(LINES).alias(LINES))
-    )
-
-
-def _mean_line_price() -> Column:
-    return F.sum(F.col(PRICE) * F.col(LINES)) / F.sum(LINES)
+    both = stored.selectExpr(*DEMAND).union(new.selectExpr(*DEMAND))
+    return aggregate(both, CELL, {QUANTITY: f"sum({QUANTITY})", PRICE: _MEAN_LINE_PRICE, LINES: f"sum({LINES})"})
 
 
 def mean_encodings(
-    demand: DataFrame, keys: Sequence[str] = tuple(ENCODING_KEYS), measures: Mapping[str, Column] | None = None
+    demand: DataFrame, keys: Sequence[str] = ENCODING_KEYS, measures: Mapping[str, str] = LINE_MEASURES
 ) -> DataFrame:
     """One row per week, `key_name` and value of that key (`key_id`, and `variant_id` for a SKU).
 
-    The default measures are the mean price, total quantity and mean quantity of the group's order
-    lines; `measures` replaces them by any aggregates over `demand`. One shuffle serves all keys.
+    `measures` names any SQL aggregates over the rows of `weekly_demand`. One shuffle serves all keys.
     """
-    measures = measures or {
-        "avg_item_price": _mean_line_price(),
-        "sum_item_cnt_day": F.sum(QUANTITY),
-        "avg_item_cnt_day": F.sum(QUANTITY) / F.sum(LINES),
-    }
     groups = ", ".join(f"'{key}', {ITEM}, {VARIANT}" if key == PACKED_SKU else f"'{key}', {key}, 0L" for key in keys)
-    return (
-        demand.selectExpr("*", f"stack({len(keys)}, {groups}) AS (key_name, key_id, variant_id)")
-        .groupBy(WEEK, "key_name", "key_id", "variant_id")
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-    )
+    stacked = demand.selectExpr("*", f"stack({len(keys)}, {groups}) AS (key_name, key_id, variant_id)")
+    return aggregate(stacked, [WEEK, "key_name", "key_id", "variant_id"], measures)

@@ -1,82 +1,35 @@
-"""Filling the lags that a series does not have."""
+"""Choosing the values that stand in for the lags that a series does not have."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfcast.functions.literals import double
-from shelfcast.operators.percentiles import exact_percentiles, percentiles_of_counts, value_counts
+from shelfcast.operators.percentiles import ValueCounts
 from shelfcast.session import small_table
 from shelfcast.settings import FILL_RULES, PRODUCTION_FILL_RULES, FillRules
 
-# The rank error of an estimated median is at most the number of values divided by this.
-_SKETCH_ACCURACY = 4_000
+_REPORT = """column_name string, value_count bigint, null_count bigint, mean_value double, median_value double,
+    fill_value double, production_fill_value double"""
 
 
-def fill_method(column: str, rules: FillRules) -> str | None:
-    return next((method for text, method in rules if text in column), None)
+def filled_by(method: str, columns: Sequence[str], rules: FillRules) -> list[str]:
+    """The columns for which the first rule that matches their name asks for `method`."""
+    return [name for name in columns if next((how for text, how in rules if text in name), None) == method]
 
 
-def impute(
-    rows: DataFrame,
-    columns: Sequence[str],
-    rules: FillRules = FILL_RULES,
-    fit_on: DataFrame | None = None,
-    apart: str = "false",
-) -> DataFrame:
-    """Fill the nulls of `columns` with 0 or with the column's exact median, as the rules say.
+def fill_values(columns: Sequence[str], rules: FillRules, medians: Mapping[str, float]) -> dict[str, float]:
+    """What each column that a rule matches is filled with. A column without a median gets 0."""
+    by_median = {name: medians.get(name, 0.0) for name in filled_by("median", columns, rules)}
+    return dict.fromkeys(filled_by("zero", columns, rules), 0.0) | by_median
 
-    Medians are taken over `fit_on`, or over the rows themselves, and are 0 for a column without
-    values. Rows that meet the SQL condition `apart` have medians of their own.
-    """
-    by_median = [column for column in columns if fill_method(column, rules) == "median"]
-    medians = {}
-    if by_median:
-        source = (rows if fit_on is None else fit_on).selectExpr(f"{apart} AS apart", *by_median)
-        found = exact_percentiles(source, by_median, {"median": 0.5}, ["apart"]).collect()
-        medians = {(row.apart, row.column_name): row.median for row in found}
 
-    def filled(column: str) -> str:
-        if column not in columns or fill_method(column, rules) is None:
-            return column
-        inside, outside = (double(medians.get((side, column), 0.0)) for side in (True, False))
-        return f"coalesce({column}, if({apart}, {inside}, {outside})) AS {column}"
-
-    return rows.selectExpr(*[filled(column) for column in rows.columns])
-
-
-def fill_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: its nulls, the mean and median of its values, and what each set of rules fills it with."""
-    counts = value_counts(rows, columns)
-    value, frequency = F.col("value"), F.col("frequency")
-    totals = counts.groupBy("column_name").agg(
-        F.sum(F.when(value.isNull(), frequency)).alias("null_count"),
-        (F.sum(value * frequency) / F.sum(F.when(value.isNotNull(), frequency))).alias("mean_value"),
-    )
-    medians = percentiles_of_counts(counts, ["column_name"], {"median_value": 0.5})
-
-    def fill_value(rules: FillRules) -> Column:
-        by_median = [column for column in columns if fill_method(column, rules) == "median"]
-        return F.when(F.col("column_name").isin(by_median), F.col("median_value"))
-
-    return (
-        small_table(rows.sparkSession, [[column] for column in columns], "column_name string")
-        .join(totals, "column_name", "left")
-        .join(medians, "column_name", "left")
-        .withColumns({"fill_value": fill_value(FILL_RULES), "production_fill_value": fill_value(PRODUCTION_FILL_RULES)})
-        .na.fill(0, ["null_count", "fill_value", "production_fill_value"])
-    )
-
-
-def estimated_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: its numbers of values and nulls, and its median from a sketch. One pass, and no shuffle of rows."""
-    summaries = ", ".join(
-        f"""named_struct(
-            'column_name', '{column}',
-            'value_count', count({column}),
-            'null_count', count(*) - count({column}),
-            'median_value', coalesce(percentile_approx({column}, 0.5, {_SKETCH_ACCURACY}), 0D))"""
-        for column in columns
-    )
-    return rows.selectExpr(f"array({summaries}) AS summaries").select(F.inline("summaries"))
+def fill_report(counts: ValueCounts, columns: Sequence[str], rows: int) -> DataFrame:
+    """For each column of a table of `rows` rows: its values and nulls, and what either set of rules fills it with."""
+    found = counts.summary({"median": 0.5}).collect()
+    values, means, medians = ({row.column_name: row[name] for row in found} for name in ("value_count", "mean_value", "median"))
+    usual, production = (fill_values(columns, rules, medians) for rules in (FILL_RULES, PRODUCTION_FILL_RULES))
+    report = [
+        (name, values.get(name, 0), rows - values.get(name, 0), *[part.get(name) for part in (means, medians, usual, production)])
+        for name in columns
+    ]
+    return small_table(counts.rows.sparkSession, report, _REPORT)

@@ -1,13 +1,8 @@
-"""The values that a series had an exact number of weeks earlier.
-
-Series skip weeks, so a lag is found by its week number and never by counting rows back. Where the
-series has no row in that week, the lag is null.
-"""
+"""The values that a series had an exact number of weeks earlier."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.names import WEEK, lag_name
 
@@ -15,32 +10,11 @@ from shelfcast.names import WEEK, lag_name
 def with_lags(rows: DataFrame, series: Sequence[str], columns: Sequence[str], lags: Sequence[int]) -> DataFrame:
     """Add `<column>_lag_<k>` to a table with one row per series and week.
 
-    All lags share one window, whose partitions hold at most one row for each week of the calendar.
+    Series skip weeks, so a lag is found by its week number and never by counting rows back. Where
+    the series has no row in that week, the lag is null. All lags share one window, whose partitions
+    hold at most one row for each week of the calendar.
     """
     order = f"PARTITION BY {', '.join(series)} ORDER BY {WEEK}"
-    return rows.selectExpr(
-        "*",
-        *[
-            f"first({column}) OVER ({order} RANGE BETWEEN {lag} PRECEDING AND {lag} PRECEDING) AS {lag_name(column, lag)}"
-            for lag in lags
-            for column in columns
-        ],
-    )
-
-
-def lags_from_history(
-    targets: DataFrame, week: int, history: DataFrame, series: Sequence[str], columns: Sequence[str], lags: Sequence[int]
-) -> DataFrame:
-    """Give the series in `targets` their lags for `week` out of a separate table, with one join."""
-    earlier = (
-        history.where(F.col(WEEK).isin([week - lag for lag in lags]))
-        .groupBy(*series)
-        .agg(
-            *[
-                F.expr(f"max({column}) FILTER (WHERE {WEEK} = {week - lag}) AS {lag_name(column, lag)}")
-                for lag in lags
-                for column in columns
-            ]
-        )
-    )
-    return targets.join(earlier, list(series), "left")
+    frames = {lag: f"({order} RANGE BETWEEN {lag} PRECEDING AND {lag} PRECEDING)" for lag in lags}
+    lagged = [f"first({name}) OVER {frames[lag]} AS {lag_name(name, lag)}" for lag in lags for name in columns]
+    return rows.selectExpr("*", *lagged)

@@ -7,18 +7,22 @@ however many receipts it holds. All statistics start from the counts of those da
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import double
 from shelfcast.functions.parsing import parse_code, parse_integer, parse_text, parse_time
 from shelfcast.functions.periods import seconds_between, whole_days
 from shelfcast.names import DELIVERY, FORECAST, MANUFACTURER, ROUTE, WAREHOUSE, WEEK
 from shelfcast.operators.cleaning import delivery_entries
-from shelfcast.operators.columns import compute_once
+from shelfcast.operators.columns import aggregate, compute_once
+from shelfcast.operators.joins import lookup_join
+from shelfcast.session import materialize_and_measure
 from shelfcast.settings import ArrivalMonths
 
 # A receipt's route as the source spells it.
 ROUTE_TEXTS = ["fabricator_name", MANUFACTURER, "warehouse_name", WAREHOUSE]
+TIMES = ["reserved_at", "received_at"]
 STATISTICS = {
     "receipts": "bigint",
     "percentile_50": "double",
@@ -27,95 +31,97 @@ STATISTICS = {
     "min_days": "int",
     "mean_days": "double",
 }
+_MEAN_DAYS = f"sum({DELIVERY} * frequency) / sum(frequency)"
 
 
 def planned_routes(delivery_times: DataFrame) -> DataFrame:
-    """One row per route of the lookup table, with the mean of its entries."""
-    return delivery_entries(delivery_times).groupBy(*ROUTE).agg(F.avg(DELIVERY).alias(DELIVERY))
+    """One row per route of the lookup table, with the mean and the number of its `entries`."""
+    return aggregate(delivery_entries(delivery_times), ROUTE, {DELIVERY: f"avg({DELIVERY})", "entries": "count(*)"})
 
 
 @dataclass(frozen=True)
 class PlannedLeadTimes:
-    """The planned lead time of each route, and the mean over all `entries` for a route that has none."""
+    """The planned lead times of `routes` routes, as one map from warehouse to days for each manufacturer.
 
-    routes: DataFrame
-    entries: int
+    A route that is not planned gets the `fallback`, the mean over all entries of the lookup table.
+    """
+
+    by_manufacturer: DataFrame
+    routes: int
     fallback: float
 
     @classmethod
     def of(cls, delivery_times: DataFrame) -> "PlannedLeadTimes":
-        entries, mean = delivery_entries(delivery_times).agg(F.count("*"), F.avg(DELIVERY)).first()
-        return cls(planned_routes(delivery_times), entries, mean or 0.0)
+        measures = {
+            "planned": f"map_from_entries(collect_list(struct({WAREHOUSE}, {DELIVERY})))",
+            "entries": "sum(entries)",
+            "total": f"sum({DELIVERY} * entries)",
+        }
+        rows = aggregate(planned_routes(delivery_times), [MANUFACTURER], measures)
+        rows, (routes, mean) = materialize_and_measure(rows, "array(sum(size(planned)), sum(total) / sum(entries))")
+        return cls(rows.selectExpr(MANUFACTURER, "planned"), int(routes or 0), mean or 0.0)
+
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """Add what `days` needs to rows that have a manufacturer."""
+        return lookup_join(rows, self.by_manufacturer, [MANUFACTURER], self.routes)
 
-    def by_manufacturer(self, name: str) -> DataFrame:
-        """One row per manufacturer, with the map `name` from warehouse to days."""
-        days = F.map_from_entries(F.collect_list(F.struct(WAREHOUSE, DELIVERY)))
-        return self.routes.groupBy(MANUFACTURER).agg(days.alias(name))
+    @property
+    def days(self) -> str:
+        """The planned lead time, as SQL over joined rows that have a warehouse."""
+        return f"coalesce(planned[{WAREHOUSE}], {double(self.fallback)})"
 
 
 def timed_receipts(receipts: DataFrame) -> DataFrame:
     """Every receipt with its two times and its lead time in seconds and days, null unless both are readable."""
-    times = {name: parse_time(F.col(name)) for name in ("reserved_at", "received_at")}
-    seconds = seconds_between(F.col("reserved_at"), F.col("received_at"))
-    return compute_once(receipts, times).select(
-        *[parse_text(F.col(name)).alias(name) for name in ROUTE_TEXTS],
-        *times,
-        seconds.alias("difference_seconds"),
-        whole_days(seconds).alias(DELIVERY),
-    )
-
-
-def has_both_times() -> Column:
-    return F.col("reserved_at").isNotNull() & F.col("received_at").isNotNull()
+    timed = _with_lead_time(compute_once(receipts, {name: parse_time(F.col(name)) for name in TIMES}))
+    return timed.withColumns({name: parse_text(F.col(name)) for name in ROUTE_TEXTS})
 
 
 def usable_receipts(receipts: DataFrame) -> DataFrame:
     """The receipts whose times and ids can all be read, with warehouse and manufacturer as numbers."""
-    timed = timed_receipts(receipts).where(has_both_times()).select(*ROUTE, "received_at", DELIVERY)
-    numbers = {WAREHOUSE: parse_code(F.col(WAREHOUSE)), MANUFACTURER: parse_integer(F.col(MANUFACTURER))}
-    return compute_once(timed, numbers).na.drop(subset=ROUTE)
+    parsed = {name: parse_time(F.col(name)) for name in TIMES}
+    parsed |= {WAREHOUSE: parse_code(F.col(WAREHOUSE)), MANUFACTURER: parse_integer(F.col(MANUFACTURER))}
+    return _with_lead_time(compute_once(receipts.selectExpr(*parsed), parsed).na.drop())
 
 
-def arrived_in(months: ArrivalMonths) -> Column:
-    start, end = (F.lit(day).cast("timestamp_ntz") for day in (months.start, months.end))
-    return (F.col("received_at") >= start) & (F.col("received_at") < end)
+def _with_lead_time(receipts: DataFrame) -> DataFrame:
+    seconds = seconds_between(*map(F.col, TIMES))
+    return receipts.withColumns({"difference_seconds": seconds, DELIVERY: whole_days(seconds)})
 
 
-def day_counts(receipts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many receipts (`frequency`) each key has of each lead time."""
-    return receipts.groupBy(*keys, DELIVERY).agg(F.count("*").alias("frequency"))
+def arrived_in(months: ArrivalMonths) -> str:
+    """The SQL condition that a receipt arrived in the months."""
+    return f"(received_at >= TIMESTAMP_NTZ '{months.start}' AND received_at < TIMESTAMP_NTZ '{months.end}')"
 
 
-def statistics(percents: Sequence[int] = (50, 90)) -> list[Column]:
-    """Aggregates over `day_counts`: the number of receipts, exact percentiles, and the greatest, least and mean days."""
-    percentiles = F.percentile(DELIVERY, [percent / 100 for percent in percents], F.col("frequency"))
-    return [
-        F.sum("frequency").alias("receipts"),
-        *[percentiles[index].alias(f"percentile_{percent}") for index, percent in enumerate(percents)],
-        F.max(DELIVERY).alias("max_days"),
-        F.min(DELIVERY).alias("min_days"),
-        _mean_days().alias("mean_days"),
-    ]
+def day_counts(receipts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How many receipts (`frequency`) each key has of each lead time."""
+    return aggregate(receipts, [*keys, DELIVERY], {"frequency": "count(*)"})
 
 
-def _mean_days() -> Column:
-    return F.sum(F.col(DELIVERY) * F.col("frequency")) / F.sum("frequency")
+def statistics(percents: Sequence[int] = (50, 90)) -> dict[str, str]:
+    """Aggregates over `day_counts`: the receipts, exact percentiles, and the greatest, least and mean days."""
+    percentiles = f"percentile({DELIVERY}, array({', '.join(double(percent / 100) for percent in percents)}), frequency)"
+    return {
+        "receipts": "sum(frequency)",
+        **{f"percentile_{percent}": f"{percentiles}[{index}]" for index, percent in enumerate(percents)},
+        "max_days": f"max({DELIVERY})",
+        "min_days": f"min({DELIVERY})",
+        "mean_days": _MEAN_DAYS,
+    }
 
 
 def lead_time_statistics(receipts: DataFrame, keys: Sequence[str], percents: Sequence[int] = (50, 90)) -> DataFrame:
-    return day_counts(receipts, keys).groupBy(*keys).agg(*statistics(percents))
+    return aggregate(day_counts(receipts, keys), keys, statistics(percents))
 
 
 def rolling_statistics(receipts: DataFrame, months: int = 3) -> DataFrame:
     """For each route and month with an arrival, the statistics of the `months` that end with that month."""
-    counts = day_counts(receipts.withColumn("month", F.trunc("received_at", "month")), [*ROUTE, "month"])
-    return (
-        counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .groupBy(*ROUTE, F.add_months("month", F.col("age")).alias("report_month"))
-        .agg(*statistics(), F.min("age").alias("age"))
-        .where(F.col("age") == 0)
-        .drop("age")
-    )
+    counts = day_counts(receipts.selectExpr("*", "trunc(received_at, 'month') AS month"), [*ROUTE, "month"])
+    aged = counts.selectExpr("*", f"explode(sequence(0, {months - 1})) AS age")
+    reported = aged.selectExpr("*", "add_months(month, age) AS report_month")
+    measured = aggregate(reported, [*ROUTE, "report_month"], statistics() | {"least_age": "min(age)"})
+    return measured.where("least_age = 0").drop("least_age")
 
 
 def segment_percentiles(receipts: DataFrame) -> DataFrame:
@@ -124,25 +130,19 @@ def segment_percentiles(receipts: DataFrame) -> DataFrame:
     The counts per day are a summary of bounded size, as a quantile sketch is, but have no error.
     """
     segments = f"stack(3, 'fabricator', {MANUFACTURER}, 'warehouse', {WAREHOUSE}, 'all', 0L) AS (segment, segment_id)"
-    keys = ["segment", "segment_id"]
-    measured = lead_time_statistics(receipts.selectExpr(DELIVERY, segments), keys)
-    return measured.select(*keys, "receipts", "percentile_50", "percentile_90")
+    measured = lead_time_statistics(receipts.selectExpr(DELIVERY, segments), ["segment", "segment_id"])
+    return measured.drop("max_days", "min_days", "mean_days")
 
 
 def against_plan(receipts: DataFrame, routes: DataFrame) -> DataFrame:
     """Per route that is planned or has receipts: its planned days, its mean days and how often the plan was missed."""
-    planned = routes.withColumnRenamed(DELIVERY, "planned_days")
-    late = F.when(F.col(DELIVERY) > F.col("planned_days"), F.col("frequency")).otherwise(0)
-    return (
-        day_counts(receipts, ROUTE)
-        .join(planned, ROUTE, "full")
-        .groupBy(*ROUTE, "planned_days")
-        .agg(
-            F.coalesce(F.sum("frequency"), F.lit(0)).alias("receipts"),
-            _mean_days().alias("mean_days"),
-            F.when(F.col("planned_days").isNotNull(), F.sum(late)).alias("late_receipts"),
-        )
-    )
+    planned = routes.selectExpr(*ROUTE, f"{DELIVERY} AS planned_days")
+    measures = {
+        "receipts": "coalesce(sum(frequency), 0)",
+        "mean_days": _MEAN_DAYS,
+        "late_receipts": f"if(planned_days IS NULL, NULL, sum(if({DELIVERY} > planned_days, frequency, 0)))",
+    }
+    return aggregate(day_counts(receipts, ROUTE).join(planned, ROUTE, "full"), [*ROUTE, "planned_days"], measures)
 
 
 def demand_during_delivery(forecasts: DataFrame, planned: PlannedLeadTimes) -> DataFrame:
@@ -150,11 +150,6 @@ def demand_during_delivery(forecasts: DataFrame, planned: PlannedLeadTimes) -> D
 
     `forecasts` has a row per cell with its manufacturer. Negative forecasts and lead times count as 0.
     """
-    per_route = forecasts.groupBy(*ROUTE, WEEK).agg(
-        F.count("*").alias("skus"), F.sum(F.greatest(FORECAST, F.lit(0.0))).alias("weekly_forecast")
-    )
-    return (
-        per_route.join(planned.routes, ROUTE, "left")
-        .na.fill(planned.fallback, [DELIVERY])
-        .withColumn("lead_time_demand", F.col("weekly_forecast") * F.greatest(DELIVERY, F.lit(0.0)) / 7)
-    )
+    per_route = aggregate(forecasts, [*ROUTE, WEEK], {"skus": "count(*)", "weekly_forecast": f"sum(greatest({FORECAST}, 0))"})
+    timed = planned.join_to(per_route).selectExpr(*per_route.columns, f"{planned.days} AS {DELIVERY}")
+    return timed.selectExpr("*", f"weekly_forecast * greatest({DELIVERY}, 0) / 7 AS lead_time_demand")

@@ -1,82 +1,68 @@
-"""Trimming returns and extreme order lines from the history."""
+"""Trimming returns and extreme order lines from the history.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+The rules look only at a line's SKU, quantity and price. Except for the filter itself, everything
+here works on `counts`: rows that each stand for `order_lines` lines alike in those three.
+"""
 
+from pyspark.sql import DataFrame
+
+from shelfcast.functions.literals import double
 from shelfcast.names import CATEGORY, LINES, PRICE, QUANTITY, SKU
-from shelfcast.operators.percentiles import percentiles_of_counts
-from shelfcast.session import materialize
+from shelfcast.operators.columns import aggregate
+from shelfcast.operators.percentiles import ValueCounts
 from shelfcast.settings import Caps, QuantileRule
 
-# The rank error of an estimated cap is at most the number of lines divided by this.
-_SKETCH_ACCURACY = 10_000
-
-
-def below_cap(column: str, cap: float | None) -> Column:
-    return (F.col(column) >= 0) & (F.col(column) < F.lit(cap))
-
-
-def within_caps(caps: Caps) -> Column:
-    return below_cap(QUANTITY, caps.quantity) & below_cap(PRICE, caps.price)
 
+def below_cap(column: str, cap: float | None) -> str:
+    """The SQL condition that a value is neither negative nor as great as the cap."""
+    return f"({column} >= 0 AND {column} < {double(cap)})"
 
-def quantile_caps(lines: DataFrame, rule: QuantileRule = QuantileRule()) -> Caps:
-    """Exact caps from priced order lines. The price cap is taken over the lines that the quantity cap keeps.
 
-    The lines are read once, into the counts of their quantity and price pairs.
-    """
-    pairs = materialize(lines.groupBy(QUANTITY, PRICE).agg(F.count("*").alias("frequency")))
+def within_caps(caps: Caps) -> str:
+    return f"({below_cap(QUANTITY, caps.quantity)} AND {below_cap(PRICE, caps.price)})"
 
-    def percentile(counts: DataFrame, column: str, fraction: float) -> float | None:
-        totals = counts.groupBy(F.col(column).alias("value")).agg(F.sum("frequency").alias("frequency"))
-        return percentiles_of_counts(totals, [], {"percentile": fraction}).first()[0]
 
-    return _caps(pairs, rule, percentile)
-
-
-def estimated_caps(lines: DataFrame, rule: QuantileRule = QuantileRule()) -> Caps:
-    """The caps of `quantile_caps`, from sketches of fixed size and without a shuffle. The lines are read twice."""
+def quantile_caps(counts: DataFrame, rule: QuantileRule = QuantileRule()) -> Caps:
+    """Exact caps by the rule. The price cap is taken over the lines that the quantity cap keeps."""
 
     def percentile(rows: DataFrame, column: str, fraction: float) -> float | None:
-        return rows.agg(F.percentile_approx(column, fraction, _SKETCH_ACCURACY)).first()[0]
-
-    return _caps(lines, rule, percentile)
-
+        return ValueCounts.of(rows, value=column, frequency=LINES).summary({"cap": fraction}).collect()[0].cap
 
-def _caps(rows: DataFrame, rule: QuantileRule, percentile) -> Caps:
-    quantity = percentile(rows, QUANTITY, rule.quantity_fraction)
+    quantity = percentile(counts, QUANTITY, rule.quantity_fraction)
     if quantity is None:
         return Caps(None, None)
     quantity_cap = quantity * rule.quantity_multiple
-    return Caps(quantity_cap, percentile(rows.where(below_cap(QUANTITY, quantity_cap)), PRICE, rule.price_fraction))
+    return Caps(quantity_cap, percentile(counts.where(below_cap(QUANTITY, quantity_cap)), PRICE, rule.price_fraction))
 
 
-def cap_survivors(lines: DataFrame, caps: Caps) -> DataFrame:
-    """One row with the caps and the exact number of lines left after each."""
-    return lines.agg(
-        F.count("*").alias(LINES),
-        F.lit(caps.quantity).cast("double").alias("quantity_cap"),
-        F.count_if(below_cap(QUANTITY, caps.quantity)).alias("after_quantity"),
-        F.lit(caps.price).cast("double").alias("price_cap"),
-        F.count_if(within_caps(caps)).alias("after_price"),
-    )
+def cap_survivors(counts: DataFrame, caps: Caps) -> DataFrame:
+    """One row with the number of lines, the caps, and the number of lines left after each."""
+    measures = {
+        LINES: _lines("true"),
+        "quantity_cap": double(caps.quantity),
+        "after_quantity": _lines(below_cap(QUANTITY, caps.quantity)),
+        "price_cap": double(caps.price),
+        "after_price": _lines(within_caps(caps)),
+    }
+    return aggregate(counts, [], measures)
 
 
-def compare_caps(lines: DataFrame, fixed: Caps, quantile: Caps) -> DataFrame:
+def compare_caps(counts: DataFrame, fixed: Caps, quantile: Caps) -> DataFrame:
     """Per category, the lines that each pair of caps keeps and the SKUs of which it keeps nothing."""
-    by_fixed, by_quantile = within_caps(fixed), within_caps(quantile)
-    per_sku = lines.groupBy(CATEGORY, *SKU).agg(
-        F.count("*").alias("lines"),
-        F.count_if(by_fixed).alias("fixed"),
-        F.count_if(by_quantile).alias("quantile"),
-        F.count_if(by_fixed & by_quantile).alias("shared"),
-    )
-    return per_sku.groupBy(CATEGORY).agg(
-        F.sum("lines").alias(LINES),
-        F.sum("fixed").alias("kept_fixed"),
-        F.sum("quantile").alias("kept_quantile"),
-        F.sum("shared").alias("kept_both"),
-        F.count("*").alias("skus"),
-        F.count_if(F.col("fixed") == 0).alias("skus_lost_fixed"),
-        F.count_if(F.col("quantile") == 0).alias("skus_lost_quantile"),
-    )
+    lines = {
+        LINES: _lines("true"),
+        "kept_fixed": _lines(within_caps(fixed)),
+        "kept_quantile": _lines(within_caps(quantile)),
+        "kept_both": _lines(f"{within_caps(fixed)} AND {within_caps(quantile)}"),
+    }
+    skus = {
+        "skus": "count(*)",
+        "skus_lost_fixed": "count_if(kept_fixed = 0)",
+        "skus_lost_quantile": "count_if(kept_quantile = 0)",
+    }
+    per_sku = aggregate(counts, [CATEGORY, *SKU], lines)
+    return aggregate(per_sku, [CATEGORY], {name: f"sum({name})" for name in lines} | skus)
+
+
+def _lines(condition: str) -> str:
+    return f"coalesce(sum({LINES}) FILTER (WHERE {condition}), 0)"

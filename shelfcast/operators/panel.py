@@ -2,11 +2,11 @@
 
 The panel is many times larger than the demand behind it, and with lags it is some seventy columns
 wide. Yet apart from the quantity, all that a cell holds belongs to its SKU, its warehouse or its
-category in that week. So the panel is kept as those factors, on which encodings and lags are
-computed, and is multiplied out only in the last step. Its cells are never shuffled.
+category in that week. So the panel is kept as those factors, on which encodings, lags and medians
+are computed, and is multiplied out only in the last step. Its cells are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -28,14 +28,14 @@ from shelfcast.names import (
     WAREHOUSE,
     WEEK,
     lag_name,
+    lag_names,
 )
-from shelfcast.functions.literals import double
-from shelfcast.operators.columns import rename_values
-from shelfcast.operators.demand import mean_encodings
+from shelfcast.operators.columns import aggregate, in_small_methods, rename_values, stack_columns, union_all
+from shelfcast.operators.demand import LINE_MEASURES, mean_encodings
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.lags import with_lags
 from shelfcast.operators.lead_times import PlannedLeadTimes
-from shelfcast.session import materialize
+from shelfcast.session import materialize, materialize_and_measure
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,8 @@ class Panel:
     """A panel in factored form.
 
     `skus` has a row per week and active SKU, whose map `sold` gives the quantity of each warehouse
-    that ordered it. `groups` has a row per week and active warehouse or category. Both carry their
-    three encodings as the struct `stats`, with its lags.
+    that ordered it. `groups` has a row per week and active warehouse or category, at most
+    `group_rows` in all. Both carry their three encodings as the struct `stats`, with its lags.
     """
 
     skus: DataFrame
@@ -56,71 +56,110 @@ class Panel:
     @classmethod
     def of(cls, demand: DataFrame, lags: Sequence[int] = (), encoded: bool = False) -> "Panel":
         """The panel of `weekly_demand` rows, with lags of the quantity and, if `encoded`, of the nine encodings."""
-        lagged = ["sold", "stats"] if encoded else ["sold"]
+        lagged = ["sold", _stats(PACKED_SKU)] if encoded else ["sold"]
         skus = materialize(with_lags(_fold_warehouses(demand), SKU, lagged, lags))
-        encodings = mean_encodings(_unfold_warehouses(skus), [WAREHOUSE, CATEGORY] if encoded else [WAREHOUSE])
-        groups = encodings.select(WEEK, "key_name", "key_id", F.struct(*ENCODING_MEASURES).alias("stats"))
-        groups = materialize(with_lags(groups, ["key_name", "key_id"], ["stats"], lags))
-        return cls(skus, groups, groups.count(), lags, encoded)
+        unfolded = skus.selectExpr(WEEK, *CATALOG_VALUES, "inline(cells)")
+        keys = [WAREHOUSE, CATEGORY] if encoded else [WAREHOUSE]
+        groups = mean_encodings(unfolded, keys, {"stats": _struct(LINE_MEASURES)}).drop("variant_id")
+        groups, group_rows = materialize_and_measure(with_lags(groups, ["key_name", "key_id"], ["stats"], lags))
+        return cls(skus, groups, group_rows, lags, encoded)
+
+    def where(self, condition: str) -> "Panel":
+        """The weeks or SKUs that meet a SQL condition. Their lags still reach into the other weeks."""
+        return replace(self, skus=self.skus.where(condition))
 
     def by_sku(self) -> "Panel":
         """The same panel, known to Spark as divided by SKU, so that work per series needs no shuffle of cells."""
         return replace(self, skus=self.skus.repartition(max(self.skus.rdd.getNumPartitions(), 1), *SKU))
 
-    def warehouses(self) -> DataFrame:
-        """One row per week and warehouse active in it."""
-        return self._factor(WAREHOUSE).select(WEEK, WAREHOUSE)
-
-    def cells(self, lead_times: PlannedLeadTimes | None = None) -> DataFrame:
+    def cells(self, lead_times: PlannedLeadTimes | None = None, fill: Mapping[str, str] | None = None) -> DataFrame:
         """One row per cell. A cell without lines has quantity and price 0.
 
-        A lag is null unless the panel has the earlier cell, that is, unless both the SKU and the
-        warehouse were active in that week.
+        The panel has a cell's earlier self only if both the SKU and the warehouse were active in
+        that week. If not, the lag is the SQL value that `fill` has for its column, or else null.
         """
-        rows = self.skus
-        columns = [
-            *CELL,
-            f"coalesce(sold[{WAREHOUSE}], 0D) AS {QUANTITY}",
-            f"if(sold[{WAREHOUSE}] IS NULL, 0D, {PRICE}) AS {PRICE}",
-            MANUFACTURER,
-            CATEGORY,
-        ]
+        rows = self._sku_side()
+        values = {
+            QUANTITY: f"coalesce(sold[{WAREHOUSE}], 0D)",
+            PRICE: f"if(sold[{WAREHOUSE}] IS NULL, 0D, {PRICE})",
+            MANUFACTURER: MANUFACTURER,
+            CATEGORY: CATEGORY,
+        }
         if lead_times:
-            rows = lookup_join(rows, lead_times.by_manufacturer("planned"), [MANUFACTURER], lead_times.entries)
-            columns.append(f"coalesce(planned[{WAREHOUSE}], {double(lead_times.fallback)}) AS {DELIVERY}")
-        if self.encoded:
-            rows = lookup_join(rows, self._factor(CATEGORY), [WEEK, CATEGORY], self.group_rows, "inner")
+            rows, values[DELIVERY] = lead_times.join_to(rows), lead_times.days
         rows = lookup_join(rows, self._factor(WAREHOUSE), [WEEK], self.group_rows, "inner")
 
-        encodings = [(key, measure) for key in ENCODING_KEYS for measure in ENCODING_MEASURES if self.encoded]
-        columns += [f"{key}_stats.{measure} AS {key}_{measure}" for key, measure in encodings]
+        values |= self._encodings(ENCODING_KEYS)
         for lag in self.lags:
             sold = lag_name("sold", lag)
-            earlier = {f"{key}_{measure}": f"{key}_{lag_name('stats', lag)}.{measure}" for key, measure in encodings}
-            earlier[QUANTITY] = f"coalesce({sold}[{WAREHOUSE}], 0D)"
-            exists = f"{sold} IS NOT NULL AND {WAREHOUSE}_{lag_name('stats', lag)} IS NOT NULL"
-            columns += [f"if({exists}, {value}, NULL) AS {lag_name(name, lag)}" for name, value in earlier.items()]
-        sku_stats = {name: f"{PACKED_SKU}_{name}" for name in self.skus.columns if name.startswith("stats")}
-        return rows.withColumnsRenamed(sku_stats).selectExpr(*columns)
+            existed = f"{sold} IS NOT NULL AND {_stats(WAREHOUSE, lag)} IS NOT NULL"
+            nothing = in_small_methods("0D") if self.encoded and lag == self.lags[0] else "0D"
+            quantity = {lag_name(QUANTITY, lag): f"coalesce({sold}[{WAREHOUSE}], {nothing})"}
+            for name, value in (self._encodings(ENCODING_KEYS, lag) | quantity).items():
+                values[name] = f"if({existed}, {value}, {(fill or {}).get(name, 'NULL')})"
+        return rows.selectExpr(*CELL, *[f"{value} AS {name}" for name, value in values.items()])
+
+    def lag_values(self, columns: Sequence[str]) -> DataFrame:
+        """What lag columns hold, as rows of week, `column_name`, `value` and the number of cells (`frequency`).
+
+        The lag of an encoding is shared by all cells of its factor's row, so these are counted and
+        not listed: a SKU's row stands for the warehouses that were active in both weeks, and a
+        warehouse's row for such SKUs.
+        """
+        warehouses = self._factor(WAREHOUSE)
+        sides = [
+            (self._sku_side(), [PACKED_SKU, CATEGORY], self._active_twice(warehouses, _stats(WAREHOUSE))),
+            (warehouses, [WAREHOUSE], self._active_twice(self.skus, "sold")),
+        ]
+        parts = []
+        for rows, keys, partners in sides:
+            entries = [
+                f"'{name}', {value}, if({_stats(keys[0], lag)} IS NULL, 0, active_{lag})"
+                for lag in self.lags
+                for name, value in self._encodings(keys, lag).items()
+                if name in columns
+            ]
+            if entries:
+                stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, value, frequency)"
+                parts.append(rows.join(partners, WEEK).selectExpr(WEEK, stacked))
+        if quantities := [name for name in lag_names(self.lags, [QUANTITY]) if name in columns]:
+            parts.append(stack_columns(self.cells(), quantities, [WEEK]).selectExpr("*", "1L AS frequency"))
+        return union_all(parts)
+
+    def _active_twice(self, factor: DataFrame, column: str) -> DataFrame:
+        """For each week of the calendar and each lag, how many of a factor's members were also active back then."""
+        counts = {f"active_{lag}": f"count({lag_name(column, lag)})" for lag in self.lags}
+        return F.broadcast(aggregate(factor, [WEEK], counts))
+
+    def _encodings(self, keys: Sequence[str], lag: int = 0) -> dict[str, str]:
+        """The names of the keys' encodings, now or at a lag, each with the field that holds it."""
+        names = {f"{key}_{measure}": (key, measure) for key in keys for measure in ENCODING_MEASURES if self.encoded}
+        return {lag_name(name, lag): f"{_stats(key, lag)}.{measure}" for name, (key, measure) in names.items()}
+
+    def _sku_side(self) -> DataFrame:
+        if not self.encoded:
+            return self.skus
+        return lookup_join(self.skus, self._factor(CATEGORY), [WEEK, CATEGORY], self.group_rows, "inner")
 
     def _factor(self, key: str) -> DataFrame:
-        rows = self.groups.where(F.col("key_name") == key).drop("key_name").withColumnRenamed("key_id", key)
+        rows = self.groups.where(f"key_name = '{key}'").drop("key_name").withColumnRenamed("key_id", key)
         return rename_values(rows, [WEEK, key], prefix=f"{key}_")
 
 
+def _stats(key: str, lag: int = 0) -> str:
+    return lag_name(f"{key}_stats", lag)
+
+
+def _struct(fields: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
 def _fold_warehouses(demand: DataFrame) -> DataFrame:
     """One row per week and SKU. A group holds one entry per warehouse, however many lines it had."""
-    stats = f"""named_struct(
-        'avg_item_price', {PRICE},
-        'sum_item_cnt_day', sum({QUANTITY}),
-        'avg_item_cnt_day', sum({QUANTITY}) / sum({LINES}))"""
-    return (
-        demand.repartition(*SKU)
-        .groupBy(*SKU, WEEK, *CATALOG_VALUES)
-        .agg(F.collect_list(F.struct(WAREHOUSE, QUANTITY, LINES)).alias("cells"), F.expr(stats).alias("stats"))
-        .withColumn("sold", F.map_from_arrays(f"cells.{WAREHOUSE}", f"cells.{QUANTITY}"))
-    )
-
-
-def _unfold_warehouses(skus: DataFrame) -> DataFrame:
-    return skus.select(WEEK, *SKU, *CATALOG_VALUES, F.inline("cells"))
+    attributes = {name: f"max({name})" if name in demand.columns else "0" for name in CATALOG_VALUES}
+    measures = {
+        "cells": f"collect_list(struct({WAREHOUSE}, {QUANTITY}, {LINES}))",
+        _stats(PACKED_SKU): _struct(LINE_MEASURES | {"avg_item_price": attributes[PRICE]}),
+    }
+    folded = aggregate(demand.repartition(*SKU), [*SKU, WEEK], attributes | measures)
+    return folded.selectExpr("*", f"map_from_arrays(cells.{WAREHOUSE}, cells.{QUANTITY}) AS sold")

@@ -1,65 +1,81 @@
-"""Exact percentiles of groups of any size.
+"""Exact percentiles of a few groups of any size, in bounded memory.
 
 Spark's own `percentile` gathers all distinct values of a group in the memory of one task. Here the
-values are counted first, which removes the weight of a hot value. The counts are then totalled in
-narrow buckets, and only the few buckets that hold a wanted rank are ever sorted.
+values are counted first, which removes the weight of a hot value. While too many distinct values
+remain, those far from every wanted rank are merged into buckets. Merging moves no rank, so the
+short table that is sorted in the end gives the same percentiles as all rows would.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.columns import stack_columns
-from shelfcast.session import materialize
-
-# Buckets keep the order of the values and are 0.017 percent wide at every magnitude. The offset
-# makes the logarithm of the smallest double positive.
-_BUCKET = "CAST(coalesce(signum(value) * floor((log2(abs(value)) + 1100) * 4096), 0) AS INT)"
-
-
-def value_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """How often (`frequency`) each `value` occurs per key and `column_name`, null included. One pass serves all."""
-    stacked = stack_columns(rows, columns, keys)
-    return materialize(stacked.groupBy(*keys, "column_name", "value").agg(F.count("*").alias("frequency")))
-
-
-def exact_percentiles(
-    rows: DataFrame, columns: Sequence[str], fractions: Mapping[str, float], keys: Sequence[str] = ()
-) -> DataFrame:
-    """One row per key and `column_name` that has values, with a column for each named fraction."""
-    return percentiles_of_counts(value_counts(rows, columns, keys), [*keys, "column_name"], fractions)
-
-
-def percentiles_of_counts(counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
-    """Linearly interpolated percentiles from a table of `value` and `frequency`, which is read twice.
-
-    Null values and groups with a null key are left out.
-    """
-    # Positions are decimals, so that one which is a whole number is not missed by a rounding error.
-    positions = {name: f"((total - 1) * {Decimal(str(fraction)):f})" for name, fraction in fractions.items()}
-    ranks = [f"{side}({position})" for position in positions.values() for side in ("floor", "ceil")]
-
-    values = counts.where("value IS NOT NULL").selectExpr(*keys, "value", "frequency", f"{_BUCKET} AS bucket")
-    group = Window.partitionBy(*keys)
-    wanted_buckets = (
-        values.groupBy(*keys, "bucket")
-        .agg(F.sum("frequency").alias("frequency"))
-        .withColumns({"below": _frequency_before(group.orderBy("bucket")), "total": F.sum("frequency").over(group)})
-        .where(" OR ".join(_holds(rank) for rank in ranks))
-        .drop("frequency")
-    )
-    candidates = values.join(wanted_buckets, [*keys, "bucket"]).withColumn(
-        "below", F.col("below") + _frequency_before(Window.partitionBy(*keys, "bucket").orderBy("value"))
-    )
-    return candidates.groupBy(*keys).agg(
-        *[F.expr(_interpolated(position)).alias(name) for name, position in positions.items()]
-    )
-
-
-def _frequency_before(order):
-    return F.sum("frequency").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("frequency")
+from shelfcast.operators.columns import aggregate, stack_columns
+from shelfcast.session import materialize_and_measure
+
+# Session setting: the most distinct values that are sorted without being merged first.
+SORTED_VALUES = "spark.shelfcast.sortedValues"
+_DEFAULT_SORTED_VALUES = 1_000_000
+# Buckets per doubling of the value, pass by pass. The last leaves a few thousand doubles in a bucket.
+_RESOLUTIONS = (2**8, 2**24, 2**40)
+
+
+@dataclass(frozen=True)
+class ValueCounts:
+    """How often (`frequency`) each `value` occurs in each of the few groups of `keys`. Nulls are left out."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str] = (), value: str = "value", frequency: str = "1") -> "ValueCounts":
+        """Count `value`, with each row standing for `frequency` occurrences. Both are SQL expressions."""
+        values = rows.selectExpr(*keys, f"CAST({value} AS DOUBLE) AS value", f"{frequency} AS frequency")
+        present = values.where("value IS NOT NULL AND frequency > 0")
+        stored, size = materialize_and_measure(aggregate(present, [*keys, "value"], {"frequency": "sum(frequency)"}))
+        return cls(stored, keys, size)
+
+    @classmethod
+    def of_columns(cls, rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> "ValueCounts":
+        """Count the values of several columns in one pass. `column_name` becomes the last key."""
+        return cls.of(stack_columns(rows, columns, keys), [*keys, "column_name"])
+
+    def summary(self, fractions: Mapping[str, float]) -> DataFrame:
+        """Per group: `value_count`, `mean_value`, and the linearly interpolated percentile at each named fraction."""
+        # Positions are decimals, so that one which is a whole number is not missed by a rounding error.
+        positions = {name: f"((total - 1) * {Decimal(str(fraction)):f})" for name, fraction in fractions.items()}
+        limit = int(self.rows.sparkSession.conf.get(SORTED_VALUES, str(_DEFAULT_SORTED_VALUES)))
+        values, size = self.rows.selectExpr("*", "value * frequency AS amount"), self.size
+        for resolution in _RESOLUTIONS:
+            if size > limit:
+                values, size = materialize_and_measure(self._merged(values, list(positions.values()), resolution))
+        percentiles = {name: _interpolated(position) for name, position in positions.items()}
+        measures = {"value_count": "sum(frequency)", "mean_value": "sum(amount) / sum(frequency)", **percentiles}
+        return aggregate(self._ranked(values), self.keys, measures)
+
+    def _merged(self, values: DataFrame, positions: Sequence[str], resolution: int) -> DataFrame:
+        """`values`, with one row in place of each bucket that holds none of the positions."""
+        # The offset makes the logarithm of the smallest double positive, so buckets keep the order of values.
+        bucket = f"coalesce(signum(value) * floor((log2(abs(value)) + 1100) * {resolution}), 0) AS bucket"
+        bucketed, keys = values.selectExpr("*", bucket), [*self.keys, "bucket"]
+        totals = {"value": "min(value)", "frequency": "sum(frequency)", "amount": "sum(amount)"}
+        buckets = self._ranked(aggregate(bucketed, keys, totals))
+        wanted = " OR ".join(_holds(f"{side}({position})") for position in positions for side in ("floor", "ceil"))
+        # A group has at most two wanted buckets for each position.
+        kept = bucketed.join(F.broadcast(buckets.where(wanted)), keys, "left_semi")
+        return kept.select(*values.columns).union(buckets.where(f"NOT ({wanted})").select(*values.columns))
+
+    def _ranked(self, values: DataFrame) -> DataFrame:
+        group = f"PARTITION BY {', '.join(self.keys)} ORDER BY value" if self.keys else "ORDER BY value"
+        return values.selectExpr(
+            "*",
+            f"sum(frequency) OVER ({group} ROWS UNBOUNDED PRECEDING) - frequency AS below",
+            f"sum(frequency) OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS total",
+        )
 
 
 def _holds(rank: str) -> str:

@@ -1,35 +1,44 @@
 """Dividing the panel by time, and laying out its rows for the models."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.errors import EmptySplitError, InputError
 from shelfcast.names import CELL, ENCODINGS, PRICE, QUANTITY, SPLIT, TEST, TRAIN, VALIDATION, WEEK
-from shelfcast.operators.columns import unshared_columns
+from shelfcast.operators.columns import aggregate, unshared_columns
 from shelfcast.settings import Weeks
 
 
-def split_of_week(weeks: Weeks) -> Column:
-    """'stale' before the train weeks, then 'train' and 'validation', 'test' in the holdout week, else 'unused'."""
-    week = F.col(WEEK)
-    return (
-        F.when(week < weeks.first_train, "stale")
-        .when(week <= weeks.last_train, TRAIN)
-        .when(week <= weeks.last_validation, VALIDATION)
-        .when(week == weeks.holdout, TEST)
-        .otherwise("unused")
-    )
+def in_weeks(weeks: Iterable[int | str]) -> str:
+    """The SQL condition that a row lies in one of the weeks."""
+    return f"{WEEK} IN ({', '.join(map(str, weeks))})"
+
+
+def with_split(rows: DataFrame, weeks: Weeks) -> DataFrame:
+    """Add `split`: 'stale' before the train weeks, 'train', 'validation', 'test' in the holdout week, else 'unused'."""
+    split = f"""CASE
+        WHEN {WEEK} < {weeks.first_train} THEN 'stale'
+        WHEN {WEEK} <= {weeks.last_train} THEN '{TRAIN}'
+        WHEN {WEEK} <= {weeks.last_validation} THEN '{VALIDATION}'
+        WHEN {WEEK} = {weeks.holdout} THEN '{TEST}'
+        ELSE 'unused' END"""
+    return rows.selectExpr("*", f"{split} AS {SPLIT}")
 
 
 def in_split(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col(SPLIT).isin(*splits))
 
 
-def require_splits(rows: DataFrame, *splits: str) -> None:
-    """Refuse a table in which one of the splits has no row."""
-    found = {row[SPLIT] for row in in_split(rows, *splits).select(SPLIT).distinct().collect()}
+def label_summary(rows: DataFrame, measures: Mapping[str, str] | None = None) -> dict[str, Row]:
+    """For train and validation, where they have rows: `cells`, the label's `mean` and `deviation`, and any `measures`."""
+    summary = {"cells": "count(*)", "mean": f"avg({QUANTITY})", "deviation": f"stddev_pop({QUANTITY})", **(measures or {})}
+    return {row[SPLIT]: row for row in aggregate(in_split(rows, TRAIN, VALIDATION), [SPLIT], summary).collect()}
+
+
+def require_splits(found: Collection[str], *splits: str) -> None:
+    """Refuse to go on unless each of the splits is among those `found` to have rows."""
     for split in splits:
         if split not in found:
             raise EmptySplitError(f"the {split} split has no rows")
@@ -48,6 +57,6 @@ def require_same_features(train: DataFrame, test: DataFrame) -> None:
 
 
 def feature_lists(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each row's split and cell, its `label`, and its `features` as one array in the given order."""
+    """Each row's split and cell, its `label`, and one array of its `features`, given as names or as SQL."""
     values = ", ".join(f"CAST({name} AS DOUBLE)" for name in features)
     return rows.selectExpr(SPLIT, *CELL, f"{QUANTITY} AS label", f"array({values}) AS features")

@@ -1,31 +1,26 @@
 """From raw orders, catalogue and lead times to the rows that the models are fitted on and applied to."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.names import (
-    CELL,
-    ENCODINGS,
-    PANEL,
-    QUANTITY,
-    SPLIT,
-    WEEK,
-    feature_names,
-    lag_names,
-)
+from shelfcast.functions.literals import double
+from shelfcast.names import CELL, ENCODINGS, PANEL, QUANTITY, SPLIT, WEEK, feature_names, lag_name, lag_names
 from shelfcast.operators.cleaning import clean_catalog, clean_orders
-from shelfcast.operators.demand import enrich_orders, weekly_demand
-from shelfcast.operators.imputation import impute
+from shelfcast.operators.demand import enrich_orders, quantity_counts, weekly_demand
+from shelfcast.operators.imputation import fill_report, fill_values, filled_by
 from shelfcast.operators.lead_times import PlannedLeadTimes
 from shelfcast.operators.outliers import quantile_caps, within_caps
 from shelfcast.operators.panel import Panel
-from shelfcast.operators.splits import drop_leaks, require_same_features, split_of_week
+from shelfcast.operators.percentiles import ValueCounts
+from shelfcast.operators.splits import drop_leaks, in_weeks, require_same_features, with_split
+from shelfcast.session import materialize
 from shelfcast.settings import Caps, FeatureSettings
+from shelfcast.sources.schemas import PANEL_CELLS
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import Tables
 
@@ -47,6 +42,18 @@ class Features:
     def names(self) -> list[str]:
         return feature_names(self.settings.lags)
 
+    @property
+    def holdout(self) -> int:
+        return self.settings.weeks.holdout
+
+    @property
+    def in_history(self) -> str:
+        return f"{WEEK} < {self.holdout}"
+
+    @property
+    def in_holdout(self) -> str:
+        return f"{WEEK} = {self.holdout}"
+
     @cached_property
     def lines(self) -> DataFrame:
         return clean_orders(self.tables["order_log"], self.settings.incomplete_orders)
@@ -56,115 +63,140 @@ class Features:
         return clean_catalog(self.tables["item_catalog"])
 
     @cached_property
-    def lead_times(self) -> PlannedLeadTimes:
-        return PlannedLeadTimes.of(self.tables["delivery_times"])
+    def catalog_rows(self) -> int:
+        return self.tables["item_catalog"].count()
 
     @cached_property
-    def priced_lines(self) -> DataFrame:
-        return enrich_orders(self.lines, self.catalog, self.tables["item_catalog"].count())
+    def lead_times(self) -> PlannedLeadTimes:
+        return PlannedLeadTimes.of(self.tables["delivery_times"])
 
     @cached_property
     def caps(self) -> Caps:
         rule = self.settings.outliers
-        return rule if isinstance(rule, Caps) else quantile_caps(self.history_lines(), rule)
+        return rule if isinstance(rule, Caps) else quantile_caps(self.history_counts, rule)
+
+    @cached_property
+    def history_counts(self) -> DataFrame:
+        """How many lines of the untrimmed history each SKU has of each quantity, with its catalogue values."""
+        return materialize(self.priced(quantity_counts(self.lines.where(self.in_history))))
+
+    def priced(self, lines: DataFrame) -> DataFrame:
+        return enrich_orders(lines, self.catalog, self.catalog_rows)
 
     def history_lines(self) -> DataFrame:
-        return self.priced_lines.where(F.col(WEEK) < self._holdout)
+        return self.priced(self.lines.where(self.in_history))
 
     def trimmed_lines(self) -> DataFrame:
         return self.history_lines().where(within_caps(self.caps))
 
-    def demand(self, weeks: Column | None = None) -> DataFrame:
-        """The weekly demand of the history, or of the weeks that meet a condition."""
-        lines = self.lines.where(F.col(WEEK) < self._holdout if weeks is None else weeks)
-        return weekly_demand(lines, self.catalog, self.caps, untrimmed_week=self._holdout)
+    def demand(self, weeks: str | None = None) -> DataFrame:
+        """The weekly demand of the history, or of the weeks that meet a SQL condition."""
+        return weekly_demand(self.lines.where(weeks or self.in_history), self.catalog, self.caps, self.holdout)
 
-    def lagged_history(self) -> DataFrame:
-        """The cells of the history with their encodings and their lags, not yet filled."""
-        return Panel.of(self.demand(), self.settings.lags, encoded=True).cells()
+    def lagged_panel(self, weeks: str | None = None) -> Panel:
+        """The panel of the history, or of the given weeks, with encodings and lags."""
+        return Panel.of(self.demand(weeks), self.settings.lags, encoded=True)
+
+    def quantity_lags(self, lags: Sequence[int]) -> DataFrame:
+        """The cells of the history with their split and lags of the quantity alone, 0 where absent."""
+        return with_split(Panel.of(self.demand(), lags).cells(fill=_zero_quantities(lags)), self.settings.weeks)
+
+    def lag_report(self, columns: Sequence[str]) -> DataFrame:
+        """For lag columns of the history: how many values they lack, and what is put in their place."""
+        panel = self.lagged_panel()
+        counts = ValueCounts.of(panel.lag_values(columns), ["column_name"], frequency="frequency")
+        return fill_report(counts, columns, panel.cells().count())
 
     def training_features(self) -> DataFrame:
         """The cells of the history with their lead time, their encodings and their filled lags."""
-        return self._filled(self.demand())
+        return self._filled(self.lagged_panel())
 
     def holdout_actuals(self) -> DataFrame:
         """The cells of the holdout week with what was ordered in them."""
-        return Panel.of(self.demand(self._is_holdout())).cells(self.lead_times)
+        return Panel.of(self.demand(self.in_holdout)).cells(self.lead_times)
 
     def holdout_features(self) -> DataFrame:
         """The cells of the holdout week with filled lags, and without the label or encodings made of it."""
-        demand = self.demand(F.col(WEEK).isin(self._holdout, *self._lagged_weeks))
-        return _without_label(self._filled(demand, self._is_holdout()))
+        panel = self.lagged_panel(in_weeks([self.holdout, *self._lagged_weeks]))
+        return _without_label(self._filled(panel.where(self.in_holdout)))
 
     def coming_week(self) -> DataFrame:
         """Features of the holdout week before any of its orders are known, for the series of the week before."""
-        last_week = self._holdout - 1
-        known = self.demand(F.col(WEEK).isin(last_week, *self._lagged_weeks))
-        weeks = F.when(F.col(WEEK) == last_week, F.array(WEEK, F.lit(self._holdout))).otherwise(F.array(WEEK))
-        carried_forward = known.withColumn(WEEK, F.explode(weeks))
-        return drop_leaks(_without_label(self._filled(carried_forward, self._is_holdout())))
+        last_week = self.holdout - 1
+        known = self.demand(in_weeks([last_week, *self._lagged_weeks]))
+        carried_forward = f"explode(if({WEEK} = {last_week}, array({WEEK}, {self.holdout}), array({WEEK})))"
+        panel = Panel.of(known.withColumn(WEEK, F.expr(carried_forward)), self.settings.lags, encoded=True)
+        return drop_leaks(_without_label(self._filled(panel.where(self.in_holdout))))
+
+    def spot_check(self, series: Mapping[str, int], weeks: Sequence[int]) -> DataFrame:
+        """One series' cells in some history weeks, each with the `holdout_lag` that points back to it."""
+        lags = self.settings.lags
+        panel = Panel.of(self.demand(in_weeks([*weeks, self.holdout])), lags)
+        cells = panel.cells(self.lead_times, _zero_quantities(lags))
+        cells = cells.where(" AND ".join(f"{name} = {value}" for name, value in series.items()))
+        in_series = f"OVER (PARTITION BY {', '.join(series)})"
+        cases = [
+            f"WHEN {self.holdout - lag} THEN max(if({self.in_holdout}, {lag_name(QUANTITY, lag)}, NULL)) {in_series}"
+            for lag in lags
+        ]
+        return cells.selectExpr(*PANEL, f"CASE {WEEK} {' '.join(cases)} END AS holdout_lag").where(self.in_history)
 
     @cached_property
     def all_weeks(self) -> DataFrame:
-        """History and holdout week together, from one pass over the orders."""
-        return self._filled(self.demand(F.col(WEEK) <= self._holdout))
+        """The cells of `training_features`, and those of the holdout week likewise, from one pass over the orders."""
+        self.tables.check(*FORECAST_INPUTS)
+        return self._filled(self.lagged_panel(f"{WEEK} <= {self.holdout}"))
 
     def history_and_holdout(self) -> tuple[DataFrame, DataFrame]:
         """The rows of `training_features` and of `holdout_features`, both cut from `all_weeks`."""
-        return self.all_weeks.where(~self._is_holdout()), _without_label(self.all_weeks.where(self._is_holdout()))
+        return self.all_weeks.where(self.in_history), _without_label(self.all_weeks.where(self.in_holdout))
 
     def model_rows(self) -> DataFrame:
         """The train, validation and test cells with their features and their label, which is null for test."""
         weeks = self.settings.weeks
-        modelled = F.col(WEEK).between(weeks.first_train, weeks.last_validation) | self._is_holdout()
-        label = f"if({WEEK} = {self._holdout}, NULL, {QUANTITY}) AS {QUANTITY}"
-        rows = self.all_weeks.where(modelled).withColumn(SPLIT, split_of_week(weeks))
+        modelled = f"{WEEK} BETWEEN {weeks.first_train} AND {weeks.last_validation} OR {self.in_holdout}"
+        label = f"if({self.in_holdout}, NULL, {QUANTITY}) AS {QUANTITY}"
+        rows = with_split(self.all_weeks.where(modelled), weeks)
         return rows.selectExpr(SPLIT, *CELL, label, *[name for name in self.names if name not in CELL])
 
-    def _filled(self, demand: DataFrame, weeks: Column | None = None) -> DataFrame:
-        panel = Panel.of(demand, self.settings.lags, encoded=True)
-        wanted = F.lit(True) if weeks is None else weeks
-        return impute(
-            panel.cells(self.lead_times).where(wanted),
-            lag_names(self.settings.lags),
-            self.settings.fill_rules,
-            fit_on=panel.cells().where(wanted),
-            apart=f"{WEEK} = {self._holdout}",
-        )
-
-    @property
-    def _holdout(self) -> int:
-        return self.settings.weeks.holdout
+    def _filled(self, panel: Panel) -> DataFrame:
+        """The panel's cells with filled lags. The history and the holdout week each have medians of their own."""
+        columns, rules = lag_names(self.settings.lags), self.settings.fill_rules
+        medians = {False: {}, True: {}}
+        if by_median := filled_by("median", columns, rules):
+            values = panel.lag_values(by_median).selectExpr("*", f"{self.in_holdout} AS is_holdout")
+            counts = ValueCounts.of(values, ["is_holdout", "column_name"], frequency="frequency")
+            for row in counts.summary({"median": 0.5}).collect():
+                medians[row.is_holdout][row.column_name] = row.median
+        history, holdout = (fill_values(columns, rules, medians[is_holdout]) for is_holdout in (False, True))
+        fill = {name: f"if({self.in_holdout}, {double(holdout[name])}, {double(history[name])})" for name in history}
+        return panel.cells(self.lead_times, fill)
 
     @property
     def _lagged_weeks(self) -> list[int]:
-        return [self._holdout - lag for lag in self.settings.lags]
+        return [self.holdout - lag for lag in self.settings.lags]
+
 
-    def _is_holdout(self) -> Column:
-        return F.col(WEEK) == self._holdout
+def _zero_quantities(lags: Sequence[int]) -> dict[str, str]:
+    return dict.fromkeys(lag_names(lags, [QUANTITY]), double(0))
 
 
 def _without_label(cells: DataFrame) -> DataFrame:
+    """Drop the week's quantity and the encodings, which are made of it."""
     return cells.drop(QUANTITY, *ENCODINGS)
 
 
-def snapshot_table(features: Features, output: str) -> StoredTable:
+def snapshot_table(spark: SparkSession, output: str) -> StoredTable:
     """The stored model rows, with a folder per split so that each can be read alone."""
-    return StoredTable(features.tables.spark, f"{output}/snapshot", partition_by=SPLIT)
+    return StoredTable(spark, f"{output}/snapshot", partition_by=SPLIT)
 
 
 def write_snapshot(features: Features, output: str, note: Mapping[str, Any] | None = None) -> StoredTable:
     """Check the inputs, build the model rows and replace the snapshot under `output` with them."""
-    features.tables.check(*FORECAST_INPUTS)
-    history, holdout = features.history_and_holdout()
-    require_same_features(drop_leaks(history), drop_leaks(holdout))
-    table = snapshot_table(features, output)
-    table.replace(features.model_rows(), note)
-    return table
-
-
-def write_actuals(cells: DataFrame, output: str) -> StoredTable:
-    """Replace the holdout week's real demand under `output`, as headed comma-separated files."""
-    table = StoredTable(cells.sparkSession, f"{output}/actuals", file_format="csv")
-    table.replace(cells.select(*PANEL))
-    return table
+    require_same_features(*map(drop_leaks, features.history_and_holdout()))
+    return snapshot_table(features.tables.spark, output).replace(features.model_rows(), note)
+
+
+def actuals_table(spark: SparkSession, output: str) -> StoredTable:
+    """The stored demand of the holdout week, as headed comma-separated files."""
+    return StoredTable(spark, f"{output}/actuals", PANEL_CELLS, file_format="csv")

@@ -6,13 +6,16 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import SettingsError
+from shelfcast.sources.schemas import Schema, ddl
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -24,6 +27,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a wide query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One feature build compiles more classes than the default cache of a hundred holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -77,8 +82,15 @@ def materialize(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def materialize_and_measure(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
+    """`materialize`, and the value of one SQL aggregate over the rows, taken as they pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr(f"{aggregate} AS measure")))
+    return stored, observation.get["measure"]
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Schema) -> DataFrame:
     """A table of a few rows, such as model weights. Passing it as Arrow spares a job and gives Spark its size."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema))
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

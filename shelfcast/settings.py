@@ -5,10 +5,17 @@ from datetime import date
 from typing import Literal
 
 from shelfcast.errors import SettingsError
+from shelfcast.names import BASE_MODELS, STACK
 
 # How many weeks back the models look.
 LAGS = (1, 2, 3, 4, 6)
 
+# A column whose deviation is at most this share of its mean is constant but for rounding errors.
+CONSTANT_TOLERANCE = 1e-9
+
+# What becomes of a row that lacks a value.
+MissingPolicy = Literal["drop", "zero"]
+
 # How an absent lag is filled: the first rule whose text occurs in the column's name decides.
 FillRules = tuple[tuple[str, Literal["zero", "median"]], ...]
 FILL_RULES: FillRules = (("item_cnt", "zero"), ("item_price", "median"))
@@ -56,7 +63,7 @@ class FeatureSettings:
 
     weeks: Weeks = Weeks()
     lags: tuple[int, ...] = LAGS
-    incomplete_orders: Literal["drop", "zero"] = "drop"
+    incomplete_orders: MissingPolicy = "drop"
     outliers: Caps | QuantileRule = Caps()
     fill_rules: FillRules = FILL_RULES
 
@@ -85,28 +92,46 @@ class ForestSettings:
     min_leaf_rows: int = 5
     min_split_rows: int = 12
     seed: int = 42
-    bins: int = 64
+    bins: int = 32
     trunks: int = 8
     block_rows: int = 32_768
     trunk_sample_rows: int = 32_768
 
+    def __post_init__(self) -> None:
+        if not 4 <= self.bins <= 255 or self.max_depth > 255:
+            raise SettingsError("the forest needs 4 to 255 bins and a depth of at most 255")
+        if min(self.trees, self.trunks, self.features_per_split, self.min_leaf_rows) < 1:
+            raise SettingsError("the forest needs at least one tree, trunk, feature per split and row per leaf")
+        if min(self.block_rows, self.trunk_sample_rows) < 100:
+            raise SettingsError("the forest needs blocks and a sample of at least 100 rows")
+
 
 @dataclass(frozen=True)
 class ForecastSettings:
     """Which models a forecast fits, on which features. The stack is fitted on `stack_split`."""
 
     features: FeatureSettings = FeatureSettings()
-    models: tuple[str, ...] = ("ridge", "boosted", "forest", "stack")
+    models: tuple[str, ...] = (*BASE_MODELS, STACK)
     ridge_penalty: float = 1.0
     boosting: BoostingSettings = BoostingSettings()
     forest: ForestSettings = ForestSettings()
     stack_split: Literal["train", "validation"] = "train"
 
+    def __post_init__(self) -> None:
+        if not self.base_models or not set(self.models) <= {*BASE_MODELS, STACK}:
+            raise SettingsError(f"models must be some of {BASE_MODELS} and perhaps their stack, not {self.models}")
+        if self.ridge_penalty <= 0:
+            raise SettingsError(f"the ridge penalty must be positive, not {self.ridge_penalty}")
+
+    @property
+    def base_models(self) -> list[str]:
+        return [name for name in BASE_MODELS if name in self.models]
+
 
 # The unattended variant: it keeps incomplete orders and needs no hand-picked caps.
 PRODUCTION = ForecastSettings(
     features=FeatureSettings(incomplete_orders="zero", outliers=QuantileRule(), fill_rules=PRODUCTION_FILL_RULES),
-    models=("ridge", "boosted", "forest"),
+    models=BASE_MODELS,
 )
 
 

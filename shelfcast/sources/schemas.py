@@ -1,4 +1,4 @@
-"""The declared columns of the raw tables, and the check against them."""
+"""The declared columns of the raw and the stored tables, and the check against them."""
 
 from collections.abc import Iterable, Mapping
 
@@ -8,16 +8,14 @@ from shelfcast.errors import InputError
 
 Schema = Mapping[str, str]
 
-ORDER_LOG: Schema = {
+ORDER_FACTS: Schema = {
     "order_date": "string",
     "item_id": "string",
     "item_charac_id": "bigint",
     "warehouse_id": "string",
     "item_cnt_day": "double",
-    "item_name": "string",
-    "item_charac_name": "string",
-    "warehouse_name": "string",
 }
+ORDER_LOG: Schema = {**ORDER_FACTS, "item_name": "string", "item_charac_name": "string", "warehouse_name": "string"}
 ITEM_CATALOG: Schema = {
     "item_id": "string",
     "item_charac_id": "bigint",
@@ -63,6 +61,17 @@ TABLES: Mapping[str, Schema] = {
     "issued_forecasts": ISSUED_FORECASTS,
 }
 
+CELL_KEY: Schema = {"date_block_num": "int", "warehouse_id": "bigint", "item_id": "bigint", "item_charac_id": "bigint"}
+WEEKLY_DEMAND: Schema = {**CELL_KEY, "item_cnt_day": "double", "item_price": "double", "order_lines": "bigint"}
+PANEL_CELLS: Schema = {
+    **CELL_KEY,
+    "item_cnt_day": "double",
+    "item_price": "double",
+    "fabricator_id": "bigint",
+    "item_category_id": "bigint",
+    "delivery": "double",
+}
+
 # The headers of the source system's export files that differ from the column names above.
 EXPORT_HEADERS = {
     "date": "order_date",
@@ -93,4 +102,4 @@ def conform(rows: DataFrame, schema: Schema, what: str) -> DataFrame:
     wrong = [f"{name} is {found[name]}, not {declared}" for name, declared in schema.items() if found[name] != declared]
     if wrong:
         raise InputError(f"in {what}, {'; '.join(wrong)}")
-    return rows.select(*schema)
+    return rows.selectExpr(*schema)

@@ -15,15 +15,18 @@ A result has one writer at a time.
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import Any, Literal
+from typing import Any, Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
-from shelfcast.session import all_cores, small_table
+from shelfcast.session import all_cores, materialize_and_measure, small_table
 from shelfcast.sources.files import Files
 from shelfcast.sources.schemas import Schema, conform, ddl
 
+Note = Mapping[str, Any]
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 _RUN = "run"
 
 # Options under which any text survives a write and a read: quotes are doubled, backslashes and
@@ -40,7 +43,11 @@ class Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: Schema = field(default_factory=dict)
-    note: Mapping[str, Any] = field(default_factory=dict)
+    note: Note = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> set[str]:
+        return {_partition_of(folder) for folder in self.folders}
 
 
 class StoredResult:
@@ -65,7 +72,7 @@ class StoredResult:
         """The folders in force, for readers that do not go through this class."""
         return [f"{self.path}/{folder}" for folder in self._required(self.version()).folders]
 
-    def save(self, write: Callable[[str], None], note: Mapping[str, Any] | None = None) -> None:
+    def save(self, write: Callable[[str], None], note: Note | None = None) -> None:
         """Replace the result by whatever `write` puts at the path that it is given."""
         current = self.version()
         run = self._new_run(current)
@@ -88,7 +95,9 @@ class StoredTable(StoredResult):
     """A table in Parquet, headed CSV or JSON Lines files, with a folder per value of `partition_by`.
 
     Each version records its columns, so reading never infers types. With a declared `schema`,
-    writes are checked against it and the table reads as empty until the first one.
+    writes are checked against it and the table reads as empty until the first one. `clustered`
+    suits a table of many partitions: it brings each one's rows together before they are written,
+    in as many tasks as its size calls for.
     """
 
     def __init__(
@@ -99,11 +108,13 @@ class StoredTable(StoredResult):
         *,
         file_format: Literal["parquet", "csv", "json"] = "parquet",
         partition_by: str | None = None,
+        clustered: bool = False,
     ) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self.file_format = file_format
         self.partition_by = partition_by
+        self.clustered = clustered
 
     def read(self, partitions: Iterable[int | str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of `version` or of the newest one. Only the folders of `partitions` are listed."""
@@ -112,9 +123,9 @@ class StoredTable(StoredResult):
         folders = version.folders
         if partitions is not None:
             wanted = {str(value) for value in partitions}
-            folders = [folder for folder in folders if partition_of(folder) in wanted]
+            folders = [folder for folder in folders if _partition_of(folder) in wanted]
         if not folders:
-            return small_table(self.spark, [], ddl(schema))
+            return small_table(self.spark, [], schema)
         rows = self.spark.read.load(
             [f"{self.path}/{folder}" for folder in folders],
             self.file_format,
@@ -122,40 +133,44 @@ class StoredTable(StoredResult):
             basePath=self.path,
             **_READ_OPTIONS.get(self.file_format, {}),
         )
-        return rows.selectExpr(*[f"`{name}`" for name in schema])
+        return rows.selectExpr(*schema)
 
     def written_since(self, number: int) -> Version:
         """The newest version, cut down to the folders that version `number` did not have."""
         current, known = self.version(), set(self.version(number).folders)
         return Version(current.number, [folder for folder in current.folders if folder not in known], current.schema)
 
-    def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
-        self._write(rows, note, keep=lambda old, new: [])
+    def replace(self, rows: DataFrame, note: Note | None = None) -> Self:
+        return self._write(rows, note, keep=lambda folder, written: False)
 
-    def append(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
-        self._write(rows, note, keep=lambda old, new: old)
+    def append(self, rows: DataFrame, note: Note | None = None) -> Self:
+        return self._write(rows, note, keep=lambda folder, written: True)
 
-    def replace_partitions(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, note: Note | None = None) -> Self:
         """Replace the partitions that occur in `rows`. The files of the others stay as they are."""
+        return self._write(rows, note, keep=lambda folder, written: _partition_of(folder) not in written)
 
-        def untouched(old: list[str], new: list[str]) -> list[str]:
-            replaced = {partition_of(folder) for folder in new}
-            return [folder for folder in old if partition_of(folder) not in replaced]
+    def merge(self, changes: DataFrame, combine: Combine, note: Note | None = None) -> Self:
+        """Upsert: replace the partitions that `changes` touch by `combine(their rows, changes)`."""
+        if self.partition_by is None or not self.exists():
+            return self.replace(combine(self.read(), changes), note)
+        changes, touched = materialize_and_measure(changes, f"collect_set({self.partition_by})")
+        return self.replace_partitions(combine(self.read(touched), changes), note)
 
-        self._write(rows, note, keep=untouched)
-
-    def _write(
-        self, rows: DataFrame, note: Mapping[str, Any] | None, keep: Callable[[list[str], list[str]], list[str]]
-    ) -> None:
+    def _write(self, rows: DataFrame, note: Note | None, keep: Callable[[str, set[str]], bool]) -> Self:
         if self.schema:
             rows = conform(rows, self.schema, f"the rows for {self.path}")
         current = self.version()
         written = self._write_run(rows, self._new_run(current))
-        folders = keep(current.folders, written) + written
-        self._publish(Version(current.number + 1, folders, dict(rows.dtypes), note or {}))
+        partitions = {_partition_of(folder) for folder in written}
+        kept = [folder for folder in current.folders if keep(folder, partitions)]
+        self._publish(Version(current.number + 1, kept + written, dict(rows.dtypes), note or {}))
+        return self
 
     def _write_run(self, rows: DataFrame, run: str) -> list[str]:
         target, options = f"{self.path}/{run}", _WRITE_OPTIONS.get(self.file_format, {})
+        if self.clustered:
+            rows = rows.hint("rebalance", self.partition_by)
         with all_cores(rows.sparkSession):
             rows.write.save(target, self.file_format, partitionBy=self.partition_by, **options)
         if self.partition_by is None:
@@ -163,6 +178,5 @@ class StoredTable(StoredResult):
         return [f"{run}/{name}" for name in self._files.names(f"{target}/{self.partition_by}=*")]
 
 
-def partition_of(folder: str) -> str:
-    """The partition value in the name of a folder."""
+def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

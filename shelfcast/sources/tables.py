@@ -41,6 +41,12 @@ class Tables:
             if name not in self._opened:
                 self._opened[name] = self._open(name)
 
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes whenever a file of these tables is added, removed or written again."""
+        paths = [path for name in names for path in self.paths(name)]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0][0])
+
     def paths(self, name: str) -> list[str]:
         if name in self._paths:
             return list(self._paths[name])
@@ -74,11 +80,3 @@ def read_export(spark: SparkSession, paths: Sequence[str], schema: Schema, separ
         for name, data_type in schema.items()
     }
     return text.withColumns(typed).select(*schema)
-
-
-def read_stream(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the declared columns."""
-    reader = spark.readStream.schema(ddl(schema))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
