@@ -35,11 +35,6 @@ def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str], dtype: ty
     return matrix
 
 
-def stable_label(label: str) -> str:
-    """The column as `label`, rounded so that totals which differ only by their order of addition are equal."""
-    return f"rint({label} * 1e9) / 1e9 AS label"
-
-
 def ranking(spark: SparkSession, rows: Iterable[Sequence], schema: Schema, measure: str = "importance") -> DataFrame:
     """A table of one named row per feature, with `importance_rank` from 1 for the greatest measure. Ties go by name."""
     place = list(schema).index(measure)

@@ -77,7 +77,7 @@ def ridge_importance(spark: SparkSession, folder: str) -> DataFrame:
 def split_count_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features ranked by how many splits of the boosted trees use them."""
     rows, features = _model_rows(spark, folder)
-    return BoostedModel.fit(in_split(rows, TRAIN), features, QUANTITY).split_counts(spark)
+    return BoostedModel.fit(in_split(rows, TRAIN), features, QUANTITY, CELL).split_counts(spark)
 
 
 def forest_importance(spark: SparkSession, folder: str) -> DataFrame:

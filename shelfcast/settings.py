@@ -74,12 +74,16 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    rounds: int = 10
+    """MLlib has no penalty on the values of leaves. A least number of rows per leaf takes its place."""
+
+    trees: int = 10
     max_depth: int = 9
     learning_rate: float = 0.3
     subsample: float = 1.0
+    min_leaf_rows: int = 20
     seed: int = 1
-    bins: int = 64
+    bins: int = 32
+    sample_rows: int = 32_768
 
 
 @dataclass(frozen=True)
@@ -95,14 +99,14 @@ class ForestSettings:
     bins: int = 32
     trunks: int = 8
     block_rows: int = 32_768
-    trunk_sample_rows: int = 32_768
+    sample_rows: int = 32_768
 
     def __post_init__(self) -> None:
         if not 4 <= self.bins <= 255 or self.max_depth > 255:
             raise SettingsError("the forest needs 4 to 255 bins and a depth of at most 255")
         if min(self.trees, self.trunks, self.features_per_split, self.min_leaf_rows) < 1:
             raise SettingsError("the forest needs at least one tree, trunk, feature per split and row per leaf")
-        if min(self.block_rows, self.trunk_sample_rows) < 100:
+        if min(self.block_rows, self.sample_rows) < 100:
             raise SettingsError("the forest needs blocks and a sample of at least 100 rows")
 
 
