@@ -6,6 +6,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +29,18 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str], dtype: type = np.float64) -> np.ndarray:
-    matrix = np.empty((rows.num_rows, len(columns)), dtype, order="F")
-    for index, name in enumerate(columns):
-        matrix[:, index] = rows.column(name).to_numpy(zero_copy_only=False)
-    return matrix
+def as_array(columns: Sequence[str], element: str = "DOUBLE") -> str:
+    """Numeric columns as one SQL array, which reaches Python faster than they would one by one."""
+    return f"array({', '.join(f'CAST({name} AS {element})' for name in columns)})"
+
+
+def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The values of an `as_array` column, with a row for each of its rows."""
+    return pc.list_flatten(arrays).to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def as_lists(matrix: np.ndarray, element: pa.DataType) -> pa.ListArray:
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(element))
 
 
 def ranking(spark: SparkSession, rows: Iterable[Sequence], schema: Schema, measure: str = "importance") -> DataFrame:

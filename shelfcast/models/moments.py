@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.models.base import as_matrix, ship_with_tasks
+from shelfcast.models.base import as_array, as_matrix, ship_with_tasks
 
 # The summaries of a group's partitions are merged into at most this many.
 _MERGED_PARTS = 256
@@ -60,7 +60,7 @@ class Moments:
 
 def moment_records(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """A bounded number of records for each value of `keys`, which `Moments.from_records` adds up."""
-    rows = rows.selectExpr(*dict.fromkeys([*keys, *columns]))
+    rows = rows.selectExpr(*keys, f"{as_array(columns)} AS columns")
     schema = StructType([rows.schema[key] for key in keys]).add("count", "long").add("mean", "binary").add("scatter", "binary")
     arrow_schema = to_arrow_schema(schema)
 
@@ -70,7 +70,7 @@ def moment_records(rows: DataFrame, columns: Sequence[str], keys: Sequence[str])
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = defaultdict(Moments)
         for batch in batches:
-            matrix = as_matrix(batch, columns)
+            matrix = as_matrix(batch["columns"], len(columns))
             for key, places in _places_by_key(batch, keys):
                 groups[key] += Moments.of(matrix[places])
             if len(groups) >= _GROUPS_PER_TASK:

@@ -78,10 +78,10 @@ def timed_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def usable_receipts(receipts: DataFrame) -> DataFrame:
-    """The receipts whose times and ids can all be read, with warehouse and manufacturer as numbers."""
-    parsed = {name: parse_time(F.col(name)) for name in TIMES}
+    """The raw or loaded receipts whose times and ids can all be read, with warehouse and manufacturer as numbers."""
+    parsed = {name: parse_time(F.col(name)) for name, kind in receipts.dtypes if name in TIMES and kind == "string"}
     parsed |= {WAREHOUSE: parse_code(F.col(WAREHOUSE)), MANUFACTURER: parse_integer(F.col(MANUFACTURER))}
-    return _with_lead_time(compute_once(receipts.selectExpr(*parsed), parsed).na.drop())
+    return _with_lead_time(compute_once(receipts.selectExpr(*ROUTE, *TIMES), parsed).na.drop())
 
 
 def _with_lead_time(receipts: DataFrame) -> DataFrame:

@@ -3,3 +3,19 @@
 A query that writes files also takes an `output` folder. Without one, it writes to a fresh folder
 under `spark.checkpoint.dir`. The `sql` folder restates the queries in plain SQL.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.queries import accuracy, features, forecasts, lead_times, orders, panel, profiles, streams, updates
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    return {
+        name: query
+        for module in (accuracy, features, forecasts, lead_times, orders, panel, profiles, streams, updates)
+        for name, query in getmembers(module, isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -10,7 +10,7 @@ from shelfcast.models.ridge import RidgeModel
 from shelfcast.names import BASE_MODELS, CATEGORY, CELL, FORECAST, MODEL, QUANTITY, STACK, TRAIN, WEEK, lag_names, prediction_name
 from shelfcast.operators.splits import in_split
 from shelfcast.plans.features import Features
-from shelfcast.plans.forecast import Forecast, report_missing_values, run_forecast, score_with_saved
+from shelfcast.plans.forecast import Forecast, run_forecast, score_with_saved
 from shelfcast.session import scratch_folder
 from shelfcast.settings import LAGS, PRODUCTION, ForecastSettings
 from shelfcast.sources.tables import Tables
@@ -23,9 +23,8 @@ def demand_forecast(spark: SparkSession, folder: str, output: str | None = None)
 
 def production_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the unattended variant, which keeps incomplete orders and trims by percentiles, and return its errors."""
-    tables = Tables(spark, folder)
-    report_missing_values(Features(tables, PRODUCTION.features))
-    return run_forecast(tables, output or scratch_folder(spark, "production"), PRODUCTION).scores().drop("mae")
+    forecast = run_forecast(Tables(spark, folder), output or scratch_folder(spark, "production"), PRODUCTION)
+    return forecast.scores().drop("mae")
 
 
 def ridge_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

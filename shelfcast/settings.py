@@ -1,8 +1,9 @@
 """Settings of the jobs. The defaults are those of the weekly forecast."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date
-from typing import Literal
+from typing import Any, Literal
 
 from shelfcast.errors import SettingsError
 from shelfcast.names import BASE_MODELS, STACK
@@ -120,6 +121,7 @@ class ForecastSettings:
     boosting: BoostingSettings = BoostingSettings()
     forest: ForestSettings = ForestSettings()
     stack_split: Literal["train", "validation"] = "train"
+    report_missing: bool = False
 
     def __post_init__(self) -> None:
         if not self.base_models or not set(self.models) <= {*BASE_MODELS, STACK}:
@@ -136,6 +138,7 @@ class ForecastSettings:
 PRODUCTION = ForecastSettings(
     features=FeatureSettings(incomplete_orders="zero", outliers=QuantileRule(), fill_rules=PRODUCTION_FILL_RULES),
     models=BASE_MODELS,
+    report_missing=True,
 )
 
 
@@ -158,3 +161,19 @@ class ArrivalMonths:
     def end(self) -> date:
         """The first day after the last month."""
         return date(self.last.year + self.last.month // 12, self.last.month % 12 + 1, 1)
+
+
+def with_changes[Settings](settings: Settings, changes: Mapping[str, Any]) -> Settings:
+    """A copy of the settings with nested changes, such as `{"forest": {"trees": 100}}` from a TOML file."""
+    known = {field.name: getattr(settings, field.name) for field in fields(settings)}
+    if unknown := sorted(set(changes) - set(known)):
+        raise SettingsError(f"{type(settings).__name__} has {', '.join(known)}, but no {', '.join(unknown)}")
+    values = {
+        name: with_changes(known[name], value) if is_dataclass(known[name]) else _frozen(value)
+        for name, value in changes.items()
+    }
+    return replace(settings, **values)
+
+
+def _frozen(value: Any) -> Any:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
