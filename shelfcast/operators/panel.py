@@ -72,6 +72,10 @@ class Panel:
         """The same panel, known to Spark as divided by SKU, so that work per series needs no shuffle of cells."""
         return replace(self, skus=self.skus.repartition(max(self.skus.rdd.getNumPartitions(), 1), *SKU))
 
+    def by_week(self) -> "Panel":
+        """The same panel with each week in as few tasks as its size allows, for writing a folder per week."""
+        return replace(self, skus=self.skus.hint("rebalance", WEEK))
+
     def cells(self, lead_times: PlannedLeadTimes | None = None, fill: Mapping[str, str] | None = None) -> DataFrame:
         """One row per cell. A cell without lines has quantity and price 0.
 

@@ -65,7 +65,7 @@ def panel_refresh(spark: SparkSession, folder: str, output: str | None = None) -
     demand = StoredDemand(spark, store, features.catalog)
     panel = StoredPanel(spark, store, demand.table)
     demand.start(features.lines)
-    before = panel.refresh()
+    before = panel.start()
     ORDERS.load(features.tables["order_files"], store)
     demand.refresh()
     panel.refresh()

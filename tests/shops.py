@@ -23,7 +23,7 @@ EXPORTED = datetime(2020, 10, 19, 4)
 _BAD_TIMES = [None, "", "<NULL>", " ", "31.02.2020 9:00:00", "01.02.2020 24:00:00", "2020-02-01", "1.2.2020 1:2:3\n"]
 _BAD_CODES = [None, "", "<NULL>", "СК", "СК7x", "СК 7", "СК+7", "СК７", "СК" + "1" * 19]
 _BAD_NUMBERS = [None, nan, inf, -inf]
-_NAMES = [None, "", "<NULL>", " ", "NA", ' Зонт "3/4"; серый, S ', "a\\", '\\"', "два\r\nряда\n", "#📦", "й", "й"]
+_NAMES = [None, "", "<NULL>", " ", "NA", ' Зонт "3/4"; серый, S ', "a\\", '\\"', "два\r\nряда\n", "#📦", "й", "и\u0306"]
 _SKUS = [(508, 1), (508, 2), (7, 0), (-45, 1), (2**40, 3), (9, -1), (10, 0), (11, 1), (12, 1), (13, 1), (14, 5)]
 _WAREHOUSES = [3, 7, -2, 104]
 
@@ -116,7 +116,7 @@ def awkward_shop(seed: int = 5) -> dict[str, list[tuple]]:
         for index, mark in enumerate(separators):
             texts = [_line(make_row(), mark) for _ in range(30)]
             texts += ["", "Итого: 30", texts[0], texts[1] + mark, texts[2].partition(mark)[0]]
-            rows = export(f"file_{index}.csv", texts, f"﻿a{mark}b", EXPORTED + timedelta(days=index // 2))
+            rows = export(f"file_{index}.csv", texts, f"\ufeffa{mark}b", EXPORTED + timedelta(days=index // 2))
             lines += rows[index % 2 :] + rows[1:9]
         return lines
 

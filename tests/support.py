@@ -1,17 +1,61 @@
 """Helpers that the tests share."""
 
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfcast.queries import sql
+from shelfcast.sources.files import Files
 from shelfcast.sources.schemas import TABLES
 
 
+class Stopped(Exception):
+    """Stands for the sudden end of a process."""
+
+
+class ExactRidge:
+    """Ridge regression on standardised features, solved as one least-squares problem over all rows."""
+
+    def __init__(self, train: pd.DataFrame, features: list[str], label: str = "item_cnt_day", penalty: float = 1.0):
+        values = train[features].to_numpy(float)
+        self.features, self.label, self.means, self.intercept = features, label, values.mean(axis=0), train[label].mean()
+        self.scales = np.where(values.std(axis=0) > 1e-9 * abs(self.means), values.std(axis=0), np.inf)
+        design = np.vstack([self._scaled(train), np.sqrt(penalty) * np.eye(len(features))])
+        self.weights = np.linalg.lstsq(design, np.append(train[label] - self.intercept, np.zeros(len(features))))[0]
+
+    def predict(self, rows: pd.DataFrame) -> np.ndarray:
+        return self.intercept + self._scaled(rows) @ self.weights
+
+    def rmse(self, rows: pd.DataFrame) -> float:
+        return rmse(self.predict(rows) - rows[self.label])
+
+    def _scaled(self, rows: pd.DataFrame) -> np.ndarray:
+        return (rows[self.features].to_numpy(float) - self.means) / self.scales
+
+
+def rmse(errors: pd.Series) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def stopping_before(table: str, version: int) -> AbstractContextManager:
+    """Stop whichever job has written the files of this version of a table and is about to publish them."""
+    create = Files.create_json
+
+    def create_or_stop(files: Files, path: str, content: object) -> None:
+        if path == f"{table}/_versions/{version:08}.json":
+            raise Stopped
+        create(files, path, content)
+
+    return patch.object(Files, "create_json", create_or_stop)
+
+
 def run_sql(name: str, folder: str) -> pa.Table:
     """The result of one of the library's SQL statements on the tables in a folder."""
     with duckdb.connect() as connection:
