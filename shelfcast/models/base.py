@@ -1,13 +1,8 @@
 """What the models have in common."""
 
-import sys
 from collections.abc import Iterable, Sequence
 from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import small_table
@@ -24,31 +19,9 @@ class Model(Protocol):
         """Write all that is needed to predict to a new folder."""
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so that executors need no copy of this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def as_array(columns: Sequence[str], element: str = "DOUBLE") -> str:
-    """Numeric columns as one SQL array, which reaches Python faster than they would one by one."""
-    return f"array({', '.join(f'CAST({name} AS {element})' for name in columns)})"
-
-
-def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The values of an `as_array` column, with a row for each of its rows."""
-    return pc.list_flatten(arrays).to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
-def as_lists(matrix: np.ndarray, element: pa.DataType) -> pa.ListArray:
-    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(element))
-
-
 def ranking(spark: SparkSession, rows: Iterable[Sequence], schema: Schema, measure: str = "importance") -> DataFrame:
     """A table of one named row per feature, with `importance_rank` from 1 for the greatest measure. Ties go by name."""
     place = list(schema).index(measure)
     ordered = sorted(rows, key=lambda row: (-row[place], row[0]))
     ranked = [(*row, rank) for rank, row in enumerate(ordered, start=1)]
     return small_table(spark, ranked, {**schema, "importance_rank": "int"})
-
-
-ship_with_tasks(__name__)

@@ -12,22 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import EmptySplitError
 from shelfcast.functions.literals import double
-from shelfcast.models.base import ranking, ship_with_tasks
-from shelfcast.models.moments import Moments, moment_records
-from shelfcast.settings import CONSTANT_TOLERANCE
+from shelfcast.functions.matrices import ship_with_tasks
+from shelfcast.models.base import ranking
+from shelfcast.operators.moments import Moments, total_moments
 from shelfcast.sources.files import Files
 from shelfcast.sources.schemas import require_columns
 
 
-def deviations(moments: Moments) -> np.ndarray:
-    """The population deviation of each column, and 0 for a constant one."""
-    deviation = np.sqrt(np.diag(moments.scatter) / moments.count)
-    return np.where(deviation <= CONSTANT_TOLERANCE * np.abs(moments.mean), 0.0, deviation)
-
-
 def slopes(train: Moments, penalty: float) -> np.ndarray:
     """The coefficients of the unscaled features, from moments whose last column is the label."""
-    deviation = deviations(train)[:-1]
+    deviation = train.deviation[:-1]
     varies = np.flatnonzero(deviation)
     scale = deviation[varies]
     gram = train.scatter[np.ix_(varies, varies)] / np.outer(scale, scale) + penalty * np.eye(len(varies))
@@ -46,7 +40,7 @@ def rmse_on(rows: Moments, train: Moments, slope: np.ndarray) -> float | None:
 
 
 def _moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
-    moments = Moments.from_records(moment_records(rows, columns, []).collect())
+    moments = total_moments(rows, columns)
     if not moments.count:
         raise EmptySplitError("there are no rows to fit on")
     return moments
@@ -66,7 +60,7 @@ class Scaler:
 
     @classmethod
     def from_moments(cls, moments: Moments, features: Sequence[str]) -> "Scaler":
-        scales = [float(deviation) or 1.0 for deviation in deviations(moments)[: len(features)]]
+        scales = [float(deviation) or 1.0 for deviation in moments.deviation[: len(features)]]
         return cls(list(features), moments.mean[: len(features)].tolist(), scales)
 
     def expressions(self, weights: Sequence[float] | None = None) -> list[str]:
@@ -85,7 +79,6 @@ class RidgeModel:
     scaler: Scaler
     weights: Sequence[float]
     intercept: float
-    train_rows: int
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0) -> "RidgeModel":
@@ -94,7 +87,7 @@ class RidgeModel:
     @classmethod
     def from_moments(cls, train: Moments, features: Sequence[str], penalty: float = 1.0) -> "RidgeModel":
         scaler = Scaler.from_moments(train, features)
-        return cls(scaler, (slopes(train, penalty) * scaler.scales).tolist(), float(train.mean[-1]), train.count)
+        return cls(scaler, (slopes(train, penalty) * scaler.scales).tolist(), float(train.mean[-1]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RidgeModel":

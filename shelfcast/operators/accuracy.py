@@ -109,4 +109,5 @@ def largest_misses(scored: DataFrame, count: int = 10) -> DataFrame:
     """The worst-forecast cells of each model and warehouse. Spark applies the limit in each task before the shuffle."""
     order = f"round(abs({ERROR}), 6) DESC, {', '.join([WEEK, *SKU])}"
     rank = f"row_number() OVER (PARTITION BY {MODEL}, {WAREHOUSE} ORDER BY {order})"
-    return scored.selectExpr(MODEL, *CELL, f"{rank} AS miss_rank", ACTUAL, FORECAST, ERROR).where(f"miss_rank <= {count}")
+    ranked = scored.selectExpr(MODEL, *CELL, f"{rank} AS miss_rank", ACTUAL, FORECAST, ERROR)
+    return ranked.where(f"miss_rank <= {count}")

@@ -21,17 +21,22 @@ def repeated_keys(entries: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def unlisted_skus(lines: DataFrame, catalog: DataFrame, catalog_rows: int) -> DataFrame:
     """The ordered SKUs that the catalogue lacks, their demand, and whether it lists another variant of the item."""
-    demand = {LINES: "count(*)", "quantity": f"sum({QUANTITY})", "first_week": f"min({WEEK})", "last_week": f"max({WEEK})"}
-    unlisted = aggregate(lines, SKU, demand).join(catalog, SKU, "left_anti")
-    items = catalog.selectExpr(ITEM, "true AS listed").distinct()
-    return lookup_join(unlisted, items, [ITEM], catalog_rows).selectExpr(*SKU, *demand, "listed IS NOT NULL AS item_listed")
+    demand = {
+        LINES: "count(*)",
+        "quantity": f"sum({QUANTITY})",
+        "first_week": f"min({WEEK})",
+        "last_week": f"max({WEEK})",
+    }
+    unlisted = aggregate(lines, SKU, demand).join(catalog.selectExpr(*SKU).distinct(), SKU, "left_anti")
+    marked = lookup_join(unlisted, catalog.selectExpr(ITEM, "true AS listed").distinct(), [ITEM], catalog_rows)
+    return marked.selectExpr(*SKU, *demand, "listed IS NOT NULL AS item_listed")
 
 
 def sku_spellings(orders: DataFrame) -> DataFrame:
     """For each ordered SKU, its usable lines and the raw item codes that they spell it with."""
     lines = clean_orders(orders.selectExpr("*", f"{ITEM} AS spelling"), keep=["spelling"])
-    spellings = aggregate(lines, [*SKU, "spelling"], {LINES: "count(*)"})
-    return aggregate(spellings, SKU, {LINES: f"sum({LINES})", "spellings": "count(*)", "first_spelling": "min(spelling)"})
+    measures = {LINES: f"sum({LINES})", "spellings": "count(*)", "first_spelling": "min(spelling)"}
+    return aggregate(aggregate(lines, [*SKU, "spelling"], {LINES: "count(*)"}), SKU, measures)
 
 
 def order_calendar(orders: DataFrame) -> DataFrame:

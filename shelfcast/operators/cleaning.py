@@ -63,26 +63,20 @@ def clean_orders(orders: DataFrame, incomplete: MissingPolicy = "drop", keep: Se
 
 def rejected_orders(orders: DataFrame) -> DataFrame:
     """The raw lines that `clean_orders` drops, each with its first faulty column and the reason."""
-    time, item, warehouse, quantity = (F.col(name) for name in ("order_date", ITEM, WAREHOUSE, QUANTITY))
-    checks = [
-        ("order_date", "missing", has_text(time)),
-        ("order_date", "unreadable", parse_time(time).isNotNull()),
-        (ITEM, "missing", has_text(item)),
-        (ITEM, "unreadable", is_code(item)),
-        (VARIANT, "missing", F.col(VARIANT).isNotNull()),
-        (WAREHOUSE, "missing", has_text(warehouse)),
-        (WAREHOUSE, "unreadable", is_code(warehouse)),
-        (QUANTITY, "missing", is_finite(quantity)),
-    ]
-    faults = [
-        F.when(~passed, F.struct(F.lit(column).alias("bad_column"), F.lit(reason).alias("reason")))
-        for column, reason, passed in checks
-    ]
-    return (
-        compute_once(orders, {"fault": F.coalesce(*faults)})
-        .where(F.col("fault").isNotNull())
-        .select(time, item, VARIANT, warehouse, F.when(is_finite(quantity), quantity).alias(QUANTITY), "fault.*")
-    )
+    readable = {
+        "order_date": F.col(ORDERED_AT).isNotNull(),
+        ITEM: is_code(F.col(ITEM)),
+        VARIANT: F.col(VARIANT).isNotNull(),
+        WAREHOUSE: is_code(F.col(WAREHOUSE)),
+        QUANTITY: is_finite(F.col(QUANTITY)),
+    }
+    first_fault = F.coalesce(*[F.when(passed, None).otherwise(name) for name, passed in readable.items()])
+    timed = compute_once(orders, {ORDERED_AT: parse_time(F.col("order_date"))})
+    faulty = compute_once(timed, {"bad_column": first_fault}).where("bad_column IS NOT NULL")
+    texts = " ".join(f"WHEN '{name}' THEN {name}" for name in ("order_date", ITEM, WAREHOUSE))
+    reason = F.when(has_text(F.expr(f"CASE bad_column {texts} END")), "unreadable").otherwise("missing")
+    marked = faulty.withColumns({QUANTITY: F.when(readable[QUANTITY], F.col(QUANTITY)), "reason": reason})
+    return marked.selectExpr(*readable, "bad_column", "reason")
 
 
 def with_number(rows: DataFrame, code: str) -> DataFrame:

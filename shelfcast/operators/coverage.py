@@ -17,17 +17,21 @@ def active_keys(demand: DataFrame) -> DataFrame:
     """For each week of `weekly_demand`: its warehouses, its SKUs and new SKUs, and how many of its cells have lines."""
     by_week = f"OVER (PARTITION BY {_SKU} ORDER BY {WEEK})"
     cells = demand.selectExpr(WEEK, WAREHOUSE, f"lag({WEEK}) {by_week} AS previous")
-    measures = {
-        "warehouse_list": f"array_join(sort_array(collect_set({WAREHOUSE})), ',')",
-        "warehouses": f"CAST(size(collect_set({WAREHOUSE})) AS BIGINT)",
+    # A SKU is counted at the first of its cells in a week.
+    per_warehouse = {
+        "skus": f"count_if(NOT previous <=> {WEEK})",
+        "new_skus": "count_if(previous IS NULL)",
+        "cells": "count(*)",
+    }
+    per_week = {
+        "warehouse_list": f"array_join(sort_array(collect_list({WAREHOUSE})), ',')",
+        "warehouses": "count(*)",
         "skus": "sum(skus)",
         "new_skus": "sum(new_skus)",
         "grid_cells": "count(*) * sum(skus)",
         "filled_cells": "sum(cells)",
     }
-    # A SKU is counted at the first of its cells in a week.
-    counts = {"skus": f"count_if(NOT previous <=> {WEEK})", "new_skus": "count_if(previous IS NULL)", "cells": "count(*)"}
-    return aggregate(aggregate(cells, [WEEK, WAREHOUSE], counts), [WEEK], measures)
+    return aggregate(aggregate(cells, [WEEK, WAREHOUSE], per_warehouse), [WEEK], per_week)
 
 
 def estimated_grid(lines: DataFrame) -> DataFrame:
@@ -62,8 +66,8 @@ def series_coverage(cells: DataFrame, lags: Sequence[int]) -> DataFrame:
 def split_sizes(cells: DataFrame) -> DataFrame:
     """The weeks, cells, series and quantity of each split."""
     totals = {"cells": "count(*)", "zero_cells": f"count_if({QUANTITY} = 0)", "quantity": f"sum({QUANTITY})"}
-    weeks = aggregate(cells, [SPLIT, WEEK], totals)
-    sizes = aggregate(weeks, [SPLIT], {**_WEEK_RANGE, "week_count": "count(*)"} | {name: f"sum({name})" for name in totals})
+    over_weeks = {**_WEEK_RANGE, "week_count": "count(*)", **{name: f"sum({name})" for name in totals}}
+    sizes = aggregate(aggregate(cells, [SPLIT, WEEK], totals), [SPLIT], over_weeks)
     series = aggregate(cells.selectExpr(SPLIT, *SERIES).distinct(), [SPLIT], {"series_count": "count(*)"})
     columns = [SPLIT, *_WEEK_RANGE, "week_count", "cells", "zero_cells", "series_count", "quantity"]
     return sizes.join(series, SPLIT).selectExpr(*columns)

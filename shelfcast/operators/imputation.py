@@ -25,11 +25,11 @@ def fill_values(columns: Sequence[str], rules: FillRules, medians: Mapping[str,
 
 def fill_report(counts: ValueCounts, columns: Sequence[str], rows: int) -> DataFrame:
     """For each column of a table of `rows` rows: its values and nulls, and what either set of rules fills it with."""
-    found = counts.summary({"median": 0.5}).collect()
-    values, means, medians = ({row.column_name: row[name] for row in found} for name in ("value_count", "mean_value", "median"))
+    found = {name: measures for name, *measures in counts.summary({"median": 0.5}).collect()}
+    medians = {name: median for name, (_, _, median) in found.items()}
     usual, production = (fill_values(columns, rules, medians) for rules in (FILL_RULES, PRODUCTION_FILL_RULES))
-    report = [
-        (name, values.get(name, 0), rows - values.get(name, 0), *[part.get(name) for part in (means, medians, usual, production)])
-        for name in columns
-    ]
+    report = []
+    for name in columns:
+        values, mean, median = found.get(name, (0, None, None))
+        report.append((name, values, rows - values, mean, median, usual.get(name), production.get(name)))
     return small_table(counts.rows.sparkSession, report, _REPORT)

@@ -101,7 +101,8 @@ def day_counts(receipts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def statistics(percents: Sequence[int] = (50, 90)) -> dict[str, str]:
     """Aggregates over `day_counts`: the receipts, exact percentiles, and the greatest, least and mean days."""
-    percentiles = f"percentile({DELIVERY}, array({', '.join(double(percent / 100) for percent in percents)}), frequency)"
+    fractions = ", ".join(double(percent / 100) for percent in percents)
+    percentiles = f"percentile({DELIVERY}, array({fractions}), frequency)"
     return {
         "receipts": "sum(frequency)",
         **{f"percentile_{percent}": f"{percentiles}[{index}]" for index, percent in enumerate(percents)},
@@ -150,6 +151,7 @@ def demand_during_delivery(forecasts: DataFrame, planned: PlannedLeadTimes) -> D
 
     `forecasts` has a row per cell with its manufacturer. Negative forecasts and lead times count as 0.
     """
-    per_route = aggregate(forecasts, [*ROUTE, WEEK], {"skus": "count(*)", "weekly_forecast": f"sum(greatest({FORECAST}, 0))"})
+    totals = {"skus": "count(*)", "weekly_forecast": f"sum(greatest({FORECAST}, 0))"}
+    per_route = aggregate(forecasts, [*ROUTE, WEEK], totals)
     timed = planned.join_to(per_route).selectExpr(*per_route.columns, f"{planned.days} AS {DELIVERY}")
     return timed.selectExpr("*", f"weekly_forecast * greatest({DELIVERY}, 0) / 7 AS lead_time_demand")

@@ -1,4 +1,4 @@
-"""Counts, means and co-deviations of columns: all that a linear model needs to know of its rows.
+"""Counts, ranges, means and co-deviations of many columns: all that a linear model needs to know of its rows.
 
 Their size depends only on the number of columns, and those of two sets of rows add up. So one pass
 over the rows serves any number of penalties, periods or groups, and only summaries are shuffled.
@@ -12,16 +12,17 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.models.base import as_array, as_matrix, ship_with_tasks
+from shelfcast.functions.matrices import as_array, as_matrix, ship_with_tasks
 
 # The summaries of a group's partitions are merged into at most this many.
 _MERGED_PARTS = 256
 # A task hands its summaries on once it holds this many groups.
 _GROUPS_PER_TASK = 1024
+# A deviation of at most this share of the mean counts as none.
+_CONSTANT_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -30,42 +31,56 @@ class Moments:
 
     count: int = 0
     mean: np.ndarray | None = None
+    least: np.ndarray | None = None
+    greatest: np.ndarray | None = None
     scatter: np.ndarray | None = None
 
     @classmethod
     def of(cls, matrix: np.ndarray) -> "Moments":
         mean = matrix.mean(axis=0)
         centred = matrix - mean
-        return cls(len(matrix), mean, centred.T @ centred)
+        return cls(len(matrix), mean, matrix.min(axis=0), matrix.max(axis=0), centred.T @ centred)
 
     @classmethod
     def from_records(cls, records: Iterable[Mapping[str, Any]]) -> "Moments":
         total = cls()
         for record in records:
-            mean = np.frombuffer(record["mean"])
-            total += cls(record["count"], mean, np.frombuffer(record["scatter"]).reshape(len(mean), len(mean)))
+            values = np.frombuffer(record["moments"]).reshape(-1, record["width"])
+            total += cls(record["count"], *values[:3], values[3:])
         return total
 
     def record(self) -> dict[str, Any]:
-        return {"count": self.count, "mean": self.mean.tobytes(), "scatter": self.scatter.tobytes()}
+        values = np.vstack([self.mean, self.least, self.greatest, self.scatter])
+        return {"count": self.count, "width": len(self.mean), "moments": values.tobytes()}
+
+    @property
+    def deviation(self) -> np.ndarray:
+        """The population deviation of each column, and 0 for one that is constant but for rounding errors."""
+        deviation = np.sqrt(np.diag(self.scatter) / self.count)
+        return np.where(deviation <= _CONSTANT_TOLERANCE * np.abs(self.mean), 0.0, deviation)
 
     def __add__(self, other: "Moments") -> "Moments":
         if not self.count or not other.count:
             return self if self.count else other
-        count = self.count + other.count
-        step = other.mean - self.mean
-        between = np.outer(step, step) * (self.count * other.count / count)
-        return Moments(count, self.mean + step * (other.count / count), self.scatter + other.scatter + between)
+        count, step = self.count + other.count, other.mean - self.mean
+        return Moments(
+            count,
+            self.mean + step * (other.count / count),
+            np.minimum(self.least, other.least),
+            np.maximum(self.greatest, other.greatest),
+            self.scatter + other.scatter + np.outer(step, step) * (self.count * other.count / count),
+        )
 
 
 def moment_records(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """A bounded number of records for each value of `keys`, which `Moments.from_records` adds up."""
     rows = rows.selectExpr(*keys, f"{as_array(columns)} AS columns")
-    schema = StructType([rows.schema[key] for key in keys]).add("count", "long").add("mean", "binary").add("scatter", "binary")
+    schema = StructType([*rows.schema[:-1], *StructType.fromDDL("count bigint, width int, moments binary")])
     arrow_schema = to_arrow_schema(schema)
 
     def as_table(groups: Mapping[tuple, Moments]) -> pa.Table:
-        return pa.Table.from_pylist([dict(zip(keys, key)) | part.record() for key, part in groups.items()], arrow_schema)
+        records = [dict(zip(keys, key, strict=True)) | moments.record() for key, moments in groups.items()]
+        return pa.Table.from_pylist(records, arrow_schema)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = defaultdict(Moments)
@@ -86,6 +101,10 @@ def moment_records(rows: DataFrame, columns: Sequence[str], keys: Sequence[str])
     return parts.groupBy(*keys, "part").applyInArrow(merge, schema)
 
 
+def total_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
+    return Moments.from_records(moment_records(rows, columns, []).collect())
+
+
 def collect_moments(rows: DataFrame, columns: Sequence[str], key: str) -> Mapping[Any, Moments]:
     """The moments for each of the few values of `key`, such as splits. A value without rows has empty ones."""
     return by_key(moment_records(rows, columns, [key]).collect(), key)

@@ -26,7 +26,8 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     ranges = materialize(spread.sortWithinPartitions(*order).selectExpr(*rows.columns, *local))
     # One row for each range.
     sizes = dict(sorted(ranges.groupBy("_range").count().collect()))
-    starts = small_table(rows.sparkSession, zip(sizes, accumulate(sizes.values(), initial=1)), "_range int, _start bigint")
+    first_numbers = zip(sizes, accumulate(sizes.values(), initial=1), strict=False)
+    starts = small_table(rows.sparkSession, first_numbers, "_range int, _start bigint")
     return ranges.join(F.broadcast(starts), "_range").selectExpr(f"_start + _place AS {name}", *rows.columns)
 
 
@@ -59,5 +60,6 @@ def sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     distinct = aggregate(rows, rows.columns, {"_copies": "count(*)"})
     earliest = distinct.selectExpr("*", f"{wait('0L')} AS _first").orderBy("_first").limit(size)
     copies = earliest.selectExpr("*", f"explode(sequence(0L, least(_copies, {size}) - 1)) AS _copy")
-    timed = copies.selectExpr("*", f"sum({wait('_copy')}) OVER (PARTITION BY {', '.join(rows.columns)} ORDER BY _copy) AS _time")
+    so_far = f"OVER (PARTITION BY {', '.join(rows.columns)} ORDER BY _copy)"
+    timed = copies.selectExpr("*", f"sum({wait('_copy')}) {so_far} AS _time")
     return first_rows(timed, ["_time"], size, "draw").selectExpr("draw", *rows.columns)

@@ -8,7 +8,8 @@ short table that is sorted in the end gives the same percentiles as all rows wou
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,21 @@ _DEFAULT_SORTED_VALUES = 1_000_000
 _RESOLUTIONS = (2**8, 2**24, 2**40)
 
 
+class _Position(NamedTuple):
+    """Where a percentile lies among `total` values, as SQL: the ranks around it, and its `share` of the way between."""
+
+    lower: str
+    upper: str
+    share: str
+
+    @classmethod
+    def of(cls, fraction: float) -> "_Position":
+        # In whole numbers, no rounding error can push a position past the rank that it falls on.
+        parts, whole = Fraction(fraction).limit_denominator(100_000).as_integer_ratio()
+        steps = f"(total - 1) * {parts}"
+        return cls(f"{steps} DIV {whole}", f"({steps} + {whole - 1}) DIV {whole}", f"{steps} % {whole} / {whole}")
+
+
 @dataclass(frozen=True)
 class ValueCounts:
     """How often (`frequency`) each `value` occurs in each of the few groups of `keys`. Nulls are left out."""
@@ -46,8 +62,7 @@ class ValueCounts:
 
     def summary(self, fractions: Mapping[str, float]) -> DataFrame:
         """Per group: `value_count`, `mean_value`, and the linearly interpolated percentile at each named fraction."""
-        # Positions are decimals, so that one which is a whole number is not missed by a rounding error.
-        positions = {name: f"((total - 1) * {Decimal(str(fraction)):f})" for name, fraction in fractions.items()}
+        positions = {name: _Position.of(fraction) for name, fraction in fractions.items()}
         limit = int(self.rows.sparkSession.conf.get(SORTED_VALUES, str(_DEFAULT_SORTED_VALUES)))
         values, size = self.rows.selectExpr("*", "value * frequency AS amount"), self.size
         for resolution in _RESOLUTIONS:
@@ -57,14 +72,14 @@ class ValueCounts:
         measures = {"value_count": "sum(frequency)", "mean_value": "sum(amount) / sum(frequency)", **percentiles}
         return aggregate(self._ranked(values), self.keys, measures)
 
-    def _merged(self, values: DataFrame, positions: Sequence[str], resolution: int) -> DataFrame:
+    def _merged(self, values: DataFrame, positions: Sequence[_Position], resolution: int) -> DataFrame:
         """`values`, with one row in place of each bucket that holds none of the positions."""
         # The offset makes the logarithm of the smallest double positive, so buckets keep the order of values.
         bucket = f"coalesce(signum(value) * floor((log2(abs(value)) + 1100) * {resolution}), 0) AS bucket"
         bucketed, keys = values.selectExpr("*", bucket), [*self.keys, "bucket"]
         totals = {"value": "min(value)", "frequency": "sum(frequency)", "amount": "sum(amount)"}
         buckets = self._ranked(aggregate(bucketed, keys, totals))
-        wanted = " OR ".join(_holds(f"{side}({position})") for position in positions for side in ("floor", "ceil"))
+        wanted = " OR ".join(_holds(rank) for position in positions for rank in (position.lower, position.upper))
         # A group has at most two wanted buckets for each position.
         kept = bucketed.join(F.broadcast(buckets.where(wanted)), keys, "left_semi")
         return kept.select(*values.columns).union(buckets.where(f"NOT ({wanted})").select(*values.columns))
@@ -82,6 +97,6 @@ def _holds(rank: str) -> str:
     return f"({rank} >= below AND {rank} < below + frequency)"
 
 
-def _interpolated(position: str) -> str:
-    lower, upper = (f"max(value) FILTER (WHERE {_holds(f'{side}({position})')})" for side in ("floor", "ceil"))
-    return f"{lower} + ({upper} - {lower}) * max(CAST({position} - floor({position}) AS DOUBLE))"
+def _interpolated(position: _Position) -> str:
+    lower, upper = (f"max(value) FILTER (WHERE {_holds(rank)})" for rank in (position.lower, position.upper))
+    return f"{lower} + ({upper} - {lower}) * max({position.share})"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfcast.errors import EmptySplitError, InputError
+from shelfcast.functions.matrices import as_array
 from shelfcast.names import CELL, ENCODINGS, PRICE, QUANTITY, SPLIT, TEST, TRAIN, VALIDATION, WEEK
 from shelfcast.operators.columns import aggregate, unshared_columns
 from shelfcast.settings import Weeks
@@ -32,9 +33,10 @@ def in_split(rows: DataFrame, *splits: str) -> DataFrame:
 
 
 def label_summary(rows: DataFrame, measures: Mapping[str, str] | None = None) -> dict[str, Row]:
-    """For train and validation, where they have rows: `cells`, the label's `mean` and `deviation`, and any `measures`."""
-    summary = {"cells": "count(*)", "mean": f"avg({QUANTITY})", "deviation": f"stddev_pop({QUANTITY})", **(measures or {})}
-    return {row[SPLIT]: row for row in aggregate(in_split(rows, TRAIN, VALIDATION), [SPLIT], summary).collect()}
+    """The `cells`, the label's `mean` and `deviation`, and any `measures` of train and validation, if not empty."""
+    label = {"cells": "count(*)", "mean": f"avg({QUANTITY})", "deviation": f"stddev_pop({QUANTITY})"}
+    summary = aggregate(in_split(rows, TRAIN, VALIDATION), [SPLIT], {**label, **(measures or {})})
+    return {row[SPLIT]: row for row in summary.collect()}
 
 
 def require_splits(found: Collection[str], *splits: str) -> None:
@@ -58,5 +60,4 @@ def require_same_features(train: DataFrame, test: DataFrame) -> None:
 
 def feature_lists(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each row's split and cell, its `label`, and one array of its `features`, given as names or as SQL."""
-    values = ", ".join(f"CAST({name} AS DOUBLE)" for name in features)
-    return rows.selectExpr(SPLIT, *CELL, f"{QUANTITY} AS label", f"array({values}) AS features")
+    return rows.selectExpr(SPLIT, *CELL, f"{QUANTITY} AS label", f"{as_array(features)} AS features")

@@ -33,11 +33,12 @@ def prepare_inputs(tables: Tables, output: str) -> DataFrame:
     for name, usable_rows in zip(FORECAST_INPUTS, (clean_orders, readable_catalog, delivery_entries), strict=True):
         read, kept = Observation(), Observation()
         rows = usable_rows(tables[name].observe(read, F.expr("count(*) AS rows")))
-        filled = reduce(add, [F.count_if(has_value(F.col(field.name), field.dataType)) for field in rows.schema])
-        rows = rows.observe(kept, F.expr("count(*) AS rows"), filled.alias("filled"))
+        present = reduce(add, [F.count_if(has_value(F.col(field.name), field.dataType)) for field in rows.schema])
+        rows = rows.observe(kept, F.expr("count(*) AS rows"), present.alias("present"))
         StoredTable(tables.spark, f"{output}/{name}").replace(handle_missing(rows, "zero"))
         rows_in, rows_kept = read.get["rows"], kept.get["rows"]
-        accounts.append((name, rows_in, rows_kept, rows_in - rows_kept, rows_kept * len(rows.columns) - kept.get["filled"]))
+        zero_filled = rows_kept * len(rows.columns) - kept.get["present"]
+        accounts.append((name, rows_in, rows_kept, rows_in - rows_kept, zero_filled))
     columns = "table_name string, rows_in bigint, rows_kept bigint, rows_dropped bigint, zero_filled bigint"
     return small_table(tables.spark, accounts, columns)
 
@@ -48,11 +49,10 @@ def cut_holdout(orders: DataFrame, output: str, holdout: int = Weeks().holdout)
     Earlier weeks go to the split 'train' and that week to 'test'. Later weeks are incomplete and
     are dropped. Rows without a readable date are set aside as 'undated'. Nothing is shuffled.
     """
-    dated = compute_once(orders, {"time": parse_time(F.col("order_date"))}).withColumn(WEEK, week_number(F.col("time")))
-    columns = {
-        SPLIT: f"CASE WHEN {WEEK} < {holdout} THEN '{TRAIN}' WHEN {WEEK} = {holdout} THEN '{TEST}' ELSE '{UNDATED}' END",
-        QUANTITY: f"nanvl({QUANTITY}, NULL)",
-    }
-    rows = dated.where(f"time IS NULL OR {WEEK} <= {holdout}").withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    timed = compute_once(orders, {"time": parse_time(F.col("order_date"))})
+    dated = compute_once(timed, {WEEK: week_number(F.col("time"))})
+    week = F.col(WEEK)
+    split = F.when(week < holdout, TRAIN).when(week == holdout, TEST).when(week.isNull(), UNDATED)
+    rows = dated.withColumns({SPLIT: split, QUANTITY: F.nanvl(QUANTITY, F.lit(None))}).na.drop(subset=[SPLIT])
     schema = {SPLIT: "string", **ORDER_LOG}
     return StoredTable(orders.sparkSession, output, schema, file_format="csv", partition_by=SPLIT).replace(rows)

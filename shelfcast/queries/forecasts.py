@@ -7,7 +7,19 @@ from shelfcast.models.boosted import BoostedModel
 from shelfcast.models.forest import ForestModel
 from shelfcast.models.recursive import forecast_ahead
 from shelfcast.models.ridge import RidgeModel
-from shelfcast.names import BASE_MODELS, CATEGORY, CELL, FORECAST, MODEL, QUANTITY, STACK, TRAIN, WEEK, lag_names, prediction_name
+from shelfcast.names import (
+    BASE_MODELS,
+    CATEGORY,
+    CELL,
+    FORECAST,
+    MODEL,
+    QUANTITY,
+    STACK,
+    TRAIN,
+    WEEK,
+    lag_names,
+    prediction_name,
+)
 from shelfcast.operators.splits import in_split
 from shelfcast.plans.features import Features
 from shelfcast.plans.forecast import Forecast, run_forecast, score_with_saved
@@ -48,7 +60,8 @@ def stacked_forecast(spark: SparkSession, folder: str, output: str | None = None
 
 
 def _predictions(spark: SparkSession, folder: str, output: str | None, *models: str) -> DataFrame:
-    forecast = Forecast(*_model_rows(spark, folder), output or scratch_folder(spark, models[-1]), ForecastSettings(models=models))
+    rows, features = _model_rows(spark, folder)
+    forecast = Forecast(rows, features, output or scratch_folder(spark, models[-1]), ForecastSettings(models=models))
     return forecast.publish().predictions.withColumnRenamed(prediction_name(models[-1]), FORECAST)
 
 

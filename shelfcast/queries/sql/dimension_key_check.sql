@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT 'item_catalog', item_id, item_charac_id, count(*), count(DISTINCT (fabricator_id, item_category_id, item_price))
+    SELECT 'item_catalog', item_id, item_charac_id,
+        count(*), count(DISTINCT (fabricator_id, item_category_id, item_price))
     FROM catalog_entries GROUP BY item_id, item_charac_id
     UNION ALL
     SELECT 'delivery_times', warehouse_id, fabricator_id, count(*), count(DISTINCT delivery)

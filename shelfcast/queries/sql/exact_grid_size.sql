@@ -7,7 +7,8 @@ SELECT
         AS skus_to_date,
     warehouses * skus AS grid_cells
 FROM (
-    SELECT *, (item_id, item_charac_id) AS sku, min(date_block_num) OVER (PARTITION BY item_id, item_charac_id) AS first_week
+    SELECT *, (item_id, item_charac_id) AS sku,
+        min(date_block_num) OVER (PARTITION BY item_id, item_charac_id) AS first_week
     FROM clean_orders
 )
 GROUP BY date_block_num

@@ -1,5 +1,6 @@
 WITH ordered AS (
-    SELECT date_block_num, warehouse_id, item_id, item_charac_id, sum(item_cnt_day) AS quantity FROM clean_orders GROUP BY ALL
+    SELECT date_block_num, warehouse_id, item_id, item_charac_id, sum(item_cnt_day) AS quantity
+    FROM clean_orders GROUP BY ALL
 ), cells AS (
     SELECT model_name, date_block_num, warehouse_id, item_id, item_charac_id FROM prediction_export
     UNION

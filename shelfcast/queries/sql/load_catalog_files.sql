@@ -7,6 +7,6 @@ WITH typed AS (
         TRY_CAST(regexp_extract(coalesce(fields[4], '0'), '^(-?\d{1,18})(\.0)?$', 1) AS BIGINT) AS item_category_id,
         TRY_CAST(regexp_extract(coalesce(fields[5], '0'), '^-?\d{1,18}(\.\d*)?$') AS DOUBLE) AS item_price
     FROM export_fields
-    WHERE kind = 'catalog' AND len(fields) = 7
+    WHERE feed = 'catalog_changes' AND len(fields) = 7
 )
 SELECT * FROM typed WHERE COLUMNS(*) IS NOT NULL

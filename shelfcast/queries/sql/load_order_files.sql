@@ -10,6 +10,6 @@ WITH typed AS (
         TRY_CAST(regexp_extract(fields[5], '^-?\d{1,18}(\.\d*)?$') AS DOUBLE) AS item_cnt_day,
         fields[6] AS item_name, fields[7] AS item_charac_name, fields[8] AS warehouse_name
     FROM export_fields
-    WHERE kind = 'orders' AND len(fields) = 8
+    WHERE feed = 'orders' AND len(fields) = 8
 )
 SELECT * FROM typed WHERE COLUMNS(* EXCLUDE (item_name, item_charac_name, warehouse_name)) IS NOT NULL

@@ -1,13 +1,13 @@
 WITH around_quantity AS (
     SELECT sorted[CAST(floor(place) AS BIGINT)] AS low, sorted[CAST(ceil(place) AS BIGINT)] AS high, place
-    FROM (SELECT list(item_cnt_day ORDER BY item_cnt_day) AS sorted, 1 + (count(*) - 1) * 0.99 AS place FROM history_lines)
+    FROM (SELECT list_sort(list(item_cnt_day)) AS sorted, 1 + (count(*) - 1) * 0.99 AS place FROM history_lines)
 ), first_cap AS (
     SELECT 3 * (low + (high - low) * (place - floor(place))) AS cap FROM around_quantity
 ), survivors AS (
     SELECT * FROM history_lines WHERE item_cnt_day >= 0 AND item_cnt_day < (SELECT cap FROM first_cap)
 ), around_price AS (
     SELECT sorted[CAST(floor(place) AS BIGINT)] AS low, sorted[CAST(ceil(place) AS BIGINT)] AS high, place
-    FROM (SELECT list(item_price ORDER BY item_price) AS sorted, 1 + (count(*) - 1) * 0.95 AS place FROM survivors)
+    FROM (SELECT list_sort(list(item_price)) AS sorted, 1 + (count(*) - 1) * 0.95 AS place FROM survivors)
 ), second_cap AS (
     SELECT low + (high - low) * (place - floor(place)) AS cap FROM around_price
 )

@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT * FROM outlier_filter_fixed UNION ALL SELECT * FROM enrich_orders WHERE date_block_num = 143
 ), totals AS (
-    SELECT date_block_num, warehouse_id, item_id, item_charac_id, sum(item_cnt_day) AS quantity, avg(item_price) AS price
+    SELECT date_block_num, warehouse_id, item_id, item_charac_id,
+        sum(item_cnt_day) AS quantity, avg(item_price) AS price
     FROM lines GROUP BY ALL
 ), cells AS (
     SELECT date_block_num, warehouse_id, item_id, item_charac_id,

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.columns import union_all
 from shelfcast.operators.lead_times import planned_routes, usable_receipts
 from shelfcast.plans.features import Features
-from shelfcast.plans.loading import CATALOG_CHANGES, ORDERS, RECEIPTS
+from shelfcast.plans.loading import CATALOG_CHANGES, ORDERS, RECEIPTS, refused_lines
 from shelfcast.plans.refresh import StoredCatalog, StoredDemand, StoredLeadTimes, StoredPanel
 from shelfcast.session import scratch_folder
 from shelfcast.settings import ArrivalMonths
+from shelfcast.sources.exports import parse_lines
 from shelfcast.sources.tables import Tables
 
 
@@ -29,6 +31,16 @@ def load_catalog_files(spark: SparkSession, folder: str, output: str | None = No
     return table.read().drop("line_no")
 
 
+def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all exports that loading refuses, each with its first fault. Nothing is written."""
+    tables = Tables(spark, folder)
+    feeds = {"order_files": ORDERS, "receipt_files": RECEIPTS, "catalog_files": CATALOG_CHANGES}
+    return union_all(
+        refused_lines(parse_lines(tables[name], feed.layout)).selectExpr(f"'{feed.name}' AS feed", "*")
+        for name, feed in feeds.items()
+    )
+
+
 def catalog_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the catalogue exports into the stored catalogue, and return every SKU with how it changed."""
     features, store = Features(Tables(spark, folder)), _store(spark, output)

@@ -18,9 +18,13 @@ from shelfcast.errors import SettingsError
 from shelfcast.sources.schemas import Schema, ddl
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-_MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
+_SMALL_TASKS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
 _DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -62,17 +66,19 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def all_cores(spark: SparkSession) -> Iterator[None]:
-    """Keep adaptive execution from folding a small shuffle into a few tasks.
+    """Within the block, divide even a small scan or shuffle among all cores. Large ones are not affected.
 
-    It sizes tasks by their input, which misleads where rows are about to multiply or to be
-    written to many folders.
+    Spark sizes tasks by their input bytes, which misleads where rows are costly to parse, are
+    about to multiply or are written to many folders.
     """
-    previous = spark.conf.get(_MIN_PARTITION_SIZE)
-    spark.conf.set(_MIN_PARTITION_SIZE, "32k")
+    previous = {name: spark.conf.get(name) for name in _SMALL_TASKS}
     try:
+        for name, size in _SMALL_TASKS.items():
+            spark.conf.set(name, size)
         yield
     finally:
-        spark.conf.set(_MIN_PARTITION_SIZE, previous)
+        for name, size in previous.items():
+            spark.conf.set(name, size)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,9 +11,6 @@ from shelfcast.names import BASE_MODELS, STACK
 # How many weeks back the models look.
 LAGS = (1, 2, 3, 4, 6)
 
-# A column whose deviation is at most this share of its mean is constant but for rounding errors.
-CONSTANT_TOLERANCE = 1e-9
-
 # What becomes of a row that lacks a value.
 MissingPolicy = Literal["drop", "zero"]
 

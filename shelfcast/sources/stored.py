@@ -8,8 +8,7 @@ now in force::
     catalog/_versions/00000002.json
 
 Readers follow the newest list, so they see the old result or the new one, never a mix. Nothing is
-deleted: folders that no list of interest names any more are left to the storage's retention rules.
-A result has one writer at a time.
+deleted; `unused_locations` tells what may be. A result has one writer at a time.
 """
 
 import uuid
@@ -79,6 +78,13 @@ class StoredResult:
         """The folders in force, for readers that do not go through this class."""
         return [f"{self.path}/{folder}" for folder in self._required(self.version()).folders]
 
+    def unused_locations(self) -> list[str]:
+        """The folders of earlier writes of which nothing is in force any more, for whoever clears the storage."""
+        current = self.version()
+        used = {folder.partition("/")[0] for folder in current.folders}
+        earlier = [run for run in self._files.names(f"{self.path}/{_RUN}=*") if run < f"{_RUN}={current.number + 1:08}"]
+        return [f"{self.path}/{run}" for run in earlier if run not in used]
+
     def save(self, write: Callable[[str], None], note: Note | None = None) -> None:
         """Replace the result by whatever `write` puts at the path that it is given."""
         current = self.version()

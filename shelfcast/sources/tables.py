@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.functions.parsing import parse_integer
-from shelfcast.sources.schemas import EXPORT_HEADERS, TABLES, Schema, conform, ddl, require_columns
+from shelfcast.sources.schemas import EXPORT_HEADERS, TABLES, Schema, conform, require_columns
 
 
 class Tables:

@@ -42,7 +42,9 @@ class StreamJob(ABC):
         return self.result()
 
 
-def merge_batch(table: StoredTable, number: int, changes: DataFrame, combine: Combine, buckets: int | None = None) -> None:
+def merge_batch(
+    table: StoredTable, number: int, changes: DataFrame, combine: Combine, buckets: int | None = None
+) -> None:
     """Merge a batch's totals into a table, unless that has been done before."""
     note = table.version().note
     last = note.get("batch", -1)

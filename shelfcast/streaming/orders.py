@@ -34,11 +34,12 @@ class OrderIngest(StreamJob):
 
 
 class WeeklyDemand(StreamJob):
-    """Keeps the demand of every cell from raw order lines, priced by a fixed clean catalogue and trimmed by the caps."""
+    """Keeps every cell's demand from raw order lines, priced by a fixed clean catalogue and trimmed by the caps."""
 
     def __init__(self, folder: str, catalog: DataFrame, caps: Caps = Caps()) -> None:
         super().__init__(folder)
-        self.table = StoredTable(catalog.sparkSession, f"{folder}/cells", WEEKLY_DEMAND, partition_by=WEEK, clustered=True)
+        spark = catalog.sparkSession
+        self.table = StoredTable(spark, f"{folder}/cells", WEEKLY_DEMAND, partition_by=WEEK, clustered=True)
         self._catalog = materialize(catalog)
         self._caps = caps
 
@@ -67,7 +68,8 @@ class SeriesLags(StreamJob):
             **dict.fromkeys(self._recent.values(), "double"),
             LINES: "bigint",
         }
-        self.table = StoredTable(catalog.sparkSession, f"{folder}/series", schema, partition_by="bucket", clustered=True)
+        spark = catalog.sparkSession
+        self.table = StoredTable(spark, f"{folder}/series", schema, partition_by="bucket", clustered=True)
         self._catalog = materialize(catalog)
         self._caps = caps
         self._lags = lags
@@ -83,8 +85,8 @@ class SeriesLags(StreamJob):
     def _advance(self, stored: DataFrame, cells: DataFrame) -> DataFrame:
         key = ["bucket", *SERIES]
         # A stored row becomes one cell per recent week, of which the latest carries all its lines.
-        weeks = ", ".join(f"next_week - {lag}, {name}, {LINES if lag == 1 else '0L'}" for lag, name in self._recent.items())
-        known = stored.selectExpr(*key, f"stack({len(self._recent)}, {weeks}) AS ({WEEK}, {QUANTITY}, {LINES})")
+        weeks = [f"next_week - {lag}, {name}, {LINES if lag == 1 else '0L'}" for lag, name in self._recent.items()]
+        known = stored.selectExpr(*key, f"stack({len(weeks)}, {', '.join(weeks)}) AS ({WEEK}, {QUANTITY}, {LINES})")
         next_week = f"max({WEEK}) OVER (PARTITION BY {', '.join(key)}) + 1 AS next_week"
         lags = {name: f"sum(if({WEEK} = next_week - {lag}, {QUANTITY}, 0))" for lag, name in self._recent.items()}
         both = known.unionByName(cells).selectExpr("*", next_week)
@@ -111,7 +113,8 @@ class ForecastErrors(StreamJob):
         if not self.scores.exists():
             self.scores.replace(warehouse_errors(scored_forecasts(self._forecasts, self.totals.read())), note)
         elif changed.folders:
-            scored = scored_forecasts(self._forecasts.where(in_weeks(changed.partitions)), self.totals.read(version=changed))
+            forecasts = self._forecasts.where(in_weeks(changed.partitions))
+            scored = scored_forecasts(forecasts, self.totals.read(version=changed))
             self.scores.replace_partitions(warehouse_errors(scored), note)
 
     def result(self) -> DataFrame:

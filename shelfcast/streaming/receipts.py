@@ -17,7 +17,7 @@ _ROUTES = {
 
 
 class LeadTimeStatistics(StreamJob):
-    """Keeps exact lead-time statistics per route. A route's row holds its receipts' counts per day, not the receipts."""
+    """Keeps exact lead-time statistics per route. Of its receipts, a route's row holds only the counts per day."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
         super().__init__(folder)

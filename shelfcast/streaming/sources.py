@@ -12,7 +12,8 @@ from shelfcast.sources.tables import Tables
 def read_stream(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the declared columns."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(folder, "parquet", ddl(schema), **limit)
+    # By default Spark skips a file that was last changed a week before the newest one.
+    return spark.readStream.load(folder, "parquet", ddl(schema), maxFileAge="36500d", **limit)
 
 
 def replay(tables: Tables, name: str, schema: Schema, batches: int = 3) -> DataFrame:

@@ -50,9 +50,11 @@ def order(week: int, warehouse: int, item: int, quantity: float | None, variant:
     return as_text(monday(week) + timedelta(days=2)), f"НМ{item}", variant, f"СК{warehouse:06}", quantity
 
 
-def receipt(days: float, arrival: datetime = datetime(2020, 3, 10), warehouse: int = 1, manufacturer: int = 17) -> tuple:
+def receipt(days: float) -> tuple:
+    """A receipt that arrived in March 2020, so many days after its reservation."""
+    arrival = datetime(2020, 3, 10)
     reserved = arrival - timedelta(days=days)
-    return "Завод", f"{manufacturer:09}", "Склад", f"СК{warehouse}", as_text(reserved), as_text(arrival)
+    return "Завод", "000000017", "Склад", "СК1", as_text(reserved), as_text(arrival)
 
 
 def export(name: str, lines: Sequence[str], header: str = "a;b", exported: datetime = EXPORTED) -> list[tuple]:
@@ -105,11 +107,16 @@ def awkward_shop(seed: int = 5) -> dict[str, list[tuple]]:
         price = spoiled(rng.choice([9.99, 120.5, 700.1, 2500.0]), [*_BAD_NUMBERS, 0.0], 0.2)
         return spoiled(code(item), _BAD_CODES), variant or None, *attributes, price, *rng.choices(_NAMES, k=2)
 
+    def a_plan(warehouse, manufacturer):
+        route = spoiled(code(warehouse), _BAD_CODES, 0.1), manufacturer
+        return *route, spoiled(rng.choice([-2.0, 4.0, 9.5]), _BAD_NUMBERS, 0.2)
+
     def a_forecast():
         (item, variant), model = rng.choice(_SKUS), rng.choice(["ridge", "boosted", "forest", "stack"])
         cell = rng.randint(140, 142), spoiled(code(rng.choice(_WAREHOUSES)), _BAD_CODES[1:]), code(item), variant
         issued = EXPORTED + timedelta(days=rng.randrange(2))
-        return spoiled(model, ["", "Ridge", "лес/2 *", "007"], 0.05), issued, *cell, spoiled(rng.gauss(1, 2), _BAD_NUMBERS)
+        name = spoiled(model, ["", "Ridge", "лес/2 *", "007"], 0.05)
+        return name, issued, *cell, spoiled(rng.gauss(1, 2), _BAD_NUMBERS)
 
     def files(make_row, separators):
         lines = []
@@ -132,7 +139,7 @@ def awkward_shop(seed: int = 5) -> dict[str, list[tuple]]:
         "item_catalog": [an_entry(*sku) for sku in _SKUS[:8] * 2 + [(14, 6), (99, 1)]]
         + [("НМ12", 1, 17, 1, 10_000.0), ("НМ13", 1, 17, 4, -5.0)],
         "delivery_times": [
-            (spoiled(code(warehouse), _BAD_CODES, 0.1), manufacturer, spoiled(rng.choice([-2.0, 4.0, 9.5]), _BAD_NUMBERS, 0.2))
+            a_plan(warehouse, manufacturer)
             for warehouse in _WAREHOUSES[:3] * 2 + [55]
             for manufacturer in (0, 17, 19, None)
         ],

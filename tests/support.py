@@ -25,7 +25,8 @@ class ExactRidge:
 
     def __init__(self, train: pd.DataFrame, features: list[str], label: str = "item_cnt_day", penalty: float = 1.0):
         values = train[features].to_numpy(float)
-        self.features, self.label, self.means, self.intercept = features, label, values.mean(axis=0), train[label].mean()
+        self.features, self.label = features, label
+        self.means, self.intercept = values.mean(axis=0), train[label].mean()
         self.scales = np.where(values.std(axis=0) > 1e-9 * abs(self.means), values.std(axis=0), np.inf)
         design = np.vstack([self._scaled(train), np.sqrt(penalty) * np.eye(len(features))])
         self.weights = np.linalg.lstsq(design, np.append(train[label] - self.intercept, np.zeros(len(features))))[0]

@@ -34,7 +34,8 @@ def test_incomplete_orders_are_dropped_or_zero_filled(shop):
 
 def test_a_rejected_line_names_its_first_fault(shop):
     time = order(5, 1, 1, 1)[0]
-    log = shop(order_log=[(" ", None, None, "", nan), (time, "", 1, "x", 1.0), (time, "НМ1", 1, "СК1", inf)])["order_log"]
+    lines = [(" ", None, None, "", nan), (time, "", 1, "x", 1.0), (time, "НМ1", 1, "СК1", inf)]
+    log = shop(order_log=lines)["order_log"]
     faults = [("item_cnt_day", "missing"), ("item_id", "missing"), ("order_date", "unreadable")]
     assert rows_of(rejected_orders(log), "bad_column", "reason") == faults
 

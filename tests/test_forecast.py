@@ -109,7 +109,8 @@ def test_the_production_variant(spark, awkward_folder, output, caplog):
     lines = Features(tables, PRODUCTION.features).history_lines().toPandas()
     assert len(lines) > run_sql("history_lines", awkward_folder).num_rows
     lines = lines[lines.item_cnt_day.between(0, 3 * lines.item_cnt_day.quantile(0.99), "left")]
-    lines = lines[lines.item_price.between(0, lines.item_price.quantile(0.95), "left")].query("25 < date_block_num < 111")
+    lines = lines[lines.item_price.between(0, lines.item_price.quantile(0.95), "left")]
+    lines = lines[lines.date_block_num.between(26, 110)]
     weeks = [week for _, week in lines.groupby("date_block_num")]
     cells = sum(week.warehouse_id.nunique() * len(week.groupby(["item_id", "item_charac_id"])) for week in weeks)
     train = forecast.rows.where("split = 'train'").toPandas()

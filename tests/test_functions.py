@@ -33,7 +33,8 @@ def test_times_are_read_day_first_with_or_without_padding(spark):
 
 def test_other_texts_are_no_times(spark):
     texts = [None, "", "--", "bad", "2020-02-01", "2020-02-01 09:05:00", "01.02.2020", "01.02.2020 9:05"]
-    texts += [f"{day} 9:05:00" for day in ("29.02.2019", "00.01.2020", "01.13.2020", "01.02.1899", "1.2.2100", "1.2.20")]
+    days = "29.02.2019", "00.01.2020", "01.13.2020", "01.02.1899", "1.2.2100", "1.2.20"
+    texts += [f"{day} 9:05:00" for day in days]
     texts += [f"01.02.2020 {time}" for time in ("24:00:00", "9:60:00", "23:59:60", "009:05:00", "9:05:00.5", "９:05:00")]
     texts += [" 01.02.2020 9:05:00", "01.02.2020 9:05:00 ", "01.02.2020 9:05:00\n", "01.02.2020  9:05:00"]
     assert applied(spark, parse_time, texts) == [None] * len(texts)
@@ -43,7 +44,8 @@ def test_clock_changes_of_the_session_zone_do_not_matter(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     eve = parse_time(F.lit("28.03.2020 2:30:00"))
-    elapsed = applied(session, lambda text: seconds_between(eve, parse_time(text)), ["29.03.2020 2:30:00", "30.03.2020 2:30:00"])
+    later = ["29.03.2020 2:30:00", "30.03.2020 2:30:00"]
+    elapsed = applied(session, lambda text: seconds_between(eve, parse_time(text)), later)
     assert elapsed == [86_400, 172_800]
 
 
@@ -74,7 +76,8 @@ def test_week_numbers_part_only_around_new_year(spark):
         date(2020, 9, 21): [143, 143, 32],
         date(2021, 1, 1): [209, 157, 36],
     }
-    numbers = applied(spark, lambda day: F.array(week_number(day), continuous_week(day), month_index(day)), expected, "date")
+    numberings = week_number, continuous_week, month_index
+    numbers = applied(spark, lambda day: F.array(*[number(day) for number in numberings]), expected, "date")
     assert numbers == list(expected.values())
 
 

@@ -13,7 +13,14 @@ from tests.shops import order
 from tests.support import assert_same_rows, rows_of, run_sql
 
 CELL = "date_block_num", "warehouse_id", "item_id"
-GAPPY = [order(*line) for line in [(1, 1, 10, 2), (1, 1, 10, 3), (1, 2, 20, 4), (2, 1, 10, 1), (4, 1, 10, 7), (4, 2, 10, 2)]]
+GAPPY = [
+    order(1, 1, 10, 2),
+    order(1, 1, 10, 3),
+    order(1, 2, 20, 4),
+    order(2, 1, 10, 1),
+    order(4, 1, 10, 7),
+    order(4, 2, 10, 2),
+]
 
 
 def test_lags_go_by_week_number_and_not_by_row(shop):
@@ -83,7 +90,7 @@ def test_a_small_grid_is_sized_exactly(spark, awkward_folder):
 
 def test_a_large_grid_is_sized_closely_and_repeats_change_nothing(spark):
     lines = spark.range(0, 300_000, 1, 1).selectExpr(
-        "CAST(id % 3 AS INT) AS date_block_num", "id % 2 AS warehouse_id", "id DIV 4 AS item_id", "id % 4 AS item_charac_id"
+        "int(id % 3) AS date_block_num", "id % 2 AS warehouse_id", "id DIV 4 AS item_id", "id % 4 AS item_charac_id"
     )
     sizes = rows_of(estimated_grid(lines), "date_block_num", "skus", "skus_to_date")
     assert sizes == [(week, pytest.approx(1e5, 0.03), pytest.approx(1e5 * (week + 1), 0.03)) for week in range(3)]

@@ -37,6 +37,10 @@ def exact(train):
     return ExactRidge(train, FEATURES)
 
 
+def by_first_column(rows):
+    return {key: values for key, *values in rows.collect()}
+
+
 def test_forecast(spark, awkward_folder, snapshot, exact):
     found = forecasts.ridge_forecast(spark, awkward_folder).toPandas().sort_values(CELL)
     assert found[["split", *CELL]].values.tolist() == snapshot[["split", *CELL]].values.tolist()
@@ -56,11 +60,12 @@ def test_penalty_search(spark, awkward_folder, train, held_out):
         model = ExactRidge(train, FEATURES, penalty=row.penalty)
         expected = model.rmse(train), model.rmse(held_out), np.linalg.norm(model.weights)
         assert (row.train_rmse, row.val_rmse, row.weight_norm) == approx(expected)
-    assert found.penalty[found.is_best].tolist() == [found.penalty[found.val_rmse <= 1.0001 * found.val_rmse.min()].max()]
+    good_enough = found.val_rmse <= 1.0001 * found.val_rmse.min()
+    assert found.penalty[found.is_best].tolist() == [found.penalty[good_enough].max()]
 
 
 def test_rolling_backtest(spark, awkward_folder, snapshot):
-    found = {origin: measures for origin, *measures in forecasts.ridge_rolling_backtest(spark, awkward_folder).collect()}
+    found = by_first_column(forecasts.ridge_rolling_backtest(spark, awkward_folder))
     assert sorted(found) == list(range(110, 135, 4))
     for origin, measures in found.items():
         known, coming = snapshot.query("date_block_num <= @origin"), snapshot.query("0 < date_block_num - @origin <= 4")
@@ -70,7 +75,7 @@ def test_rolling_backtest(spark, awkward_folder, snapshot):
 
 
 def test_a_model_per_category(spark, awkward_folder, train, held_out, exact):
-    found = {category: measures for category, *measures in forecasts.ridge_per_category(spark, awkward_folder).collect()}
+    found = by_first_column(forecasts.ridge_per_category(spark, awkward_folder))
     assert set(found) == set(train.item_category_id)
     for category, own in train.groupby("item_category_id"):
         model, later = ExactRidge(own, FEATURES), held_out[held_out.item_category_id == category]
@@ -79,7 +84,7 @@ def test_a_model_per_category(spark, awkward_folder, train, held_out, exact):
 
 def test_groups_that_lack_a_split(spark):
     rows = spark.createDataFrame([("train", 1, 5.0, 2.0), ("validation", 2, 6.0, 3.0)], ["split", "shelf", "x", LABEL])
-    assert [tuple(row) for row in validation.ridge_per_group(rows, ["x"], "shelf").collect()] == [(1, 1, 0, 0, None, None)]
+    assert by_first_column(validation.ridge_per_group(rows, ["x"], "shelf")) == {1: [1, 0, 0, None, None]}
 
 
 def test_recursive_forecast(spark, awkward_folder, train):
@@ -88,7 +93,8 @@ def test_recursive_forecast(spark, awkward_folder, train):
     quantity = run_sql("weekly_panel", awkward_folder).to_pandas().set_index(CELL)[LABEL].to_dict()
     latest, expected = [cell[1:] for cell in quantity if cell[0] == 142], {}
     for week in range(143, 147):
-        known = pd.DataFrame([[quantity.get((week - lag, *series), 0) for lag in LAGS] for series in latest], columns=lags)
+        earlier = [[quantity.get((week - lag, *series), 0) for lag in LAGS] for series in latest]
+        known = pd.DataFrame(earlier, columns=lags)
         for series, value in zip(latest, model.predict(known)):
             quantity[week, *series] = expected[week, *series, week - 142] = value
     found = {row[:-1]: row[-1] for row in forecasts.recursive_forecast(spark, awkward_folder).collect()}

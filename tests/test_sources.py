@@ -26,7 +26,8 @@ def test_a_bad_input_is_refused_by_name(spark, tmp_path):
     spark.range(1).selectExpr("'СК1' AS warehouse_id").write.parquet(f"{tmp_path}/short")
     with pytest.raises(InputError, match="lacks the columns fabricator_id, delivery"):
         Tables(spark, paths={"delivery_times": [f"{tmp_path}/short"]})["delivery_times"]
-    spark.range(1).selectExpr("id AS warehouse_id", "id AS fabricator_id", "1D AS delivery").write.parquet(f"{tmp_path}/odd")
+    mistyped = spark.range(1).selectExpr("id AS warehouse_id", "id AS fabricator_id", "1D AS delivery")
+    mistyped.write.parquet(f"{tmp_path}/odd")
     with pytest.raises(InputError, match="warehouse_id is bigint, not string"):
         Tables(spark, paths={"delivery_times": [f"{tmp_path}/odd"]})["delivery_times"]
 
@@ -55,6 +56,8 @@ def test_a_failed_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, outp
     assert rows_of(table.read()) == [(0,), (1,), (2,)]
     assert rows_of(table.replace(spark.range(5, 6)).read()) == [(5,)]
     assert table.read(version=table.version(1)).count() == 3
+    assert {*table.unused_locations(), *table.locations()} == set(map(str, Path(output).glob("run=*")))
+    assert len(table.locations()) == 1 and table.locations()[0] not in table.unused_locations()
 
 
 def test_a_version_is_published_only_once(spark, output):
@@ -70,7 +73,8 @@ def test_exporting_one_model_again_leaves_the_others_alone(spark, output):
     files.write(small_table(spark, [ridge, forest], files.table.schema))
     files.write(small_table(spark, [again], files.table.schema))
     assert rows_of(files.read()) == [forest, again]
-    headers = {file.read_text().splitlines()[0] for folder in files.table.locations() for file in Path(folder).glob("*.csv")}
+    written = [file for folder in files.table.locations() for file in Path(folder).glob("*.csv")]
+    headers = {file.read_text().splitlines()[0] for file in written}
     assert headers == {"date_block_num,warehouse_id,item_id,item_charac_id,item_cnt_week"}
 
 

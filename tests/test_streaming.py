@@ -25,7 +25,11 @@ JOBS = {
 
 @pytest.mark.parametrize(
     ("name", "source"),
-    [("stream_weekly_demand", "order_log"), ("stream_series_lags", "order_log"), ("stream_lead_time_stats", "receipt_log")],
+    [
+        ("stream_weekly_demand", "order_log"),
+        ("stream_series_lags", "order_log"),
+        ("stream_lead_time_stats", "receipt_log"),
+    ],
 )
 def test_a_batch_that_was_stored_but_not_acknowledged_is_not_doubled(spark, awkward_folder, output, name, source):
     tables = Tables(spark, awkward_folder)

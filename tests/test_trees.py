@@ -42,7 +42,8 @@ def test_every_split_is_the_best_that_brute_force_finds():
 
     def check(index, rows, tree):
         def error(part):
-            return np.sum(weights[tree, part] * (label[part] - np.average(label[part], weights=weights[tree, part])) ** 2)
+            drawn = np.repeat(label[part], weights[tree, part])
+            return len(drawn) * drawn.var()
 
         def sides(feature, cut):
             return rows[bins[rows, feature] <= cut], rows[bins[rows, feature] > cut]
@@ -92,7 +93,8 @@ def test_no_rows_and_absent_features(spark, fitted, name):
 def test_the_forest_is_whole_and_its_crowded_tips_are_sharded(fitted):
     trunks, subtrees = fitted["forest"].trunks, fitted["forest"].subtrees.collect()
     assert max(trunks.shards.values()) >= 2000 / FOREST.block_rows
-    assert {(row.tip, row.shard) for row in subtrees} == {(tip, n) for tip, count in trunks.shards.items() for n in range(count)}
+    blocks = {(tip, shard) for tip, shards in trunks.shards.items() for shard in range(shards)}
+    assert {(row.tip, row.shard) for row in subtrees} == blocks
     assert {tree for row in subtrees for tree in row.trees} == set(range(FOREST.trees))
     depths = [trunks.nodes["depth"][row.tip] + np.frombuffer(row.nodes, NODE)["depth"].max() for row in subtrees]
     assert max(depths) == FOREST.max_depth
