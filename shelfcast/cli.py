@@ -19,12 +19,12 @@ from shelfcast.plans.features import Features, write_snapshot
 from shelfcast.plans.forecast import run_forecast, score_with_saved
 from shelfcast.plans.inputs import cut_holdout, prepare_inputs
 from shelfcast.plans.lead_time_report import export_lead_times
-from shelfcast.plans.refresh import refresh_store
+from shelfcast.plans.store import refresh_store, updated_by
 from shelfcast.session import build_session
 from shelfcast.settings import PRODUCTION, ArrivalMonths, ForecastSettings, Weeks, with_changes
 from shelfcast.sources.schemas import EXPORT_LINES, ORDER_FACTS, RECEIPT_LOG, TABLES
 from shelfcast.sources.stored import StoredTable
-from shelfcast.sources.tables import Tables
+from shelfcast.sources.tables import CsvFormat, Tables
 from shelfcast.streaming.orders import ForecastErrors, OrderIngest, SeriesLags, WeeklyDemand
 from shelfcast.streaming.receipts import LeadTimeStatistics
 from shelfcast.streaming.sources import read_stream
@@ -95,11 +95,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    paths = defaultdict(list)
-    for name, path in options.table:
-        paths[name].append(path)
     try:
-        options.command(Tables(build_session(options.master), options.tables, paths, options.separator), options)
+        options.command(_tables(options), options)
     except ShelfcastError as error:
         print(f"shelfcast: {error}", file=sys.stderr)
         return 1
@@ -108,7 +105,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("shelfcast", description=__doc__)
-    parser.set_defaults(table=[], separator=None)
+    parser.set_defaults(table=[], separator=None, single_lines=False, store=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[Tables, Namespace], None], *groups: ArgumentParser) -> ArgumentParser:
@@ -124,11 +121,13 @@ def _parser() -> ArgumentParser:
         "--table", metavar="NAME=PATH", type=_table_path, action="append", default=[], help="a table's own path(s)"
     )
     job.add_argument("--separator", help="the separator of tables that are CSV files (default: a comma)")
+    job.add_argument("--single-lines", action="store_true", help="no CSV field spans lines, so files can be split")
     job.add_argument("--output", metavar="FOLDER", required=True, help="where the results go")
 
     models = ArgumentParser(add_help=False)
     models.add_argument("--production", action="store_true", help="keep incomplete orders and trim by percentiles")
     models.add_argument("--weeks", nargs=4, type=int, metavar=("FIRST", "LAST_TRAIN", "LAST_VALIDATION", "HOLDOUT"))
+    models.add_argument("--store", metavar="FOLDER", help="take in the updates that `refresh` keeps in this folder")
     models.add_argument("--settings", metavar="FILE", type=Path, help="a TOML file of changes to the settings")
 
     months = ArgumentParser(add_help=False)
@@ -156,6 +155,16 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _tables(options: Namespace) -> Tables:
+    paths = defaultdict(list)
+    for name, path in options.table:
+        paths[name].append(path)
+    is_csv = options.separator or options.single_lines
+    csv = CsvFormat(options.separator or ",", not options.single_lines) if is_csv else None
+    tables = Tables(build_session(options.master), options.tables, paths, csv)
+    return updated_by(tables, options.store) if options.store else tables
+
+
 def _forecast_settings(options: Namespace) -> ForecastSettings:
     settings = PRODUCTION if options.production else ForecastSettings()
     if options.settings:

@@ -1,5 +1,10 @@
 """Reading exported values. Each parser gives null for a missing or unreadable value and never raises."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
@@ -47,6 +52,11 @@ def parse_time(text: Column) -> Column:
     return F.nullif(iso, F.lit("--")).try_cast("timestamp_ntz")
 
 
+def may_lie_in(text: Column, months: Sequence[date]) -> Column:
+    """True for every time in one of the months, and for few other texts. Far cheaper than parsing, and pushed down."""
+    return reduce(or_, [text.contains(f"{month.month}.{month.year} ") for month in months], F.lit(False))
+
+
 def is_code(text: Column) -> Column:
     return text.rlike(_CODE)
 

@@ -1,5 +1,6 @@
 """Numbering weeks and months, and measuring the time between two events."""
 
+from collections.abc import Container
 from datetime import date
 
 from pyspark.sql import Column
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 BASE_YEAR = 2018
 WEEKS_PER_YEAR = 52
 SECONDS_PER_DAY = 86_400
+_READABLE_YEARS = range(1900, 2100)
 
 
 def week_number(time: Column, base_year: int = BASE_YEAR) -> Column:
@@ -19,6 +21,17 @@ def week_number(time: Column, base_year: int = BASE_YEAR) -> Column:
     return F.weekofyear(time) + (F.year(time) - base_year) * WEEKS_PER_YEAR
 
 
+def months_of_weeks(weeks: Container[int], base_year: int = BASE_YEAR) -> list[date]:
+    """The first day of each month that has a day whose `week_number` is among the weeks."""
+    months = set()
+    for year in _READABLE_YEARS:
+        wanted = {week for week in range(1, 54) if week + (year - base_year) * WEEKS_PER_YEAR in weeks}
+        if wanted:
+            days = map(date.fromordinal, range(date(year, 1, 1).toordinal(), date(year + 1, 1, 1).toordinal()))
+            months |= {day.replace(day=1) for day in days if day.isocalendar().week in wanted}
+    return sorted(months)
+
+
 def continuous_week(time: Column, base_year: int = BASE_YEAR) -> Column:
     """Weeks counted without jumps, from 1 in the first ISO week of the base year."""
     days = F.datediff(time, F.lit(date.fromisocalendar(base_year, 1, 1)))

@@ -22,7 +22,7 @@ from shelfcast.names import (
     WEEK,
     prediction_name,
 )
-from shelfcast.operators.cleaning import greatest_per_key, with_number
+from shelfcast.operators.cleaning import clean_orders, greatest_per_key, orders_near, with_number
 from shelfcast.operators.columns import aggregate
 from shelfcast.operators.joins import lookup_join
 from shelfcast.session import materialize_and_measure
@@ -44,10 +44,16 @@ def latest_week_forecasts(issued: DataFrame, model: str) -> DataFrame:
     return current_forecasts(own.where(F.col(WEEK) == readable_forecasts(own).agg(F.max(WEEK)).scalar()))
 
 
-def ordered_totals(lines: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """What was ordered (`actual`) in each cell of the weeks that forecasts span, returns and outliers included."""
-    first, last = (forecasts.agg(bound(WEEK)).scalar() for bound in (F.min, F.max))
-    return aggregate(lines.where(F.col(WEEK).between(first, last)), CELL, {ACTUAL: f"sum({QUANTITY})"})
+def week_span(forecasts: DataFrame) -> range:
+    """The weeks from the first to the last that has a forecast."""
+    [(first, last)] = forecasts.selectExpr(f"min({WEEK})", f"max({WEEK})").collect()
+    return range(0) if first is None else range(first, last + 1)
+
+
+def ordered_totals(orders: DataFrame, weeks: range) -> DataFrame:
+    """What raw order lines add up to (`actual`) in each cell of the weeks, returns and outliers included."""
+    lines = clean_orders(orders_near(orders, weeks)).where(f"{WEEK} >= {weeks.start} AND {WEEK} < {weeks.stop}")
+    return aggregate(lines, CELL, {ACTUAL: f"sum({QUANTITY})"})
 
 
 def scored_forecasts(forecasts: DataFrame, totals: DataFrame) -> DataFrame:

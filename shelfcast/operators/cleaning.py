@@ -1,6 +1,6 @@
 """From raw orders, catalogue and planned lead times to typed tables without missing values."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,10 @@ from shelfcast.functions.parsing import (
     has_value,
     is_code,
     is_finite,
+    may_lie_in,
     parse_time,
 )
-from shelfcast.functions.periods import week_number
+from shelfcast.functions.periods import months_of_weeks, week_number
 from shelfcast.names import (
     CATALOG_ENTRY,
     CATALOG_VALUES,
@@ -30,6 +31,9 @@ from shelfcast.names import (
 from shelfcast.operators.columns import compute_once
 from shelfcast.settings import MissingPolicy
 
+# Searching a text for more months than this costs as much as parsing it.
+_MOST_SEARCHED_MONTHS = 12
+
 
 def missing_to_null(rows: DataFrame, missing: tuple[str, ...] = MISSING_TEXTS) -> DataFrame:
     """Turn NaN, infinite numbers and the `missing` texts into null, in every column."""
@@ -61,6 +65,12 @@ def clean_orders(orders: DataFrame, incomplete: MissingPolicy = "drop", keep: Se
     return lines.withColumns(typed).selectExpr(*ORDER_LINE, *keep)
 
 
+def orders_near(orders: DataFrame, weeks: Container[int]) -> DataFrame:
+    """The raw lines that may lie in a few weeks, which spares `clean_orders` the rest of the log."""
+    months = months_of_weeks(weeks)
+    return orders.where(may_lie_in(F.col("order_date"), months)) if len(months) <= _MOST_SEARCHED_MONTHS else orders
+
+
 def rejected_orders(orders: DataFrame) -> DataFrame:
     """The raw lines that `clean_orders` drops, each with its first faulty column and the reason."""
     readable = {

@@ -14,6 +14,11 @@ def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str])
     return rows.groupBy(*keys).agg(*[F.expr(f"{measure} AS {name}") for name, measure in measures.items()])
 
 
+def with_expressions(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns by named SQL expressions."""
+    return rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for costly expressions that are filtered on afterwards.
 

@@ -19,7 +19,7 @@ from shelfcast.names import (
     WEEK,
 )
 from shelfcast.operators.columns import aggregate
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import Sampler, lookup_join
 from shelfcast.operators.outliers import below_cap
 from shelfcast.settings import Caps
 
@@ -32,12 +32,12 @@ LINE_MEASURES = {
 }
 
 
-def enrich_orders(lines: DataFrame, catalog: DataFrame, catalog_rows: int) -> DataFrame:
+def enrich_orders(lines: DataFrame, catalog: DataFrame, catalog_rows: int, sample: Sampler | None = None) -> DataFrame:
     """Add price, manufacturer and category to every order line; an unlisted SKU gets zeros.
 
     `catalog` has one row per SKU and at most `catalog_rows` rows.
     """
-    return _zero_if_unlisted(lookup_join(lines, catalog, SKU, catalog_rows), lines.columns)
+    return _zero_if_unlisted(lookup_join(lines, catalog, SKU, catalog_rows, sample=sample), lines.columns)
 
 
 def attach_catalog(totals: DataFrame, catalog: DataFrame) -> DataFrame:

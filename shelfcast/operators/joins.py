@@ -1,6 +1,6 @@
 """Joining many rows to a lookup table when a single key may hold most of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +12,32 @@ _DEFAULT_BROADCAST_VALUES = 4_000_000
 _HOT_SHARE = 0.001
 _MAX_SALTS = 2048
 
+Sampler = Callable[[], DataFrame]
+
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_rows: int, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    lookup_rows: int,
+    how: str = "left",
+    sample: Sampler | None = None,
 ) -> DataFrame:
     """A left or inner join that no hot key of `rows` can stall.
 
     `lookup_rows` is a counted upper bound on the size of the lookup. A small lookup is broadcast,
-    so that `rows` do not move at all; a large one is joined with the hot keys split.
+    so that `rows` do not move at all. A large one is joined with the hot keys split. These are
+    found in the rows themselves, or in a cheaper `sample` of them.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_VALUES, str(_DEFAULT_BROADCAST_VALUES)))
     if lookup_rows * len(lookup.columns) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    hashes = (sample() if sample else rows).select(F.xxhash64(*keys).alias("key_hash"))
+    [[hot_hashes]] = hashes.freqItems(["key_hash"], _HOT_SHARE).collect()
+    return _salted_join(rows, lookup, keys, hot_hashes, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_hashes: list[int], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key over many tasks and copies only those keys' lookup rows.
 
     The salt is the number of the partition that a row comes from. Unlike a hash of the row it
@@ -35,10 +45,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    salts = min(tasks, _MAX_SALTS)
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], _HOT_SHARE).first()[0]
-    salt_count = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), min(tasks, _MAX_SALTS)).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -15,13 +15,13 @@ _HASH_RANGE = 2**52
 
 
 def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Sort a whole table and number its rows from 1.
+    """Sort a whole table that is read from files, and number its rows from 1.
 
     Each range of the sort numbers its own rows, and is then shifted by the sizes of the ranges
-    before it. Rows that tie are told apart by the partition they come from, so a mass of copies is
-    spread over several ranges.
+    before it. Rows that tie are told apart by their place in the files, which is the same when a
+    task is run again. So a mass of copies is spread over several ranges.
     """
-    spread = rows.selectExpr("*", "spark_partition_id() AS _source").repartitionByRange(*order, "_source")
+    spread = rows.selectExpr("*", "monotonically_increasing_id() AS _source").repartitionByRange(*order, "_source")
     local = ["spark_partition_id() AS _range", f"monotonically_increasing_id() % {_ROWS_PER_PARTITION} AS _place"]
     ranges = materialize(spread.sortWithinPartitions(*order).selectExpr(*rows.columns, *local))
     # One row for each range.

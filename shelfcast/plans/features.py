@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import double
 from shelfcast.names import CELL, ENCODINGS, PANEL, QUANTITY, SPLIT, WEEK, feature_names, lag_name, lag_names
-from shelfcast.operators.cleaning import clean_catalog, clean_orders
+from shelfcast.operators.cleaning import clean_catalog, clean_orders, orders_near
 from shelfcast.operators.demand import enrich_orders, quantity_counts, weekly_demand
 from shelfcast.operators.imputation import fill_report, fill_values, filled_by
 from shelfcast.operators.lead_times import PlannedLeadTimes
@@ -78,24 +78,29 @@ class Features:
     @cached_property
     def history_counts(self) -> DataFrame:
         """How many lines of the untrimmed history each SKU has of each quantity, with its catalogue values."""
-        return materialize(self.priced(quantity_counts(self.lines.where(self.in_history))))
+        counts = quantity_counts(self.lines.where(self.in_history))
+        return materialize(enrich_orders(counts, self.catalog, self.catalog_rows, self._sampled_lines))
 
-    def priced(self, lines: DataFrame) -> DataFrame:
-        return enrich_orders(lines, self.catalog, self.catalog_rows)
+    def priced_lines(self) -> DataFrame:
+        """The order lines of all weeks with their catalogue values."""
+        return enrich_orders(self.lines, self.catalog, self.catalog_rows, self._sampled_lines)
 
     def history_lines(self) -> DataFrame:
-        return self.priced(self.lines.where(self.in_history))
+        return self.priced_lines().where(self.in_history)
 
     def trimmed_lines(self) -> DataFrame:
         return self.history_lines().where(within_caps(self.caps))
 
-    def demand(self, weeks: str | None = None) -> DataFrame:
-        """The weekly demand of the history, or of the weeks that meet a SQL condition."""
-        return weekly_demand(self.lines.where(weeks or self.in_history), self.catalog, self.caps, self.holdout)
+    def demand(self, weeks: Sequence[int] | None = None) -> DataFrame:
+        """The weekly demand of the history, or of a few given weeks."""
+        if weeks is None:
+            return self._demand(self.lines.where(self.in_history))
+        near = clean_orders(orders_near(self.tables["order_log"], weeks), self.settings.incomplete_orders)
+        return self._demand(near.where(in_weeks(weeks)))
 
-    def lagged_panel(self, weeks: str | None = None) -> Panel:
-        """The panel of the history, or of the given weeks, with encodings and lags."""
-        return Panel.of(self.demand(weeks), self.settings.lags, encoded=True)
+    def lagged_panel(self, demand: DataFrame | None = None) -> Panel:
+        """The panel of the history, or of other demand, with encodings and lags."""
+        return Panel.of(self.demand() if demand is None else demand, self.settings.lags, encoded=True)
 
     def quantity_lags(self, lags: Sequence[int]) -> DataFrame:
         """The cells of the history with their split and lags of the quantity alone, 0 where absent."""
@@ -113,25 +118,25 @@ class Features:
 
     def holdout_actuals(self) -> DataFrame:
         """The cells of the holdout week with what was ordered in them."""
-        return Panel.of(self.demand(self.in_holdout)).cells(self.lead_times)
+        return Panel.of(self.demand([self.holdout])).cells(self.lead_times)
 
     def holdout_features(self) -> DataFrame:
         """The cells of the holdout week with filled lags, and without the label or encodings made of it."""
-        panel = self.lagged_panel(in_weeks([self.holdout, *self._lagged_weeks]))
+        panel = self.lagged_panel(self.demand([self.holdout, *self._lagged_weeks]))
         return _without_label(self._filled(panel.where(self.in_holdout)))
 
     def coming_week(self) -> DataFrame:
         """Features of the holdout week before any of its orders are known, for the series of the week before."""
         last_week = self.holdout - 1
-        known = self.demand(in_weeks([last_week, *self._lagged_weeks]))
+        known = self.demand([last_week, *self._lagged_weeks])
         carried_forward = f"explode(if({WEEK} = {last_week}, array({WEEK}, {self.holdout}), array({WEEK})))"
-        panel = Panel.of(known.withColumn(WEEK, F.expr(carried_forward)), self.settings.lags, encoded=True)
+        panel = self.lagged_panel(known.withColumn(WEEK, F.expr(carried_forward)))
         return drop_leaks(_without_label(self._filled(panel.where(self.in_holdout))))
 
     def spot_check(self, series: Mapping[str, int], weeks: Sequence[int]) -> DataFrame:
         """One series' cells in some history weeks, each with the `holdout_lag` that points back to it."""
         lags = self.settings.lags
-        panel = Panel.of(self.demand(in_weeks([*weeks, self.holdout])), lags)
+        panel = Panel.of(self.demand([*weeks, self.holdout]), lags)
         cells = panel.cells(self.lead_times, _zero_quantities(lags))
         cells = cells.where(" AND ".join(f"{name} = {value}" for name, value in series.items()))
         in_series = f"OVER (PARTITION BY {', '.join(series)})"
@@ -145,7 +150,7 @@ class Features:
     def all_weeks(self) -> DataFrame:
         """The cells of `training_features`, and those of the holdout week likewise, from one pass over the orders."""
         self.tables.check(*FORECAST_INPUTS)
-        return self._filled(self.lagged_panel(f"{WEEK} <= {self.holdout}"))
+        return self._filled(self.lagged_panel(self._demand(self.lines.where(f"{WEEK} <= {self.holdout}"))))
 
     def history_and_holdout(self) -> tuple[DataFrame, DataFrame]:
         """The rows of `training_features` and of `holdout_features`, both cut from `all_weeks`."""
@@ -159,6 +164,13 @@ class Features:
         rows = with_split(self.all_weeks.where(modelled), weeks)
         return rows.selectExpr(SPLIT, *CELL, label, *[name for name in self.names if name not in CELL])
 
+    def _demand(self, lines: DataFrame) -> DataFrame:
+        return weekly_demand(lines, self.catalog, self.caps, untrimmed_week=self.holdout)
+
+    def _sampled_lines(self) -> DataFrame:
+        """A hundredth of the lines, drawn before they are parsed, which is enough to tell the best sellers."""
+        return clean_orders(self.tables["order_log"].sample(0.01, seed=0), self.settings.incomplete_orders)
+
     def _filled(self, panel: Panel) -> DataFrame:
         """The panel's cells with filled lags. The history and the holdout week each have medians of their own."""
         columns, rules = lag_names(self.settings.lags), self.settings.fill_rules

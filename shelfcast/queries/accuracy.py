@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.models.validation import stack_weights
 from shelfcast.names import BASE_MODELS, STACK
 from shelfcast.operators import accuracy
-from shelfcast.operators.cleaning import clean_catalog, clean_orders
+from shelfcast.operators.cleaning import clean_catalog
 from shelfcast.operators.demand import attach_catalog
 from shelfcast.session import scratch_folder
 from shelfcast.sources.forecasts import ForecastFiles
@@ -53,7 +53,7 @@ def prediction_export(spark: SparkSession, folder: str, output: str | None = Non
 def _issued_and_ordered(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables(spark, folder)
     issued = tables["issued_forecasts"]
-    return issued, accuracy.ordered_totals(clean_orders(tables["order_log"]), issued)
+    return issued, accuracy.ordered_totals(tables["order_log"], accuracy.week_span(issued))
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:

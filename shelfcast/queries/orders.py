@@ -33,8 +33,7 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable order line with its SKU's price, manufacturer and category."""
-    features = Features(Tables(spark, folder))
-    return features.priced(features.lines)
+    return Features(Tables(spark, folder)).priced_lines()
 
 
 def outlier_filter_fixed(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,14 +71,17 @@ def all_cores(spark: SparkSession) -> Iterator[None]:
     Spark sizes tasks by their input bytes, which misleads where rows are costly to parse, are
     about to multiply or are written to many folders.
     """
-    previous = {name: spark.conf.get(name) for name in _SMALL_TASKS}
+    previous = {name: spark.conf.get(name, None) for name in _SMALL_TASKS}
     try:
         for name, size in _SMALL_TASKS.items():
             spark.conf.set(name, size)
         yield
     finally:
         for name, size in previous.items():
-            spark.conf.set(name, size)
+            if size is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, size)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

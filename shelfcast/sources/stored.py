@@ -30,16 +30,15 @@ _RUN = "run"
 
 # Options under which any text survives a write and a read: quotes are doubled, backslashes and
 # outer spaces are plain text, and a field may hold line breaks.
-_CSV = {
+CSV_OPTIONS = {
     "header": True,
-    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"csv": _CSV}
-_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "mode": "FAILFAST"}, "json": {"mode": "FAILFAST"}}
+_WRITE_OPTIONS = {"csv": {**CSV_OPTIONS, "lineSep": "\n"}}
+_READ_OPTIONS = {"csv": {**_WRITE_OPTIONS["csv"], "multiLine": True, "mode": "FAILFAST"}, "json": {"mode": "FAILFAST"}}
 
 
 @dataclass(frozen=True)

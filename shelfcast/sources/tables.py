@@ -1,6 +1,7 @@
 """Opening the raw tables, as Parquet or as the source system's headed CSV exports."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,32 @@ from pyspark.sql import functions as F
 from shelfcast.errors import InputError
 from shelfcast.functions.parsing import parse_integer
 from shelfcast.sources.schemas import EXPORT_HEADERS, TABLES, Schema, conform, require_columns
+from shelfcast.sources.stored import CSV_OPTIONS
 
 
+@dataclass(frozen=True)
+class CsvFormat:
+    """How CSV files are written. If fields may span lines, Spark cannot divide a file among tasks."""
+
+    separator: str = ","
+    fields_span_lines: bool = True
+
+
+@dataclass(frozen=True)
 class Tables:
     """The raw tables of a job, by name. Each is opened on first use and checked against its schema.
 
-    A table is `<folder>/<name>.parquet`, unless `paths` gives one or more paths for it. Those are
-    read as CSV if they end in `.csv` or if a `separator` is given, and as Parquet otherwise.
+    A table is `<folder>/<name>.parquet`, unless `paths` gives one or more paths for it or `given`
+    the rows that were read from them. Paths are read as CSV if they end in `.csv`, or if a `csv`
+    format is named and they do not end in `.parquet`.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        paths: Mapping[str, Sequence[str]] | None = None,
-        separator: str | None = None,
-    ) -> None:
-        self.spark = spark
-        self._folder = folder
-        self._paths = paths or {}
-        self._separator = separator
-        self._opened: dict[str, DataFrame] = {}
+    spark: SparkSession
+    folder: str | None = None
+    paths: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    csv: CsvFormat | None = None
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         self.check(name)
@@ -39,41 +45,43 @@ class Tables:
         """Open tables now, so that a bad input stops a job before it has done any work."""
         for name in names:
             if name not in self._opened:
-                self._opened[name] = self._open(name)
+                what = f"{name} at {', '.join(self.paths_of(name))}"
+                try:
+                    self._opened[name] = conform(self._read(name), TABLES[name], what)
+                except AnalysisException as error:
+                    raise InputError(f"cannot read {what}: {error.getMessage()}") from error
+
+    def paths_of(self, name: str) -> list[str]:
+        if name in self.paths:
+            return list(self.paths[name])
+        if self.folder is None:
+            raise InputError(f"no path is given for {name}")
+        return [f"{self.folder}/{name}.parquet"]
 
     def fingerprint(self, *names: str) -> str:
         """A text that changes whenever a file of these tables is added, removed or written again."""
-        paths = [path for name in names for path in self.paths(name)]
+        paths = [path for name in names for path in self.paths_of(name)]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0][0])
-
-    def paths(self, name: str) -> list[str]:
-        if name in self._paths:
-            return list(self._paths[name])
-        if self._folder is None:
-            raise InputError(f"no path is given for {name}")
-        return [f"{self._folder}/{name}.parquet"]
+        [[fingerprint]] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()
+        return str(fingerprint)
 
-    def _open(self, name: str) -> DataFrame:
-        paths = self.paths(name)
-        what = f"{name} at {', '.join(paths)}"
-        is_csv = paths[0].endswith(".csv") or (self._separator and not paths[0].endswith(".parquet"))
-        try:
-            if is_csv:
-                return read_export(self.spark, paths, TABLES[name], self._separator or ",")
-            return conform(self.spark.read.parquet(*paths), TABLES[name], what)
-        except AnalysisException as error:
-            raise InputError(f"cannot read {what}: {error.getMessage()}") from error
+    def _read(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
+        paths = self.paths_of(name)
+        if paths[0].endswith(".csv") or (self.csv and not paths[0].endswith(".parquet")):
+            return read_csv(self.spark, paths, TABLES[name], self.csv or CsvFormat())
+        return self.spark.read.parquet(*paths)
 
 
-def read_export(spark: SparkSession, paths: Sequence[str], schema: Schema, separator: str = ",") -> DataFrame:
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: Schema, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Headed CSV files with the declared columns, in any order and under the source's own headers.
 
     Fields are read as text and then typed, so a number that cannot be read is missing and costs
     no other value of its line. All files must have the same header.
     """
-    text = spark.read.csv(list(paths), sep=separator, header=True, escape='"', multiLine=True, enforceSchema=False)
-    text = text.withColumnsRenamed(EXPORT_HEADERS)
+    reader = spark.read.options(**CSV_OPTIONS, sep=csv.separator, multiLine=csv.fields_span_lines, enforceSchema=False)
+    text = reader.csv(list(paths)).withColumnsRenamed(EXPORT_HEADERS)
     require_columns(text, schema, ", ".join(paths))
     typed = {
         name: parse_integer(F.col(name)) if data_type == "bigint" else F.col(name).try_cast(data_type)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.names import ACTUAL, CELL, LINES, QUANTITY, SERIES, WEEK, lag_name, lag_names
-from shelfcast.operators.accuracy import ordered_totals, scored_forecasts, warehouse_errors
+from shelfcast.operators.accuracy import ordered_totals, scored_forecasts, warehouse_errors, week_span
 from shelfcast.operators.cleaning import clean_orders
 from shelfcast.operators.columns import aggregate
 from shelfcast.operators.demand import add_demand, weekly_demand
@@ -106,9 +106,10 @@ class ForecastErrors(StreamJob):
         self.totals = StoredTable(spark, f"{folder}/totals", totals, partition_by=WEEK, clustered=True)
         self.scores = StoredTable(spark, f"{folder}/scores", partition_by=WEEK)
         self._forecasts = materialize(forecasts)
+        self._weeks = week_span(self._forecasts)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        merge_batch(self.totals, number, ordered_totals(clean_orders(batch), self._forecasts), _add_totals)
+        merge_batch(self.totals, number, ordered_totals(batch, self._weeks), _add_totals)
         changed, note = unreflected(self.scores, self.totals)
         if not self.scores.exists():
             self.scores.replace(warehouse_errors(scored_forecasts(self._forecasts, self.totals.read())), note)

@@ -1,10 +1,18 @@
 """Cleaning and trimming order lines. The corrupted texts are made up for the tests."""
 
+from datetime import date, timedelta
 from math import inf, nan
 
 import pytest
 
-from shelfcast.operators.cleaning import clean_catalog, clean_orders, handle_missing, missing_to_null, rejected_orders
+from shelfcast.operators.cleaning import (
+    clean_catalog,
+    clean_orders,
+    handle_missing,
+    missing_to_null,
+    orders_near,
+    rejected_orders,
+)
 from shelfcast.operators.columns import pack_sku, unpack_sku
 from shelfcast.operators.narrowing import narrowed
 from shelfcast.plans.features import Features
@@ -32,6 +40,16 @@ def test_incomplete_orders_are_dropped_or_zero_filled(shop):
     assert rows_of(clean_orders(log, "zero"), *columns) == [(1, 3, 2), (2, 3, 0), (3, 0, 2)]
 
 
+@pytest.mark.parametrize("weeks", [[1], [53], [143], [105, 157, 209], range(139, 143), range(-60, 300), []])
+def test_the_quick_search_for_weeks_loses_none_of_their_lines(shop, weeks):
+    days = [date(2017, 1, 1) + timedelta(days=count) for count in range(5 * 366)]
+    texts = [text for day in days for text in (f"{day:%d.%m.%Y} 9:00:00", f"{day.day}.{day.month}.{day.year} 9:0:0")]
+    log = shop(order_log=[(text, "НМ1", 0, "СК1", 1.0) for text in texts])["order_log"]
+    near, everything = (rows_of(clean_orders(rows), "date_block_num") for rows in (orders_near(log, weeks), log))
+    assert [row for row in near if row[0] in weeks] == [row for row in everything if row[0] in weeks]
+    assert len(near) < len(everything) / 5 or len(weeks) > 52
+
+
 def test_a_rejected_line_names_its_first_fault(shop):
     time = order(5, 1, 1, 1)[0]
     lines = [(" ", None, None, "", nan), (time, "", 1, "x", 1.0), (time, "НМ1", 1, "СК1", inf)]

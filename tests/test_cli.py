@@ -38,12 +38,16 @@ def test_a_cut_log_feeds_a_forecast_whose_model_then_scores(spark, folder, tmp_p
         assert rows_of(forecasts, "model_name", "date_block_num", "item_id") == [("ridge", week, 10)]
 
 
-def test_refresh_carries_all_exports_into_the_store(spark, folder, output):
+def test_refresh_carries_all_exports_into_the_store_and_on_to_the_features(spark, folder, output, tmp_path):
     assert main(f"refresh --tables {folder} --output {output}".split()) == 0
     assert rows_of(StoredTable(spark, f"{output}/catalog").read(), "item_id", "item_price") == [(10, 5.5)]
     assert rows_of(StoredTable(spark, f"{output}/lead_times").read()) == [(1, 17, 4.0, 3)]
     assert rows_of(StoredTable(spark, f"{output}/panel").read([14]), "item_cnt_day", "item_cnt_day_lag_1") == [(2, 1)]
 
+    assert main(f"snapshot --tables {folder} --store {output} --weeks 4 9 11 14 --output {tmp_path}/fit".split()) == 0
+    holdout = StoredTable(spark, f"{tmp_path}/fit/snapshot").read(["test"])
+    assert rows_of(holdout, "date_block_num", "delivery", "item_ids_char_avg_item_price_lag_1") == [(14, 4, 5.5)]
+
 
 @pytest.mark.parametrize(("months", "routes"), [("2020-03 2020-03", 1), ("2019-11 2020-02", 0)])
 def test_lead_times_cover_the_chosen_months(spark, folder, output, months, routes):

@@ -60,6 +60,11 @@ def test_the_cells_of_the_panel_are_never_shuffled(cluster, sample_folder, plan_
     assert shuffles(plan_of(panel.series_coverage(cluster, sample_folder))) == 0
 
 
+def test_a_search_for_a_few_weeks_reaches_the_scan(cluster, sample_folder, plan_of):
+    plan = plan_of(accuracy.align_predictions(cluster, sample_folder))
+    assert re.search(r"PushedFilters: .*StringContains\(order_date,9\.2020 \)", plan)
+
+
 def test_the_largest_misses_are_cut_down_before_the_shuffle(cluster, sample_folder, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(accuracy.largest_forecast_misses(cluster, sample_folder)))
 

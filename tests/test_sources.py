@@ -15,7 +15,7 @@ from shelfcast.sources.files import Files
 from shelfcast.sources.forecasts import ForecastFiles
 from shelfcast.sources.schemas import ORDER_LOG
 from shelfcast.sources.stored import StoredTable
-from shelfcast.sources.tables import Tables
+from shelfcast.sources.tables import CsvFormat, Tables
 from tests.shops import order, receipt
 from tests.support import rows_of
 
@@ -44,7 +44,7 @@ def test_csv_exports_are_read_by_their_headers(spark, tmp_path):
         "ДокументРезерваДатаСоздания;ДатаПоступленияНаСклад\nСклад;СК1;Завод;017;a;b\n",
         encoding="utf-8",
     )
-    tables = Tables(spark, paths={"order_log": [str(orders)], "receipt_log": [str(receipts)]}, separator=";")
+    tables = Tables(spark, paths={"order_log": [str(orders)], "receipt_log": [str(receipts)]}, csv=CsvFormat(";"))
     assert rows_of(tables["order_log"]) == [("1.2.2020 9:05:00", "НМ1", 12, "СК1", None, 'Зонт; "А"\nБ', None, "x\\")]
     assert rows_of(tables["receipt_log"]) == [("Завод", "017", "Склад", "СК1", "a", "b")]
 
