@@ -25,17 +25,18 @@ from shelfcast.settings import PRODUCTION, ArrivalMonths, ForecastSettings, Week
 from shelfcast.sources.schemas import EXPORT_LINES, ORDER_FACTS, RECEIPT_LOG, TABLES
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import CsvFormat, Tables
+from shelfcast.streaming.base import BUCKETS
 from shelfcast.streaming.orders import ForecastErrors, OrderIngest, SeriesLags, WeeklyDemand
 from shelfcast.streaming.receipts import LeadTimeStatistics
 from shelfcast.streaming.sources import read_stream
 
-# Each stream's columns, and how its job is made from the fixed tables and an output folder.
+# The columns of the files that each streaming job takes.
 _STREAMS = {
-    "order-ingest": (EXPORT_LINES, lambda tables, to: OrderIngest(tables.spark, to)),
-    "weekly-demand": (ORDER_FACTS, lambda tables, to: WeeklyDemand(to, clean_catalog(tables["item_catalog"]))),
-    "series-lags": (ORDER_FACTS, lambda tables, to: SeriesLags(to, clean_catalog(tables["item_catalog"]))),
-    "errors": (ORDER_FACTS, lambda tables, to: ForecastErrors(to, current_forecasts(tables["issued_forecasts"]))),
-    "lead-times": (RECEIPT_LOG, lambda tables, to: LeadTimeStatistics(tables.spark, to)),
+    "order-ingest": EXPORT_LINES,
+    "weekly-demand": ORDER_FACTS,
+    "series-lags": ORDER_FACTS,
+    "errors": ORDER_FACTS,
+    "lead-times": RECEIPT_LOG,
 }
 
 
@@ -77,9 +78,19 @@ def refresh(tables: Tables, options: Namespace) -> None:
 
 def stream(tables: Tables, options: Namespace) -> None:
     """Keep a table up to date from Parquet files that land in a folder."""
-    schema, make_job = _STREAMS[options.job]
-    arriving = read_stream(tables.spark, options.landing, schema, options.files_per_batch)
-    make_job(tables, options.output).start(arriving, options.interval).awaitTermination()
+    match options.job:
+        case "order-ingest":
+            job = OrderIngest(tables.spark, options.output)
+        case "weekly-demand":
+            job = WeeklyDemand(options.output, clean_catalog(tables["item_catalog"]))
+        case "series-lags":
+            job = SeriesLags(options.output, clean_catalog(tables["item_catalog"]), buckets=options.buckets)
+        case "errors":
+            job = ForecastErrors(options.output, current_forecasts(tables["issued_forecasts"]))
+        case "lead-times":
+            job = LeadTimeStatistics(tables.spark, options.output, options.buckets)
+    arriving = read_stream(tables.spark, options.landing, _STREAMS[options.job], options.files_per_batch)
+    job.start(arriving, options.interval).awaitTermination()
 
 
 def query(tables: Tables, options: Namespace) -> None:
@@ -147,6 +158,7 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--landing", metavar="FOLDER", required=True, help="where the files land")
     streaming.add_argument("--interval", help="such as '5 minutes' (default: take what has landed and stop)")
     streaming.add_argument("--files-per-batch", type=int)
+    streaming.add_argument("--buckets", type=int, default=BUCKETS, help="the parts of a table of series or routes")
     asking = add(query)
     asking.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
     asking.add_argument("--tables", metavar="FOLDER", required=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.literals import double
+from shelfcast.functions.expressions import double, stack
 from shelfcast.models.ridge import RidgeModel
 from shelfcast.names import FORECAST, QUANTITY, SERIES, WEEK, lag_name
 
@@ -27,5 +27,5 @@ def forecast_ahead(latest: DataFrame, model: RidgeModel, lags: Sequence[int], ho
         weeks.insert(0, model.intercept * one + slopes @ centred)
         terms = [f"{double(weight)} * {name}" for weight, name in zip(weeks[0], [*known, "1"], strict=True)]
         steps.append(f"{step}, {' + '.join(terms)}")
-    ahead = latest.selectExpr(WEEK, *SERIES, f"stack({horizon}, {', '.join(steps)}) AS (horizon, {FORECAST})")
+    ahead = latest.selectExpr(WEEK, *SERIES, stack(steps, "horizon", FORECAST))
     return ahead.selectExpr(f"{WEEK} + horizon AS {WEEK}", *SERIES, "horizon", FORECAST)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import EmptySplitError
-from shelfcast.functions.literals import double
+from shelfcast.functions.expressions import double
 from shelfcast.functions.matrices import ship_with_tasks
 from shelfcast.models.base import ranking
 from shelfcast.operators.moments import Moments, total_moments

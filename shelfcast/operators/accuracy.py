@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.expressions import stack
 from shelfcast.functions.metrics import error_measures, mae, rmse
 from shelfcast.functions.parsing import is_finite
 from shelfcast.names import (
@@ -104,8 +105,8 @@ def warehouse_errors(scored: DataFrame) -> DataFrame:
 
 def segment_errors(scored: DataFrame) -> DataFrame:
     """The models' errors and ranks overall and per warehouse, category and manufacturer."""
-    segments = f"stack(4, 'all', 0L, 'warehouse', {WAREHOUSE}, 'category', {CATEGORY}, 'fabricator', {MANUFACTURER})"
-    stacked = scored.selectExpr(f"{segments} AS (segment, segment_id)", MODEL, ERROR)
+    segments = ["'all', 0L", f"'warehouse', {WAREHOUSE}", f"'category', {CATEGORY}", f"'fabricator', {MANUFACTURER}"]
+    stacked = scored.selectExpr(stack(segments, "segment", "segment_id"), MODEL, ERROR)
     rank = f"row_number() OVER (PARTITION BY segment, segment_id ORDER BY round(rmse, 6), {MODEL})"
     errors = aggregate(stacked, ["segment", "segment_id", MODEL], error_measures(ERROR))
     return errors.selectExpr("*", f"{rank} AS model_rank")

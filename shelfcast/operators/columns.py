@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.expressions import stack
 from shelfcast.names import PACKED_SKU, SKU
 
 
@@ -29,16 +30,6 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
-def in_small_methods(value: str) -> str:
-    """The same SQL value, written so that Spark compiles the projection around it as many small methods.
-
-    Whole-stage code generation puts a projection of sixty computed columns into one method, which
-    the JVM needs tens of seconds to compile, or never compiles. It leaves out any projection that
-    holds a lambda.
-    """
-    return f"transform(array({value}), same -> same)[0]"
-
-
 def rename_values(rows: DataFrame, keys: Sequence[str], prefix: str = "", suffix: str = "") -> DataFrame:
     """Put a prefix and a suffix on the name of every column but the keys."""
     return rows.toDF(*[name if name in keys else f"{prefix}{name}{suffix}" for name in rows.columns])
@@ -46,8 +37,8 @@ def rename_values(rows: DataFrame, keys: Sequence[str], prefix: str = "", suffix
 
 def stack_columns(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Turn numeric columns into rows of `column_name` and `value`, so that one aggregate serves them all."""
-    pairs = ", ".join(f"'{name}', CAST(`{name}` AS DOUBLE)" for name in columns)
-    return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+    pairs = [f"'{name}', CAST({name} AS DOUBLE)" for name in columns]
+    return rows.selectExpr(*keep, stack(pairs, "column_name", "value"))
 
 
 def pack_sku(rows: DataFrame) -> DataFrame:

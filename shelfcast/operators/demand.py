@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.expressions import stack
 from shelfcast.names import (
     CATALOG_VALUES,
     CELL,
@@ -86,6 +87,6 @@ def mean_encodings(
 
     `measures` names any SQL aggregates over the rows of `weekly_demand`. One shuffle serves all keys.
     """
-    groups = ", ".join(f"'{key}', {ITEM}, {VARIANT}" if key == PACKED_SKU else f"'{key}', {key}, 0L" for key in keys)
-    stacked = demand.selectExpr("*", f"stack({len(keys)}, {groups}) AS (key_name, key_id, variant_id)")
+    groups = [f"'{key}', {ITEM}, {VARIANT}" if key == PACKED_SKU else f"'{key}', {key}, 0L" for key in keys]
+    stacked = demand.selectExpr("*", stack(groups, "key_name", "key_id", "variant_id"))
     return aggregate(stacked, [WEEK, "key_name", "key_id", "variant_id"], measures)

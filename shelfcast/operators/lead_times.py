@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import double
+from shelfcast.functions.expressions import double, stack
 from shelfcast.functions.parsing import parse_code, parse_integer, parse_text, parse_time
 from shelfcast.functions.periods import seconds_between, whole_days
 from shelfcast.names import DELIVERY, FORECAST, MANUFACTURER, ROUTE, WAREHOUSE, WEEK
@@ -130,8 +130,9 @@ def segment_percentiles(receipts: DataFrame) -> DataFrame:
 
     The counts per day are a summary of bounded size, as a quantile sketch is, but have no error.
     """
-    segments = f"stack(3, 'fabricator', {MANUFACTURER}, 'warehouse', {WAREHOUSE}, 'all', 0L) AS (segment, segment_id)"
-    measured = lead_time_statistics(receipts.selectExpr(DELIVERY, segments), ["segment", "segment_id"])
+    segments = [f"'fabricator', {MANUFACTURER}", f"'warehouse', {WAREHOUSE}", "'all', 0L"]
+    keys = ["segment", "segment_id"]
+    measured = lead_time_statistics(receipts.selectExpr(DELIVERY, stack(segments, *keys)), keys)
     return measured.drop("max_days", "min_days", "mean_days")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.matrices import as_array, as_matrix, ship_with_tasks
 
+_RECORD = "count bigint, width int, moments binary"
 # The summaries of a group's partitions are merged into at most this many.
 _MERGED_PARTS = 256
 # A task hands its summaries on once it holds this many groups.
@@ -75,12 +76,7 @@ class Moments:
 def moment_records(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """A bounded number of records for each value of `keys`, which `Moments.from_records` adds up."""
     rows = rows.selectExpr(*keys, f"{as_array(columns)} AS columns")
-    schema = StructType([*rows.schema[:-1], *StructType.fromDDL("count bigint, width int, moments binary")])
-    arrow_schema = to_arrow_schema(schema)
-
-    def as_table(groups: Mapping[tuple, Moments]) -> pa.Table:
-        records = [dict(zip(keys, key, strict=True)) | moments.record() for key, moments in groups.items()]
-        return pa.Table.from_pylist(records, arrow_schema)
+    schema = _record_schema(rows, keys)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = defaultdict(Moments)
@@ -89,15 +85,21 @@ def moment_records(rows: DataFrame, columns: Sequence[str], keys: Sequence[str])
             for key, places in _places_by_key(batch, keys):
                 groups[key] += Moments.of(matrix[places])
             if len(groups) >= _GROUPS_PER_TASK:
-                yield from as_table(groups).to_batches()
+                yield from _as_table(groups, schema).to_batches()
                 groups.clear()
-        yield from as_table(groups).to_batches()
+        yield from _as_table(groups, schema).to_batches()
+
+    return merged_records(rows.mapInArrow(summarise, schema), keys)
+
+
+def merged_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any number of records, added up to a bounded number for each value of `keys`."""
+    schema = _record_schema(records, keys)
 
-    def merge(parts: pa.Table) -> pa.Table:
-        records = parts.to_pylist()
-        return as_table({tuple(records[0][key] for key in keys): Moments.from_records(records)})
+    def merge(part: pa.Table) -> pa.Table:
+        return _as_table({tuple(part[key][0].as_py() for key in keys): Moments.from_records(part.to_pylist())}, schema)
 
-    parts = rows.mapInArrow(summarise, schema).selectExpr("*", f"spark_partition_id() % {_MERGED_PARTS} AS part")
+    parts = records.selectExpr("*", f"spark_partition_id() % {_MERGED_PARTS} AS part")
     return parts.groupBy(*keys, "part").applyInArrow(merge, schema)
 
 
@@ -117,6 +119,15 @@ def by_key(records: Iterable[Mapping[str, Any]], key: str) -> Mapping[Any, Momen
     return groups
 
 
+def _record_schema(rows: DataFrame, keys: Sequence[str]) -> StructType:
+    return StructType([*(rows.schema[key] for key in keys), *StructType.fromDDL(_RECORD)])
+
+
+def _as_table(groups: Mapping[tuple, Moments], schema: StructType) -> pa.Table:
+    records = [dict(zip(schema.names, key, strict=False)) | moments.record() for key, moments in groups.items()]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def _places_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray | slice]]:
     if not keys:
         yield (), slice(None)

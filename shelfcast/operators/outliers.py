@@ -6,7 +6,7 @@ here works on `counts`: rows that each stand for `order_lines` lines alike in th
 
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.literals import double
+from shelfcast.functions.expressions import double
 from shelfcast.names import CATEGORY, LINES, PRICE, QUANTITY, SKU
 from shelfcast.operators.columns import aggregate
 from shelfcast.operators.percentiles import ValueCounts

@@ -6,12 +6,13 @@ category in that week. So the panel is kept as those factors, on which encodings
 are computed, and is multiplied out only in the last step. Its cells are never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.expressions import in_small_methods, stack, struct
 from shelfcast.names import (
     CATALOG_VALUES,
     CATEGORY,
@@ -30,7 +31,7 @@ from shelfcast.names import (
     lag_name,
     lag_names,
 )
-from shelfcast.operators.columns import aggregate, in_small_methods, rename_values, stack_columns, union_all
+from shelfcast.operators.columns import aggregate, rename_values, stack_columns, union_all
 from shelfcast.operators.demand import LINE_MEASURES, mean_encodings
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.lags import with_lags
@@ -60,7 +61,7 @@ class Panel:
         skus = materialize(with_lags(_fold_warehouses(demand), SKU, lagged, lags))
         unfolded = skus.selectExpr(WEEK, *CATALOG_VALUES, "inline(cells)")
         keys = [WAREHOUSE, CATEGORY] if encoded else [WAREHOUSE]
-        groups = mean_encodings(unfolded, keys, {"stats": _struct(LINE_MEASURES)}).drop("variant_id")
+        groups = mean_encodings(unfolded, keys, {"stats": struct(LINE_MEASURES)}).drop("variant_id")
         groups, group_rows = materialize_and_measure(with_lags(groups, ["key_name", "key_id"], ["stats"], lags))
         return cls(skus, groups, group_rows, lags, encoded)
 
@@ -70,7 +71,7 @@ class Panel:
 
     def by_sku(self) -> "Panel":
         """The same panel, known to Spark as divided by SKU, so that work per series needs no shuffle of cells."""
-        return replace(self, skus=self.skus.repartition(max(self.skus.rdd.getNumPartitions(), 1), *SKU))
+        return replace(self, skus=self.skus.repartition(*SKU))
 
     def by_week(self) -> "Panel":
         """The same panel with each week in as few tasks as its size allows, for writing a folder per week."""
@@ -97,6 +98,7 @@ class Panel:
         for lag in self.lags:
             sold = lag_name("sold", lag)
             existed = f"{sold} IS NOT NULL AND {_stats(WAREHOUSE, lag)} IS NOT NULL"
+            # Marking one value is enough to change how the whole projection is compiled.
             nothing = in_small_methods("0D") if self.encoded and lag == self.lags[0] else "0D"
             quantity = {lag_name(QUANTITY, lag): f"coalesce({sold}[{WAREHOUSE}], {nothing})"}
             for name, value in (self._encodings(ENCODING_KEYS, lag) | quantity).items():
@@ -111,29 +113,29 @@ class Panel:
         warehouse's row for such SKUs.
         """
         warehouses = self._factor(WAREHOUSE)
-        sides = [
-            (self._sku_side(), [PACKED_SKU, CATEGORY], self._active_twice(warehouses, _stats(WAREHOUSE))),
-            (warehouses, [WAREHOUSE], self._active_twice(self.skus, "sold")),
+        parts = [
+            *self._shared_values(columns, self._sku_side(), [PACKED_SKU, CATEGORY], warehouses, WAREHOUSE),
+            *self._shared_values(columns, warehouses, [WAREHOUSE], self.skus, PACKED_SKU),
         ]
-        parts = []
-        for rows, keys, partners in sides:
-            entries = [
-                f"'{name}', {value}, if({_stats(keys[0], lag)} IS NULL, 0, active_{lag})"
-                for lag in self.lags
-                for name, value in self._encodings(keys, lag).items()
-                if name in columns
-            ]
-            if entries:
-                stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, value, frequency)"
-                parts.append(rows.join(partners, WEEK).selectExpr(WEEK, stacked))
         if quantities := [name for name in lag_names(self.lags, [QUANTITY]) if name in columns]:
             parts.append(stack_columns(self.cells(), quantities, [WEEK]).selectExpr("*", "1L AS frequency"))
         return union_all(parts)
 
-    def _active_twice(self, factor: DataFrame, column: str) -> DataFrame:
-        """For each week of the calendar and each lag, how many of a factor's members were also active back then."""
-        counts = {f"active_{lag}": f"count({lag_name(column, lag)})" for lag in self.lags}
-        return F.broadcast(aggregate(factor, [WEEK], counts))
+    def _shared_values(
+        self, columns: Sequence[str], rows: DataFrame, keys: Sequence[str], partners: DataFrame, partner_key: str
+    ) -> Iterator[DataFrame]:
+        """The `lag_values` of the keys' encodings, if any is wanted. `rows` has a row per week and first key."""
+        entries = [
+            f"'{name}', {value}, if({_stats(keys[0], lag)} IS NULL, 0, partners_{lag})"
+            for lag in self.lags
+            for name, value in self._encodings(keys, lag).items()
+            if name in columns
+        ]
+        if entries:
+            active_twice = {f"partners_{lag}": f"count({_stats(partner_key, lag)})" for lag in self.lags}
+            # One row for each week of the calendar.
+            counted = rows.join(F.broadcast(aggregate(partners, [WEEK], active_twice)), WEEK)
+            yield counted.selectExpr(WEEK, stack(entries, "column_name", "value", "frequency"))
 
     def _encodings(self, keys: Sequence[str], lag: int = 0) -> dict[str, str]:
         """The names of the keys' encodings, now or at a lag, each with the field that holds it."""
@@ -154,16 +156,12 @@ def _stats(key: str, lag: int = 0) -> str:
     return lag_name(f"{key}_stats", lag)
 
 
-def _struct(fields: Mapping[str, str]) -> str:
-    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
-
-
 def _fold_warehouses(demand: DataFrame) -> DataFrame:
     """One row per week and SKU. A group holds one entry per warehouse, however many lines it had."""
     attributes = {name: f"max({name})" if name in demand.columns else "0" for name in CATALOG_VALUES}
     measures = {
         "cells": f"collect_list(struct({WAREHOUSE}, {QUANTITY}, {LINES}))",
-        _stats(PACKED_SKU): _struct(LINE_MEASURES | {"avg_item_price": attributes[PRICE]}),
+        _stats(PACKED_SKU): struct(LINE_MEASURES | {"avg_item_price": attributes[PRICE]}),
     }
     folded = aggregate(demand.repartition(*SKU), [*SKU, WEEK], attributes | measures)
     return folded.selectExpr("*", f"map_from_arrays(cells.{WAREHOUSE}, cells.{QUANTITY}) AS sold")

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import double
+from shelfcast.functions.expressions import double
 from shelfcast.names import CELL, ENCODINGS, PANEL, QUANTITY, SPLIT, WEEK, feature_names, lag_name, lag_names
 from shelfcast.operators.cleaning import clean_catalog, clean_orders, orders_near
 from shelfcast.operators.demand import enrich_orders, quantity_counts, weekly_demand

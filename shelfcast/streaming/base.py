@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.errors import SettingsError
 from shelfcast.sources.stored import Combine, StoredTable
 
+# A table without weeks is divided by a hash of its key. The more buckets, the less a small batch rewrites.
+BUCKETS = 8
+
 
 class StreamJob(ABC):
     """A job that keeps tables under `folder` up to date from a stream, and its checkpoint beside them."""

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.expressions import stack
 from shelfcast.names import ACTUAL, CELL, LINES, QUANTITY, SERIES, WEEK, lag_name, lag_names
 from shelfcast.operators.accuracy import ordered_totals, scored_forecasts, warehouse_errors, week_span
 from shelfcast.operators.cleaning import clean_orders
@@ -16,7 +17,7 @@ from shelfcast.session import materialize
 from shelfcast.settings import LAGS, Caps
 from shelfcast.sources.schemas import CELL_KEY, WEEKLY_DEMAND
 from shelfcast.sources.stored import StoredTable
-from shelfcast.streaming.base import StreamJob, merge_batch, with_bucket
+from shelfcast.streaming.base import BUCKETS, StreamJob, merge_batch, with_bucket
 
 
 class OrderIngest(StreamJob):
@@ -57,7 +58,7 @@ class SeriesLags(StreamJob):
     """
 
     def __init__(
-        self, folder: str, catalog: DataFrame, caps: Caps = Caps(), lags: Sequence[int] = LAGS, buckets: int = 8
+        self, folder: str, catalog: DataFrame, caps: Caps = Caps(), lags: Sequence[int] = LAGS, buckets: int = BUCKETS
     ) -> None:
         super().__init__(folder)
         self._recent = {lag: lag_name(QUANTITY, lag) for lag in range(1, max(lags) + 1)}
@@ -86,7 +87,7 @@ class SeriesLags(StreamJob):
         key = ["bucket", *SERIES]
         # A stored row becomes one cell per recent week, of which the latest carries all its lines.
         weeks = [f"next_week - {lag}, {name}, {LINES if lag == 1 else '0L'}" for lag, name in self._recent.items()]
-        known = stored.selectExpr(*key, f"stack({len(weeks)}, {', '.join(weeks)}) AS ({WEEK}, {QUANTITY}, {LINES})")
+        known = stored.selectExpr(*key, stack(weeks, WEEK, QUANTITY, LINES))
         next_week = f"max({WEEK}) OVER (PARTITION BY {', '.join(key)}) + 1 AS next_week"
         lags = {name: f"sum(if({WEEK} = next_week - {lag}, {QUANTITY}, 0))" for lag, name in self._recent.items()}
         both = known.unionByName(cells).selectExpr("*", next_week)

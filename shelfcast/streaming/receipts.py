@@ -6,7 +6,7 @@ from shelfcast.names import DELIVERY, ROUTE
 from shelfcast.operators.columns import aggregate
 from shelfcast.operators.lead_times import STATISTICS, day_counts, statistics, usable_receipts
 from shelfcast.sources.stored import StoredTable
-from shelfcast.streaming.base import StreamJob, merge_batch, with_bucket
+from shelfcast.streaming.base import BUCKETS, StreamJob, merge_batch, with_bucket
 
 _ROUTES = {
     "bucket": "int",
@@ -19,7 +19,7 @@ _ROUTES = {
 class LeadTimeStatistics(StreamJob):
     """Keeps exact lead-time statistics per route. Of its receipts, a route's row holds only the counts per day."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
         super().__init__(folder)
         self.table = StoredTable(spark, f"{folder}/routes", _ROUTES, partition_by="bucket", clustered=True)
         self._buckets = buckets

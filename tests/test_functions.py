@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfcast.functions.delimited import split_fields
-from shelfcast.functions.literals import double
+from shelfcast.functions.expressions import double
 from shelfcast.functions.parsing import parse_code, parse_decimal, parse_integer, parse_text, parse_time
 from shelfcast.functions.periods import continuous_week, month_index, seconds_between, week_number, whole_days
 from shelfcast.session import small_table
