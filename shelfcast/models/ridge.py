@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import EmptySplitError
-from shelfcast.functions.expressions import double
+from shelfcast.functions.expressions import double, in_small_methods
 from shelfcast.functions.matrices import ship_with_tasks
 from shelfcast.models.base import ranking
 from shelfcast.operators.moments import Moments, total_moments
@@ -103,7 +103,7 @@ class RidgeModel:
 
     def expression(self) -> str:
         """The prediction, as SQL."""
-        return " + ".join([double(self.intercept), *self.scaler.expressions(self.weights)])
+        return " + ".join([in_small_methods(double(self.intercept)), *self.scaler.expressions(self.weights)])
 
     def predict(self, rows: DataFrame, keep: Sequence[str], output: str) -> DataFrame:
         require_columns(rows, self.features, "the table to score")

@@ -96,7 +96,7 @@ class ForestSettings:
     seed: int = 42
     bins: int = 32
     trunks: int = 8
-    block_rows: int = 32_768
+    block_rows: int = 16_384
     sample_rows: int = 32_768
 
     def __post_init__(self) -> None:
