@@ -12,7 +12,7 @@ deleted; `unused_locations` tells what may be. A result has one writer at a time
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any, Literal, Self
 
@@ -158,9 +158,9 @@ class StoredTable(StoredResult):
     def append(self, rows: DataFrame, note: Note | None = None) -> Self:
         return self._write(rows, note, keep=lambda folder, written: True)
 
-    def replace_partitions(self, rows: DataFrame, note: Note | None = None) -> Self:
-        """Replace the partitions that occur in `rows`. The files of the others stay as they are."""
-        return self._write(rows, note, keep=lambda folder, written: _partition_of(folder) not in written)
+    def replace_partitions(self, rows: DataFrame, note: Note | None = None, also: Collection[str] = ()) -> Self:
+        """Replace the partitions that occur in `rows` or in `also`. The files of the others stay as they are."""
+        return self._write(rows, note, keep=lambda folder, written: _partition_of(folder) not in {*written, *also})
 
     def merge(self, changes: DataFrame, combine: Combine, note: Note | None = None) -> Self:
         """Upsert: replace the partitions that `changes` touch by `combine(their rows, changes)`."""

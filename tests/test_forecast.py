@@ -14,6 +14,7 @@ from shelfcast.plans.features import Features
 from shelfcast.plans.forecast import run_forecast, score_with_saved
 from shelfcast.queries import forecasts
 from shelfcast.settings import LAGS, PRODUCTION, ForecastSettings, ForestSettings
+from shelfcast.sources.forecasts import ForecastFiles
 from shelfcast.sources.stored import StoredResult
 from shelfcast.sources.tables import Tables
 from tests.shops import order, write_tables
@@ -94,6 +95,20 @@ def test_a_rerun_fits_only_what_is_absent_or_out_of_date(spark, tmp_path, output
     assert versions(spark, output, *parts) == [2, 3, 2]
 
 
+def test_nothing_of_another_run_is_taken_for_current(spark, shop, output):
+    tables, ridge = shop(order_log=STEADY), ForecastSettings(models=("ridge",))
+    without_holdout = shop(order_log=STEADY[:-2])
+    stacked = run_forecast(tables, output, replace(ridge, models=("ridge", "stack")))
+    with stopping_before(f"{output}/snapshot", 2), pytest.raises(Stopped):
+        run_forecast(without_holdout, output, ridge)
+    assert rows_of(run_forecast(tables, output, ridge).against_actuals(), "model_name", "actual") == [("ridge", 3)] * 2
+
+    run_forecast(without_holdout, output, ridge)
+    assert ForecastFiles(spark, output).read().isEmpty()
+    with pytest.raises(InputError, match="fitted again since the stack"):
+        score_with_saved(stacked.rows, output, "stack", output)
+
+
 @pytest.mark.parametrize(("week", "split"), [(120, "train"), (50, "validation")])
 def test_an_empty_split_is_refused(shop, output, week, split):
     with pytest.raises(EmptySplitError, match=split):
