@@ -1,15 +1,18 @@
 """Storing the panel in narrow types, for tools that must hold it in memory.
 
-Rounding changes values, so no job does this by itself. A value that does not fit its new type is
-an error and never wraps around.
+Rounding changes values, so no job does this by itself. A value never wraps around.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from shelfcast.operators.moments import total_moments
+
+_GREATEST = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1}
+
 
 class Narrowing(NamedTuple):
     """Columns whose name matches the glob `pattern` get `data_type`. If `rounded`, halves go to the even number."""
@@ -33,13 +36,30 @@ PANEL_TYPES = (
 )
 
 
-def narrowed(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES) -> DataFrame:
+def narrowed(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES, leave: Collection[str] = ()) -> DataFrame:
+    """Apply the rules to all columns but those to `leave`. A value that does not fit its new type is an error."""
+
     def cast(name: str) -> str:
-        rule = next((rule for rule in rules if fnmatchcase(name, rule.pattern)), None)
-        if rule is None:
+        rule = _rule_for(name, rules)
+        if rule is None or name in leave:
             return name
         value = f"try_cast({f'rint({name})' if rule.rounded else name} AS {rule.data_type})"
         overflow = f"if({name} IS NULL, NULL, raise_error('{name} does not fit {rule.data_type}'))"
         return f"coalesce({value}, {overflow}) AS {name}"
 
     return rows.selectExpr(*map(cast, rows.columns))
+
+
+def narrowed_where_it_fits(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES) -> DataFrame:
+    """`narrowed` for rows without nulls, after a pass that finds the columns whose values are too large for it."""
+    types = {name: rule.data_type for name in rows.columns if (rule := _rule_for(name, rules))}
+    limits = {name: _GREATEST[data_type] for name, data_type in types.items() if data_type in _GREATEST}
+    too_large = []
+    if limits and (ranges := total_moments(rows, list(limits))).count:
+        bounds = zip(limits, ranges.least, ranges.greatest, strict=True)
+        too_large = [name for name, least, greatest in bounds if max(-least, greatest) > limits[name]]
+    return narrowed(rows, rules, too_large)
+
+
+def _rule_for(name: str, rules: Sequence[Narrowing]) -> Narrowing | None:
+    return next((rule for rule in rules if fnmatchcase(name, rule.pattern)), None)

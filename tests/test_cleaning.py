@@ -16,6 +16,7 @@ from shelfcast.operators.cleaning import (
 from shelfcast.operators.columns import pack_sku, unpack_sku
 from shelfcast.operators.narrowing import narrowed
 from shelfcast.plans.features import Features
+from shelfcast.queries.features import narrow_types
 from shelfcast.session import small_table
 from shelfcast.settings import Caps, FeatureSettings, QuantileRule
 from tests.shops import order
@@ -97,3 +98,10 @@ def test_narrowing_takes_halves_to_the_even_number(spark):
 def test_narrowing_refuses_to_wrap_around(spark):
     with pytest.raises(Exception, match="item_cnt_day does not fit smallint"):
         narrowed(small_table(spark, [[40_000.0]], "item_cnt_day double")).collect()
+
+
+def test_a_best_seller_keeps_only_its_own_columns_wide(spark, shop):
+    tables = shop(order_log=[order(5, 1, 1, 2.5)] + [order(6, 1, 1, 20)] * 2000)
+    rows = narrow_types(spark, tables.folder).select("date_block_num", "item_cnt_day", "item_cnt_day_lag_1")
+    assert [kind for _, kind in rows.dtypes] == ["smallint", "double", "smallint"]
+    assert rows_of(rows) == [(5, 2.5, 0), (6, 40_000, 2)]
