@@ -21,7 +21,10 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     before it. Rows that tie are told apart by their place in the files, which is the same when a
     task is run again. So a mass of copies is spread over several ranges.
     """
-    spread = rows.selectExpr("*", "monotonically_increasing_id() AS _source").repartitionByRange(*order, "_source")
+    # Left to choose the number of ranges, Spark would merge those of the copies, which compress to next to nothing.
+    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    placed = rows.selectExpr("*", "monotonically_increasing_id() AS _source")
+    spread = placed.repartitionByRange(tasks, *order, "_source")
     local = ["spark_partition_id() AS _range", f"monotonically_increasing_id() % {_ROWS_PER_PARTITION} AS _place"]
     ranges = materialize(spread.sortWithinPartitions(*order).selectExpr(*rows.columns, *local))
     # One row for each range.
