@@ -4,13 +4,35 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 `embeddings` (vec_id, embedding). The constants restate queries in DuckDB SQL, for the tests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.errors import SettingsError
+from shelfcast.llm.embedding_dedup import find_near_duplicates
 from shelfcast.llm.jaccard import JaccardJoin
+from shelfcast.llm.lattice import read_vocabulary
+from shelfcast.llm.likelihood import score_documents
+from shelfcast.llm.mixing import Level, Mixture
+from shelfcast.llm.packing import pack_batches
+from shelfcast.llm.pivot_search import PivotIndex, quantize
+from shelfcast.llm.quality import ACCEPTED_FROM, QualityRanker, describe_documents
+from shelfcast.llm.secret_scan import SecretScanner
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.suffix_dedup import remove_seen_bytes
 
+# Domain, language and source. Documents name no domain, so sources are assigned to one. Sources weigh alike within it.
+TARGET_MIX = (
+    Level(
+        """CASE WHEN source IN ('src1', 'src2', 'src3', 'src4') THEN 'books'
+                WHEN source IN ('src5', 'src6') THEN 'encyclopedias' ELSE 'web' END""",
+        {"web": 0.65, "books": 0.23, "encyclopedias": 0.12},
+    ),
+    Level("lang", {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, default_weight=0.02),
+    Level("source"),
+)
+
 REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
@@ -41,6 +63,18 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin.of(table(spark, folder, "documents"), shingle_words=4, threshold=0.85).classes()
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of links and its class, where vectors link at a cosine of 0.95."""
+    return find_near_duplicates(table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def redacted_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its credentials redacted, where they stood, and how many candidates the forest judged."""
+    docs = table(spark, folder, "documents")
+    scanned = docs.select("doc_id", SecretScanner.from_corpus(docs, "source").scan("source").alias("scan"))
+    return scanned.select("doc_id", "scan.*", F.size("scan.secrets").alias("n_secrets"))
+
+
 def seen_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without the 50-byte strings of earlier documents, and a digest of it."""
     cleaned = remove_seen_bytes(table(spark, folder, "documents"), min_bytes=50)
@@ -48,8 +82,47 @@ def seen_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), digest.alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality. The labels of a quarter of the documents are held out, to measure the model by."""
+    held_out, described = _in_fold(2, of=4), describe_documents(table(spark, folder, "documents"))
+    ranker = QualityRanker.from_labels(described, table(spark, folder, "labels").where(~held_out))
+    scored = described.select("doc_id", held_out.alias("held_out"), ranker.score(F.col("features")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_FROM).cast("int"))
+
+
+def length_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in batches of 65,536 padded tokens, from 16 length buckets of up to 4,096 tokens."""
+    return pack_batches(table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """As many tokens as the corpus has, mixed to the weights of `TARGET_MIX` within two epochs of any source."""
+    return Mixture.of(table(spark, folder, "documents"), TARGET_MIX).documents(epoch_column="epoch")
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product, in steps of 1/256."""
+    vectors = table(spark, folder, "embeddings").withColumn("embedding", quantize(F.col("embedding"), 256))
+    return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 35-word passages that occur twice, and a digest of the others."""
     cleaned = remove_repeated_passages(table(spark, folder, "documents"), window=35)
     kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def subword_likelihood(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Each document's log-probability under a subword model that is adapted on four fifths of the documents.
+
+    The vocabulary is a SentencePiece model, by default `piece_bpe_32k.model` in the folder `TOKENIZER_DIR`.
+    """
+    if vocabulary_path is None and "TOKENIZER_DIR" not in os.environ:
+        raise SettingsError("give the path of a SentencePiece model, or set TOKENIZER_DIR")
+    vocabulary = read_vocabulary(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return score_documents(table(spark, folder, "documents"), vocabulary, held_out=_in_fold(1, of=5))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

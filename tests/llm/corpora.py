@@ -12,7 +12,8 @@ from shelfcast.session import small_table
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
-CLASHING = "id version row node root bucket starts ends copies size kept score rank tokens n_tokens features".split()
+CLASHING = """id version row node root bucket starts ends copies size kept score rank tokens n_tokens features
+    path lot finding parts found vector square""".split()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -28,6 +29,22 @@ def prose(rng: random.Random, count: int) -> list[str]:
     return ["".join(rng.choices(syllables, k=rng.randint(1, 5))) for _ in range(count)]
 
 
+def sentences(rng: random.Random, count: int) -> str:
+    return "".join(word + rng.choices([" ", ", ", ". ", ".\n"], [30, 2, 3, 1])[0] for word in prose(rng, count))
+
+
+def junk(rng: random.Random, count: int) -> str:
+    words = prose(rng, count)
+    return rng.choice([" | ".join(words), "$$$ ".join(words), "!! ".join(words).upper(), " ".join(words[:2] * count)])
+
+
+def made_up_secret(rng: random.Random) -> tuple[str, str, str]:
+    """A random value that looks like a credential, with the text before and after it."""
+    hexadecimal = "".join(rng.choices("0123456789abcdef", k=40))
+    key_id = "AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))
+    return rng.choice([("", key_id, ""), ("password=", hexadecimal[:18], ""), ('token = "', hexadecimal, '"')])
+
+
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     words = list(words)
     for _ in range(edits):
