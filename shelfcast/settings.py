@@ -81,12 +81,11 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     seed: int = 1
     bins: int = 32
-    sample_rows: int = 32_768
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of the forest, followed by how its work is divided (see `shelfcast.models.forest`)."""
+    """The shape of the forest. `block_rows`, the most rows of a node that one task finishes, does not change it."""
 
     trees: int = 250
     max_depth: int = 30
@@ -95,17 +94,15 @@ class ForestSettings:
     min_split_rows: int = 12
     seed: int = 42
     bins: int = 32
-    trunks: int = 8
-    block_rows: int = 16_384
-    sample_rows: int = 32_768
+    block_rows: int = 500_000
 
     def __post_init__(self) -> None:
         if not 4 <= self.bins <= 255 or self.max_depth > 255:
             raise SettingsError("the forest needs 4 to 255 bins and a depth of at most 255")
-        if min(self.trees, self.trunks, self.features_per_split, self.min_leaf_rows) < 1:
-            raise SettingsError("the forest needs at least one tree, trunk, feature per split and row per leaf")
-        if min(self.block_rows, self.sample_rows) < 100:
-            raise SettingsError("the forest needs blocks and a sample of at least 100 rows")
+        if min(self.trees, self.features_per_split, self.min_leaf_rows) < 1:
+            raise SettingsError("the forest needs at least one tree, feature per split and row per leaf")
+        if self.block_rows < 100:
+            raise SettingsError("the forest needs blocks of at least 100 rows")
 
 
 @dataclass(frozen=True)

@@ -1,20 +1,25 @@
 """The forest and the boosted trees, on rows with a planted signal."""
 
+from collections import Counter
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pytest import approx
 
 from shelfcast.errors import EmptySplitError, InputError
+from shelfcast.models import forest
+from shelfcast.models.binning import bin_edges
 from shelfcast.models.boosted import BoostedModel
 from shelfcast.models.forest import ForestModel
-from shelfcast.models.trees import LEAF_CUT, NODE, Limits, bootstrap, descend, grow
+from shelfcast.models.trees import LEAF_CUT, NODE, Limits, bootstrap, candidate_features, descend, grow
 from shelfcast.queries import forecasts
 from shelfcast.settings import BoostingSettings, ForestSettings
 from tests.support import rmse, rows_of, run_sql
 
 FEATURES = ["step", "slope", "noise", "flat"]
-# Blocks and a sample so small that trunks, tips and shards all come into play.
-FOREST = ForestSettings(trees=21, max_depth=8, features_per_split=2, trunks=4, block_rows=400, sample_rows=1500)
+# Blocks so small that the upper levels are split from histograms, and that the crowd of equal rows never fits a task.
+FOREST = ForestSettings(trees=21, max_depth=8, features_per_split=2, block_rows=400)
 MODELS = {"forest": (ForestModel, FOREST), "boosted": (BoostedModel, BoostingSettings(trees=3, max_depth=4))}
 
 
@@ -36,30 +41,47 @@ def fitted(spark):
 def test_every_split_is_the_best_that_brute_force_finds():
     random = np.random.default_rng(1)
     bins = random.integers(6, size=(300, 3), dtype=np.uint8)
-    label, weights = bins[:, 0] * 2.0 + random.normal(size=300), bootstrap(2, 300, random)
+    label = np.rint(1000 * (bins[:, 0] * 2.0 + random.normal(size=300))).astype(int) * (bins[:, 1] > 1)
+    weight = bootstrap(np.uint64(1), np.arange(300, dtype=np.uint64))
     limits = Limits(bins=6, features_per_split=3, min_leaf_rows=5, min_split_rows=12, max_depth=5)
-    nodes, gains = grow(bins, label, weights, limits, random)
+    nodes, gains = grow(bins, label, weight, np.uint64(1), 0, limits)
 
-    def check(index, rows, tree):
+    def check(index, rows):
         def error(part):
-            drawn = np.repeat(label[part], weights[tree, part])
+            drawn = np.repeat(label[part], weight[part])
             return len(drawn) * drawn.var()
 
         def sides(feature, cut):
             return rows[bins[rows, feature] <= cut], rows[bins[rows, feature] > cut]
 
         node = nodes[index]
-        assert node["value"] == approx(np.average(label[rows], weights=weights[tree, rows]))
+        assert node["value"] == approx(np.average(label[rows], weights=weight[rows]))
         cuts = [sides(feature, cut) for feature in range(3) for cut in range(6)]
         errors = [error(left) + error(right) for left, right in cuts if min(len(left), len(right)) >= 5]
-        if len(rows) < 12 or node["depth"] == 5 or not errors:
-            assert node["cut"] == LEAF_CUT and set(descend(nodes, 2, bins)[tree, rows]) == {index}
+        if len(rows) < 12 or node["depth"] == 5 or not errors or not error(rows):
+            assert node["cut"] == LEAF_CUT and set(descend(nodes, 0, bins)[rows]) == {index}
             return 0
         left, right = sides(node["feature"], node["cut"])
         assert error(left) + error(right) == approx(min(errors))
-        return error(rows) - min(errors) + check(node["left"], left, tree) + check(node["left"] + 1, right, tree)
+        return error(rows) - min(errors) + check(node["left"], left) + check(node["left"] + 1, right)
+
+    assert check(0, np.flatnonzero(weight)) == approx(gains.sum())
+
+
+def test_every_tree_draws_its_own_rows_and_every_node_its_own_features():
+    keys = np.arange(200_000, dtype=np.uint64)
+    weights = np.array([bootstrap(name, keys * keys) for name in np.uint64([2**40, 2**41])])
+    assert weights.mean(axis=1) == approx(1, abs=0.01) and np.cov(weights) == approx(np.eye(2), abs=0.02)
+    sets = Counter(map(frozenset, candidate_features(keys, 25, 3).T.tolist()))
+    assert len(sets) == 25 * 24 * 23 // 6 and 45 < min(sets.values()) and max(sets.values()) < 135
 
-    assert [check(tree, np.flatnonzero(weights[tree]), tree) for tree in range(2)] == approx(gains.sum(axis=1))
+
+def test_bin_edges_are_the_exact_quantiles_of_all_rows(spark):
+    rows = planted(spark, 0, 70_000).selectExpr("*", "tan(id) AS wide", "if(id = 9, 7, 0) AS rare", "-0D * noise AS zero")
+    names, steps = ["step", "flat", "wide", "rare", "zero", "id"], np.arange(1, 16) / 16
+    for found, values in zip(bin_edges(rows, names, 32), rows.select(names).toPandas().to_numpy(np.float32).T):
+        wanted = np.unique([np.quantile(part, steps, method="lower") for part in (values, np.unique(values))])
+        assert found.tolist() == wanted.tolist()
 
 
 @pytest.mark.parametrize("name", MODELS)
@@ -90,22 +112,26 @@ def test_no_rows_and_absent_features(spark, fitted, name):
         MODELS[name][0].fit(nothing, FEATURES, "y", ["id"])
 
 
-def test_the_forest_is_whole_and_its_crowded_tips_are_sharded(fitted):
-    trunks, subtrees = fitted["forest"].trunks, fitted["forest"].subtrees.collect()
-    assert max(trunks.shards.values()) >= 2000 / FOREST.block_rows
-    blocks = {(tip, shard) for tip, shards in trunks.shards.items() for shard in range(shards)}
-    assert {(row.tip, row.shard) for row in subtrees} == blocks
-    assert {tree for row in subtrees for tree in row.trees} == set(range(FOREST.trees))
-    depths = [trunks.nodes["depth"][row.tip] + np.frombuffer(row.nodes, NODE)["depth"].max() for row in subtrees]
-    assert max(depths) == FOREST.max_depth
+def test_the_division_of_the_work_does_not_change_the_forest(spark, fitted, monkeypatch):
+    monkeypatch.setattr(forest, "_BATCH_ROWS", 6000 * 11)
+    in_tasks = ForestModel.fit(planted(spark, 0, 6000), FEATURES, "y", ["id"], replace(FOREST, block_rows=10**9))
+    subtrees = fitted["forest"].subtrees.collect()
+    assert in_tasks.trunks.count() == 2 and in_tasks.subtrees.count() == FOREST.trees < len(subtrees) / 5
+    assert max(np.frombuffer(row.nodes, NODE)["depth"].max() for row in subtrees) == FOREST.max_depth
+    first, second = (
+        dict(model.predict(planted(spark, 5000, 7000), ["id"], "forecast").collect())
+        | dict(rows_of(model.importances(spark), "feature", "importance"))
+        for model in (fitted["forest"], in_tasks)
+    )
+    assert second == approx(first, rel=1e-13)
 
 
 def test_scoring_a_crowd_of_copies_gives_each_the_same_forecast(spark, fitted):
     one = planted(spark, 3, 4)
-    crowd = one.selectExpr("*", "explode(sequence(1, 140000)) AS copy")
+    crowd = one.selectExpr("*", "explode(sequence(1, 400000)) AS copy")
     [(alone,)] = rows_of(fitted["forest"].predict(one, [], "forecast"))
     together = rows_of(fitted["forest"].predict(crowd, [], "forecast"), "count(*)", "min(forecast)", "max(forecast)")
-    assert together == [approx((140_000, alone, alone))]
+    assert together == [approx((400_000, alone, alone))]
 
 
 def test_importances_find_the_planted_signal(spark, fitted):
@@ -115,11 +141,12 @@ def test_importances_find_the_planted_signal(spark, fitted):
     assert dict(rows_of(fitted["boosted"].split_counts(spark), "feature", "split_count"))["flat"] == 0
 
 
-def test_a_constant_label_grows_no_split(spark):
-    rows = planted(spark, 0, 50).selectExpr("*", "0.1D AS same")
+@pytest.mark.parametrize("count", [1, 50, 1000])
+def test_a_constant_label_grows_no_split(spark, count):
+    rows = planted(spark, 0, count).selectExpr("*", "0.1D AS same")
     model = ForestModel.fit(rows, FEATURES, "same", ["id"], FOREST)
     assert set(rows_of(model.importances(spark), "importance")) == {(0,)}
-    assert rows_of(model.predict(rows, [], "forecast")) == [approx((0.1,))] * 50
+    assert rows_of(model.predict(rows, [], "forecast")) == [(0.1,)] * count
 
 
 def test_the_forest_ranks_the_lags_of_the_quantity_first(spark, sample_folder):
