@@ -12,6 +12,7 @@ from pathlib import Path
 
 from shelfcast import queries
 from shelfcast.errors import ShelfcastError
+from shelfcast.functions.periods import Calendar
 from shelfcast.names import BASE_MODELS, STACK
 from shelfcast.operators.accuracy import current_forecasts
 from shelfcast.operators.cleaning import clean_catalog
@@ -25,7 +26,6 @@ from shelfcast.settings import PRODUCTION, ArrivalMonths, ForecastSettings, Week
 from shelfcast.sources.schemas import EXPORT_LINES, ORDER_FACTS, RECEIPT_LOG, TABLES
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import CsvFormat, Tables
-from shelfcast.streaming.base import BUCKETS
 from shelfcast.streaming.orders import ForecastErrors, OrderIngest, SeriesLags, WeeklyDemand
 from shelfcast.streaming.receipts import LeadTimeStatistics
 from shelfcast.streaming.sources import read_stream
@@ -58,12 +58,12 @@ def score(tables: Tables, options: Namespace) -> None:
 
 def prepare(tables: Tables, options: Namespace) -> None:
     """Write the orders, the catalogue and the lead times as typed tables."""
-    prepare_inputs(tables, options.output).show()
+    prepare_inputs(tables, options.output, _calendar(options)).show()
 
 
 def cut(tables: Tables, options: Namespace) -> None:
     """Cut the raw order log into history and holdout files."""
-    cut_holdout(tables["order_log"], options.output, options.week)
+    cut_holdout(tables["order_log"], options.output, options.week, _calendar(options))
 
 
 def lead_times(tables: Tables, options: Namespace) -> None:
@@ -73,22 +73,22 @@ def lead_times(tables: Tables, options: Namespace) -> None:
 
 def refresh(tables: Tables, options: Namespace) -> None:
     """Load newer exports into a store, and update its catalogue, lead times, demand and panel."""
-    refresh_store(tables, options.output, ArrivalMonths(*options.months))
+    refresh_store(tables, options.output, ArrivalMonths(*options.months), _calendar(options))
 
 
 def stream(tables: Tables, options: Namespace) -> None:
     """Keep a table up to date from Parquet files that land in a folder."""
     match options.job:
         case "order-ingest":
-            job = OrderIngest(tables.spark, options.output)
+            job = OrderIngest(tables.spark, options.output, _calendar(options))
         case "weekly-demand":
-            job = WeeklyDemand(options.output, clean_catalog(tables["item_catalog"]))
+            job = WeeklyDemand(options.output, clean_catalog(tables["item_catalog"]), calendar=_calendar(options))
         case "series-lags":
-            job = SeriesLags(options.output, clean_catalog(tables["item_catalog"]), buckets=options.buckets)
+            job = SeriesLags(options.output, clean_catalog(tables["item_catalog"]), calendar=_calendar(options))
         case "errors":
-            job = ForecastErrors(options.output, current_forecasts(tables["issued_forecasts"]))
+            job = ForecastErrors(options.output, current_forecasts(tables["issued_forecasts"]), _calendar(options))
         case "lead-times":
-            job = LeadTimeStatistics(tables.spark, options.output, options.buckets)
+            job = LeadTimeStatistics(tables.spark, options.output)
     arriving = read_stream(tables.spark, options.landing, _STREAMS[options.job], options.files_per_batch)
     job.start(arriving, options.interval).awaitTermination()
 
@@ -133,6 +133,8 @@ def _parser() -> ArgumentParser:
     )
     job.add_argument("--separator", help="the separator of tables that are CSV files (default: a comma)")
     job.add_argument("--single-lines", action="store_true", help="no CSV field spans lines, so files can be split")
+    job.add_argument("--continuous-weeks", action="store_true", help="number weeks without jumps at New Year")
+    job.add_argument("--base-year", type=int, default=Calendar().base_year, help="the year of week 1")
     job.add_argument("--output", metavar="FOLDER", required=True, help="where the results go")
 
     models = ArgumentParser(add_help=False)
@@ -158,7 +160,6 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--landing", metavar="FOLDER", required=True, help="where the files land")
     streaming.add_argument("--interval", help="such as '5 minutes' (default: take what has landed and stop)")
     streaming.add_argument("--files-per-batch", type=int)
-    streaming.add_argument("--buckets", type=int, default=BUCKETS, help="the parts of a table of series or routes")
     asking = add(query)
     asking.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
     asking.add_argument("--tables", metavar="FOLDER", required=True)
@@ -177,8 +178,13 @@ def _tables(options: Namespace) -> Tables:
     return updated_by(tables, options.store) if options.store else tables
 
 
+def _calendar(options: Namespace) -> Calendar:
+    return Calendar(options.continuous_weeks, options.base_year)
+
+
 def _forecast_settings(options: Namespace) -> ForecastSettings:
     settings = PRODUCTION if options.production else ForecastSettings()
+    settings = replace(settings, features=replace(settings.features, calendar=_calendar(options)))
     if options.settings:
         settings = with_changes(settings, tomllib.loads(options.settings.read_text(encoding="utf-8")))
     if options.weeks:

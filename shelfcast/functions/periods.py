@@ -1,6 +1,8 @@
 """Numbering weeks and months, and measuring the time between two events."""
 
+from calendar import monthrange
 from collections.abc import Container
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -21,23 +23,40 @@ def week_number(time: Column, base_year: int = BASE_YEAR) -> Column:
     return F.weekofyear(time) + (F.year(time) - base_year) * WEEKS_PER_YEAR
 
 
-def months_of_weeks(weeks: Container[int], base_year: int = BASE_YEAR) -> list[date]:
-    """The first day of each month that has a day whose `week_number` is among the weeks."""
-    months = set()
-    for year in _READABLE_YEARS:
-        wanted = {week for week in range(1, 54) if week + (year - base_year) * WEEKS_PER_YEAR in weeks}
-        if wanted:
-            days = map(date.fromordinal, range(date(year, 1, 1).toordinal(), date(year + 1, 1, 1).toordinal()))
-            months |= {day.replace(day=1) for day in days if day.isocalendar().week in wanted}
-    return sorted(months)
-
-
 def continuous_week(time: Column, base_year: int = BASE_YEAR) -> Column:
     """Weeks counted without jumps, from 1 in the first ISO week of the base year."""
     days = F.datediff(time, F.lit(date.fromisocalendar(base_year, 1, 1)))
     return (F.floor(days / 7) + 1).cast("int")
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """How the jobs number weeks: by `week_number`, or if `continuous` by `continuous_week`.
+
+    Only continuous weeks give true lags across the end of a year with 53 weeks, such as 2020.
+    """
+
+    continuous: bool = False
+    base_year: int = BASE_YEAR
+
+    def week(self, time: Column) -> Column:
+        return (continuous_week if self.continuous else week_number)(time, self.base_year)
+
+    def months_of(self, weeks: Container[int]) -> list[date]:
+        """The first day of each month that has a day in one of the weeks."""
+        months = (date(year, month, 1) for year in _READABLE_YEARS for month in range(1, 13))
+        return [month for month in months if any(self._week_of(day) in weeks for day in _a_day_of_each_week(month))]
+
+    def _week_of(self, day: date) -> int:
+        if self.continuous:
+            return (day - date.fromisocalendar(self.base_year, 1, 1)).days // 7 + 1
+        return day.isocalendar().week + (day.year - self.base_year) * WEEKS_PER_YEAR
+
+
+def _a_day_of_each_week(month: date) -> list[date]:
+    return [month.replace(day=day) for day in (1, 7, 14, 21, 28, monthrange(month.year, month.month)[1])]
+
+
 def month_index(time: Column, base_year: int = BASE_YEAR) -> Column:
     """Months counted from 0 in January of the base year."""
     return (F.year(time) - base_year) * 12 + F.month(time) - 1

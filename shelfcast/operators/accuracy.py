@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.expressions import stack
 from shelfcast.functions.metrics import error_measures, mae, rmse
 from shelfcast.functions.parsing import is_finite
+from shelfcast.functions.periods import Calendar
 from shelfcast.names import (
     ACTUAL,
     CATEGORY,
@@ -51,9 +52,10 @@ def week_span(forecasts: DataFrame) -> range:
     return range(0) if first is None else range(first, last + 1)
 
 
-def ordered_totals(orders: DataFrame, weeks: range) -> DataFrame:
+def ordered_totals(orders: DataFrame, weeks: range, calendar: Calendar = Calendar()) -> DataFrame:
     """What raw order lines add up to (`actual`) in each cell of the weeks, returns and outliers included."""
-    lines = clean_orders(orders_near(orders, weeks)).where(f"{WEEK} >= {weeks.start} AND {WEEK} < {weeks.stop}")
+    near = clean_orders(orders_near(orders, weeks, calendar), calendar=calendar)
+    lines = near.where(f"{WEEK} >= {weeks.start} AND {WEEK} < {weeks.stop}")
     return aggregate(lines, CELL, {ACTUAL: f"sum({QUANTITY})"})
 
 

@@ -1,6 +1,7 @@
 """From raw orders, catalogue and planned lead times to typed tables without missing values."""
 
 from collections.abc import Container, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from shelfcast.functions.parsing import (
     may_lie_in,
     parse_time,
 )
-from shelfcast.functions.periods import months_of_weeks, week_number
+from shelfcast.functions.periods import Calendar
 from shelfcast.names import (
     CATALOG_ENTRY,
     CATALOG_VALUES,
@@ -49,7 +50,9 @@ def handle_missing(rows: DataFrame, policy: MissingPolicy) -> DataFrame:
     return marked.na.fill(0).na.fill("0") if policy == "zero" else marked.na.drop()
 
 
-def clean_orders(orders: DataFrame, incomplete: MissingPolicy = "drop", keep: Sequence[str] = ()) -> DataFrame:
+def clean_orders(
+    orders: DataFrame, incomplete: MissingPolicy = "drop", keep: Sequence[str] = (), calendar: Calendar = Calendar()
+) -> DataFrame:
     """Typed order lines with their week and the `keep` columns. Repeats, returns and extreme quantities stay.
 
     A line without a readable time, item or warehouse is always dropped. `incomplete` decides about
@@ -61,14 +64,18 @@ def clean_orders(orders: DataFrame, incomplete: MissingPolicy = "drop", keep: Se
         lines = handle_missing(lines, "zero")
     lines = lines.where(f"{VARIANT} IS NOT NULL").where(is_finite(F.col(QUANTITY)) & is_code(warehouse) & is_code(item))
     lines = compute_once(lines, {ORDERED_AT: parse_time(F.col("order_date"))}).where(f"{ORDERED_AT} IS NOT NULL")
-    typed = {WEEK: week_number(F.col(ORDERED_AT)), WAREHOUSE: code_number(warehouse), ITEM: code_number(item)}
+    typed = {WEEK: calendar.week(F.col(ORDERED_AT)), WAREHOUSE: code_number(warehouse), ITEM: code_number(item)}
     return lines.withColumns(typed).selectExpr(*ORDER_LINE, *keep)
 
 
-def orders_near(orders: DataFrame, weeks: Container[int]) -> DataFrame:
+def orders_near(orders: DataFrame, weeks: Container[int], calendar: Calendar = Calendar()) -> DataFrame:
     """The raw lines that may lie in a few weeks, which spares `clean_orders` the rest of the log."""
-    months = months_of_weeks(weeks)
-    return orders.where(may_lie_in(F.col("order_date"), months)) if len(months) <= _MOST_SEARCHED_MONTHS else orders
+    return rows_near(orders, "order_date", calendar.months_of(weeks))
+
+
+def rows_near(rows: DataFrame, time: str, months: Sequence[date]) -> DataFrame:
+    """At least the rows whose raw `time` lies in the months. If those are few, the scan leaves out most others."""
+    return rows.where(may_lie_in(F.col(time), months)) if len(months) <= _MOST_SEARCHED_MONTHS else rows
 
 
 def rejected_orders(orders: DataFrame) -> DataFrame:

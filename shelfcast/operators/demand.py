@@ -22,6 +22,7 @@ from shelfcast.names import (
 from shelfcast.operators.columns import aggregate
 from shelfcast.operators.joins import Sampler, lookup_join
 from shelfcast.operators.outliers import below_cap
+from shelfcast.session import materialize_and_measure
 from shelfcast.settings import Caps
 
 _MEAN_LINE_PRICE = f"sum({PRICE} * {LINES}) / sum({LINES})"
@@ -33,12 +34,14 @@ LINE_MEASURES = {
 }
 
 
-def enrich_orders(lines: DataFrame, catalog: DataFrame, catalog_rows: int, sample: Sampler | None = None) -> DataFrame:
+def enrich_orders(
+    lines: DataFrame, catalog: DataFrame, catalog_rows: int, sample: Sampler | None = None, from_files: bool = False
+) -> DataFrame:
     """Add price, manufacturer and category to every order line; an unlisted SKU gets zeros.
 
-    `catalog` has one row per SKU and at most `catalog_rows` rows.
+    `catalog` has one row per SKU and at most `catalog_rows` rows. The other arguments are those of `lookup_join`.
     """
-    return _zero_if_unlisted(lookup_join(lines, catalog, SKU, catalog_rows, sample=sample), lines.columns)
+    return _zero_if_unlisted(lookup_join(lines, catalog, SKU, catalog_rows, "left", sample, from_files), lines.columns)
 
 
 def attach_catalog(totals: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -74,6 +77,13 @@ def weekly_demand(
     return attach_catalog(cells, catalog).where(f"{below_cap(PRICE, caps.price)} OR {exempt}")
 
 
+def batch_demand(lines: DataFrame, catalog: DataFrame, caps: Caps) -> DataFrame:
+    """`weekly_demand` of few lines. The catalogue is cut down to their SKUs first, so it is not shuffled whole."""
+    cells, count = materialize_and_measure(cell_totals(lines.where(below_cap(QUANTITY, caps.quantity))))
+    listed = lookup_join(catalog, cells.select(*SKU).distinct(), SKU, count, "inner")
+    return attach_catalog(cells, listed).where(below_cap(PRICE, caps.price))
+
+
 def add_demand(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The demand of two sets of lines together: totals add up, and mean prices are weighted by their lines."""
     both = stored.selectExpr(*DEMAND).union(new.selectExpr(*DEMAND))

@@ -22,30 +22,33 @@ def lookup_join(
     lookup_rows: int,
     how: str = "left",
     sample: Sampler | None = None,
+    from_files: bool = False,
 ) -> DataFrame:
     """A left or inner join that no hot key of `rows` can stall.
 
     `lookup_rows` is a counted upper bound on the size of the lookup. A small lookup is broadcast,
     so that `rows` do not move at all. A large one is joined with the hot keys split. These are
-    found in the rows themselves, or in a cheaper `sample` of them.
+    found in the rows themselves, or in a cheaper `sample` of them. `from_files` promises that the
+    rows have not been shuffled, so that a task which is run again meets them in the same order.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_VALUES, str(_DEFAULT_BROADCAST_VALUES)))
     if lookup_rows * len(lookup.columns) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
     hashes = (sample() if sample else rows).select(F.xxhash64(*keys).alias("key_hash"))
     [[hot_hashes]] = hashes.freqItems(["key_hash"], _HOT_SHARE).collect()
-    return _salted_join(rows, lookup, keys, hot_hashes, how)
+    origin = F.monotonically_increasing_id() if from_files else F.spark_partition_id()
+    return _salted_join(rows.withColumn("_salt", origin), lookup, keys, hot_hashes, how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_hashes: list[int], how: str) -> DataFrame:
     """A shuffle join that spreads each hot key over many tasks and copies only those keys' lookup rows.
 
-    The salt is the number of the partition that a row comes from. Unlike a hash of the row it
+    The salt is a row's place in the files, or else its partition. Unlike a hash of the row it
     separates exact copies, and unlike a random number it stays the same when a task is run again.
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     salts = F.when(F.xxhash64(*keys).isin(hot_hashes), min(tasks, _MAX_SALTS)).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    spread = rows.withColumn("_salt", F.col("_salt") % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

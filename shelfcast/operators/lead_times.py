@@ -14,7 +14,7 @@ from shelfcast.functions.expressions import double, stack
 from shelfcast.functions.parsing import parse_code, parse_integer, parse_text, parse_time
 from shelfcast.functions.periods import seconds_between, whole_days
 from shelfcast.names import DELIVERY, FORECAST, MANUFACTURER, ROUTE, WAREHOUSE, WEEK
-from shelfcast.operators.cleaning import delivery_entries
+from shelfcast.operators.cleaning import delivery_entries, rows_near
 from shelfcast.operators.columns import aggregate, compute_once
 from shelfcast.operators.joins import lookup_join
 from shelfcast.session import materialize_and_measure
@@ -77,8 +77,12 @@ def timed_receipts(receipts: DataFrame) -> DataFrame:
     return timed.withColumns({name: parse_text(F.col(name)) for name in ROUTE_TEXTS})
 
 
-def usable_receipts(receipts: DataFrame) -> DataFrame:
-    """The raw or loaded receipts whose times and ids can all be read, with warehouse and manufacturer as numbers."""
+def usable_receipts(receipts: DataFrame, near: ArrivalMonths | None = None) -> DataFrame:
+    """The raw or loaded receipts whose times and ids can all be read, with warehouse and manufacturer as numbers.
+
+    Given `near`, most raw receipts of other months are left out unparsed.
+    """
+    receipts = rows_near(receipts, "received_at", near.each()) if near else receipts
     parsed = {name: parse_time(F.col(name)) for name, kind in receipts.dtypes if name in TIMES and kind == "string"}
     parsed |= {WAREHOUSE: parse_code(F.col(WAREHOUSE)), MANUFACTURER: parse_integer(F.col(MANUFACTURER))}
     return _with_lead_time(compute_once(receipts.selectExpr(*ROUTE, *TIMES), parsed).na.drop())

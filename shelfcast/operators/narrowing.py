@@ -1,6 +1,6 @@
 """Storing the panel in narrow types, for tools that must hold it in memory.
 
-Rounding changes values, so no job does this by itself. A value never wraps around.
+Rounding changes values, so no job does this unless it is asked to. A value never wraps around.
 """
 
 from collections.abc import Collection, Sequence
@@ -9,9 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from shelfcast.operators.moments import total_moments
-
-_GREATEST = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1}
+_GREATEST = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
 class Narrowing(NamedTuple):
@@ -24,9 +22,8 @@ class Narrowing(NamedTuple):
 
 # The narrow types of the panel's columns, its encodings and their lags. The first match decides.
 PANEL_TYPES = (
-    Narrowing("date_block_num", "smallint"),
-    Narrowing("warehouse_id", "smallint"),
-    Narrowing("item_category_id", "smallint"),
+    Narrowing("date_block_num", "smallint", rounded=False),
+    Narrowing("*_id", "smallint", rounded=False),
     Narrowing("item_price", "float", rounded=False),
     Narrowing("item_cnt_day*", "smallint"),
     Narrowing("*_sum_item_cnt_day*", "int"),
@@ -50,15 +47,16 @@ def narrowed(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES, leave: C
     return rows.selectExpr(*map(cast, rows.columns))
 
 
-def narrowed_where_it_fits(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES) -> DataFrame:
-    """`narrowed` for rows without nulls, after a pass that finds the columns whose values are too large for it."""
-    types = {name: rule.data_type for name in rows.columns if (rule := _rule_for(name, rules))}
-    limits = {name: _GREATEST[data_type] for name, data_type in types.items() if data_type in _GREATEST}
-    too_large = []
-    if limits and (ranges := total_moments(rows, list(limits))).count:
-        bounds = zip(limits, ranges.least, ranges.greatest, strict=True)
-        too_large = [name for name, least, greatest in bounds if max(-least, greatest) > limits[name]]
-    return narrowed(rows, rules, too_large)
+def narrowed_to_fit(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES, leave: Collection[str] = ()) -> DataFrame:
+    """`narrowed`, but a column too large for its integer type gets the next that holds it. Values are the same."""
+    matched = {name: rule for name in rows.columns if (rule := _rule_for(name, rules)) and rule.data_type in _GREATEST}
+    _, *ranges = rows.selectExpr("count(*)", *[f"array(min({name}), max({name}))" for name in matched]).first()
+    widened = []
+    for (name, rule), ends in zip(matched.items(), ranges, strict=True):
+        size = max(_GREATEST[rule.data_type], *(abs(end or 0) for end in ends))
+        data_type = next((data_type for data_type, greatest in _GREATEST.items() if size <= greatest), "double")
+        widened.append(Narrowing(name, data_type, rule.rounded))
+    return narrowed(rows, [*widened, *rules], leave)
 
 
 def _rule_for(name: str, rules: Sequence[Narrowing]) -> Narrowing | None:

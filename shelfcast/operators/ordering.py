@@ -1,7 +1,9 @@
 """Numbering, peeking at and sampling the rows of a table, none of which sends the table through one task."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
+from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from shelfcast.session import materialize, small_table
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROWS_PER_PARTITION = 2**33
-_HASH_RANGE = 2**52
+_SAMPLE_BUCKETS = 2**14
 
 
 def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -49,20 +51,18 @@ def head_and_tail(rows: DataFrame, order: Sequence[str], head: int = 10, tail: i
 def sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """Exactly `size` rows, drawn without replacement. The seed alone decides which, however they are stored.
 
-    Every row gets an exponential waiting time, and the earliest are drawn. Times come from a hash
-    of the row, which copies share. So copies are counted, and their times are built up from the
-    earliest: among n copies it comes n times as fast, and the next comes n - 1 times as fast.
+    Rows are ordered by a hash, and counted per bucket of that hash. Places in this order are drawn,
+    and only the few buckets in which they fall are ranked. Copies are counted and take a place each.
     """
-
-    def wait(copy: str) -> str:
-        # The nulls are hashed too, because the hash of a value does not say which column held it.
-        values = ", ".join(f"{name}, {name} IS NULL" for name in rows.columns)
-        uniform = f"(pmod(xxhash64({seed}L, {copy}, {values}), {_HASH_RANGE}) + 0.5D) / {_HASH_RANGE}"
-        return f"-ln({uniform}) / (_copies - {copy})"
-
-    distinct = aggregate(rows, rows.columns, {"_copies": "count(*)"})
-    earliest = distinct.selectExpr("*", f"{wait('0L')} AS _first").orderBy("_first").limit(size)
-    copies = earliest.selectExpr("*", f"explode(sequence(0L, least(_copies, {size}) - 1)) AS _copy")
-    so_far = f"OVER (PARTITION BY {', '.join(rows.columns)} ORDER BY _copy)"
-    timed = copies.selectExpr("*", f"sum({wait('_copy')}) {so_far} AS _time")
-    return first_rows(timed, ["_time"], size, "draw").selectExpr("draw", *rows.columns)
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(_SAMPLE_BUCKETS)))
+    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
+    buckets, starts = list(sizes), list(accumulate(sizes.values(), initial=0))
+    places = Random(str(seed)).sample(range(starts[-1]), min(size, starts[-1]))
+    found = [bisect_right(starts, place) - 1 for place in places]
+    draws = [(draw, buckets[at], place - starts[at]) for draw, (at, place) in enumerate(zip(found, places), start=1)]
+
+    wanted = bucketed.where(F.col("_bucket").isin([bucket for _, bucket, _ in draws]))
+    through = f"sum(_copies) OVER (PARTITION BY _bucket ORDER BY {', '.join(rows.columns)}) AS _through"
+    ranked = aggregate(wanted, wanted.columns, {"_copies": "count(*)"}).selectExpr("*", through)
+    drawn = ranked.join(F.broadcast(small_table(rows.sparkSession, draws, "draw int, _bucket long, _place long")), "_bucket")
+    return drawn.where("_place >= _through - _copies AND _place < _through").select("draw", *rows.columns)

@@ -55,11 +55,14 @@ class Panel:
     encoded: bool
 
     @classmethod
-    def of(cls, demand: DataFrame, lags: Sequence[int] = (), encoded: bool = False) -> "Panel":
-        """The panel of `weekly_demand` rows, with lags of the quantity and, if `encoded`, of the nine encodings."""
+    def of(cls, demand: DataFrame, lags: Sequence[int] = (), encoded: bool = False, only_skus: str = "") -> "Panel":
+        """The panel of `weekly_demand` rows, with lags of the quantity and, if `encoded`, of the nine encodings.
+
+        With the SQL condition `only_skus`, the other SKUs get no cells, but still count for their warehouses.
+        """
         lagged = ["sold", _stats(PACKED_SKU)] if encoded else ["sold"]
-        skus = materialize(with_lags(_fold_warehouses(demand), SKU, lagged, lags))
-        unfolded = skus.selectExpr(WEEK, *CATALOG_VALUES, "inline(cells)")
+        skus = materialize(with_lags(_fold_warehouses(demand.where(only_skus or "true")), SKU, lagged, lags))
+        unfolded = demand if only_skus else skus.selectExpr(WEEK, *CATALOG_VALUES, "inline(cells)")
         keys = [WAREHOUSE, CATEGORY] if encoded else [WAREHOUSE]
         groups = mean_encodings(unfolded, keys, {"stats": struct(LINE_MEASURES)}).drop("variant_id")
         groups, group_rows = materialize_and_measure(with_lags(groups, ["key_name", "key_id"], ["stats"], lags))

@@ -9,11 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.expressions import double
-from shelfcast.names import CELL, ENCODINGS, PANEL, QUANTITY, SPLIT, WEEK, feature_names, lag_name, lag_names
+from shelfcast.names import (
+    CELL,
+    ENCODINGS,
+    PANEL,
+    QUANTITY,
+    SKU,
+    SPLIT,
+    WAREHOUSE,
+    WEEK,
+    feature_names,
+    lag_name,
+    lag_names,
+)
 from shelfcast.operators.cleaning import clean_catalog, clean_orders, orders_near
 from shelfcast.operators.demand import enrich_orders, quantity_counts, weekly_demand
 from shelfcast.operators.imputation import fill_report, fill_values, filled_by
 from shelfcast.operators.lead_times import PlannedLeadTimes
+from shelfcast.operators.narrowing import narrowed_to_fit
 from shelfcast.operators.outliers import quantile_caps, within_caps
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.percentiles import ValueCounts
@@ -56,7 +69,7 @@ class Features:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return clean_orders(self.tables["order_log"], self.settings.incomplete_orders)
+        return self._cleaned(self.tables["order_log"])
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -83,7 +96,8 @@ class Features:
 
     def priced_lines(self) -> DataFrame:
         """The order lines of all weeks with their catalogue values."""
-        return enrich_orders(self.lines, self.catalog, self.catalog_rows, self._sampled_lines)
+        from_files = "order_log" not in self.tables.given
+        return enrich_orders(self.lines, self.catalog, self.catalog_rows, self._sampled_lines, from_files)
 
     def history_lines(self) -> DataFrame:
         return self.priced_lines().where(self.in_history)
@@ -95,7 +109,7 @@ class Features:
         """The weekly demand of the history, or of a few given weeks."""
         if weeks is None:
             return self._demand(self.lines.where(self.in_history))
-        near = clean_orders(orders_near(self.tables["order_log"], weeks), self.settings.incomplete_orders)
+        near = self._cleaned(orders_near(self.tables["order_log"], weeks, self.settings.calendar))
         return self._demand(near.where(in_weeks(weeks)))
 
     def lagged_panel(self, demand: DataFrame | None = None) -> Panel:
@@ -135,10 +149,9 @@ class Features:
 
     def spot_check(self, series: Mapping[str, int], weeks: Sequence[int]) -> DataFrame:
         """One series' cells in some history weeks, each with the `holdout_lag` that points back to it."""
-        lags = self.settings.lags
-        panel = Panel.of(self.demand([*weeks, self.holdout]), lags)
-        cells = panel.cells(self.lead_times, _zero_quantities(lags))
-        cells = cells.where(" AND ".join(f"{name} = {value}" for name, value in series.items()))
+        lags, sku = self.settings.lags, " AND ".join(f"{name} = {series[name]}" for name in SKU)
+        panel = Panel.of(self.demand([*weeks, self.holdout]), lags, only_skus=sku)
+        cells = panel.cells(self.lead_times, _zero_quantities(lags)).where(F.col(WAREHOUSE) == series[WAREHOUSE])
         in_series = f"OVER (PARTITION BY {', '.join(series)})"
         cases = [
             f"WHEN {self.holdout - lag} THEN max(if({self.in_holdout}, {lag_name(QUANTITY, lag)}, NULL)) {in_series}"
@@ -162,14 +175,18 @@ class Features:
         modelled = f"{WEEK} BETWEEN {weeks.first_train} AND {weeks.last_validation} OR {self.in_holdout}"
         label = f"if({self.in_holdout}, NULL, {QUANTITY}) AS {QUANTITY}"
         rows = with_split(self.all_weeks.where(modelled), weeks)
-        return rows.selectExpr(SPLIT, *CELL, label, *[name for name in self.names if name not in CELL])
+        rows = rows.selectExpr(SPLIT, *CELL, label, *[name for name in self.names if name not in CELL])
+        return narrowed_to_fit(rows, leave=CELL) if self.settings.narrow else rows
+
+    def _cleaned(self, orders: DataFrame) -> DataFrame:
+        return clean_orders(orders, self.settings.incomplete_orders, calendar=self.settings.calendar)
 
     def _demand(self, lines: DataFrame) -> DataFrame:
         return weekly_demand(lines, self.catalog, self.caps, untrimmed_week=self.holdout)
 
     def _sampled_lines(self) -> DataFrame:
         """A hundredth of the lines, drawn before they are parsed, which is enough to tell the best sellers."""
-        return clean_orders(self.tables["order_log"].sample(0.01, seed=0), self.settings.incomplete_orders)
+        return self._cleaned(self.tables["order_log"].sample(0.01, seed=0))
 
     def _filled(self, panel: Panel) -> DataFrame:
         """The panel's cells with filled lags. The history and the holdout week each have medians of their own."""

@@ -1,13 +1,13 @@
 """Jobs that get the raw tables ready for a forecast."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import has_value, parse_time
-from shelfcast.functions.periods import week_number
+from shelfcast.functions.periods import Calendar
 from shelfcast.names import QUANTITY, SPLIT, TEST, TRAIN, WEEK
 from shelfcast.operators.cleaning import clean_orders, delivery_entries, handle_missing, readable_catalog
 from shelfcast.operators.columns import compute_once
@@ -22,15 +22,18 @@ from shelfcast.sources.tables import Tables
 UNDATED = "undated"
 
 
-def prepare_inputs(tables: Tables, output: str) -> DataFrame:
+def prepare_inputs(tables: Tables, output: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Replace the typed orders, catalogue and lead times under `output`, and account for every row.
 
     Incomplete orders and lead times are dropped, and the catalogue is zero-filled. The rows are
-    counted while they are written, so each table is read once.
+    counted while they are written, so each table is read once. The refused lines of a CSV table
+    are no rows of it, and go to `quarantine`.
     """
     tables.check(*FORECAST_INPUTS)
-    accounts = []
-    for name, usable_rows in zip(FORECAST_INPUTS, (clean_orders, readable_catalog, delivery_entries), strict=True):
+    accounts, usable_orders = [], partial(clean_orders, calendar=calendar)
+    for name, usable_rows in zip(FORECAST_INPUTS, (usable_orders, readable_catalog, delivery_entries), strict=True):
+        if tables.is_csv(name):
+            StoredTable(tables.spark, f"{output}/quarantine/{name}").replace(tables.refused_lines(name))
         read, kept = Observation(), Observation()
         rows = usable_rows(tables[name].observe(read, F.expr("count(*) AS rows")))
         present = reduce(add, [F.count_if(has_value(F.col(field.name), field.dataType)) for field in rows.schema])
@@ -43,14 +46,16 @@ def prepare_inputs(tables: Tables, output: str) -> DataFrame:
     return small_table(tables.spark, accounts, columns)
 
 
-def cut_holdout(orders: DataFrame, output: str, holdout: int = Weeks().holdout) -> StoredTable:
+def cut_holdout(
+    orders: DataFrame, output: str, holdout: int = Weeks().holdout, calendar: Calendar = Calendar()
+) -> StoredTable:
     """Replace the headed CSV files under `output` by the raw log, cut at the holdout week.
 
     Earlier weeks go to the split 'train' and that week to 'test'. Later weeks are incomplete and
     are dropped. Rows without a readable date are set aside as 'undated'. Nothing is shuffled.
     """
     timed = compute_once(orders, {"time": parse_time(F.col("order_date"))})
-    dated = compute_once(timed, {WEEK: week_number(F.col("time"))})
+    dated = compute_once(timed, {WEEK: calendar.week(F.col("time"))})
     week = F.col(WEEK)
     split = F.when(week < holdout, TRAIN).when(week == holdout, TEST).when(week.isNull(), UNDATED)
     rows = dated.withColumns({SPLIT: split, QUANTITY: F.nanvl(QUANTITY, F.lit(None))}).na.drop(subset=[SPLIT])

@@ -6,7 +6,7 @@ from shelfcast.models.ridge import Scaler
 from shelfcast.names import CELL, QUANTITY, TRAIN, lag_names
 from shelfcast.operators import profiles
 from shelfcast.operators.imputation import filled_by
-from shelfcast.operators.narrowing import narrowed_where_it_fits
+from shelfcast.operators.narrowing import narrowed_to_fit
 from shelfcast.operators.splits import feature_lists, in_split
 from shelfcast.plans.features import Features, actuals_table, write_snapshot
 from shelfcast.session import scratch_folder
@@ -25,8 +25,8 @@ def training_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def narrow_types(spark: SparkSession, folder: str) -> DataFrame:
-    """`training_features` in the smallest types that hold them, with most encodings rounded to whole numbers."""
-    return narrowed_where_it_fits(training_features(spark, folder))
+    """`training_features` in narrow types, with quantities and most encodings rounded to whole numbers."""
+    return narrowed_to_fit(training_features(spark, folder))
 
 
 def imputation_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,7 @@ def delivery_times_refresh(
     """Upsert measured median lead times into the stored lookup, and return every route with how it changed."""
     tables, lookup = Tables(spark, folder), StoredLeadTimes(spark, _store(spark, output))
     before = lookup.start(planned_routes(tables["delivery_times"]))
-    lookup.refresh(usable_receipts(tables["receipt_log"]), months)
+    lookup.refresh(usable_receipts(tables["receipt_log"], months), months)
     return lookup.changes_since(before)
 
 

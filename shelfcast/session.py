@@ -4,8 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -19,12 +18,10 @@ from shelfcast.sources.schemas import Schema, ddl
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_SMALL_TASKS = {
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
 _DEFAULTS = {
+    # Rows here are costly to parse or about to multiply, so even a small scan or shuffle is worth all cores.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -64,31 +61,10 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def all_cores(spark: SparkSession) -> Iterator[None]:
-    """Within the block, divide even a small scan or shuffle among all cores. Large ones are not affected.
-
-    Spark sizes tasks by their input bytes, which misleads where rows are costly to parse, are
-    about to multiply or are written to many folders.
-    """
-    previous = {name: spark.conf.get(name, None) for name in _SMALL_TASKS}
-    try:
-        for name, size in _SMALL_TASKS.items():
-            spark.conf.set(name, size)
-        yield
-    finally:
-        for name, size in previous.items():
-            if size is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, size)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the loss of an executor cannot touch them."""
     shared_folder(rows.sparkSession)
-    with all_cores(rows.sparkSession):
-        return rows.checkpoint()
+    return rows.checkpoint()
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:

@@ -6,6 +6,7 @@ from datetime import date
 from typing import Any, Literal
 
 from shelfcast.errors import SettingsError
+from shelfcast.functions.periods import Calendar
 from shelfcast.names import BASE_MODELS, STACK
 
 # How many weeks back the models look.
@@ -57,13 +58,15 @@ class QuantileRule:
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """How raw order lines become the rows that the models see."""
+    """How raw order lines become the rows that the models see. If `narrow`, those are rounded into small types."""
 
     weeks: Weeks = Weeks()
     lags: tuple[int, ...] = LAGS
     incomplete_orders: MissingPolicy = "drop"
     outliers: Caps | QuantileRule = Caps()
     fill_rules: FillRules = FILL_RULES
+    calendar: Calendar = Calendar()
+    narrow: bool = False
 
     def __post_init__(self) -> None:
         if not self.lags or min(self.lags) < 1 or len(set(self.lags)) < len(self.lags):
@@ -156,6 +159,10 @@ class ArrivalMonths:
         """The first day after the last month."""
         return date(self.last.year + self.last.month // 12, self.last.month % 12 + 1, 1)
 
+    def each(self) -> list[date]:
+        numbers = range(12 * self.first.year + self.first.month - 1, 12 * self.last.year + self.last.month)
+        return [date(number // 12, number % 12 + 1, 1) for number in numbers]
+
 
 def with_changes[Settings](settings: Settings, changes: Mapping[str, Any]) -> Settings:
     """A copy of the settings with nested changes, such as `{"forest": {"trees": 100}}` from a TOML file."""

@@ -10,7 +10,7 @@ from shelfcast.errors import ConcurrentWriteError
 
 
 class Files:
-    """Listing, reading and creating files through Hadoop, so that HDFS and object stores work alike."""
+    """Listing, reading and creating files through Hadoop's client, on HDFS or in an object store."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -20,9 +20,8 @@ class Files:
         """The names that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        matches = self._glob(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, path: str) -> bool:
+        return self._file_system(path).exists(self._path(path))
 
     def read_json(self, path: str) -> Any:
         stream = self._file_system(path).open(self._path(path))
@@ -32,7 +31,10 @@ class Files:
             stream.close()
 
     def create_json(self, path: str, content: Any) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        """Create a file that appears whole or not at all, unless it exists.
+
+        Only where a rename is atomic, as on HDFS, does that also hold against a writer in the same instant.
+        """
         file_system, target = self._file_system(path), self._path(path)
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)

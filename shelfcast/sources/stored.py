@@ -13,13 +13,13 @@ deleted; `unused_locations` tells what may be. A result has one writer at a time
 
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
-from shelfcast.session import all_cores, materialize_and_measure, small_table
+from shelfcast.session import materialize_and_measure, small_table
 from shelfcast.sources.files import Files
 from shelfcast.sources.schemas import Schema, conform, ddl
 
@@ -43,12 +43,17 @@ _READ_OPTIONS = {"csv": {**_WRITE_OPTIONS["csv"], "multiLine": True, "mode": "FA
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a result. `note` is the writer's own record of how far it has come."""
+    """One published state of a result. `note` is the writer's own record of how far it has come.
+
+    `runs` describes the writes of a growing table. `since` marks a version cut down to what came after that one.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: Schema = field(default_factory=dict)
     note: Note = field(default_factory=dict)
+    runs: Mapping[str, Note] = field(default_factory=dict)
+    since: int = 0
 
     @property
     def partitions(self) -> set[str]:
@@ -62,13 +67,12 @@ class StoredResult:
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark)
+        self._newest_seen = 0
 
     def version(self, number: int | None = None) -> Version:
         """The given version or the newest. Version 0 is the state before the first write."""
-        name = self._files.last_name(f"{self.path}/_versions/*.json") if number is None else f"{number:08}.json"
-        if name is None or number == 0:
-            return Version()
-        return Version(**self._files.read_json(f"{self.path}/_versions/{name}"))
+        number = self._newest() if number is None else number
+        return Version(**self._files.read_json(self._version_file(number))) if number else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -80,7 +84,7 @@ class StoredResult:
     def unused_locations(self) -> list[str]:
         """The folders of earlier writes of which nothing is in force any more, for whoever clears the storage."""
         current = self.version()
-        used = {folder.partition("/")[0] for folder in current.folders}
+        used = set(map(run_of, current.folders))
         earlier = [run for run in self._files.names(f"{self.path}/{_RUN}=*") if run < f"{_RUN}={current.number + 1:08}"]
         return [f"{self.path}/{run}" for run in earlier if run not in used]
 
@@ -91,6 +95,19 @@ class StoredResult:
         write(f"{self.path}/{run}")
         self._publish(Version(current.number + 1, [run], note=note or {}))
 
+    def _newest(self) -> int:
+        """Versions are numbered without gaps, so steps that double find the last one without listing them all."""
+        step = 1
+        while step:
+            if self._files.exists(self._version_file(self._newest_seen + step)):
+                self._newest_seen, step = self._newest_seen + step, step * 2
+            else:
+                step //= 2
+        return self._newest_seen
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08}.json"
+
     def _required(self, version: Version) -> Version:
         if version.number == 0:
             raise InputError(f"nothing has been stored at {self.path}")
@@ -100,7 +117,7 @@ class StoredResult:
         return f"{_RUN}={current.number + 1:08}-{uuid.uuid4().hex[:8]}"
 
     def _publish(self, version: Version) -> None:
-        self._files.create_json(f"{self.path}/_versions/{version.number:08}.json", asdict(version))
+        self._files.create_json(self._version_file(version.number), asdict(version))
 
 
 class StoredTable(StoredResult):
@@ -150,14 +167,11 @@ class StoredTable(StoredResult):
     def written_since(self, number: int) -> Version:
         """The newest version, cut down to the folders that version `number` did not have."""
         current, known = self.version(), set(self.version(number).folders)
-        return Version(current.number, [folder for folder in current.folders if folder not in known], current.schema)
+        return replace(current, folders=[folder for folder in current.folders if folder not in known], since=number)
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> Self:
         return self._write(rows, note, keep=lambda folder, written: False)
 
-    def append(self, rows: DataFrame, note: Note | None = None) -> Self:
-        return self._write(rows, note, keep=lambda folder, written: True)
-
     def replace_partitions(self, rows: DataFrame, note: Note | None = None, also: Collection[str] = ()) -> Self:
         """Replace the partitions that occur in `rows` or in `also`. The files of the others stay as they are."""
         return self._write(rows, note, keep=lambda folder, written: _partition_of(folder) not in {*written, *also})
@@ -183,12 +197,15 @@ class StoredTable(StoredResult):
         target, options = f"{self.path}/{run}", _WRITE_OPTIONS.get(self.file_format, {})
         if self.clustered:
             rows = rows.hint("rebalance", self.partition_by)
-        with all_cores(rows.sparkSession):
-            rows.write.save(target, self.file_format, partitionBy=self.partition_by, **options)
+        rows.write.save(target, self.file_format, partitionBy=self.partition_by, **options)
         if self.partition_by is None:
             return [run]
         return [f"{run}/{name}" for name in self._files.names(f"{target}/{self.partition_by}=*")]
 
 
+def run_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

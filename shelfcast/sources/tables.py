@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.functions.parsing import parse_integer
+from shelfcast.functions.parsing import has_text, parse_decimal, parse_integer
 from shelfcast.sources.schemas import EXPORT_HEADERS, TABLES, Schema, conform, require_columns
 from shelfcast.sources.stored import CSV_OPTIONS
 
+_NUMBERS = {"bigint": parse_integer, "double": parse_decimal}
+_MISSHAPEN = "misshapen_line"
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -26,8 +29,9 @@ class Tables:
     """The raw tables of a job, by name. Each is opened on first use and checked against its schema.
 
     A table is `<folder>/<name>.parquet`, unless `paths` gives one or more paths for it or `given`
-    the rows that were read from them. Paths are read as CSV if they end in `.csv`, or if a `csv`
-    format is named and they do not end in `.parquet`.
+    its rows. Paths are read as CSV if they end in `.csv`, or if a `csv` format is named and they do
+    not end in `.parquet`. `versions` may name the state of given rows, such as a snapshot id; only
+    then can a job go on from results that it has saved.
     """
 
     spark: SparkSession
@@ -35,6 +39,7 @@ class Tables:
     paths: Mapping[str, Sequence[str]] = field(default_factory=dict)
     csv: CsvFormat | None = None
     given: Mapping[str, DataFrame] = field(default_factory=dict)
+    versions: Mapping[str, str] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -45,7 +50,7 @@ class Tables:
         """Open tables now, so that a bad input stops a job before it has done any work."""
         for name in names:
             if name not in self._opened:
-                what = f"{name} at {', '.join(self.paths_of(name))}"
+                what = name if name in self.given else f"{name} at {', '.join(self.paths_of(name))}"
                 try:
                     self._opened[name] = conform(self._read(name), TABLES[name], what)
                 except AnalysisException as error:
@@ -58,33 +63,56 @@ class Tables:
             raise InputError(f"no path is given for {name}")
         return [f"{self.folder}/{name}.parquet"]
 
-    def fingerprint(self, *names: str) -> str:
-        """A text that changes whenever a file of these tables is added, removed or written again."""
-        paths = [path for name in names for path in self.paths_of(name)]
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        [[fingerprint]] = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()
-        return str(fingerprint)
+    def fingerprint(self, *names: str) -> str | None:
+        """A text that changes with these tables' versions, and whenever a file of theirs is added, removed or rewritten.
 
-    def _read(self, name: str) -> DataFrame:
+        None if a table is given without a version, as nothing then tells whether its rows have changed.
+        """
+        parts = [self.versions.get(name) for name in names if name in self.given]
+        if paths := [path for name in names if name not in self.given for path in self.paths_of(name)]:
+            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+            parts.append(str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]))
+        return None if None in parts else " ".join(parts)
+
+    def is_csv(self, name: str) -> bool:
         if name in self.given:
-            return self.given[name]
-        paths = self.paths_of(name)
-        if paths[0].endswith(".csv") or (self.csv and not paths[0].endswith(".parquet")):
-            return read_csv(self.spark, paths, TABLES[name], self.csv or CsvFormat())
-        return self.spark.read.parquet(*paths)
+            return False
+        path = self.paths_of(name)[0]
+        return path.endswith(".csv") or (self.csv is not None and not path.endswith(".parquet"))
+
+    def refused_lines(self, name: str) -> DataFrame:
+        """The lines that `read_csv` leaves out of a CSV table, with their fields as text and the `reason`."""
+        lines = _csv_lines(self.spark, self.paths_of(name), TABLES[name], self.csv or CsvFormat())
+        return lines.where("reason IS NOT NULL")
+
+    def _read(self, name: str) -> DataFrame:
+        if self.is_csv(name):
+            return read_csv(self.spark, self.paths_of(name), TABLES[name], self.csv or CsvFormat())
+        return self.given[name] if name in self.given else self.spark.read.parquet(*self.paths_of(name))
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: Schema, csv: CsvFormat = CsvFormat()) -> DataFrame:
     """Headed CSV files with the declared columns, in any order and under the source's own headers.
 
-    Fields are read as text and then typed, so a number that cannot be read is missing and costs
-    no other value of its line. All files must have the same header.
+    As when exports are loaded, a line is refused if it has too many or too few fields, or a number
+    that is neither missing nor readable. All files must have the same header.
     """
+    numbers = {name: _NUMBERS[kind](F.col(name)) for name, kind in schema.items() if kind in _NUMBERS}
+    return _csv_lines(spark, paths, schema, csv).where("reason IS NULL").withColumns(numbers).select(*schema)
+
+
+def _csv_lines(spark: SparkSession, paths: Sequence[str], schema: Schema, csv: CsvFormat) -> DataFrame:
     reader = spark.read.options(**CSV_OPTIONS, sep=csv.separator, multiLine=csv.fields_span_lines, enforceSchema=False)
-    text = reader.csv(list(paths)).withColumnsRenamed(EXPORT_HEADERS)
+    header = reader.csv(list(paths)).schema
+    # Spark counts a line's fields only if it parses all of them.
+    reader = reader.options(columnPruning=False, columnNameOfCorruptRecord=_MISSHAPEN)
+    text = reader.csv(list(paths), header.add(_MISSHAPEN, "string")).withColumnsRenamed(EXPORT_HEADERS)
     require_columns(text, schema, ", ".join(paths))
-    typed = {
-        name: parse_integer(F.col(name)) if data_type == "bigint" else F.col(name).try_cast(data_type)
-        for name, data_type in schema.items()
-    }
-    return text.withColumns(typed).select(*schema)
+    # Spark refuses a query that needs this column alone, so the test involves another one.
+    is_misshapen = F.concat(_MISSHAPEN, F.coalesce(next(iter(schema)), F.lit(""))).isNotNull()
+    faults = [F.when(is_misshapen, "wrong number of fields")] + [
+        F.when(has_text(F.col(name)) & _NUMBERS[kind](F.col(name)).isNull(), f"unreadable {name}")
+        for name, kind in schema.items()
+        if kind in _NUMBERS
+    ]
+    return text.select(*schema, _MISSHAPEN, F.coalesce(*faults).alias("reason"))

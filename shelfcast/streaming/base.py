@@ -1,13 +1,12 @@
 """What the streaming jobs have in common.
 
 No row is ever too late here, so there is no watermark by which Spark could drop state. The state is
-therefore the stored table itself: each batch is totalled and merged into the partitions that it
+therefore the stored table itself: each batch is totalled and merged into the weeks or keys that it
 touches. The number of the batch is published in the same step as its rows, so a batch that Spark
 delivers again after a stop is recognised, and nothing is lost or doubled.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.errors import SettingsError
 from shelfcast.sources.stored import Combine, StoredTable
 
-# A table without weeks is divided by a hash of its key. The more buckets, the less a small batch rewrites.
-BUCKETS = 8
-
 
 class StreamJob(ABC):
     """A job that keeps tables under `folder` up to date from a stream, and its checkpoint beside them."""
@@ -45,20 +41,10 @@ class StreamJob(ABC):
         return self.result()
 
 
-def merge_batch(
-    table: StoredTable, number: int, changes: DataFrame, combine: Combine, buckets: int | None = None
-) -> None:
+def merge_batch(table: StoredTable, number: int, changes: DataFrame, combine: Combine) -> None:
     """Merge a batch's totals into a table, unless that has been done before."""
-    note = table.version().note
-    last = note.get("batch", -1)
+    last = table.version().note.get("batch", -1)
     if number < last:
         raise SettingsError(f"{table.path} is at batch {last}, so batch {number} comes from another checkpoint")
-    if note.get("buckets", buckets) != buckets:
-        raise SettingsError(f"{table.path} has {note['buckets']} buckets, not {buckets}")
     if number > last:
-        table.merge(changes, combine, {"batch": number, "buckets": buckets})
-
-
-def with_bucket(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
-    """Add the `bucket` in which a table without weeks keeps each key."""
-    return rows.selectExpr("*", f"pmod(hash({', '.join(key)}), {buckets}) AS bucket")
+        table.merge(changes, combine, {"batch": number})

@@ -5,30 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.expressions import stack
+from shelfcast.functions.periods import Calendar
 from shelfcast.names import ACTUAL, CELL, LINES, QUANTITY, SERIES, WEEK, lag_name, lag_names
 from shelfcast.operators.accuracy import ordered_totals, scored_forecasts, warehouse_errors, week_span
 from shelfcast.operators.cleaning import clean_orders
 from shelfcast.operators.columns import aggregate
-from shelfcast.operators.demand import add_demand, weekly_demand
+from shelfcast.operators.demand import add_demand, batch_demand
 from shelfcast.operators.splits import in_weeks
-from shelfcast.plans.loading import ORDERS, order_file_accounts
+from shelfcast.plans.loading import order_feed, order_file_accounts
 from shelfcast.plans.refresh import unreflected
 from shelfcast.session import materialize
 from shelfcast.settings import LAGS, Caps
+from shelfcast.sources.growing import KeyedTable
 from shelfcast.sources.schemas import CELL_KEY, WEEKLY_DEMAND
 from shelfcast.sources.stored import StoredTable
-from shelfcast.streaming.base import BUCKETS, StreamJob, merge_batch, with_bucket
+from shelfcast.streaming.base import StreamJob, merge_batch
 
 
 class OrderIngest(StreamJob):
     """Loads the lines of order exports into a store, each exactly once. The result is an account per file."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, calendar: Calendar = Calendar()) -> None:
         super().__init__(folder)
         self._spark = spark
+        self._feed = order_feed(calendar)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        ORDERS.load(batch, self.folder)
+        self._feed.load(batch, self.folder)
 
     def result(self) -> DataFrame:
         return order_file_accounts(self._spark, self.folder)
@@ -37,15 +40,17 @@ class OrderIngest(StreamJob):
 class WeeklyDemand(StreamJob):
     """Keeps every cell's demand from raw order lines, priced by a fixed clean catalogue and trimmed by the caps."""
 
-    def __init__(self, folder: str, catalog: DataFrame, caps: Caps = Caps()) -> None:
+    def __init__(self, folder: str, catalog: DataFrame, caps: Caps = Caps(), calendar: Calendar = Calendar()) -> None:
         super().__init__(folder)
         spark = catalog.sparkSession
         self.table = StoredTable(spark, f"{folder}/cells", WEEKLY_DEMAND, partition_by=WEEK, clustered=True)
         self._catalog = materialize(catalog)
         self._caps = caps
+        self._calendar = calendar
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        merge_batch(self.table, number, weekly_demand(clean_orders(batch), self._catalog, self._caps), add_demand)
+        cells = batch_demand(clean_orders(batch, calendar=self._calendar), self._catalog, self._caps)
+        merge_batch(self.table, number, cells, add_demand)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -57,41 +62,36 @@ class SeriesLags(StreamJob):
     That week never moves back, so a series needs only its last few weeks, however late a line comes.
     """
 
-    def __init__(
-        self, folder: str, catalog: DataFrame, caps: Caps = Caps(), lags: Sequence[int] = LAGS, buckets: int = BUCKETS
-    ) -> None:
+    def __init__(self, folder: str, catalog: DataFrame, caps: Caps = Caps(), lags: Sequence[int] = LAGS, calendar: Calendar = Calendar()) -> None:
         super().__init__(folder)
         self._recent = {lag: lag_name(QUANTITY, lag) for lag in range(1, max(lags) + 1)}
         schema = {
-            "bucket": "int",
             **dict.fromkeys(SERIES, "bigint"),
             "next_week": "int",
             **dict.fromkeys(self._recent.values(), "double"),
             LINES: "bigint",
         }
-        spark = catalog.sparkSession
-        self.table = StoredTable(spark, f"{folder}/series", schema, partition_by="bucket", clustered=True)
+        self.table = KeyedTable(catalog.sparkSession, f"{folder}/series", schema, SERIES)
         self._catalog = materialize(catalog)
         self._caps = caps
+        self._calendar = calendar
         self._lags = lags
-        self._buckets = buckets
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        cells = weekly_demand(clean_orders(batch), self._catalog, self._caps).selectExpr(*CELL, QUANTITY, LINES)
-        merge_batch(self.table, number, with_bucket(cells, SERIES, self._buckets), self._advance, self._buckets)
+        cells = batch_demand(clean_orders(batch, calendar=self._calendar), self._catalog, self._caps)
+        merge_batch(self.table, number, cells.selectExpr(*CELL, QUANTITY, LINES), self._advance)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(*SERIES, "next_week", *lag_names(self._lags, [QUANTITY]), LINES)
 
     def _advance(self, stored: DataFrame, cells: DataFrame) -> DataFrame:
-        key = ["bucket", *SERIES]
         # A stored row becomes one cell per recent week, of which the latest carries all its lines.
         weeks = [f"next_week - {lag}, {name}, {LINES if lag == 1 else '0L'}" for lag, name in self._recent.items()]
-        known = stored.selectExpr(*key, stack(weeks, WEEK, QUANTITY, LINES))
-        next_week = f"max({WEEK}) OVER (PARTITION BY {', '.join(key)}) + 1 AS next_week"
+        known = stored.selectExpr(*SERIES, stack(weeks, WEEK, QUANTITY, LINES))
+        next_week = f"max({WEEK}) OVER (PARTITION BY {', '.join(SERIES)}) + 1 AS next_week"
         lags = {name: f"sum(if({WEEK} = next_week - {lag}, {QUANTITY}, 0))" for lag, name in self._recent.items()}
         both = known.unionByName(cells).selectExpr("*", next_week)
-        return aggregate(both, [*key, "next_week"], {**lags, LINES: f"sum({LINES})"})
+        return aggregate(both, [*SERIES, "next_week"], {**lags, LINES: f"sum({LINES})"})
 
 
 class ForecastErrors(StreamJob):
@@ -101,16 +101,17 @@ class ForecastErrors(StreamJob):
     again whenever they change.
     """
 
-    def __init__(self, folder: str, forecasts: DataFrame) -> None:
+    def __init__(self, folder: str, forecasts: DataFrame, calendar: Calendar = Calendar()) -> None:
         super().__init__(folder)
         spark, totals = forecasts.sparkSession, {**CELL_KEY, ACTUAL: "double"}
         self.totals = StoredTable(spark, f"{folder}/totals", totals, partition_by=WEEK, clustered=True)
         self.scores = StoredTable(spark, f"{folder}/scores", partition_by=WEEK)
         self._forecasts = materialize(forecasts)
         self._weeks = week_span(self._forecasts)
+        self._calendar = calendar
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        merge_batch(self.totals, number, ordered_totals(batch, self._weeks), _add_totals)
+        merge_batch(self.totals, number, ordered_totals(batch, self._weeks, self._calendar), _add_totals)
         changed, note = unreflected(self.scores, self.totals)
         if not self.scores.exists():
             self.scores.replace(warehouse_errors(scored_forecasts(self._forecasts, self.totals.read())), note)

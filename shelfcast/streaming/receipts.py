@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.names import DELIVERY, ROUTE
 from shelfcast.operators.columns import aggregate
 from shelfcast.operators.lead_times import STATISTICS, day_counts, statistics, usable_receipts
-from shelfcast.sources.stored import StoredTable
-from shelfcast.streaming.base import BUCKETS, StreamJob, merge_batch, with_bucket
+from shelfcast.sources.growing import KeyedTable
+from shelfcast.streaming.base import StreamJob, merge_batch
 
 _ROUTES = {
-    "bucket": "int",
     **dict.fromkeys(ROUTE, "bigint"),
     **STATISTICS,
     "days": f"array<struct<{DELIVERY}:int,frequency:bigint>>",
@@ -19,21 +18,18 @@ _ROUTES = {
 class LeadTimeStatistics(StreamJob):
     """Keeps exact lead-time statistics per route. Of its receipts, a route's row holds only the counts per day."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self.table = StoredTable(spark, f"{folder}/routes", _ROUTES, partition_by="bucket", clustered=True)
-        self._buckets = buckets
+        self.table = KeyedTable(spark, f"{folder}/routes", _ROUTES, ROUTE)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        counts = with_bucket(day_counts(usable_receipts(batch), ROUTE), ROUTE, self._buckets)
-        merge_batch(self.table, number, counts, _add_counts, self._buckets)
+        merge_batch(self.table, number, day_counts(usable_receipts(batch), ROUTE), _add_counts)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(*ROUTE, *STATISTICS)
 
 
 def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
-    key = ["bucket", *ROUTE]
-    both = stored.selectExpr(*key, "inline(days)").unionByName(new).repartition(*key)
-    counts = aggregate(both, [*key, DELIVERY], {"frequency": "sum(frequency)"})
-    return aggregate(counts, key, statistics() | {"days": f"collect_list(struct({DELIVERY}, frequency))"})
+    both = stored.selectExpr(*ROUTE, "inline(days)").unionByName(new).repartition(*ROUTE)
+    counts = aggregate(both, [*ROUTE, DELIVERY], {"frequency": "sum(frequency)"})
+    return aggregate(counts, ROUTE, statistics() | {"days": f"collect_list(struct({DELIVERY}, frequency))"})

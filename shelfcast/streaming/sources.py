@@ -22,9 +22,11 @@ def replay(tables: Tables, name: str, schema: Schema, batches: int = 3) -> DataF
     A stream takes whole files. A folder of enough files is streamed where it lies, and any other
     table is first divided into smaller files in the shared folder.
     """
-    spark, rows, paths = tables.spark, conform(tables[name], schema, name), tables.paths_of(name)
-    folder, files = paths[0], rows.inputFiles()
-    if name in tables.given or len(paths) > 1 or len(files) < batches or not files[0].endswith(".parquet"):
+    spark, rows = tables.spark, conform(tables[name], schema, name)
+    paths, files = [] if name in tables.given else tables.paths_of(name), rows.inputFiles()
+    if len(paths) == 1 and len(files) >= batches and files[0].endswith(".parquet"):
+        folder = paths[0]
+    else:
         folder = scratch_folder(spark, name)
         rows_per_file = ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)

@@ -14,7 +14,7 @@ from shelfcast.operators.cleaning import (
     rejected_orders,
 )
 from shelfcast.operators.columns import pack_sku, unpack_sku
-from shelfcast.operators.narrowing import narrowed
+from shelfcast.operators.narrowing import narrowed, narrowed_to_fit
 from shelfcast.plans.features import Features
 from shelfcast.queries.features import narrow_types
 from shelfcast.session import small_table
@@ -100,8 +100,16 @@ def test_narrowing_refuses_to_wrap_around(spark):
         narrowed(small_table(spark, [[40_000.0]], "item_cnt_day double")).collect()
 
 
-def test_a_best_seller_keeps_only_its_own_columns_wide(spark, shop):
-    tables = shop(order_log=[order(5, 1, 1, 2.5)] + [order(6, 1, 1, 20)] * 2000)
-    rows = narrow_types(spark, tables.folder).select("date_block_num", "item_cnt_day", "item_cnt_day_lag_1")
-    assert [kind for _, kind in rows.dtypes] == ["smallint", "double", "smallint"]
-    assert rows_of(rows) == [(5, 2.5, 0), (6, 40_000, 2)]
+def test_a_best_seller_widens_types_and_changes_no_other_value(spark, shop):
+    lines = [order(5, 1, 1, 2.5), order(6, 1, 1, 3.5)]
+    plain, crowded = (narrow_types(spark, shop(order_log=lines + [order(20, 1, 1, 20)] * n).folder) for n in (0, 2000))
+    assert rows_of(crowded.where("date_block_num < 20")) == rows_of(plain)
+    assert rows_of(crowded, "item_cnt_day", "item_cnt_day_lag_1") == [(2, 0), (4, 2), (40_000, 0)]
+    assert dict(plain.dtypes)["item_cnt_day"] == "smallint" and dict(crowded.dtypes)["item_cnt_day"] == "int"
+    assert {kind for name, kind in crowded.dtypes if name.endswith("_id")} == {"smallint"}
+
+
+def test_ids_stay_exact_and_quantities_beyond_all_integers_are_still_rounded(spark):
+    rows = small_table(spark, [(2**60 + 1, 40_000, 2.5), (1, None, 1e30)], "item_id long, fabricator_id long, item_cnt_day double")
+    assert [kind for _, kind in narrowed_to_fit(rows).dtypes] == ["bigint", "int", "double"]
+    assert rows_of(narrowed_to_fit(rows)) == [(1, None, 1e30), (2**60 + 1, 40_000, 2)]

@@ -10,10 +10,10 @@ from pytest import approx
 
 from shelfcast.errors import EmptySplitError, InputError
 from shelfcast.names import CELL, feature_names
-from shelfcast.plans.features import Features
+from shelfcast.plans.features import FORECAST_INPUTS, Features
 from shelfcast.plans.forecast import run_forecast, score_with_saved
 from shelfcast.queries import forecasts
-from shelfcast.settings import LAGS, PRODUCTION, ForecastSettings, ForestSettings
+from shelfcast.settings import LAGS, PRODUCTION, FeatureSettings, ForecastSettings, ForestSettings
 from shelfcast.sources.forecasts import ForecastFiles
 from shelfcast.sources.stored import StoredResult
 from shelfcast.sources.tables import Tables
@@ -95,6 +95,18 @@ def test_a_rerun_fits_only_what_is_absent_or_out_of_date(spark, tmp_path, output
     assert versions(spark, output, *parts) == [2, 3, 2]
 
 
+def test_given_rows_need_no_paths_and_are_fitted_anew_unless_their_version_is_known(spark, shop, output):
+    def fitted(lines, **known):
+        raw = shop(order_log=lines)
+        tables = Tables(spark, given={name: raw[name] for name in FORECAST_INPUTS}, **known)
+        forecast = run_forecast(tables, output, ForecastSettings(FeatureSettings(narrow=True), models=("ridge",)))
+        assert dict(forecast.rows.dtypes)["item_cnt_day_lag_1"] == "smallint"
+        return forecast.rows.count(), *versions(spark, output, "models/ridge")
+
+    assert [fitted(STEADY), fitted(STEADY[2:])] == [(80, 1), (78, 2)]
+    assert [fitted(STEADY, versions=dict.fromkeys(FORECAST_INPUTS, "7")) for _ in range(2)] == [(80, 3)] * 2
+
+
 def test_nothing_of_another_run_is_taken_for_current(spark, shop, output):
     tables, ridge = shop(order_log=STEADY), ForecastSettings(models=("ridge",))
     without_holdout = shop(order_log=STEADY[:-2])

@@ -3,6 +3,7 @@
 import pytest
 
 from shelfcast.errors import InputError, SettingsError
+from shelfcast.functions.periods import Calendar
 from shelfcast.names import ENCODINGS, feature_names
 from shelfcast.operators.coverage import estimated_grid
 from shelfcast.operators.splits import require_same_features
@@ -36,6 +37,15 @@ def test_lags_go_by_week_number_and_not_by_row(shop):
     ]
 
 
+def test_continuous_weeks_give_true_lags_across_a_year_of_53_weeks(shop):
+    # The Wednesdays from 23 December 2020 to 13 January 2021.
+    tables = shop(order_log=[order(week, 1, 10, week - 155) for week in range(156, 160)])
+    assert rows_of(Features(tables).lines, "date_block_num") == [(156,), (157,), (157,), (158,)]
+    features = Features(tables, FeatureSettings(Weeks(52, 53, 54, 55), calendar=Calendar(continuous=True, base_year=2020)))
+    assert rows_of(features.model_rows(), "date_block_num", "item_cnt_day_lag_1") == [(52, 0), (53, 1), (54, 2), (55, 3)]
+    assert rows_of(features.holdout_features(), *[f"item_cnt_day_lag_{lag}" for lag in (1, 2, 3)]) == [(3, 2, 1)]
+
+
 def test_encodings_are_means_over_lines_and_not_over_cells(shop):
     cells = Features(shop(order_log=GAPPY)).lagged_panel().cells().where("item_id = 10 AND warehouse_id = 2")
     assert rows_of(cells, "date_block_num", "item_ids_char_avg_item_cnt_day") == [(1, 2.5), (4, 4.5)]

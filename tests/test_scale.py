@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
 from shelfcast.operators.joins import BROADCAST_VALUES, lookup_join
-from shelfcast.queries import accuracy, features, orders, panel
+from shelfcast.operators.panel import Panel
+from shelfcast.queries import accuracy, features, orders, panel, profiles, updates
 from shelfcast.session import CHECKPOINT_DIR, materialize, scratch_folder, shared_folder
-from tests.support import assert_same_rows
+from shelfcast.sources.stored import StoredTable
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -48,6 +51,31 @@ def test_a_hot_key_is_spread_over_tasks_once_its_lookup_is_too_large_to_broadcas
     assert max(count for _, count in salted.groupBy(F.spark_partition_id()).count().collect()) < 8000
 
 
+def test_copies_within_one_input_split_are_spread_too(cluster):
+    cluster.conf.set(BROADCAST_VALUES, 0)
+    rows, lookup = cluster.range(0, 8000, 1, 1).selectExpr("id DIV 8000 AS key"), cluster.range(9).toDF("key")
+    joined = lookup_join(rows, lookup, ["key"], 9, from_files=True)
+    sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) <= 4000
+
+
+def test_a_sample_shuffles_only_the_buckets_that_it_draws_from(cluster, sample_folder, plan_of):
+    plan = plan_of(profiles.sample_rows(cluster, sample_folder))
+    assert re.search(r"Condition : .*xxhash64.* IN \(", re.split(r"\n\(\d+\) Exchange", plan)[0])
+
+
+def test_a_lookup_folds_and_lags_only_its_own_sku(cluster, sample_folder):
+    with patch.object(Panel, "cells", autospec=True, side_effect=Panel.cells) as cells:
+        panel.panel_lookup(cluster, sample_folder)
+    assert set(rows_of(cells.call_args.args[0].skus, "item_id", "item_charac_id")) == {(508, 1)}
+
+
+def test_the_months_of_a_lead_time_refresh_reach_the_scan(cluster, sample_folder, plan_of):
+    with patch.object(StoredTable, "replace", autospec=True, side_effect=StoredTable.replace) as write:
+        updates.delivery_times_refresh(cluster, sample_folder)
+    assert re.search(r"PushedFilters: .*StringContains\(received_at,3\.2020 \)", plan_of(write.call_args.args[1]))
+
+
 def test_cleaning_reads_no_names_and_parses_each_time_once(cluster, sample_folder, plan_of):
     plan = plan_of(orders.outlier_filter_fixed(cluster, sample_folder))
     assert "item_name" not in plan and plan.count("regexp_replace") == 1

@@ -1,6 +1,7 @@
 """Reading the raw tables and storing results. All names and corrupted texts are made up for the tests."""
 
 import json
+from dataclasses import replace
 from itertools import product
 from math import inf, nan
 from pathlib import Path
@@ -10,13 +11,15 @@ import pytest
 from shelfcast.errors import ConcurrentWriteError, InputError
 from shelfcast.plans.inputs import UNDATED, cut_holdout, prepare_inputs
 from shelfcast.plans.lead_time_report import export_lead_times
+from shelfcast.plans.loading import ORDERS
 from shelfcast.session import small_table
+from shelfcast.sources.exports import ORDER_EXPORT
 from shelfcast.sources.files import Files
 from shelfcast.sources.forecasts import ForecastFiles
 from shelfcast.sources.schemas import ORDER_LOG
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import CsvFormat, Tables
-from tests.shops import order, receipt
+from tests.shops import export, order, order_line, receipt
 from tests.support import rows_of
 
 
@@ -36,7 +39,7 @@ def test_csv_exports_are_read_by_their_headers(spark, tmp_path):
     orders, receipts = tmp_path / "orders.csv", tmp_path / "receipts.csv"
     orders.write_text(
         "item_cnt_day;date;item_id;item_charac_id;warehouse_id;item_name;item_charac_name;warehouse_name\n"
-        '2 шт;1.2.2020 9:05:00;НМ1;12.0;СК1;"Зонт; ""А""\nБ";;x\\\n',
+        '<NULL>;1.2.2020 9:05:00;НМ1;12.0;СК1;"Зонт; ""А""\nБ";;x\\\n',
         encoding="utf-8-sig",
     )
     receipts.write_text(
@@ -47,6 +50,22 @@ def test_csv_exports_are_read_by_their_headers(spark, tmp_path):
     tables = Tables(spark, paths={"order_log": [str(orders)], "receipt_log": [str(receipts)]}, csv=CsvFormat(";"))
     assert rows_of(tables["order_log"]) == [("1.2.2020 9:05:00", "НМ1", 12, "СК1", None, 'Зонт; "А"\nБ', None, "x\\")]
     assert rows_of(tables["receipt_log"]) == [("Завод", "017", "Склад", "СК1", "a", "b")]
+    assert tables["receipt_log"].count() == 1
+
+
+@pytest.mark.parametrize("fields_span_lines", [True, False])
+def test_a_csv_table_refuses_the_lines_that_loading_refuses(spark, shop, tmp_path, output, fields_span_lines):
+    good = order_line(5, 1, 10, 2)
+    lines = [good.replace(";2;", f";{quantity};") for quantity in ("2", "-1.5", "2;5", "5d", "1e3", "2 шт")]
+    lines += [good.rpartition(";")[0], f"{good};", good.replace(";0;", ";0x;")]
+    (tmp_path / "orders.csv").write_text("\n".join([";".join(ORDER_EXPORT.fields), *lines]), encoding="utf-8")
+    tables = shop(order_files=export("orders.csv", lines))
+    tables = replace(tables, paths={"order_log": [f"{tmp_path}/orders.csv"]}, csv=CsvFormat(";", fields_span_lines))
+    loaded = ORDERS.load(tables["order_files"], output).read()
+    assert rows_of(tables["order_log"], "item_cnt_day") == rows_of(loaded, "item_cnt_day") == [(-1.5,), (2,)]
+    prepare_inputs(tables, output)
+    refused = StoredTable(spark, f"{output}/quarantine/order_log").read()
+    assert rows_of(refused, "reason") == rows_of(ORDERS.quarantine(spark, output).read(), "reason")
 
 
 def test_a_failed_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, output):

@@ -1,17 +1,24 @@
 """The streaming jobs, through stops and restarts."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.errors import SettingsError
 from shelfcast.operators.accuracy import current_forecasts
 from shelfcast.operators.cleaning import clean_catalog
+from shelfcast.operators.columns import union_all
+from shelfcast.plans.loading import ORDERS
+from shelfcast.plans.refresh import StoredDemand
+from shelfcast.session import materialize
+from shelfcast.sources import growing
 from shelfcast.sources.schemas import RECEIPT_LOG, TABLES
 from shelfcast.sources.tables import Tables
 from shelfcast.streaming.orders import ForecastErrors, OrderIngest, SeriesLags, WeeklyDemand
 from shelfcast.streaming.receipts import LeadTimeStatistics
 from shelfcast.streaming.sources import replay
-from tests.shops import order, receipt
+from tests.shops import EXPORTED, export, order, order_line, receipt
 from tests.support import assert_same_rows, rows_of, run_sql, stopping_before
 
 JOBS = {
@@ -67,13 +74,46 @@ def test_a_week_that_is_no_lag_yet_is_remembered(shop, output):
     assert rows_of(job.result()) == [(1, 7, 0, 12, 2, 1, 0, 0, 9, 5)]
 
 
-def test_a_table_refuses_another_checkpoint_or_other_buckets(spark, shop, output):
+def test_a_table_refuses_another_checkpoint(spark, shop, output):
     batch = shop(receipt_log=[receipt(2)])["receipt_log"]
     LeadTimeStatistics(spark, output).apply(batch, 5)
     with pytest.raises(SettingsError, match="another checkpoint"):
         LeadTimeStatistics(spark, output).apply(batch, 0)
-    with pytest.raises(SettingsError, match="buckets"):
-        LeadTimeStatistics(spark, output, buckets=3).apply(batch, 6)
+
+
+@pytest.mark.parametrize(
+    ("name", "source"), [("stream_series_lags", "order_log"), ("stream_lead_time_stats", "receipt_log")]
+)
+def test_a_batch_of_fifty_lines_writes_only_its_own_keys(spark, sample_folder, tmp_path, monkeypatch, name, source):
+    monkeypatch.setattr(growing, "MOST_RUNS", 3)
+    tables = Tables(spark, sample_folder)
+    job, alone, at_once = (JOBS[name](tables, f"{tmp_path}/{folder}") for folder in "abc")
+    batches = [tables[source], *[materialize(tables[source].limit(50))] * 3]
+    alone.apply(batches[1], 0)
+    at_once.apply(union_all(batches), 0)
+    written, runs = [], []
+    for number, batch in enumerate(batches):
+        job.apply(batch, number)
+        written.append(spark.read.parquet(job.table.locations()[-1]).count())
+        runs.append(len(job.table.locations()))
+    assert written == [job.result().count(), *[alone.result().count()] * 3] and written[1] < written[0]
+    assert runs == [1, 2, 3, 2]
+    assert_same_rows(job.result(), at_once.result())
+
+
+def test_ingest_lists_few_folders_and_merging_them_doubles_nothing(spark, shop, output, monkeypatch):
+    monkeypatch.setattr(growing, "MOST_RUNS", 3)
+    job, orders = OrderIngest(spark, output), ORDERS.table(spark, output)
+    demand = StoredDemand(spark, output, clean_catalog(shop()["item_catalog"]))
+    times = [EXPORTED + timedelta(days=day) for day in range(6)]
+    files = [export(f"{time:%d}.csv", [order_line(5, 1, 10, 1)], exported=time) for time in times]
+    for number, lines in enumerate([*files, files[0]]):
+        job.apply(shop(order_files=lines)["order_files"], number)
+        assert len(orders.locations()) <= 3
+        if number % 2 == 0:
+            demand.refresh()
+    assert len(orders.between(str(times[0]), str(times[0])).inputFiles()) == 1 < len(orders.locations())
+    assert rows_of(job.result(), "accepted") == [(1,)] * 6 and rows_of(demand.table.read(), "item_cnt_day") == [(6,)]
 
 
 def test_a_folder_of_many_files_is_streamed_where_it_lies(spark, awkward_folder, tmp_path, output):
