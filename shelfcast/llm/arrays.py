@@ -7,18 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of unsigned 64-bit values."""
-    mixed = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
-    return mixed
+from shelfcast.functions.hashing import GOLDEN, mix
 
 
 def scale_down(hashes: np.ndarray, limit: int | np.ndarray) -> np.ndarray:

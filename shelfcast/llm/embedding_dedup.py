@@ -8,7 +8,6 @@ so a large group of near copies never becomes a list of pairs.
 """
 
 from dataclasses import dataclass
-from itertools import batched
 from math import ceil, sqrt
 
 import numpy as np
@@ -17,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
-from shelfcast.llm.arrays import from_lists, mix, offsets_of, to_lists
+from shelfcast.functions.hashing import mix
+from shelfcast.llm.arrays import from_lists, offsets_of, portions, to_lists
 from shelfcast.llm.components import connected_components, least_reachable
 from shelfcast.llm.hnsw import NODES_AT_ONCE, Graph
 from shelfcast.llm.vectors import is_finite, one_per_id, padded_matrix
 from shelfcast.session import materialize, materialize_and_measure
 
 _NODES = "shard long, node long, copies long, vector array<double>, neighbours array<int>"
+_LINKS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ def audited_beam(graph: Graph, queries: np.ndarray, threshold: float, search: Gr
     probes = _unit(threshold * targets + 0.999 * sqrt(1 - threshold**2) * sideways)
     beam = search.beam
     for sample in (probes, queries[: search.audit_queries]):
-        wanted = np.concatenate([(np.array(part) @ graph.vectors.T >= threshold).sum(axis=1) for part in batched(sample, 32)])
+        wanted = np.sum(sample @ graph.vectors.T >= threshold, axis=1)
         sample, wanted = sample[wanted > 0], wanted[wanted > 0]
         while len(sample) and beam < len(graph.vectors):
             if np.mean(graph.matches(sample, threshold, beam)[1].sum(axis=1) / wanted) >= search.min_recall:
@@ -141,9 +142,9 @@ class _Linker:
                 counted = later | earlier & ~has_found[nodes]
                 links[queries] += counted @ copies[nodes]
                 links[nodes] += copies[queries] @ counted
-                for rows in batched(np.flatnonzero(counted.any(axis=1)), 32):
-                    row, column = np.nonzero(counted[list(rows)])
-                    labels = least_reachable(queries[list(rows)][row], nodes[column], labels)
+                for rows in portions(counted.sum(axis=1), _LINKS_AT_ONCE):
+                    row, column = np.nonzero(counted[rows])
+                    labels = least_reachable(queries[rows][row], nodes[column], labels)
         return pa.table({"node": ids, "root": ids[labels], "links": links}).filter(links > 0)
 
     def _vectors(self, nodes: pa.Table) -> np.ndarray:

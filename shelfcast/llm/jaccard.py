@@ -53,7 +53,9 @@ class JaccardJoin:
     comparer: "_Comparer"
 
     @classmethod
-    def of(cls, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_texts: int = 512) -> "JaccardJoin":
+    def of(
+        cls, docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_texts: int = 512
+    ) -> "JaccardJoin":
         """Find the candidates. A block holds about `block_texts` texts, or fewer long ones; it changes no result."""
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise SettingsError("shingles need at least one word, and a threshold above 0 and up to 1")
@@ -85,7 +87,8 @@ class JaccardJoin:
         """The first document of each class, once, with all its columns."""
         rows = self.docs.select(*key_of(self.docs), F.struct("*").alias("row"))
         kept = rows.join(self._classified().where("kept").hint("merge"), KEY, "left_semi")
-        return kept.groupBy(KEY).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
+        other_columns = F.to_json(F.col("row").dropFields("text"))
+        return kept.groupBy(KEY).agg(F.min_by("row", other_columns).alias("row")).select("row.*")
 
     def links(self) -> DataFrame:
         """Every link between different texts, named by their `original_id`: `left_id`, `right_id`, `similarity`.
@@ -118,9 +121,10 @@ class JaccardJoin:
         sizes = large.groupBy("circle", "root").count()
         largest = sizes.groupBy("circle").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
         outsiders = large.join(largest, ["circle", "root"], "left_anti")
-        probes, count = materialize_and_measure(_with_block_counts(outsiders, "probe_blocks", self.comparer.block_texts))
+        outsiders, count = materialize_and_measure(outsiders)
         if not count:
             return components
+        probes = _with_block_counts(outsiders, "probe_blocks", self.comparer.block_texts)
         return connected_components(components.union(self._across(probes).mapInArrow(self.comparer.stars, EDGES)))
 
     def _across(self, probes: DataFrame) -> DataFrame:

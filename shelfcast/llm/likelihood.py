@@ -69,9 +69,8 @@ def score_documents(
     stored = chunks.selectExpr("chunk AS stored_chunk", "doc_ids", "held_out", "sizes", "tokens")
     sums = stored.groupBy("stored_chunk").cogroup(scored.groupBy("chunk")).applyInArrow(_sum_up, _SUMS)
     base_score = F.col("log_counts") - F.col("n_tokens") * float(np.log10(train_tokens + 0.5 * (distinct_tokens + 1)))
-    return sums.select(
-        *sums.columns[:4], F.lit(train_tokens).cast("long").alias("train_tokens"), base_score.alias("base_score"), "score"
-    )
+    added = {"train_tokens": F.lit(train_tokens).cast("long"), "base_score": base_score}
+    return sums.withColumns(added).select("doc_id", "held_out", "n_tokens", "n_known", *added, "score")
 
 
 def _spell(texts: Texts) -> tuple[pa.BinaryArray, np.ndarray]:

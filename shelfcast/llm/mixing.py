@@ -19,7 +19,7 @@ from shelfcast.llm.corpus import key_of
 from shelfcast.llm.sampling import with_total_before
 from shelfcast.llm.texts import word_count
 from shelfcast.operators.joins import lookup_join
-from shelfcast.session import materialize, materialize_and_measure
+from shelfcast.session import materialize, materialize_and_measure, small_table
 
 UNKNOWN = "unknown"
 
@@ -106,13 +106,12 @@ def _draw() -> Column:
 def _with_quotas(leaves: DataFrame, levels: Sequence[Level], budget: int, max_epochs: float) -> DataFrame:
     weights = [level.weight(F.col("path")[depth]) for depth, level in enumerate(levels)]
     suppliers = leaves.where(F.least(*weights, F.col("tokens")) > 0)
-    shares = None
+    shares = small_table(leaves.sparkSession, [([], float(budget))], "path array<string>, share double")
     for depth, weight in enumerate(weights):
         nodes = suppliers.groupBy(F.slice("path", 1, depth + 1).alias("path"))
         nodes = nodes.agg((F.sum("tokens") * float(max_epochs)).alias("supply"))
         nodes = nodes.withColumns({"weight": weight, "parent": F.slice("path", 1, depth)})
-        nodes = nodes.join(shares.toDF("parent", "budget"), "parent") if depth else nodes.withColumn("budget", F.lit(budget))
-        shares = _divide(nodes)
+        shares = _divide(nodes.join(shares.toDF("parent", "budget"), "parent"))
     return leaves.join(shares, "path", "left").selectExpr("path", "tokens", "bigint(round(nvl(share, 0))) AS quota")
 
 

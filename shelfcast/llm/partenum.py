@@ -18,7 +18,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfcast.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, ranges, scale_down, sort_each, window_hashes
+from shelfcast.functions.hashing import GOLDEN, mix
+from shelfcast.llm.arrays import changes, offsets_of, owners, ranges, scale_down, sort_each, window_hashes
 from shelfcast.llm.texts import Texts
 
 PARTS = 3
@@ -110,7 +111,8 @@ class PartEnum:
         chosen_sums = sums.sum(axis=1, keepdims=True) - sums
         choice = ranges(bands << 32, groups * PARTS).view(np.uint64).reshape(-1, PARTS)
         allowance = self._allowance(np.minimum(sizes, self._band_tops[bands]))
-        found = Signatures(mix(chosen_sums + choice * GOLDEN), chosen_sums != 0, owners(groups), entries, bands, allowance)
+        values = mix(chosen_sums + choice * GOLDEN)
+        found = Signatures(values, chosen_sums != 0, owners(groups), entries, bands, allowance)
 
         # A set whose elements crowd into few parts can do without nothing, and uses its empty signatures too.
         crowded = found.differences_to_spoil(found.used) <= allowance

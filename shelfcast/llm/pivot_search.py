@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,8 @@ _CLUSTERING_STEPS = 10
 def quantize(vector: Column, scale: int) -> Column:
     """Each component times `scale`, rounded down. Null if a component is null, not finite or too large."""
     scaled = F.transform(vector, lambda value: value.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda value: F.abs(value) < 2.0**62), F.transform(scaled, lambda value: F.floor(value)))
+    fits = F.forall(scaled, lambda value: F.abs(value) < 2.0**62)
+    return F.when(fits, F.transform(scaled, lambda value: F.floor(value)))
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,9 @@ class PivotIndex:
     cell_count: int
 
     @classmethod
-    def build(cls, embeddings: DataFrame, pivots: int = 64, sample_rows: int = 8192, cell_size: int = 4096) -> "PivotIndex":
+    def build(
+        cls, embeddings: DataFrame, pivots: int = 64, sample_rows: int = 8192, cell_size: int = 4096
+    ) -> "PivotIndex":
         """Index every row. The pivots are cluster centres of at most `sample_rows` rows, and affect only the speed."""
         vectors, (count, width) = materialize_and_measure(_usable(embeddings), "struct(count(*), max(size(vector)))")
         sample = padded_matrix(bounded_sample(vectors, count, sample_rows).toArrow()["vector"], width or 1)
@@ -84,22 +86,25 @@ class PivotIndex:
         cropped = _usable(queries).withColumn("vector", F.slice("vector", 1, self.pivots.shape[1]))
         measured = cropped.mapInArrow(partial(_measure, self.pivots), f"{_LOCATED}, distances array<double>")
         queries, count = materialize_and_measure(measured.withColumnRenamed("vec_id", "query_id"))
-        queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(ceil(count / _QUERIES_AT_ONCE) or 1)))
-        directory = self.cells.drop("members")
+        queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(count // _QUERIES_AT_ONCE + 1)))
         gap = F.expr("greatest(distance - farthest, nearest - distance, 0)")
 
         at_home = queries.withColumn("distance", F.array_min("distances"))
         at_home = at_home.withColumn("pivot", F.array_position("distances", F.col("distance")) - 1).drop("distances")
-        at_home = lookup_join(at_home, directory, ["pivot"], self.cell_count, "inner")
+        at_home = self._with_cells(at_home)
         closeness = F.row_number().over(Window.partitionBy("query_id").orderBy(gap, F.xxhash64("query_id", "cell")))
         at_home = at_home.withColumns({"closeness": closeness, "floor": F.lit(_NO_SCORE)}).where("closeness = 1")
         floors = self._best(at_home, k).where(F.col("rank") == k).selectExpr("query_id", "score AS floor")
 
         bounded = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
         around = bounded.select("*", F.posexplode("distances").alias("pivot", "distance")).drop("distances")
-        around = lookup_join(around.withColumn("pivot", F.col("pivot").cast("long")), directory, ["pivot"], self.cell_count, "inner")
         cap = _cap(F.col("square") + F.col("longest_square"), gap, F.col("distance") + F.col("farthest"))
-        return around.where(cap >= F.col("floor"))
+        return self._with_cells(around).where(cap >= F.col("floor"))
+
+    def _with_cells(self, queries: DataFrame) -> DataFrame:
+        """Each row with the bounds of every cell of its `pivot`."""
+        queries = queries.withColumn("pivot", F.col("pivot").cast("long"))
+        return lookup_join(queries, self.cells.drop("members"), ["pivot"], self.cell_count, "inner")
 
     def _best(self, visits: DataFrame, k: int) -> DataFrame:
         visitors = F.collect_list(F.struct("query_id", "vector", "square", "distance", "floor")).alias("visitors")

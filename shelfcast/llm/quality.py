@@ -95,7 +95,8 @@ class QualityRanker:
         for side in ("winner", "loser"):
             pairs = pairs.join(by_id.toDF(side, f"{side}_features"), side)
         sample = pairs.toArrow().sort_by([("winner", "ascending"), ("loser", "ascending")])
-        weights = fit_strengths(padded_matrix(sample["winner_features"]) - padded_matrix(sample["loser_features"]), penalty)
+        differences = padded_matrix(sample["winner_features"]) - padded_matrix(sample["loser_features"])
+        weights = fit_strengths(differences, penalty)
         return cls(weights, *_choose_cutoff(described, weights, reject_share, labels))
 
     @classmethod
@@ -142,7 +143,7 @@ def _clear_labels(labels: DataFrame) -> DataFrame:
 def _choose_cutoff(
     described: DataFrame, weights: tuple[float, ...], reject_share: float | None, labels: DataFrame | None
 ) -> tuple[float, float]:
-    """A quantile and its level, from a histogram of all strengths. Features lie within 0 and 1, which bounds its size."""
+    """A quantile and its level, from a histogram of all strengths. The range of the features bounds its size."""
     width = (sum(map(abs, weights)) or 1.0) / _STRENGTH_BINS
     binned = described.select("doc_id", F.floor(_strength(F.col("features"), weights) / width).alias("bin"))
     binned = binned.join(_clear_labels(labels), "doc_id", "left") if labels else binned.withColumn("good", F.lit(True))

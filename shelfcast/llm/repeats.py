@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm.arrays import GOLDEN, changes, from_lists, mix, owners, ranges, scale_down, to_lists
+from shelfcast.functions.hashing import GOLDEN, mix
+from shelfcast.llm.arrays import changes, from_lists, owners, ranges, scale_down, to_lists
 from shelfcast.llm.parcels import PARCELS, Parcels, gathered
 from shelfcast.llm.texts import slices
 

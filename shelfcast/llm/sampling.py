@@ -33,4 +33,5 @@ def with_total_before(
 
 
 def _sum_before(amount: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
-    return F.sum(amount).over(Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)) - amount
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(amount).over(so_far) - amount

@@ -39,7 +39,7 @@ def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def label_clear_cases(findings: DataFrame) -> DataFrame:
-    """With `is_secret` where a finding leaves no doubt, and null elsewhere. A start for those who have reviewed none."""
+    """With `is_secret` where a finding leaves no doubt, and null elsewhere. A start without reviewed findings."""
     value, before = F.col("value"), F.col("before")
     named = before.rlike(patterns.CREDENTIAL_NAME)
     harmless = value.rlike("|".join([patterns.PLAIN_WORDS, patterns.PLAIN_NUMBER, patterns.UUID]))
@@ -90,7 +90,8 @@ class SecretScanner:
             for label, count in enumerate(counts)
         )
         examples = false.union(true).select("label", array_to_vector(F.expr(_features(dictionary))).alias("features"))
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=seed).fit(materialize(examples))
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=seed)
+        forest = learner.fit(materialize(examples))
         votes = " + ".join(_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
         return cls(dictionary, f"({votes}) / {trees}")
 
@@ -107,7 +108,8 @@ class SecretScanner:
         votes = _let("features", _features(self.dictionary), self.votes)
         judged = f"""transform({_cut(path)}, finding -> named_struct(
             'gap', finding.gap, 'value', nvl(finding.value, ''), 'votes', if(finding.value IS NULL, 0D, {votes})))"""
-        secret = "named_struct('start', done.size + length(part.gap), 'length', length(part.value), 'votes', part.votes)"
+        secret = """named_struct(
+            'start', done.size + length(part.gap), 'length', length(part.value), 'votes', part.votes)"""
         secrets = f"""aggregate(
             parts,
             named_struct('size', 0, 'secrets', CAST(array() AS array<struct<start: int, length: int, votes: double>>)),
@@ -115,7 +117,8 @@ class SecretScanner:
                 'size', done.size + length(part.gap) + length(part.value),
                 'secrets', if(part.votes >= 0.5, array_append(done.secrets, {secret}), done.secrets)),
             done -> done.secrets)"""
-        redacted = f"array_join(transform(parts, part -> part.gap || if(part.votes >= 0.5, '{REDACTED}', part.value)), '')"
+        shown = f"if(part.votes >= 0.5, '{REDACTED}', part.value)"
+        redacted = f"array_join(transform(parts, part -> part.gap || {shown}), '')"
         fields = f"'text', nvl2(text, {redacted}, NULL), 'n_candidates', size(parts) - 1, 'secrets', {secrets}"
         return F.expr(_let("parts", judged, f"named_struct({fields})"))
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
-from shelfcast.llm.arrays import GOLDEN, changes, mix, offsets_of, owners, ranges, run_minimum, scale_down
+from shelfcast.functions.hashing import GOLDEN, mix
+from shelfcast.llm.arrays import changes, offsets_of, owners, ranges, run_minimum, scale_down
 from shelfcast.llm.corpus import KEY, Corpus, doc_id_of
 from shelfcast.llm.covers import DifferenceCover
 from shelfcast.llm.parcels import PARCELS, Parcels, gathered

@@ -10,7 +10,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from shelfcast.llm.arrays import changes, mix
+from shelfcast.functions.hashing import mix
+from shelfcast.llm.arrays import changes
 from shelfcast.llm.covers import DifferenceCover
 from shelfcast.llm.texts import eight_bytes
 
@@ -23,7 +24,7 @@ class SuffixSorter:
         self._ranks = self._rank_sample()
 
     def blocks(self, positions: np.ndarray, block_size: int, prefix: int) -> Iterator[np.ndarray]:
-        """Indices into `positions` in suffix order, block by block. Suffixes that share `prefix` bytes share a block."""
+        """Indices into `positions` in suffix order, block by block. Equal first `prefix` bytes share a block."""
         heads = self._bytes_at(positions, prefix)
         step = max(block_size // 64, 1)
         splitters = np.unique(np.sort(heads[::step])[:: block_size // step][1:])

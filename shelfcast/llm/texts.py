@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import GOLDEN, mix, offsets_of, portions, ranges
+from shelfcast.functions.hashing import GOLDEN, mix
+from shelfcast.llm.arrays import offsets_of, portions, ranges
 
 TERMINATOR = b"\n"
 # A word with its space in ordinary prose. It only serves to plan how many buckets a corpus needs.

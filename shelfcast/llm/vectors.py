@@ -14,7 +14,7 @@ def is_finite(vector: Column) -> Column:
 
 
 def one_per_id(embeddings: DataFrame, vector: Column) -> DataFrame:
-    """`vec_id` and `vector`. Of rows that share an id the greatest vector counts, and rows without an id are left out."""
+    """`vec_id` and `vector`. Of rows that share an id the greatest vector counts. Rows without an id go."""
     rows = embeddings.select(embeddings["vec_id"].cast("long"), vector.alias("vector"))
     return rows.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("vector").alias("vector"))
 

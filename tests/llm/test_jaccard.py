@@ -28,7 +28,8 @@ def brute_force(rows, width, threshold):
     nodes = [(inf if doc_id is None else doc_id, at) for at, (doc_id, _) in enumerate(rows)]
     links = [(nodes[left], nodes[right]) for left, right, _ in similar_pairs(rows, width, Fraction(str(threshold)))]
     least = least_of_component(nodes, links)
-    return Counter((doc_id, len(shingles(text, width)), rows[least[node][1]][0]) for (doc_id, text), node in zip(rows, nodes))
+    component_ids = [rows[least[node][1]][0] for node in nodes]
+    return Counter((doc_id, len(shingles(text, width)), first) for (doc_id, text), first in zip(rows, component_ids))
 
 
 def classes(join):

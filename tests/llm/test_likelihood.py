@@ -55,7 +55,8 @@ def test_scores_are_sums_over_all_segmentations_listed_one_by_one(spark, adaptat
         base = sum(n * log10((counts[token] + 0.5) / denominator) for token, n in tokens.items())
         sums = {token: sum(prod(model[piece] for piece in path) for path in segmentations(token)) for token in tokens}
         known = sum(n for token, n in tokens.items() if counts[token])
-        return doc_id, held, tokens.total(), known, counts.total(), base, sum(n * log10(sums[t]) for t, n in tokens.items())
+        score = sum(n * log10(sums[token]) for token, n in tokens.items())
+        return doc_id, held, tokens.total(), known, counts.total(), base, score
 
     found = score_documents(documents(spark, rows), VOCABULARY, F.col("doc_id") % 3 == 0, adaptations, 50).collect()
     wanted = {row[0]: expected(*row, held) for row, held in zip(rows, held_out)}

@@ -11,7 +11,8 @@ LEVELS = [Level("domain", {"web": 3, "books": 1, "spam": 0}), Level("lang", {"en
 
 
 def corpus(spark, rows):
-    return with_clashing_columns(small_table(spark, rows, "doc_id long, text string, domain string, lang string, source string"))
+    columns = "doc_id long, text string, domain string, lang string, source string"
+    return with_clashing_columns(small_table(spark, rows, columns))
 
 
 def corpus_of_sizes(spark, tokens_by_leaf):
@@ -52,7 +53,8 @@ def test_a_larger_budget_extends_the_same_seeded_prefix_up_to_the_last_epoch(spa
 
 def test_odd_rows_are_mixed_like_any_others(spark):
     rows = [(1, "a " * 50_000, "web", "en", "long"), (None, "b " * 50_000, "web", None, None)]
-    rows += [(3, "c " * 25_000, None, "en", "twice")] * 2 + [(4, None, "web", "en", "long"), (5, "", "web", "en", "blank")]
+    rows += [(3, "c " * 25_000, None, "en", "twice")] * 2
+    rows += [(4, None, "web", "en", "long"), (5, "", "web", "en", "blank")]
     docs = corpus(spark, rows)
     mixture = Mixture.of(docs, [Level("source"), Level("domain")])
     assert Counter(mixture.documents().collect()) == Counter(docs.where("source IS DISTINCT FROM 'blank'").collect())

@@ -43,7 +43,8 @@ def test_batches_are_full_and_give_back_every_text(spark):
     assert all(texts[doc_id] == (text or "") for doc_id, text in rows if rows_of_id[doc_id] == 1)
     assert sum(map(len, texts.values())) == sum(len(text or "") for _, text in rows)
     assert sorted(batch_id for batch_id, _ in batches) == list(range(len(batches)))
-    assert all(sorted(slots) == list(range(len(slots))) and len(slots) * size <= 500 for (_, size), slots in batches.items())
+    assert all(sorted(slots) == list(range(len(slots))) for slots in batches.values())
+    assert all(len(slots) * size <= 500 for (_, size), slots in batches.items())
     assert max(Counter(size for (_, size), slots in batches.items() if len(slots) < 500 // size).values()) == 1
 
     again = pack_batches(docs.repartition(3), max_length=64, buckets=3, token_budget=500)

@@ -21,7 +21,8 @@ def graded(spark):
     rng = random.Random(0)
     rows = [(number, (sentences if number % 4 else junk)(rng, rng.randint(30, 300))) for number in range(400)]
     long = sentences(rng, 2000)
-    odd = [(400, None), (401, ""), (402, " \n"), (403, long), (403, long), (404, long + junk(rng, 30_000)), (None, long)]
+    odd = [(400, None), (401, ""), (402, " \n")]
+    odd += [(403, long), (403, long), (404, long + junk(rng, 30_000)), (None, long)]
     return documents(spark, rows + odd)
 
 
@@ -29,7 +30,8 @@ def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
     rng, truth = np.random.default_rng(0), np.array([3.0, -2.0, 0.0])
     differences = rng.random((40_000, 3)) - rng.random((40_000, 3))
     first_wins = rng.random(40_000) < 1 / (1 + np.exp(-differences @ truth))
-    assert fit_strengths(np.where(first_wins[:, None], differences, -differences), 1e-6) == pytest.approx(truth, abs=0.1)
+    weights = fit_strengths(np.where(first_wins[:, None], differences, -differences), 1e-6)
+    assert weights == pytest.approx(truth, abs=0.1)
 
 
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, graded):

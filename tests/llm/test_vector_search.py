@@ -65,7 +65,8 @@ def top_k_by_brute_force(rows, k):
     usable = (row for row in rows if None not in row and all(x is not None and isfinite(x) for x in row[1]))
     vectors = {vec_id: [floor(256 * x) for x in vector] for vec_id, vector in usable}
     for query_id in sorted(vec_id for vec_id in vectors if vec_id % 50 == 0):
-        scores = {at: sum(map(int.__mul__, vectors[query_id], vector)) for at, vector in vectors.items() if at != query_id}
+        scores = {at: sum(map(int.__mul__, vectors[query_id], vector)) for at, vector in vectors.items()}
+        del scores[query_id]
         for rank, vec_id in enumerate(sorted(scores, key=lambda at: (-scores[at], at))[:k], 1):
             yield query_id, rank, vec_id, scores[vec_id]
 
@@ -87,7 +88,8 @@ def test_the_top_scores_are_exact_with_ties_and_odd_rows(spark):
 
 def test_clustered_vectors_are_searched_exactly_in_few_cells(spark):
     rng = np.random.default_rng(3)
-    rows = list(enumerate(unit(rng.normal(size=(21, 16))[np.arange(3000) % 21] + 0.1 * rng.normal(size=(3000, 16))).tolist()))
+    centres = rng.normal(size=(21, 16))[np.arange(3000) % 21]
+    rows = list(enumerate(unit(centres + 0.1 * rng.normal(size=(3000, 16))).tolist()))
     index, queries = index_and_queries(spark, rows, sample_rows=500)
     assert sorted(map(tuple, index.search(queries, 3).collect())) == list(top_k_by_brute_force(rows, 3))
     assert index.visits(queries, 3).count() < 0.2 * queries.count() * index.cell_count
