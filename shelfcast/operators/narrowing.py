@@ -47,7 +47,9 @@ def narrowed(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES, leave: C
     return rows.selectExpr(*map(cast, rows.columns))
 
 
-def narrowed_to_fit(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES, leave: Collection[str] = ()) -> DataFrame:
+def narrowed_to_fit(
+    rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES, leave: Collection[str] = ()
+) -> DataFrame:
     """`narrowed`, but a column too large for its integer type gets the next that holds it. Values are the same."""
     matched = {name: rule for name in rows.columns if (rule := _rule_for(name, rules)) and rule.data_type in _GREATEST}
     _, *ranges = rows.selectExpr("count(*)", *[f"array(min({name}), max({name}))" for name in matched]).first()

@@ -64,5 +64,6 @@ def sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     wanted = bucketed.where(F.col("_bucket").isin([bucket for _, bucket, _ in draws]))
     through = f"sum(_copies) OVER (PARTITION BY _bucket ORDER BY {', '.join(rows.columns)}) AS _through"
     ranked = aggregate(wanted, wanted.columns, {"_copies": "count(*)"}).selectExpr("*", through)
-    drawn = ranked.join(F.broadcast(small_table(rows.sparkSession, draws, "draw int, _bucket long, _place long")), "_bucket")
+    targets = small_table(rows.sparkSession, draws, "draw int, _bucket long, _place long")
+    drawn = ranked.join(F.broadcast(targets), "_bucket")
     return drawn.where("_place >= _through - _copies AND _place < _through").select("draw", *rows.columns)

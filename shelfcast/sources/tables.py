@@ -64,7 +64,7 @@ class Tables:
         return [f"{self.folder}/{name}.parquet"]
 
     def fingerprint(self, *names: str) -> str | None:
-        """A text that changes with these tables' versions, and whenever a file of theirs is added, removed or rewritten.
+        """A text that changes with these tables' versions, and whenever a file is added, removed or rewritten.
 
         None if a table is given without a version, as nothing then tells whether its rows have changed.
         """

@@ -62,7 +62,14 @@ class SeriesLags(StreamJob):
     That week never moves back, so a series needs only its last few weeks, however late a line comes.
     """
 
-    def __init__(self, folder: str, catalog: DataFrame, caps: Caps = Caps(), lags: Sequence[int] = LAGS, calendar: Calendar = Calendar()) -> None:
+    def __init__(
+        self,
+        folder: str,
+        catalog: DataFrame,
+        caps: Caps = Caps(),
+        lags: Sequence[int] = LAGS,
+        calendar: Calendar = Calendar(),
+    ) -> None:
         super().__init__(folder)
         self._recent = {lag: lag_name(QUANTITY, lag) for lag in range(1, max(lags) + 1)}
         schema = {

@@ -110,6 +110,7 @@ def test_a_best_seller_widens_types_and_changes_no_other_value(spark, shop):
 
 
 def test_ids_stay_exact_and_quantities_beyond_all_integers_are_still_rounded(spark):
-    rows = small_table(spark, [(2**60 + 1, 40_000, 2.5), (1, None, 1e30)], "item_id long, fabricator_id long, item_cnt_day double")
+    columns = "item_id long, fabricator_id long, item_cnt_day double"
+    rows = small_table(spark, [(2**60 + 1, 40_000, 2.5), (1, None, 1e30)], columns)
     assert [kind for _, kind in narrowed_to_fit(rows).dtypes] == ["bigint", "int", "double"]
     assert rows_of(narrowed_to_fit(rows)) == [(1, None, 1e30), (2**60 + 1, 40_000, 2)]

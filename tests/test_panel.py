@@ -41,8 +41,10 @@ def test_continuous_weeks_give_true_lags_across_a_year_of_53_weeks(shop):
     # The Wednesdays from 23 December 2020 to 13 January 2021.
     tables = shop(order_log=[order(week, 1, 10, week - 155) for week in range(156, 160)])
     assert rows_of(Features(tables).lines, "date_block_num") == [(156,), (157,), (157,), (158,)]
-    features = Features(tables, FeatureSettings(Weeks(52, 53, 54, 55), calendar=Calendar(continuous=True, base_year=2020)))
-    assert rows_of(features.model_rows(), "date_block_num", "item_cnt_day_lag_1") == [(52, 0), (53, 1), (54, 2), (55, 3)]
+    calendar = Calendar(continuous=True, base_year=2020)
+    features = Features(tables, FeatureSettings(Weeks(52, 53, 54, 55), calendar=calendar))
+    lagged = rows_of(features.model_rows(), "date_block_num", "item_cnt_day_lag_1")
+    assert lagged == [(52, 0), (53, 1), (54, 2), (55, 3)]
     assert rows_of(features.holdout_features(), *[f"item_cnt_day_lag_{lag}" for lag in (1, 2, 3)]) == [(3, 2, 1)]
 
 

@@ -77,7 +77,8 @@ def test_every_tree_draws_its_own_rows_and_every_node_its_own_features():
 
 
 def test_bin_edges_are_the_exact_quantiles_of_all_rows(spark):
-    rows = planted(spark, 0, 70_000).selectExpr("*", "tan(id) AS wide", "if(id = 9, 7, 0) AS rare", "-0D * noise AS zero")
+    awkward = ["tan(id) AS wide", "if(id = 9, 7, 0) AS rare", "0D * tan(id) AS zero"]
+    rows = planted(spark, 0, 70_000).selectExpr("*", *awkward)
     names, steps = ["step", "flat", "wide", "rare", "zero", "id"], np.arange(1, 16) / 16
     for found, values in zip(bin_edges(rows, names, 32), rows.select(names).toPandas().to_numpy(np.float32).T):
         wanted = np.unique([np.quantile(part, steps, method="lower") for part in (values, np.unique(values))])
