@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import SettingsError
 from shelfcast.llm.corpus import key_of
 from shelfcast.llm.sampling import with_total_before
-from shelfcast.llm.texts import word_count
+from shelfcast.llm.tokens import Tokenizer, token_count, whole_words
 from shelfcast.operators.joins import lookup_join
 from shelfcast.session import materialize, materialize_and_measure, small_table
 
@@ -45,8 +45,8 @@ class Level:
 class Mixture:
     """A selection of documents. `leaves` has each leaf's `path`, its `tokens`, its `quota` and the tokens `selected`.
 
-    Tokens are words. A null label is the node `UNKNOWN`, and a node of weight 0 contributes nothing.
-    A null or blank text costs nothing and is selected when its turn comes. Texts are never cut, so a
+    A null label is the node `UNKNOWN`, and a node of weight 0 contributes nothing.
+    A null or empty text costs nothing and is selected when its turn comes. Texts are never cut, so a
     leaf misses its quota by at most half a document. Repeated rows tie in every order and are
     selected together. Ids may be null or shared, and an empty table gives no rows.
     """
@@ -59,12 +59,18 @@ class Mixture:
 
     @classmethod
     def of(
-        cls, docs: DataFrame, levels: Sequence[Level], budget: int | None = None, max_epochs: float = 2.0, seed: int = 0
+        cls,
+        docs: DataFrame,
+        levels: Sequence[Level],
+        budget: int | None = None,
+        max_epochs: float = 2.0,
+        tokenizer: Tokenizer = whole_words,
+        seed: int = 0,
     ) -> "Mixture":
         """Select `budget` tokens, by default as many as the corpus has, or all that `max_epochs` allow if fewer."""
         if not levels or max_epochs <= 0 or (budget or 0) < 0:
             raise SettingsError("a mixture needs a level, a positive number of epochs and no negative budget")
-        sized = docs.select(*_placement(docs, levels, seed), word_count(docs["text"]).alias("size"))
+        sized = docs.select(*_placement(docs, levels, seed), token_count(docs["text"], tokenizer).alias("size"))
         sized = sized.groupBy("path", "lot").agg(F.sum("size").alias("size"))
         sized, (rows, tokens) = materialize_and_measure(sized, "struct(count(*), coalesce(sum(size), 0))")
         leaves, leaf_count = materialize_and_measure(sized.groupBy("path").agg(F.sum("size").alias("tokens")))

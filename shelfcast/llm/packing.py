@@ -10,28 +10,34 @@ from shelfcast.llm.arrays import offsets_of, owners, ranges, to_lists
 from shelfcast.llm.corpus import KEY, doc_id_of, key_of
 from shelfcast.llm.sampling import with_total_before
 from shelfcast.llm.texts import Texts, per_text, utf8
+from shelfcast.llm.tokens import TOKENIZED_BYTES, Tokenizer, whole_words
 from shelfcast.session import materialize
 
 
 def pack_batches(
-    docs: DataFrame, max_length: int = 4096, buckets: int = 16, token_budget: int = 65_536, seed: int = 0
+    docs: DataFrame,
+    tokenizer: Tokenizer = whole_words,
+    max_length: int = 4096,
+    buckets: int = 16,
+    token_budget: int = 65_536,
+    seed: int = 0,
 ) -> DataFrame:
-    """Put every document into padded batches of at most `token_budget` tokens. Tokens are words.
+    """Put every document into padded batches of at most `token_budget` tokens.
 
-    A document longer than `max_length` is cut into pieces, and nothing is lost: their texts add up
+    A document longer than `max_length` is cut into pieces between words, and their texts add up
     to its own. The histogram of all pieces' lengths decides the boundaries of at most `buckets`
     buckets. A bucket's pieces fill its batches in a seeded order, so only its last batch has room left.
 
     Returns one row per piece: `batch_id`, its `slot` there, `bucket`, the `padded_length` of that
     bucket, `doc_id`, the number of the `piece`, `n_tokens` and `text`. All numbers start at 0.
 
-    A null or blank text is one piece without tokens. Each of several repeated rows is placed on its
+    A null or empty text is one piece without tokens. Each of several repeated rows is placed on its
     own, and ids may be null or shared. The result does not depend on the order or partitioning of the
     rows. An empty table gives no rows, and other columns are ignored.
     """
-    if not 1 <= max_length <= token_budget or buckets < 1:
-        raise SettingsError("packing needs a bucket, and a token budget that holds a sequence of the greatest length")
-    cut = docs.select(*key_of(docs), F.inline(_pieces(docs["text"], max_length)))
+    if not 4 <= max_length <= token_budget or buckets < 1:
+        raise SettingsError("packing needs a bucket, and a greatest length from 4 tokens up to the token budget")
+    cut = docs.select(*key_of(docs), F.inline(_pieces(docs["text"], tokenizer, max_length)))
     counted = cut.groupBy(cut.columns).count()
     pieces = materialize(counted.select(*cut.columns, F.explode(F.sequence(F.lit(1), "count")).alias("repeat")))
     histogram = sorted(pieces.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect()) or [(1, 0)]
@@ -79,18 +85,24 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np
     return lengths[np.array(ends) - 1]
 
 
-def _pieces(text: Column, max_length: int) -> Column:
-    """Each text's pieces, with the `start` and `size` of their bytes."""
+def _pieces(text: Column, tokenizer: Tokenizer, max_length: int) -> Column:
+    """Each text's pieces, with the `start` and `size` of their bytes. A piece takes as many segments as fit."""
 
     def cut(texts: Texts) -> pa.Array:
-        words = texts.words()
-        counts = np.maximum(-(-words.counts // max_length), 1)
+        segments, further = tokenizer(texts, max_length), []
+        counts, tokens = np.ones(len(texts.sizes), np.int64), segments.tokens
+        for row in np.flatnonzero(segments.tokens_per_text() > max_length):
+            first, end = segments.firsts[row : row + 2]
+            while (first := np.searchsorted(tokens, tokens[first] + max_length, "right") - 1) < end:
+                further.append(first)
+                counts[row] += 1
         rows, piece = owners(counts), ranges(0, counts)
-        starts, ends, later = np.zeros_like(piece), texts.sizes[rows], np.flatnonzero(piece)
-        first_words = offsets_of(words.counts)[rows[later]] + piece[later] * max_length
-        starts[later] = ends[later - 1] = words.starts[first_words] - texts.starts[rows[later]]
-        fields = [piece, np.minimum(words.counts[rows] - piece * max_length, max_length), starts, ends - starts]
+        firsts, later = segments.firsts[rows], np.flatnonzero(piece)
+        firsts[later] = further
+        starts, ends = np.zeros_like(piece), texts.sizes[rows]
+        starts[later] = ends[later - 1] = segments.starts[firsts[later]] - texts.starts[rows[later]]
+        fields = [piece, np.diff(tokens[firsts], append=tokens[-1]), starts, ends - starts]
         names = ["piece", "n_tokens", "start", "size"]
         return to_lists(pa.StructArray.from_arrays([field.astype(np.int32) for field in fields], names), counts)
 
-    return per_text(cut, "array<struct<piece: int, n_tokens: int, start: int, size: int>>", text)
+    return per_text(cut, "array<struct<piece: int, n_tokens: int, start: int, size: int>>", text, TOKENIZED_BYTES)

@@ -1,7 +1,8 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality) and
-`embeddings` (vec_id, embedding). The constants restate queries in DuckDB SQL, for the tests.
+`embeddings` (vec_id, embedding). `tokenizers` is a local folder of published vocabularies, by
+default the one that `TOKENIZER_DIR` names. `statements` restates some of the queries in plain SQL.
 """
 
 import os
@@ -21,6 +22,7 @@ from shelfcast.llm.quality import ACCEPTED_FROM, QualityRanker, describe_documen
 from shelfcast.llm.secret_scan import SecretScanner
 from shelfcast.llm.substring_dedup import remove_repeated_passages
 from shelfcast.llm.suffix_dedup import remove_seen_bytes
+from shelfcast.llm.tokens import BytePairs
 
 # Domain, language and source. Documents name no domain, so sources are assigned to one. Sources weigh alike within it.
 TARGET_MIX = (
@@ -33,31 +35,15 @@ TARGET_MIX = (
     Level("source"),
 )
 
-REPEATED_PASSAGES_SQL = r"""
-WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
-), words AS (
-    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
-), windows AS (
-    SELECT *, md5(string_agg(word, ' ') OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)) AS passage
-    FROM words
-), judged AS (
-    SELECT *, place + 34 <= n_words AND count(*) OVER (PARTITION BY passage) > 1 AS repeated FROM windows
-), covered AS (
-    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM judged
-)
-SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
-FROM documents LEFT JOIN covered USING (doc_id)
-GROUP BY doc_id
-"""
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_tokenizer(tokenizers: str | None = None) -> BytePairs:
+    return BytePairs.read(_vocabulary_path(tokenizers, "byte_bpe_multi_50k.tiktoken"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class, where documents link if their four-word shingles have a similarity of 0.85."""
     return JaccardJoin.of(table(spark, folder, "documents"), shingle_words=4, threshold=0.85).classes()
@@ -90,14 +76,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= ACCEPTED_FROM).cast("int"))
 
 
-def length_batches(spark: SparkSession, folder: str) -> DataFrame:
+def length_batches(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """All documents in batches of 65,536 padded tokens, from 16 length buckets of up to 4,096 tokens."""
-    return pack_batches(table(spark, folder, "documents"))
+    return pack_batches(table(spark, folder, "documents"), training_tokenizer(tokenizers))
 
 
-def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+def source_mixture(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """As many tokens as the corpus has, mixed to the weights of `TARGET_MIX` within two epochs of any source."""
-    return Mixture.of(table(spark, folder, "documents"), TARGET_MIX).documents(epoch_column="epoch")
+    mixture = Mixture.of(table(spark, folder, "documents"), TARGET_MIX, tokenizer=training_tokenizer(tokenizers))
+    return mixture.documents(epoch_column="epoch")
 
 
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,16 +100,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
-def subword_likelihood(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
-    """Each document's log-probability under a subword model that is adapted on four fifths of the documents.
-
-    The vocabulary is a SentencePiece model, by default `piece_bpe_32k.model` in the folder `TOKENIZER_DIR`.
-    """
-    if vocabulary_path is None and "TOKENIZER_DIR" not in os.environ:
-        raise SettingsError("give the path of a SentencePiece model, or set TOKENIZER_DIR")
-    vocabulary = read_vocabulary(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def subword_likelihood(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's log-probability under a subword model that is adapted on four fifths of the documents."""
+    vocabulary = read_vocabulary(_vocabulary_path(tokenizers, "piece_bpe_32k.model"))
     return score_documents(table(spark, folder, "documents"), vocabulary, held_out=_in_fold(1, of=5))
 
 
+def _vocabulary_path(tokenizers: str | None, name: str) -> str:
+    if not (tokenizers := tokenizers or os.environ.get("TOKENIZER_DIR")):
+        raise SettingsError(f"give the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(tokenizers, name)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -106,15 +106,11 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Itera
         yield from (batch[part] for part in portions(pc.binary_length(batch["text"]).to_numpy() + 1, size))
 
 
-def per_text(function: Callable[[Texts], pa.Array], data_type: str, text: Column) -> Column:
-    """A column from a function that returns one value for each of its texts."""
+def per_text(function: Callable[[Texts], pa.Array], data_type: str, text: Column, size: int = _SLICE_BYTES) -> Column:
+    """A column from a function that returns one value for each of its texts, and is given about `size` bytes."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})])
+        parts = slices([pa.record_batch({"text": texts})], size)
         return pa.concat_arrays([function(Texts.of(part["text"])) for part in parts])
 
     return F.arrow_udf(apply, data_type)(utf8(text))
-
-
-def word_count(text: Column) -> Column:
-    return per_text(lambda texts: pa.array(texts.words().counts), "long", text)

@@ -1,4 +1,3 @@
-import os
 import random
 from collections import Counter
 from math import log10, prod
@@ -80,9 +79,8 @@ def test_a_vocabulary_that_cannot_spell_every_text_is_refused(spark):
         score_documents(documents(spark, []), PIECES)
 
 
-@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a SentencePiece model")
-def test_a_published_vocabulary_prefers_english_to_the_same_letters_reversed(spark):
-    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+def test_a_published_vocabulary_prefers_english_to_the_same_letters_reversed(spark, tokenizers):
+    vocabulary = read_vocabulary(f"{tokenizers}/piece_bpe_32k.model")
     text = "the weather should become warmer through the following week"
     scored = score_documents(documents(spark, [(1, text), (2, text[::-1])]), vocabulary, adaptations=0)
     scores = dict(scored.select("doc_id", "score").collect())

@@ -1,13 +1,17 @@
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfcast.errors import SettingsError
 from shelfcast.llm.packing import best_boundaries, pack_batches
+from shelfcast.llm.queries import training_tokenizer
+from shelfcast.llm.tokens import SPLIT_PATTERN
 from tests.llm.corpora import documents, tangled_corpus, words_of
 
 
@@ -52,6 +56,18 @@ def test_batches_are_full_and_give_back_every_text(spark):
     assert Counter(again.collect()) == Counter(pieces) != Counter(reseeded.collect())
 
 
+def test_subword_counts_are_those_of_the_tokenizer_on_each_whole_piece(spark, tokenizers):
+    tokenizer = training_tokenizer(tokenizers)
+    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    rng, awkward = random.Random(0), [*" \n\t\xa0\x85\u2003\u3000a7é😀!'\0", "  ", "'s", "word"]
+    rows = [(number, "".join(rng.choices(awkward, k=number))) for number in range(200)]
+    docs = documents(spark, [*rows, (200, None), (9999, "梦😀" * 400)])
+    pieces = pack_batches(docs, tokenizer, max_length=100).collect()
+    unspaced = sorted((piece.piece, piece.text) for piece in pieces if piece.doc_id == 9999)
+    assert "".join(text for _, text in unspaced) == "梦😀" * 400 and max(piece.n_tokens for piece in pieces) == 100
+    assert all(piece.n_tokens == len(plain.encode_ordinary(piece.text)) for piece in pieces if piece.doc_id != 9999)
+
+
 def test_an_empty_table_gives_no_batches(spark):
     assert pack_batches(documents(spark, [])).collect() == []
 
