@@ -1,9 +1,12 @@
 """From raw documents to training batches: filter by quality, drop near copies, redact secrets, mix and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents. Tokens are counted with a vocabulary
+from the folder that `TOKENIZER_DIR` names.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +14,9 @@ from shelfcast.llm.jaccard import JaccardJoin
 from shelfcast.llm.mixing import Mixture
 from shelfcast.llm.packing import pack_batches
 from shelfcast.llm.quality import QualityRanker, describe_documents
-from shelfcast.llm.queries import TARGET_MIX, table
+from shelfcast.llm.queries import TARGET_MIX, table, training_tokenizer
 from shelfcast.llm.secret_scan import SecretScanner
-from shelfcast.session import scratch_folder
+from shelfcast.session import build_session, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,12 +37,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat documents until the tokens follow `TARGET_MIX`. Null labels form nodes of their own."""
-    return Mixture.of(docs, TARGET_MIX).documents()
+    return Mixture.of(docs, TARGET_MIX, tokenizer=training_tokenizer()).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each piece of each row, with its text and its slot in a batch."""
-    return pack_batches(docs)
+    return pack_batches(docs, training_tokenizer())
 
 
 STAGES = [
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
