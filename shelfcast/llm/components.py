@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     while count > edges_per_task:
         stars = materialize(edges.repartition(ceil(count / edges_per_task), "node").mapInArrow(_contract, EDGES))
         above = stars.groupBy(F.col("node").alias("middle")).agg(F.min("root").alias("top"))
-        skipped = stars.join(above, F.col("root") == F.col("middle"), "left")
+        skipped = stars.join(materialize(above), F.col("root") == F.col("middle"), "left")
         edges, count = materialize_and_measure(skipped.selectExpr("node", "coalesce(top, root) AS root").distinct())
         if _are_stars(edges):
             return edges

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.groups import with_totals
 from shelfcast.llm.texts import utf8
 from shelfcast.session import materialize_and_measure
 
@@ -45,8 +46,8 @@ class Corpus:
         digests = texts.selectExpr(*KEY, "substr(unhex(sha2(text, 256)), 1, 16) AS digest", "length(text) AS size")
         counted = digests.groupBy(*digests.columns).agg(F.count("*").alias("repeats"))
         digests, total_bytes = materialize_and_measure(counted, "coalesce(sum(size), 0)")
-        groups = digests.groupBy("digest").agg(F.min("id").alias("first_id"), F.sum("repeats").alias("copies"))
-        return cls(texts, digests.join(groups, "digest").select(*KEY, "repeats", "first_id", "copies"), total_bytes)
+        copies = with_totals(digests, ["digest"], F.min("id").alias("first_id"), F.sum("repeats").alias("copies"))
+        return cls(texts, copies.select(*KEY, "repeats", "first_id", "copies"), total_bytes)
 
     def rows(self) -> DataFrame:
         """Each input row, with the columns of `texts` and of `copies`."""

@@ -25,6 +25,7 @@ from shelfcast.errors import SettingsError
 from shelfcast.llm.arrays import from_lists, to_lists
 from shelfcast.llm.components import EDGES, connected_components, least_reachable
 from shelfcast.llm.corpus import KEY, Corpus, doc_id_of, key_of
+from shelfcast.llm.groups import with_totals
 from shelfcast.llm.partenum import PARTS, PartEnum, ShingleSets
 from shelfcast.llm.repeats import Marks, Spans, repeated_spans
 from shelfcast.llm.texts import BYTES_PER_WORD, Texts, slices
@@ -65,7 +66,8 @@ class JaccardJoin:
         shared = repeated_spans(corpus.originals(), comparer.sign, expected)
         sets = corpus.originals().join(shared.hint("merge"), KEY, "left").mapInArrow(comparer.shortlist, _SETS)
         sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-        members = _with_block_counts(_circle_members(sets), "blocks", block_texts).where("texts > 1").drop("texts")
+        members = _with_block_counts(materialize(_circle_members(sets)), "blocks", block_texts)
+        members = members.where("texts > 1").drop("texts")
         return cls(docs, corpus, sets, *materialize_and_measure(members, "any(blocks > 1)"), comparer)
 
     def classes(self) -> DataFrame:
@@ -103,9 +105,8 @@ class JaccardJoin:
     def _classified(self) -> DataFrame:
         sets = self.sets.select("node", *KEY, "n_shingles").join(self._components(), "node", "left")
         sets = sets.withColumn("root", F.coalesce("root", "node"))
-        leaders = sets.groupBy("root").agg(F.min(F.struct(*KEY)).alias("leader"))
-        originals = sets.join(leaders, "root").withColumnRenamed("id", "first_id")
-        rows = self.corpus.copies.join(originals, ["first_id", "version"])
+        originals = with_totals(sets, ["root"], F.min(F.struct(*KEY)).alias("leader"))
+        rows = self.corpus.copies.join(originals.withColumnRenamed("id", "first_id"), ["first_id", "version"])
         leader = F.when(F.col("n_shingles") > 0, F.col("leader")).otherwise(F.struct(*KEY))
         return rows.withColumns({"leader": leader, "kept": leader == F.struct(*KEY)})
 
@@ -120,7 +121,7 @@ class JaccardJoin:
         large = large.withColumn("root", F.coalesce("root", "node"))
         sizes = large.groupBy("circle", "root").count()
         largest = sizes.groupBy("circle").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-        outsiders = large.join(largest, ["circle", "root"], "left_anti")
+        outsiders = large.join(materialize(largest), ["circle", "root"], "left_anti")
         outsiders, count = materialize_and_measure(outsiders)
         if not count:
             return components
@@ -129,7 +130,7 @@ class JaccardJoin:
 
     def _across(self, probes: DataFrame) -> DataFrame:
         """The tiles in which each block of `probes` meets each block of its circle."""
-        targets = self.members.join(probes.select("circle", "probe_blocks").distinct(), "circle")
+        targets = self.members.join(materialize(probes.select("circle", "probe_blocks").distinct()), "circle")
         probes = probes.withColumn("block", _every("blocks")).withColumn("probe_block", _block("probe_blocks", 0))
         targets = targets.withColumn("block", _block("blocks", 0)).withColumn("probe_block", _every("probe_blocks"))
         seat = ["circle", "node", "block", "probe_block"]
@@ -145,9 +146,9 @@ class JaccardJoin:
 
 def _circle_members(sets: DataFrame) -> DataFrame:
     shared = sets.select("node", "n_shingles", F.inline("shared"))
-    holders = shared.groupBy("signature").agg(F.count("*").alias("holders"), F.min("node").alias("circle"))
     # Any order that all texts agree on is right. A coarse rarity lets them use up one circle before the next.
-    ranked = shared.join(holders.select("signature", "circle", F.floor(F.log2("holders")).alias("rarity")), "signature")
+    rarity = F.floor(F.log2(F.count("*")))
+    ranked = with_totals(shared, ["signature"], rarity.alias("rarity"), F.min("node").alias("circle"))
     entry = Window.partitionBy("node", "band").orderBy("rarity", "circle", "group", "signature")
     group = Window.partitionBy("node", "band", "group").orderBy("rarity", "circle", "signature")
     spoilt = F.col("spoilt") + F.row_number().over(group)
@@ -160,8 +161,7 @@ def _circle_members(sets: DataFrame) -> DataFrame:
 def _with_block_counts(members: DataFrame, name: str, block_texts: int) -> DataFrame:
     """With the number of `texts` in each one's circle, and under `name` the number of blocks that they fill."""
     blocks = F.ceil(F.sum(F.greatest("n_shingles", F.lit(block_texts))) / block_texts**2)
-    sizes = members.groupBy("circle").agg(F.count("*").alias("texts"), F.least(blocks, F.count("*")).alias(name))
-    return members.join(sizes, "circle")
+    return with_totals(members, ["circle"], F.count("*").alias("texts"), F.least(blocks, F.count("*")).alias(name))
 
 
 def _block(count: str, seed: int) -> Column:

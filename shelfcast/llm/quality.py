@@ -54,7 +54,7 @@ def preferences_from_labels(labels: DataFrame, matches: int = 4) -> DataFrame:
     dealt = dealt.withColumn("draw", F.xxhash64("doc_id", "match"))
     dealt = dealt.withColumn("pool", F.pmod("draw", F.lit(rarer // 2 + 1)))
     opponents = dealt.groupBy("match", "pool", (~F.col("good")).alias("good"))
-    met = dealt.join(opponents.agg(F.min_by("doc_id", "draw").alias("other")), ["match", "pool", "good"])
+    met = dealt.join(materialize(opponents.agg(F.min_by("doc_id", "draw").alias("other"))), ["match", "pool", "good"])
     return met.selectExpr("if(good, doc_id, other) AS winner", "if(good, other, doc_id) AS loser")
 
 
