@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.hashing import GOLDEN, mix
-from shelfcast.llm.arrays import changes, from_lists, owners, ranges, scale_down, to_lists
+from shelfcast.llm.arrays import changes, from_lists, owners, portions, ranges, scale_down, to_lists
+from shelfcast.llm.corpus import KEY
 from shelfcast.llm.parcels import PARCELS, Parcels, gathered
 from shelfcast.llm.texts import slices
 
@@ -43,6 +44,14 @@ class Spans(NamedTuple):
         rows = np.flatnonzero(chosen)
         return self.covering(*map(np.append, self, (rows, np.zeros_like(rows), sizes[rows])))
 
+    def in_portions(self, size: int) -> Iterator["Spans"]:
+        """The same ranges, cut up and grouped so that each group covers about `size` positions."""
+        counts = -((self.starts - self.ends) // size)
+        span = owners(counts)
+        starts = self.starts[span] + size * ranges(0, counts)
+        ends = np.minimum(starts + size, self.ends[span])
+        return (Spans(self.rows[span[part]], starts[part], ends[part]) for part in portions(ends - starts, size))
+
     def positions(self) -> tuple[np.ndarray, np.ndarray]:
         """The row and the position of everything that is covered."""
         sizes = self.ends - self.starts
@@ -78,7 +87,7 @@ class SpanCollector:
         return cls(Parcels.planned(spark, np.dtype(PLACE), most_ranges))
 
     def pack(self, places: np.ndarray) -> pa.RecordBatch:
-        fields = {name: places[name] for name in ("start", "size", "id", "version")}
+        fields = {name: places[name] for name in ("start", "size", *KEY)}
         return self.parcels.pack(self.parcels.records(text_bucket(places, self.parcels.buckets), **fields))
 
     def spans(self, packed: DataFrame) -> DataFrame:
@@ -91,7 +100,7 @@ def text_bucket(places: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def keys_at(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
-    return {name: batch[name].to_numpy()[rows] for name in ("id", "version")}
+    return {name: batch[name].to_numpy()[rows] for name in KEY}
 
 
 def repeated_spans(
@@ -122,7 +131,12 @@ def repeated_spans(
     def keep_repeated(records: np.ndarray) -> pa.RecordBatch:
         return collector.pack(records.compress(records["settled"] | _is_repeated(records["key"].copy())))
 
-    return collector.spans(parcels.per_bucket(texts.mapInArrow(send, PARCELS), keep_repeated, PARCELS))
+    return collector.spans(parcels.per_bucket(send_in_order(texts, send), keep_repeated, PARCELS))
+
+
+def send_in_order(texts: DataFrame, send: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """The parcels that `send` makes. A fixed order of the texts lets a task that is run again route them as before."""
+    return texts.sortWithinPartitions(KEY).mapInArrow(send, PARCELS)
 
 
 def _settle_locally(records: np.ndarray, buckets: int) -> np.ndarray:

@@ -27,7 +27,16 @@ from shelfcast.llm.arrays import changes, offsets_of, owners, ranges, run_minimu
 from shelfcast.llm.corpus import KEY, Corpus, doc_id_of
 from shelfcast.llm.covers import DifferenceCover
 from shelfcast.llm.parcels import PARCELS, Parcels, gathered
-from shelfcast.llm.repeats import PLACE, Marks, SpanCollector, Spans, keys_at, repeated_spans, text_bucket
+from shelfcast.llm.repeats import (
+    PLACE,
+    Marks,
+    SpanCollector,
+    Spans,
+    keys_at,
+    repeated_spans,
+    send_in_order,
+    text_bucket,
+)
 from shelfcast.llm.suffix_sort import SuffixSorter
 from shelfcast.llm.texts import Texts, binary_array, eight_bytes, slices
 
@@ -67,7 +76,7 @@ def remove_seen_bytes(
         _hot_minimisers(corpus.texts, windows, hot_excerpts),
         block_suffixes,
     )
-    seen = shards.parcels.per_bucket(suspect.mapInArrow(shards.send, PARCELS), shards.seen_before, PARCELS)
+    seen = shards.parcels.per_bucket(send_in_order(suspect, shards.send), shards.seen_before, PARCELS)
     rows = corpus.rows().join(shards.collector.spans(seen).hint("merge"), KEY, "left")
     cleaned = rows.mapInArrow(windows.remove, _CLEANED)
     return cleaned.select(doc_id_of(F.col("id")).alias("doc_id"), *cleaned.columns[1:])
@@ -161,7 +170,7 @@ class _Shards:
 
     def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of equal excerpts in one task only the earliest travel. The others are `settled`, and spread by text."""
-        for excerpts in gathered(map(self._excerpts, slices(batches))):
+        for excerpts in gathered(self._all_excerpts(batches)):
             _, kinds, first_ids = _distinct(excerpts)
             later = np.flatnonzero(excerpts["id"] > first_ids[kinds])
             excerpts["settled"][later], excerpts["bytes"][later] = True, 0
@@ -193,9 +202,13 @@ class _Shards:
             holders[block] = run_minimum(holders[block], np.concatenate([[True], ~continues]))
         return holders
 
-    def _excerpts(self, batch: pa.RecordBatch) -> np.ndarray:
-        texts, spans, window = Texts.of(batch["text"]), Spans.of(batch), self.windows.size
-        origins = texts.starts[spans.rows]
+    def _all_excerpts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in slices(batches):
+            texts = Texts.of(batch["text"])
+            yield from (self._excerpts(batch, texts, spans) for spans in Spans.of(batch).in_portions(_WINDOWS_AT_ONCE))
+
+    def _excerpts(self, batch: pa.RecordBatch, texts: Texts, spans: Spans) -> np.ndarray:
+        origins, window = texts.starts[spans.rows], self.windows.size
         regions = Texts.of(texts.excerpts(origins + spans.starts, origins + spans.ends + window - 1))
         runs = self.windows.runs(regions)
         hot = np.isin(runs.hashes, self.hot)

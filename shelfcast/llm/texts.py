@@ -71,9 +71,7 @@ class Texts(NamedTuple):
         return hashes
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
-        # PyArrow never releases a memory view that it has converted, so it is given bytes.
-        data = self.data.tobytes()
-        return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        return binary_array(self.data[ranges(starts, ends - starts)], ends - starts)
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         """The texts, less the given ranges of the buffer, which are sorted and disjoint."""

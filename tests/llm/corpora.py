@@ -60,7 +60,8 @@ def tangled_corpus(seed: int = 0) -> list[Document]:
     texts = [prose(rng, rng.randint(1, 120)) for _ in range(30)]
     texts += [edited(rng, passage, rng.randint(0, 5)) for passage in passages for _ in range(8)]
     texts += [prose(rng, rng.randint(0, 40)) + rng.choice(passages) + prose(rng, rng.randint(0, 40)) for _ in range(50)]
-    texts += [prose(rng, 20_000) + passages[5], ["spam"] * 300, ["spam"] * 35, ["ab", "cd"] * 40, prose(rng, 40) * 2]
+    texts += [["spam"] * 300, ["spam"] * 35, ["ab", "cd"] * 40, prose(rng, 40) * 2, prose(rng, 20_000) + passages[5]]
+    texts.append(edited(rng, texts[-1], 2))
     texts = [rng.choice([" ", " ", " ", "\n", " \t "]).join(words) for words in texts]
     texts += [texts[0]] * 25 + [texts[40].upper(), texts[40].lower(), "x" * 3000, "x" * 50, "x" * 49, "\0" * 80]
     texts += [None, None, "", "", " \n\t", "a b\x1cc\x0bd", "😀" * 20, "😀" * 13, "\0" * 60]
