@@ -12,7 +12,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
@@ -25,6 +25,7 @@ from shelfcast.session import materialize, materialize_and_measure
 
 _NODES = "shard long, node long, copies long, vector array<double>, neighbours array<int>"
 _LINKS_AT_ONCE = 500_000
+_MOST_TASKS = 50_000
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,11 @@ def find_near_duplicates(
 
     shards, linker = ceil(count / search.shard_size) or 1, _Linker(width, threshold, search)
     sharded = nodes.select(F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"), "node", "copies", "vector")
-    graphs = materialize(sharded.groupBy("shard").applyInArrow(lambda shard: linker.build(shard), _NODES))
+    graphs = materialize(_a_task_each(sharded, "shard", shards).applyInArrow(lambda shard: linker.build(shard), _NODES))
     paired = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    paired = paired.withColumn("pair", F.least("shard", "other") * shards + F.greatest("shard", "other"))
-    found = paired.groupBy("pair").applyInArrow(lambda pair: linker.link(pair), "node long, root long, links long")
-    found = materialize(found)
+    number = "greatest(shard, other) * (greatest(shard, other) + 1) DIV 2 + least(shard, other)"
+    pairs = _a_task_each(paired.withColumn("pair", F.expr(number)), "pair", shards * (shards + 1) // 2)
+    found = materialize(pairs.applyInArrow(lambda pair: linker.link(pair), "node long, root long, links long"))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = nodes.drop("vector").join(links, "node", "left").join(connected_components(found), "node", "left")
@@ -99,6 +100,13 @@ def audited_beam(graph: Graph, queries: np.ndarray, threshold: float, search: Gr
     return beam
 
 
+def _a_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Groups numbered from 0. They take long for their size, so Spark is kept from merging them into few tasks."""
+    tasks = min(count, _MOST_TASKS)
+    numbered = rows.withColumn("task", (F.col(number) % tasks).cast("int"))
+    return numbered.repartitionById(tasks, "task").groupBy("task", number)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors of length 1. Scaling by the largest component first keeps the squares from overflowing."""
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).clip(np.finfo(float).smallest_subnormal)
@@ -114,7 +122,7 @@ class _Linker:
     search: GraphSearch
 
     def build(self, shard: pa.Table) -> pa.Table:
-        shard = _in_graph_order(shard)
+        shard = _in_graph_order(shard).drop_columns("task")
         layers = Graph.build(self._vectors(shard), self.search.degree, self.search.beam).layers[::-1]
         nodes = np.concatenate([np.arange(len(layer)) for layer in layers])
         neighbours = np.concatenate(layers)[np.argsort(nodes, kind="stable")]
