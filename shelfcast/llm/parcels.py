@@ -16,6 +16,7 @@ PARCELS = "bucket int, size int, content binary"
 BUCKET_BYTES = "spark.shelfcast.bucketBytes"
 _DEFAULT_BUCKET_BYTES = 48 << 20
 _GATHERED_BYTES = 24 << 20
+_ZSTD_LEVEL = 3
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,13 @@ class Parcels:
         address = records["bucket"] // (width or self._widths()[0])
         order = np.argsort(address.astype(np.min_scalar_type(self.buckets)), kind="stable")
         starts = np.flatnonzero(changes(address[order]))
-        contents = [part.view(np.uint8) for part in np.split(records.take(order), starts)[1:]]
+        parts, codec = np.split(records.take(order), starts)[1:], pa.Codec("zstd", _ZSTD_LEVEL)
+        contents = [b"".join(field.tobytes() for field in _field_bytes(part)) for part in parts]
         return pa.record_batch(
             {
                 "bucket": pa.array(address[order[starts]], pa.int32()),
                 "size": pa.array(map(len, contents), pa.int32()),
-                "content": pa.array([pa.compress(part, "zstd", asbytes=True) for part in contents], pa.binary()),
+                "content": pa.array([codec.compress(part, asbytes=True) for part in contents], pa.binary()),
             }
         )
 
@@ -81,7 +83,11 @@ class Parcels:
     def _unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for size, content in zip(batch["size"].to_pylist(), batch["content"]):
-                yield np.frombuffer(pa.decompress(content.as_buffer(), size, "zstd", asbytes=True), self.dtype)
+                data = np.frombuffer(pa.decompress(content.as_buffer(), size, "zstd", asbytes=True), np.uint8)
+                records = np.empty(size // self.dtype.itemsize, self.dtype)
+                for field in _field_bytes(records):
+                    field[:], data = data[: field.size].reshape(field.shape), data[field.size :]
+                yield records
 
     def _repack(self, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (self.pack(records, width) for records in gathered(self._unpack(batches)))
@@ -98,3 +104,11 @@ def gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
             yield whole
     if size:
         yield np.concatenate(held)
+
+
+def _field_bytes(records: np.ndarray) -> Iterator[np.ndarray]:
+    """Views of each field's bytes, in the order that compresses best. Small numbers go by byte, lowest bytes first."""
+    matrix = records.view(np.uint8).reshape(len(records), -1)
+    for dtype, offset in records.dtype.fields.values():
+        field = matrix[:, offset : offset + dtype.itemsize]
+        yield field.T if dtype.itemsize == 4 else field
