@@ -67,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """`materialize`, and have Spark drop the shuffle files behind the rows now, not at a later garbage collection."""
+    stored = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def materialize_and_measure(rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
     """`materialize`, and the value of one SQL aggregate over the rows, taken as they pass."""
     observation = Observation()
