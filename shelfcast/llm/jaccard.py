@@ -29,7 +29,7 @@ from shelfcast.llm.groups import with_totals
 from shelfcast.llm.partenum import PARTS, PartEnum, ShingleSets
 from shelfcast.llm.repeats import Marks, Spans, repeated_spans
 from shelfcast.llm.texts import BYTES_PER_WORD, Texts, slices
-from shelfcast.session import materialize, materialize_and_measure
+from shelfcast.session import materialize, materialize_and_free, materialize_and_measure
 
 _SHARED = "array<struct<signature: long, band: int, group: int, spoilt: int, allowance: int>>"
 _SETS = f"id long, version long, n_shingles long, shingles array<long>, shared {_SHARED}"
@@ -65,8 +65,8 @@ class JaccardJoin:
         expected = corpus.total_bytes / BYTES_PER_WORD * scheme.signatures_per_shingle
         shared = repeated_spans(corpus.originals(), comparer.sign, expected)
         sets = corpus.originals().join(shared.hint("merge"), KEY, "left").mapInArrow(comparer.shortlist, _SETS)
-        sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-        members = _with_block_counts(materialize(_circle_members(sets)), "blocks", block_texts)
+        sets = materialize_and_free(sets.withColumn("node", F.monotonically_increasing_id()))
+        members = _with_block_counts(materialize_and_free(_circle_members(sets)), "blocks", block_texts)
         members = members.where("texts > 1").drop("texts")
         return cls(docs, corpus, sets, *materialize_and_measure(members, "any(blocks > 1)"), comparer)
 
