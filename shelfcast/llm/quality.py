@@ -94,9 +94,9 @@ class QualityRanker:
         by_id = described.groupBy("doc_id").agg(F.max("features").alias("features"))
         for side in ("winner", "loser"):
             pairs = pairs.join(by_id.toDF(side, f"{side}_features"), side)
-        sample = pairs.toArrow().sort_by([("winner", "ascending"), ("loser", "ascending")])
-        differences = padded_matrix(sample["winner_features"]) - padded_matrix(sample["loser_features"])
-        weights = fit_strengths(differences, penalty)
+        lead = F.zip_with("winner_features", "loser_features", lambda winner, loser: winner - loser)
+        sample = pairs.select(F.xxhash64("winner", "loser").alias("pair"), lead.alias("lead")).toArrow().sort_by("pair")
+        weights = fit_strengths(padded_matrix(sample["lead"]), penalty)
         return cls(weights, *_choose_cutoff(described, weights, reject_share, labels))
 
     @classmethod
