@@ -30,10 +30,10 @@ def doc_id_of(key_id: Column) -> Column:
 class Corpus:
     """Documents whose exact copies are known.
 
-    `texts` has the `KEY` and the bytes of each input row. `copies` has each `KEY` once, with its
-    number of rows (`repeats`), and the least id (`first_id`) and number (`copies`) of all rows
-    that hold its text. Every join uses the whole `KEY`, so a query shuffles the texts only once,
-    however often it reads them, and a large group of copies is spread by its ids.
+    `texts` has the `KEY` and the bytes of each input row. `copies` has each `KEY` once, with the
+    least id (`first_id`) and the number (`copies`) of all rows that hold its text. Every join uses
+    the whole `KEY`, so a query shuffles the texts only once, however often it reads them, and a
+    large group of copies is spread by its ids.
     """
 
     texts: DataFrame
@@ -47,7 +47,7 @@ class Corpus:
         counted = digests.groupBy(*digests.columns).agg(F.count("*").alias("repeats"))
         digests, total_bytes = materialize_and_measure(counted, "coalesce(sum(size), 0)")
         copies = with_totals(digests, ["digest"], F.min("id").alias("first_id"), F.sum("repeats").alias("copies"))
-        return cls(texts, copies.select(*KEY, "repeats", "first_id", "copies"), total_bytes)
+        return cls(texts, copies.select(*KEY, "first_id", "copies"), total_bytes)
 
     def rows(self) -> DataFrame:
         """Each input row, with the columns of `texts` and of `copies`."""

@@ -76,7 +76,7 @@ class JaccardJoin:
         `component_id` is the least id that links reach, and `original_id` the least id of the same
         text. `kept` marks the first document of each class; among equal ids, a hash of the text decides.
         """
-        rows = self._classified().withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+        rows = self.corpus.texts.select(KEY).join(self._classified(), KEY)
         return rows.select(
             doc_id_of(F.col("id")).alias("doc_id"),
             "n_shingles",

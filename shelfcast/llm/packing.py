@@ -38,8 +38,7 @@ def pack_batches(
     if not 4 <= max_length <= token_budget or buckets < 1:
         raise SettingsError("packing needs a bucket, and a greatest length from 4 tokens up to the token budget")
     cut = docs.select(*key_of(docs), F.inline(_pieces(docs["text"], tokenizer, max_length)))
-    counted = cut.groupBy(cut.columns).count()
-    pieces = materialize(counted.select(*cut.columns, F.explode(F.sequence(F.lit(1), "count")).alias("repeat")))
+    pieces = materialize(_number_repeats(cut))
     histogram = sorted(pieces.groupBy(F.greatest("n_tokens", F.lit(1))).count().collect()) or [(1, 0)]
     lengths, counts = np.array(histogram).T
     boundaries = best_boundaries(lengths, counts, buckets)
@@ -85,6 +84,12 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np
     return lengths[np.array(ends) - 1]
 
 
+def _number_repeats(rows: DataFrame) -> DataFrame:
+    """With `repeat`, which tells equal rows apart. They are counted, and then listed again a few thousand at a time."""
+    counted = rows.groupBy(rows.columns).count().selectExpr("*", "explode(sequence(1, count, 4096)) AS first")
+    return counted.selectExpr(*rows.columns, "explode(sequence(first, least(first + 4095, count))) AS repeat")
+
+
 def _pieces(text: Column, tokenizer: Tokenizer, max_length: int) -> Column:
     """Each text's pieces, with the `start` and `size` of their bytes. A piece takes as many segments as fit."""
 

@@ -90,8 +90,9 @@ class QualityRanker:
         if (reject_share is None) == (labels is None):
             raise SettingsError("give either the share of documents to reject, or labels to choose it by")
         pairs = bounded_sample(*materialize_and_measure(preferences.select("winner", "loser").distinct()), max_pairs)
-        described = described.select("doc_id", "features").where(F.size("features") > 0)
-        by_id = described.groupBy("doc_id").agg(F.max("features").alias("features"))
+        pairs, described = materialize(pairs), described.select("doc_id", "features").where(F.size("features") > 0)
+        sampled_ids = F.broadcast(pairs.selectExpr("explode(array(winner, loser)) AS doc_id"))
+        by_id = described.join(sampled_ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("features"))
         for side in ("winner", "loser"):
             pairs = pairs.join(by_id.toDF(side, f"{side}_features"), side)
         lead = F.zip_with("winner_features", "loser_features", lambda winner, loser: winner - loser)
@@ -102,10 +103,11 @@ class QualityRanker:
     @classmethod
     def from_labels(cls, described: DataFrame, labels: DataFrame) -> "QualityRanker":
         """Prefer documents of `quality` 1 to those of quality 0, and let the same labels choose the quantile."""
+        labels = materialize(labels.select("doc_id", "quality").join(described, "doc_id", "left_semi"))
         return cls.fit(described, preferences_from_labels(labels), labels=labels)
 
     def score(self, features: Column) -> Column:
-        """Between 0 and 1: the chance of being preferred to a reference that the cutoff beats with `ACCEPTED_FROM`."""
+        """Between 0 and 1: the chance of being preferred to a yardstick that the cutoff beats with `ACCEPTED_FROM`."""
         margin = _strength(features, self.weights) - self.cutoff + log(ACCEPTED_FROM / (1 - ACCEPTED_FROM))
         return F.when(F.size(features) > 0, 1 / (1 + F.exp(-margin))).otherwise(0.0)
 

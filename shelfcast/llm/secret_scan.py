@@ -28,9 +28,14 @@ _FEWEST_EXAMPLES = 500
 
 
 def frequent_words(docs: DataFrame, size: int = 5000) -> list[str]:
-    """A dictionary for the corpus's own languages: its most frequent runs of the letters a to z."""
+    """A dictionary for the corpus's own languages: its most frequent runs of the letters a to z.
+
+    Only those compete that make up a millionth of all, so however large the corpus is, few are ranked.
+    """
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit("[a-z]{3,16}"), 0)).alias("word"))
-    return [row.word for row in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts, total = materialize_and_measure(words.groupBy("word").count(), "coalesce(sum(count), 0)")
+    frequent = counts.where(F.col("count") >= total / 1_000_000).orderBy(F.desc("count"), "word")
+    return [row.word for row in frequent.limit(size).collect()]
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def test_no_other_boundaries_pad_less(histogram, buckets):
 
 
 def test_batches_are_full_and_give_back_every_text(spark):
-    rows = tangled_corpus()
+    rows = tangled_corpus() + [(8000, "the same row again")] * 5000
     docs = documents(spark, rows)
     pieces = pack_batches(docs, max_length=64, buckets=3, token_budget=500).collect()
     assert all(piece.n_tokens == len(words_of(piece.text)) <= piece.padded_length <= 64 for piece in pieces)
