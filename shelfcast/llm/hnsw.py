@@ -15,6 +15,9 @@ NO_NODE = -1
 NODES_AT_ONCE = 256
 # A query with so many matches may stand in a crowd that no beam holds, and follows the graph through it.
 _CROWD = 4
+# Searching uses rounded vectors. This is over eight deviations of the error that they bring into a cosine.
+_ROUGH_ERROR = 0.02
+_QUERIES_IN_CACHE = 32
 # A beam entry packs a distance, a node, and in its lowest bit whether the node has been expanded.
 _VACANT = np.iinfo(np.int64).max
 
@@ -47,7 +50,7 @@ class Graph:
             return np.arange(len(self.vectors)), queries @ self.vectors.T >= threshold
         rough = queries.astype(np.float32)
         found, cosines = self._search(self.layers[-1], rough, self._descend(self.layers[:-1], rough), beam)
-        close = cosines >= threshold - 1e-4
+        close = cosines >= threshold - _ROUGH_ERROR
         crowded, reached = close.sum(axis=1) >= min(_CROWD, beam), np.zeros(len(self.vectors), bool)
         nodes, matches = [np.unique(found[close])], []
         while True:
@@ -58,9 +61,14 @@ class Graph:
                 return np.concatenate(nodes), np.hstack(matches)
             nodes.append(np.unique(beyond[~reached[beyond]]))
 
+    @cached_property
+    def _step(self) -> np.float32:
+        return np.float32(np.abs(self.vectors).max() / 127)
+
     @cached_property
     def _rough(self) -> np.ndarray:
-        return self.vectors.astype(np.float32)
+        """The vectors in steps of `_step`. At a byte per component, much more of a shard stays in the cache."""
+        return np.rint(self.vectors / self._step).astype(np.int8)
 
     @cached_property
     def _inbound(self) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +82,10 @@ class Graph:
         return np.append(targets[targets != NO_NODE], sources[ranges(offsets[nodes], np.diff(offsets)[nodes])])
 
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return (self._rough.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+        cosines = np.empty((*nodes.shape, 1), np.float32)
+        for part in (slice(first, first + _QUERIES_IN_CACHE) for first in range(0, len(nodes), _QUERIES_IN_CACHE)):
+            np.matmul(self._rough.take(nodes[part], axis=0).astype(np.float32), queries[part, :, None], cosines[part])
+        return cosines[:, :, 0] * self._step
 
     def _descend(self, layers: list[np.ndarray], queries: np.ndarray) -> np.ndarray:
         entries = np.zeros((len(queries), 1), np.int64)
@@ -90,11 +101,16 @@ class Graph:
         seen[:, NO_NODE] = True
         active, nodes = np.arange(len(queries)), entries
         while len(active):
-            distances = np.abs(1 - self._cosines(queries[active], nodes)).view(np.int32).astype(np.int64)
-            visit = active[:, None] * seen.shape[1] + nodes
-            fresh = np.where(seen.take(visit), _VACANT, distances << 32 | nodes << 1)
-            seen.put(visit, True)
-            merged = np.sort(np.hstack([beams[active], fresh]))[:, :beam]
+            distances = np.abs(1 - self._cosines(queries[active], nodes)).view(np.int32)
+            # Most neighbours are farther than a whole beam, and will stay so. They need not even be remembered.
+            rows, slots = np.nonzero(distances < beams[active, -1:] >> 32)
+            fresh = ~seen[active[rows], nodes[rows, slots]]
+            rows, slots = rows[fresh], slots[fresh]
+            seen[active[rows], nodes[rows, slots]], counts = True, np.bincount(rows)
+            merged = np.full((len(active), beam + counts.max(initial=0)), _VACANT)
+            merged[:, :beam] = beams[active]
+            merged[rows, ranges(beam, counts)] = distances[rows, slots].astype(np.int64) << 32 | nodes[rows, slots] << 1
+            merged = np.sort(merged, kind="stable")[:, :beam]
             nearest = (np.arange(len(active)), np.argmin(merged & 1, axis=1))
             entry = merged[nearest]
             merged[nearest] |= 1
@@ -106,7 +122,7 @@ class Graph:
     def _insert(self, layer: np.ndarray, nodes: np.ndarray, degree: int, beam: int) -> None:
         # The layers above lead only to nodes of their own, so they help once this layer has all of those.
         above = [upper for upper in self.layers if len(upper) <= nodes[0]]
-        queries = self._rough[nodes]
+        queries = self.vectors[nodes].astype(np.float32)
         candidates = nodes[np.argsort(queries @ -queries.T)[:, : degree + 1]]
         if nodes[0]:
             candidates = np.hstack([candidates, self._search(layer, queries, self._descend(above, queries), beam)[0]])
@@ -126,10 +142,10 @@ class Graph:
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, count: int, considered: int) -> np.ndarray:
         """`count` of each node's nearest candidates, preferring those nearer to it than to any preferred before."""
-        cosines = np.where(candidates == NO_NODE, -np.inf, self._cosines(self._rough[nodes], candidates))
+        cosines = np.where(candidates == NO_NODE, -np.inf, self._cosines(self._rough[nodes] * self._step, candidates))
         order = np.argsort(-cosines)[:, :considered]
         candidates, cosines = np.take_along_axis(candidates, order, 1), np.take_along_axis(cosines, order, 1)
-        vectors = self._rough.take(candidates, axis=0)
+        vectors = self._rough.take(candidates, axis=0) * self._step
         shadows = vectors @ vectors.transpose(0, 2, 1) > cosines[:, None, :]
         shadowed = candidates == NO_NODE
         for slot in range(candidates.shape[1]):
