@@ -20,7 +20,7 @@ from shelfcast.errors import SettingsError
 from shelfcast.llm.arrays import from_lists, offsets_of, to_lists
 from shelfcast.llm.lattice import TEXT_END, WORD_START, Lattice, Trie
 from shelfcast.llm.texts import Texts, binary_array, slices, utf8
-from shelfcast.session import materialize, materialize_and_measure
+from shelfcast.session import materialize, materialize_and_free
 
 _CHUNKS = """doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary,
     words array<binary>, counts array<long>"""
@@ -55,9 +55,8 @@ def score_documents(
     chunks = materialize(rows.mapInArrow(_encode, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id()))
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")))
     listed = listed.selectExpr("chunk", "pos AS number", "col.words AS text", "col.counts AS count")
-    totals = "coalesce(sum(count), 0), count_if(count > 0)"
-    words = listed.groupBy("text").agg(F.sum("count").alias("count"))
-    words, (train_tokens, distinct_tokens) = materialize_and_measure(words, f"struct({totals})")
+    words = materialize_and_free(listed.groupBy("text").agg(F.sum("count").alias("count")))
+    [[train_tokens, distinct_tokens]] = words.selectExpr("coalesce(sum(count), 0)", "count_if(count > 0)").collect()
 
     trie, prior = Trie.of(vocabulary), np.array(list(vocabulary.values()))
     probabilities = prior
