@@ -81,7 +81,8 @@ class Mixture:
         ordered = with_total_before(drawn, rows, ["path"], ["draw"], F.col("size"))
         prefix = ordered.where("2 * (epochs * tokens + before) + size < 2 * quota")
         ends = prefix.groupBy("path").agg(F.max("draw").alias("last_draw"), F.sum("size").alias("selected"))
-        leaves = quotas.join(ends, "path", "left").withColumn("selected", F.expr("epochs * tokens + nvl(selected, 0)"))
+        leaves = quotas.join(materialize(ends), "path", "left")
+        leaves = leaves.withColumn("selected", F.expr("epochs * tokens + nvl(selected, 0)"))
         return cls(docs, levels, seed, materialize(leaves), leaf_count)
 
     def documents(self, epoch_column: str | None = None) -> DataFrame:
