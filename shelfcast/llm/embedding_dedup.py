@@ -8,7 +8,7 @@ so a large group of near copies never becomes a list of pairs.
 """
 
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from shelfcast.session import materialize, materialize_and_measure
 _NODES = "shard long, node long, copies long, vector array<double>, neighbours array<int>"
 _LINKS_AT_ONCE = 500_000
 _MOST_TASKS = 50_000
+_SMALLEST_SHARD = 200
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,8 @@ def find_near_duplicates(
     nodes = groups.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     nodes, (count, width) = materialize_and_measure(nodes, "struct(count(*), max(size(vector)))")
 
-    shards, linker = ceil(count / search.shard_size) or 1, _Linker(width, threshold, search)
+    shards = _shard_count(count, search.shard_size, embeddings.sparkSession.sparkContext.defaultParallelism)
+    linker = _Linker(width, threshold, search)
     sharded = nodes.select(F.pmod(F.xxhash64("node"), F.lit(shards)).alias("shard"), "node", "copies", "vector")
     graphs = materialize(_a_task_each(sharded, "shard", shards).applyInArrow(lambda shard: linker.build(shard), _NODES))
     paired = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
@@ -100,6 +102,11 @@ def audited_beam(graph: Graph, queries: np.ndarray, threshold: float, search: Gr
     return beam
 
 
+def _shard_count(vectors: int, shard_size: int, cores: int) -> int:
+    """Enough that no shard is too large, and that their pairs keep the cores busy, unless shards would get tiny."""
+    return max(ceil(vectors / shard_size), min(isqrt(2 * cores), vectors // _SMALLEST_SHARD), 1)
+
+
 def _a_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
     """Groups numbered from 0. They take long for their size, so Spark is kept from merging them into few tasks."""
     tasks = min(count, _MOST_TASKS)
