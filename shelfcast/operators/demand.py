@@ -20,7 +20,7 @@ from shelfcast.names import (
     WEEK,
 )
 from shelfcast.operators.columns import aggregate
-from shelfcast.operators.joins import Sampler, lookup_join
+from shelfcast.operators.joins import Sampler, lookup_join, may_broadcast
 from shelfcast.operators.outliers import below_cap
 from shelfcast.session import materialize_and_measure
 from shelfcast.settings import Caps
@@ -77,8 +77,10 @@ def weekly_demand(
     return attach_catalog(cells, catalog).where(f"{below_cap(PRICE, caps.price)} OR {exempt}")
 
 
-def batch_demand(lines: DataFrame, catalog: DataFrame, caps: Caps) -> DataFrame:
-    """`weekly_demand` of few lines. The catalogue is cut down to their SKUs first, so it is not shuffled whole."""
+def batch_demand(lines: DataFrame, catalog: DataFrame, catalog_rows: int, caps: Caps) -> DataFrame:
+    """`weekly_demand` of few lines. A catalogue too large to broadcast is cut down to their SKUs before it moves."""
+    if may_broadcast(catalog, catalog_rows):
+        return weekly_demand(lines, catalog.hint("broadcast"), caps)
     cells, count = materialize_and_measure(cell_totals(lines.where(below_cap(QUANTITY, caps.quantity))))
     listed = lookup_join(catalog, cells.select(*SKU).distinct(), SKU, count, "inner")
     return attach_catalog(cells, listed).where(below_cap(PRICE, caps.price))

@@ -15,6 +15,11 @@ _MAX_SALTS = 2048
 Sampler = Callable[[], DataFrame]
 
 
+def may_broadcast(lookup: DataFrame, lookup_rows: int) -> bool:
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_VALUES, str(_DEFAULT_BROADCAST_VALUES)))
+    return lookup_rows * len(lookup.columns) <= limit
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -31,8 +36,7 @@ def lookup_join(
     found in the rows themselves, or in a cheaper `sample` of them. `from_files` promises that the
     rows have not been shuffled, so that a task which is run again meets them in the same order.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_VALUES, str(_DEFAULT_BROADCAST_VALUES)))
-    if lookup_rows * len(lookup.columns) <= limit:
+    if may_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
     hashes = (sample() if sample else rows).select(F.xxhash64(*keys).alias("key_hash"))
     [[hot_hashes]] = hashes.freqItems(["key_hash"], _HOT_SHARE).collect()

@@ -14,7 +14,7 @@ from shelfcast.operators.demand import add_demand, batch_demand
 from shelfcast.operators.splits import in_weeks
 from shelfcast.plans.loading import order_feed, order_file_accounts
 from shelfcast.plans.refresh import unreflected
-from shelfcast.session import materialize
+from shelfcast.session import materialize, materialize_and_measure
 from shelfcast.settings import LAGS, Caps
 from shelfcast.sources.growing import KeyedTable
 from shelfcast.sources.schemas import CELL_KEY, WEEKLY_DEMAND
@@ -44,12 +44,13 @@ class WeeklyDemand(StreamJob):
         super().__init__(folder)
         spark = catalog.sparkSession
         self.table = StoredTable(spark, f"{folder}/cells", WEEKLY_DEMAND, partition_by=WEEK, clustered=True)
-        self._catalog = materialize(catalog)
+        self._catalog, self._catalog_rows = materialize_and_measure(catalog)
         self._caps = caps
         self._calendar = calendar
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        cells = batch_demand(clean_orders(batch, calendar=self._calendar), self._catalog, self._caps)
+        lines = clean_orders(batch, calendar=self._calendar)
+        cells = batch_demand(lines, self._catalog, self._catalog_rows, self._caps)
         merge_batch(self.table, number, cells, add_demand)
 
     def result(self) -> DataFrame:
@@ -79,13 +80,14 @@ class SeriesLags(StreamJob):
             LINES: "bigint",
         }
         self.table = KeyedTable(catalog.sparkSession, f"{folder}/series", schema, SERIES)
-        self._catalog = materialize(catalog)
+        self._catalog, self._catalog_rows = materialize_and_measure(catalog)
         self._caps = caps
         self._calendar = calendar
         self._lags = lags
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        cells = batch_demand(clean_orders(batch, calendar=self._calendar), self._catalog, self._caps)
+        lines = clean_orders(batch, calendar=self._calendar)
+        cells = batch_demand(lines, self._catalog, self._catalog_rows, self._caps)
         merge_batch(self.table, number, cells.selectExpr(*CELL, QUANTITY, LINES), self._advance)
 
     def result(self) -> DataFrame:

@@ -10,11 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.errors import SettingsError
+from shelfcast.operators.demand import batch_demand, weekly_demand
 from shelfcast.operators.joins import BROADCAST_VALUES, lookup_join
 from shelfcast.operators.panel import Panel
+from shelfcast.plans.features import Features
 from shelfcast.queries import accuracy, features, orders, panel, profiles, updates
 from shelfcast.session import CHECKPOINT_DIR, materialize, scratch_folder, shared_folder
+from shelfcast.settings import Caps
 from shelfcast.sources.stored import StoredTable
+from shelfcast.sources.tables import Tables
 from tests.support import assert_same_rows, rows_of
 
 
@@ -59,6 +63,15 @@ def test_copies_within_one_input_split_are_spread_too(cluster):
     assert sum(sizes) == 8000 and max(sizes) <= 4000
 
 
+def test_a_batch_shuffles_only_its_own_skus_of_a_large_catalogue(cluster, sample_folder, plan_of):
+    raw = Features(Tables(cluster, sample_folder))
+    lines, catalog = materialize(raw.lines.limit(20)), materialize(raw.catalog.repartition(3))
+    cluster.conf.set(BROADCAST_VALUES, 40)
+    demand = batch_demand(lines, catalog, catalog.count(), Caps())
+    assert re.search(r"Exchange \(\d+\)\n.*Project.*\n.*BroadcastHashJoin", plan_of(demand))
+    assert_same_rows(demand, weekly_demand(lines, catalog))
+
+
 def test_a_sample_shuffles_only_the_buckets_that_it_draws_from(cluster, sample_folder, plan_of):
     plan = plan_of(profiles.sample_rows(cluster, sample_folder))
     assert re.search(r"Condition : .*xxhash64.* IN \(", re.split(r"\n\(\d+\) Exchange", plan)[0])
