@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Merging takes quadratic time, so a longer run of bytes without white space is tokenized in parts.
 LONGEST_SEGMENT = 1024
 # The more text is tokenized together, the more of its segments repeat.
-TOKENIZED_BYTES = 8 << 20
+TOKENIZED_BYTES = 4 << 20
 # The last byte but one of every white-space character beyond ASCII.
 _IN_WIDE_SPACE = [0xC2, 0x9A, 0x80, 0x81]
 
