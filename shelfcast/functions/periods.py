@@ -45,11 +45,12 @@ class Calendar:
     def months_of(self, weeks: Container[int]) -> list[date]:
         """The first day of each month that has a day in one of the weeks."""
         months = (date(year, month, 1) for year in _READABLE_YEARS for month in range(1, 13))
-        return [month for month in months if any(self._week_of(day) in weeks for day in _a_day_of_each_week(month))]
+        return [month for month in months if any(self.week_of(day) in weeks for day in _a_day_of_each_week(month))]
 
-    def _week_of(self, day: date) -> int:
+    def week_of(self, day: date) -> int:
+        """`week` of a single day or time."""
         if self.continuous:
-            return (day - date.fromisocalendar(self.base_year, 1, 1)).days // 7 + 1
+            return (day.toordinal() - date.fromisocalendar(self.base_year, 1, 1).toordinal()) // 7 + 1
         return day.isocalendar().week + (day.year - self.base_year) * WEEKS_PER_YEAR
 
 

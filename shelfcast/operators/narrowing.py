@@ -3,13 +3,15 @@
 Rounding changes values, so no job does this unless it is asked to. A value never wraps around.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 _GREATEST = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
+# Totals of the same quantities in another order differ by less than this share of their size.
+_SUMMING_ERROR = 1e-12
 
 
 class Narrowing(NamedTuple):
@@ -33,23 +35,21 @@ PANEL_TYPES = (
 )
 
 
-def narrowed(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES, leave: Collection[str] = ()) -> DataFrame:
-    """Apply the rules to all columns but those to `leave`. A value that does not fit its new type is an error."""
+def narrowed(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES) -> DataFrame:
+    """Apply the rules to all columns. A value that does not fit its new type is an error."""
 
     def cast(name: str) -> str:
         rule = _rule_for(name, rules)
-        if rule is None or name in leave:
+        if rule is None:
             return name
-        value = f"try_cast({f'rint({name})' if rule.rounded else name} AS {rule.data_type})"
+        value = f"try_cast({_rounded(name) if rule.rounded else name} AS {rule.data_type})"
         overflow = f"if({name} IS NULL, NULL, raise_error('{name} does not fit {rule.data_type}'))"
         return f"coalesce({value}, {overflow}) AS {name}"
 
     return rows.selectExpr(*map(cast, rows.columns))
 
 
-def narrowed_to_fit(
-    rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES, leave: Collection[str] = ()
-) -> DataFrame:
+def narrowed_to_fit(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES) -> DataFrame:
     """`narrowed`, but a column too large for its integer type gets the next that holds it. Values are the same."""
     matched = {name: rule for name in rows.columns if (rule := _rule_for(name, rules)) and rule.data_type in _GREATEST}
     _, *ranges = rows.selectExpr("count(*)", *[f"array(min({name}), max({name}))" for name in matched]).first()
@@ -58,7 +58,13 @@ def narrowed_to_fit(
         size = max(_GREATEST[rule.data_type], *(abs(end or 0) for end in ends))
         data_type = next((data_type for data_type, greatest in _GREATEST.items() if size <= greatest), "double")
         widened.append(Narrowing(name, data_type, rule.rounded))
-    return narrowed(rows, [*widened, *rules], leave)
+    return narrowed(rows, [*widened, *rules])
+
+
+def _rounded(value: str) -> str:
+    """Half to even. A total that misses a half only by its order of addition counts as that half."""
+    half = f"rint(2D * {value}) / 2"
+    return f"rint(if(abs({value} - {half}) <= {_SUMMING_ERROR} * least(abs({value}), 1e6), {half}, {value}))"
 
 
 def _rule_for(name: str, rules: Sequence[Narrowing]) -> Narrowing | None:

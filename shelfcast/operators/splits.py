@@ -22,7 +22,7 @@ def with_split(rows: DataFrame, weeks: Weeks) -> DataFrame:
     split = f"""CASE
         WHEN {WEEK} < {weeks.first_train} THEN 'stale'
         WHEN {WEEK} <= {weeks.last_train} THEN '{TRAIN}'
-        WHEN {WEEK} <= {weeks.last_validation} THEN '{VALIDATION}'
+        WHEN {WEEK} <= {weeks.last_labelled} THEN '{VALIDATION}'
         WHEN {WEEK} = {weeks.holdout} THEN '{TEST}'
         ELSE 'unused' END"""
     return rows.selectExpr("*", f"{split} AS {SPLIT}")

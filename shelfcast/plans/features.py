@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast import __version__
 from shelfcast.functions.expressions import double
 from shelfcast.names import (
     CELL,
@@ -94,6 +95,11 @@ class Features:
         counts = quantity_counts(self.lines.where(self.in_history))
         return materialize(enrich_orders(counts, self.catalog, self.catalog_rows, self._sampled_lines))
 
+    def source(self) -> str | None:
+        """A text that changes with the inputs, the settings and the release. None if an input's state is unknown."""
+        fingerprint = self.tables.fingerprint(*FORECAST_INPUTS)
+        return fingerprint and f"{__version__} {fingerprint} {self.settings}"
+
     def priced_lines(self) -> DataFrame:
         """The order lines of all weeks with their catalogue values."""
         from_files = "order_log" not in self.tables.given
@@ -141,11 +147,8 @@ class Features:
 
     def coming_week(self) -> DataFrame:
         """Features of the holdout week before any of its orders are known, for the series of the week before."""
-        last_week = self.holdout - 1
-        known = self.demand([last_week, *self._lagged_weeks])
-        carried_forward = f"explode(if({WEEK} = {last_week}, array({WEEK}, {self.holdout}), array({WEEK})))"
-        panel = self.lagged_panel(known.withColumn(WEEK, F.expr(carried_forward)))
-        return drop_leaks(_without_label(self._filled(panel.where(self.in_holdout))))
+        panel = self._carried_forward(self.demand([self.holdout - 1, *self._lagged_weeks]))
+        return self._as_stored(drop_leaks(_without_label(self._filled(panel.where(self.in_holdout)))))
 
     def spot_check(self, series: Mapping[str, int], weeks: Sequence[int]) -> DataFrame:
         """One series' cells in some history weeks, each with the `holdout_lag` that points back to it."""
@@ -169,14 +172,35 @@ class Features:
         """The rows of `training_features` and of `holdout_features`, both cut from `all_weeks`."""
         return self.all_weeks.where(self.in_history), _without_label(self.all_weeks.where(self.in_holdout))
 
+    def modelled_cells(self) -> DataFrame:
+        """The train, validation and test cells of `all_weeks`. None is rounded, and test has its real quantity."""
+        return self._modelled(self.all_weeks)
+
     def model_rows(self) -> DataFrame:
         """The train, validation and test cells with their features and their label, which is null for test."""
+        return self._for_models(self.modelled_cells())
+
+    def rows_in_service(self) -> DataFrame:
+        """`model_rows` with the cells of `coming_week` as the test split, from one pass over the orders."""
+        return self._for_models(self._modelled(self._filled(self._carried_forward(self.demand()))))
+
+    def _modelled(self, cells: DataFrame) -> DataFrame:
         weeks = self.settings.weeks
-        modelled = f"{WEEK} BETWEEN {weeks.first_train} AND {weeks.last_validation} OR {self.in_holdout}"
+        modelled = f"{WEEK} BETWEEN {weeks.first_train} AND {weeks.last_labelled} OR {self.in_holdout}"
+        return with_split(cells.where(modelled), weeks)
+
+    def _for_models(self, cells: DataFrame) -> DataFrame:
         label = f"if({self.in_holdout}, NULL, {QUANTITY}) AS {QUANTITY}"
-        rows = with_split(self.all_weeks.where(modelled), weeks)
-        rows = rows.selectExpr(SPLIT, *CELL, label, *[name for name in self.names if name not in CELL])
-        return narrowed_to_fit(rows, leave=CELL) if self.settings.narrow else rows
+        others = [name for name in self.names if name not in CELL]
+        return self._as_stored(cells.selectExpr(SPLIT, *CELL, label, *others))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return narrowed_to_fit(rows) if self.settings.narrow else rows
+
+    def _carried_forward(self, known: DataFrame) -> Panel:
+        """The panel of the known demand, in which the holdout week has the cells of the week before it."""
+        weeks = f"explode(if({WEEK} = {self.holdout - 1}, array({WEEK}, {self.holdout}), array({WEEK})))"
+        return self.lagged_panel(known.withColumn(WEEK, F.expr(weeks)))
 
     def _cleaned(self, orders: DataFrame) -> DataFrame:
         return clean_orders(orders, self.settings.incomplete_orders, calendar=self.settings.calendar)

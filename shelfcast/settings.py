@@ -23,20 +23,28 @@ PRODUCTION_FILL_RULES: FillRules = (("item_cnt", "zero"), ("item_category_id", "
 
 @dataclass(frozen=True)
 class Weeks:
-    """The weeks to train on, to validate on and to forecast. All bounds are inclusive."""
+    """The weeks to train on, to validate on, if any, and to forecast. All bounds are inclusive."""
 
     first_train: int = 26
     last_train: int = 110
-    last_validation: int = 138
+    last_validation: int | None = 138
     holdout: int = 143
 
     def __post_init__(self) -> None:
         if self.last_train < self.first_train:
             raise SettingsError(f"the train range {self.first_train} to {self.last_train} is empty")
-        if self.last_validation <= self.last_train:
+        if self.last_validation is not None and self.last_validation <= self.last_train:
             raise SettingsError(f"the validation range {self.last_train + 1} to {self.last_validation} is empty")
-        if self.holdout <= self.last_validation:
-            raise SettingsError(f"holdout week {self.holdout} must follow validation week {self.last_validation}")
+        if self.holdout <= self.last_labelled:
+            raise SettingsError(f"holdout week {self.holdout} must follow week {self.last_labelled}")
+
+    @property
+    def last_labelled(self) -> int:
+        return self.last_train if self.last_validation is None else self.last_validation
+
+    def up_to(self, week: int) -> "Weeks":
+        """Forecast `week`, and train on everything from the first train week to the one before it."""
+        return Weeks(self.first_train, week - 1, None, week)
 
 
 @dataclass(frozen=True)
@@ -138,6 +146,9 @@ PRODUCTION = ForecastSettings(
     report_missing=True,
 )
 
+# The weekly run outlives any one year, so its lags must hold across New Year.
+IN_SERVICE = ForecastSettings(FeatureSettings(calendar=Calendar(continuous=True)))
+
 
 @dataclass(frozen=True)
 class ArrivalMonths:
@@ -150,6 +161,11 @@ class ArrivalMonths:
         if self.end <= self.start:
             raise SettingsError(f"the months {self.first:%Y-%m} to {self.last:%Y-%m} are an empty range")
 
+    @classmethod
+    def before(cls, day: date, months: int = 3) -> "ArrivalMonths":
+        """So many whole months before the one that holds `day`."""
+        return cls(_first_day(_month_number(day) - months), _first_day(_month_number(day) - 1))
+
     @property
     def start(self) -> date:
         return self.first.replace(day=1)
@@ -157,11 +173,18 @@ class ArrivalMonths:
     @property
     def end(self) -> date:
         """The first day after the last month."""
-        return date(self.last.year + self.last.month // 12, self.last.month % 12 + 1, 1)
+        return _first_day(_month_number(self.last) + 1)
 
     def each(self) -> list[date]:
-        numbers = range(12 * self.first.year + self.first.month - 1, 12 * self.last.year + self.last.month)
-        return [date(number // 12, number % 12 + 1, 1) for number in numbers]
+        return [_first_day(number) for number in range(_month_number(self.first), _month_number(self.last) + 1)]
+
+
+def _month_number(day: date) -> int:
+    return 12 * day.year + day.month - 1
+
+
+def _first_day(month_number: int) -> date:
+    return date(month_number // 12, month_number % 12 + 1, 1)
 
 
 def with_changes[Settings](settings: Settings, changes: Mapping[str, Any]) -> Settings:

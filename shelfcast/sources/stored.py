@@ -77,6 +77,10 @@ class StoredResult:
     def exists(self) -> bool:
         return self.version().number > 0
 
+    def is_made_from(self, source: str | None) -> bool:
+        """Whether the newest version notes this `source`. None stands for an unknown one, which never matches."""
+        return source is not None and self.version().note.get("source") == source
+
     def locations(self) -> list[str]:
         """The folders in force, for readers that do not go through this class."""
         return [f"{self.path}/{folder}" for folder in self._required(self.version()).folders]
