@@ -3,11 +3,11 @@
 import logging
 import sys
 import tomllib
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from shelfcast import queries
@@ -16,6 +16,7 @@ from shelfcast.functions.periods import Calendar
 from shelfcast.names import BASE_MODELS, STACK
 from shelfcast.operators.accuracy import current_forecasts
 from shelfcast.operators.cleaning import clean_catalog
+from shelfcast.plans.cycle import run_cycle
 from shelfcast.plans.features import Features, write_snapshot
 from shelfcast.plans.forecast import run_forecast, score_with_saved
 from shelfcast.plans.inputs import cut_holdout, prepare_inputs
@@ -45,6 +46,11 @@ def forecast(tables: Tables, options: Namespace) -> None:
     run_forecast(tables, options.output, _forecast_settings(options))
 
 
+def cycle(tables: Tables, options: Namespace) -> None:
+    """Take in new exports, refresh the catalogue and the lead times, refit, and forecast the coming week."""
+    run_cycle(tables, options.output, options.run_time, _forecast_settings(options))
+
+
 def snapshot(tables: Tables, options: Namespace) -> None:
     """Save the train, validation and test rows without fitting a model."""
     write_snapshot(Features(tables, _forecast_settings(options).features), options.output)
@@ -116,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("shelfcast", description=__doc__)
-    parser.set_defaults(table=[], separator=None, single_lines=False, store=None)
+    parser.set_defaults(table=[], separator=None, single_lines=False, store=None, weeks=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[Tables, Namespace], None], *groups: ArgumentParser) -> ArgumentParser:
@@ -133,22 +139,32 @@ def _parser() -> ArgumentParser:
     )
     job.add_argument("--separator", help="the separator of tables that are CSV files (default: a comma)")
     job.add_argument("--single-lines", action="store_true", help="no CSV field spans lines, so files can be split")
-    job.add_argument("--continuous-weeks", action="store_true", help="number weeks without jumps at New Year")
+    job.add_argument(
+        "--continuous-weeks",
+        action=BooleanOptionalAction,
+        help="number weeks without jumps at New Year (default: only in `cycle`)",
+    )
     job.add_argument("--base-year", type=int, default=Calendar().base_year, help="the year of week 1")
     job.add_argument("--output", metavar="FOLDER", required=True, help="where the results go")
 
     models = ArgumentParser(add_help=False)
     models.add_argument("--production", action="store_true", help="keep incomplete orders and trim by percentiles")
-    models.add_argument("--weeks", nargs=4, type=int, metavar=("FIRST", "LAST_TRAIN", "LAST_VALIDATION", "HOLDOUT"))
-    models.add_argument("--store", metavar="FOLDER", help="take in the updates that `refresh` keeps in this folder")
+    models.add_argument("--narrow", action="store_true", help="round the snapshot into small types")
     models.add_argument("--settings", metavar="FILE", type=Path, help="a TOML file of changes to the settings")
 
+    history = ArgumentParser(add_help=False)
+    history.add_argument("--weeks", nargs=4, type=int, metavar=("FIRST", "LAST_TRAIN", "LAST_VALIDATION", "HOLDOUT"))
+    history.add_argument("--store", metavar="FOLDER", help="take in the updates that `refresh` keeps in this folder")
+
     months = ArgumentParser(add_help=False)
     months.add_argument("--months", nargs=2, type=_month, default=[], metavar="YYYY-MM", help="first and last arrival")
 
-    add(forecast, job, models)
-    add(snapshot, job, models)
-    scoring = add(score, job, models)
+    add(forecast, job, models, history)
+    add(cycle, job, models).add_argument(
+        "--run-time", type=datetime.fromisoformat, help="an ISO day or time (default: that of the latest order export)"
+    )
+    add(snapshot, job, models, history)
+    scoring = add(score, job, models, history)
     scoring.add_argument("--fitted", metavar="FOLDER", required=True, help="the output of an earlier forecast")
     scoring.add_argument("--model", choices=[*BASE_MODELS, STACK], default="ridge")
     add(prepare, job)
@@ -179,12 +195,14 @@ def _tables(options: Namespace) -> Tables:
 
 
 def _calendar(options: Namespace) -> Calendar:
-    return Calendar(options.continuous_weeks, options.base_year)
+    chosen = options.continuous_weeks
+    return Calendar(options.command is cycle if chosen is None else chosen, options.base_year)
 
 
 def _forecast_settings(options: Namespace) -> ForecastSettings:
     settings = PRODUCTION if options.production else ForecastSettings()
-    settings = replace(settings, features=replace(settings.features, calendar=_calendar(options)))
+    features = replace(settings.features, calendar=_calendar(options), narrow=options.narrow)
+    settings = replace(settings, features=features)
     if options.settings:
         settings = with_changes(settings, tomllib.loads(options.settings.read_text(encoding="utf-8")))
     if options.weeks:

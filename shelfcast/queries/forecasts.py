@@ -11,18 +11,22 @@ from shelfcast.names import (
     BASE_MODELS,
     CATEGORY,
     CELL,
+    DELIVERY,
     FORECAST,
     MODEL,
     QUANTITY,
     STACK,
     TRAIN,
     WEEK,
+    lag_name,
     lag_names,
     prediction_name,
 )
 from shelfcast.operators.splits import in_split
+from shelfcast.plans.cycle import run_cycle
 from shelfcast.plans.features import Features
 from shelfcast.plans.forecast import Forecast, run_forecast, score_with_saved
+from shelfcast.plans.narrowing import measure_narrowing
 from shelfcast.session import scratch_folder
 from shelfcast.settings import LAGS, PRODUCTION, ForecastSettings
 from shelfcast.sources.tables import Tables
@@ -39,6 +43,12 @@ def production_forecast(spark: SparkSession, folder: str, output: str | None = N
     return forecast.scores().drop("mae")
 
 
+def weekly_forecast_cycle(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Take in the exports, refresh the lookups, refit, and return four models' forecasts of the coming week."""
+    forecast = run_cycle(Tables(spark, folder), output or scratch_folder(spark, "cycle"))
+    return forecast.beside_features(DELIVERY, lag_name(QUANTITY, 1))
+
+
 def ridge_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit, save and publish a ridge regression, and return its prediction for every model row."""
     return _predictions(spark, folder, output, "ridge")
@@ -123,6 +133,11 @@ def boosting_curve(spark: SparkSession, folder: str) -> DataFrame:
     return validation.boosting_curve(*_model_rows(spark, folder))
 
 
+def narrowing_impact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save the snapshot in narrow types, and return per split how far that moves the ridge model and its error."""
+    return measure_narrowing(Tables(spark, folder), output or scratch_folder(spark, "narrow"))
+
+
 def _model_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
     features = Features(Tables(spark, folder))
     return features.model_rows(), features.names

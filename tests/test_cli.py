@@ -49,6 +49,15 @@ def test_refresh_carries_all_exports_into_the_store_and_on_to_the_features(spark
     assert rows_of(holdout, "date_block_num", "delivery", "item_ids_char_avg_item_price_lag_1") == [(14, 4, 5.5)]
 
 
+def test_the_cycle_takes_its_run_time_and_base_year_and_may_narrow(spark, folder, output, tmp_path):
+    (tmp_path / "small.toml").write_text('models = ["ridge"]\n[features]\nlags = [1]\n')
+    options = f"--run-time 2018-04-09T06:00 --base-year 2015 --narrow --settings {tmp_path}/small.toml"
+    assert main(f"cycle --tables {folder} {options} --output {output}".split()) == 0
+    # 2015 has 53 weeks, which only the continuous count allows for.
+    assert rows_of(ForecastFiles(spark, output).read(), "date_block_num", "item_id") == [(53 + 52 + 52 + 15, 10)]
+    assert ("item_cnt_day_lag_1", "smallint") in StoredTable(spark, f"{output}/snapshot").read().dtypes
+
+
 @pytest.mark.parametrize(("months", "routes"), [("2020-03 2020-03", 1), ("2019-11 2020-02", 0)])
 def test_lead_times_cover_the_chosen_months(spark, folder, output, months, routes):
     assert main(f"lead-times --tables {folder} --months {months} --output {output}".split()) == 0
