@@ -2,13 +2,14 @@
 
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from shelfcast.errors import EmptySplitError, InputError
-from shelfcast.models import forest
+from shelfcast.models import blocks, forest
 from shelfcast.models.binning import bin_edges
 from shelfcast.models.boosted import BoostedModel
 from shelfcast.models.forest import ForestModel
@@ -127,6 +128,21 @@ def test_the_division_of_the_work_does_not_change_the_forest(spark, fitted, monk
     assert second == approx(first, rel=1e-13)
 
 
+def test_trees_grown_in_many_blocks_share_one_copy_of_the_rows_to_score(spark, fitted):
+    with patch.object(blocks, "_in_turn", side_effect=blocks._in_turn) as shuffle:
+        fitted["forest"].predict(planted(spark, 0, 2000), ["id"], "forecast")
+    [dealt] = [call.args[0] for call in shuffle.call_args_list if "rows" in call.args[0].columns]
+    assert rows_of(dealt, "sum(size)") == [(2000,)]
+
+
+@pytest.mark.parametrize("train_rows", [1000, 9000])
+def test_the_size_of_the_scoring_blocks_does_not_change_a_forecast(spark, fitted, monkeypatch, train_rows):
+    rows = planted(spark, 5000, 7000)
+    expected = dict(fitted["forest"].predict(rows, ["id"], "forecast").collect())
+    monkeypatch.setattr(blocks, "_TRAIN_ROWS_PER_SCORING_BLOCK", train_rows)
+    assert dict(fitted["forest"].predict(rows, ["id"], "forecast").collect()) == approx(expected, rel=1e-13)
+
+
 def test_scoring_a_crowd_of_copies_gives_each_the_same_forecast(spark, fitted):
     one = planted(spark, 3, 4)
     crowd = one.selectExpr("*", "explode(sequence(1, 400000)) AS copy")
