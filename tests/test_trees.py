@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
@@ -143,6 +144,24 @@ def test_the_size_of_the_scoring_blocks_does_not_change_a_forecast(spark, fitted
     assert dict(fitted["forest"].predict(rows, ["id"], "forecast").collect()) == approx(expected, rel=1e-13)
 
 
+def test_the_shuffled_rows_of_a_batch_of_trees_are_freed_once_it_is_grown(spark, monkeypatch):
+    folders = [Path(folder) for folder in spark._jsc.sc().env().blockManager().getLocalDiskDirs()]
+    plans, earlier = [], set()
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def grow_subtrees(*arguments):
+        earlier.update(shuffle_files())
+        # Holding on to the plan keeps a garbage collection from freeing its files.
+        plans.append(blocks.grow_subtrees(*arguments))
+        return plans[-1]
+
+    monkeypatch.setattr(forest, "grow_subtrees", grow_subtrees)
+    ForestModel.fit(planted(spark, 0, 300), FEATURES, "y", ["id"], FOREST)
+    assert plans and shuffle_files() <= earlier
+
+
 def test_scoring_a_crowd_of_copies_gives_each_the_same_forecast(spark, fitted):
     one = planted(spark, 3, 4)
     crowd = one.selectExpr("*", "explode(sequence(1, 400000)) AS copy")
