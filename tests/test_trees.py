@@ -7,6 +7,8 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pytest import approx
 
 from shelfcast.errors import EmptySplitError, InputError
@@ -185,6 +187,23 @@ def test_a_constant_label_grows_no_split(spark, count):
     assert rows_of(model.predict(rows, [], "forecast")) == [(0.1,)] * count
 
 
+def test_boosting_agrees_with_mllib(spark):
+    values = [f"CAST(pmod(xxhash64(id, {seed}), 9) AS DOUBLE) AS {name}" for seed, name in enumerate("abc")]
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id", *values).selectExpr("*", "a * b - c + sin(id) AS label")
+    model = BoostedModel.fit(rows, list("abc"), "label", ["id"], BoostingSettings(trees=3, max_depth=4))
+    vectors = VectorAssembler(inputCols=list("abc"), outputCol="features").transform(rows)
+    # MLlib fits a tree to the gradient of the squared error, which is twice the residual.
+    other = GBTRegressor(maxIter=3, maxDepth=4, stepSize=0.15, minInstancesPerNode=20).fit(vectors)
+    expected = dict(other.transform(vectors).select("id", "prediction").collect())
+    assert dict(model.predict(rows, ["id"], "forecast").collect()) == approx(expected, abs=1e-8)
+
+
+def test_boosting_finds_a_split_that_few_of_many_rows_show(spark):
+    rows = spark.range(600_000).selectExpr("id", "if(id = 7, 1D, 0D) AS rare", "if(id = 7, 50D, 0D) AS y")
+    model = BoostedModel.fit(rows, ["rare"], "y", ["id"], BoostingSettings(trees=1, max_depth=1, min_leaf_rows=1))
+    assert rows_of(model.predict(rows.where("id IN (7, 8)"), ["id"], "forecast")) == [(7, 50), (8, 0)]
+
+
 def test_the_forest_ranks_the_lags_of_the_quantity_first(spark, sample_folder):
     ranked = forecasts.forest_importance(spark, sample_folder).toPandas().sort_values("importance_rank")
     assert ranked.importance_rank.tolist() == list(range(1, 58)) and ranked.importance.is_monotonic_decreasing
