@@ -37,8 +37,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {"csv": {**CSV_OPTIONS, "lineSep": "\n"}}
-_READ_OPTIONS = {"csv": {**_WRITE_OPTIONS["csv"], "multiLine": True, "mode": "FAILFAST"}, "json": {"mode": "FAILFAST"}}
+_CSV_LINES = {**CSV_OPTIONS, "lineSep": "\n"}
+# One task must read the whole of a file whose fields may span lines, so such files are kept short.
+_WRITE_OPTIONS = {"csv": {**_CSV_LINES, "maxRecordsPerFile": 100_000}}
+_READ_OPTIONS = {"csv": {**_CSV_LINES, "multiLine": True, "mode": "FAILFAST"}, "json": {"mode": "FAILFAST"}}
 
 
 @dataclass(frozen=True)

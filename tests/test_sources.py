@@ -112,6 +112,15 @@ def test_any_text_survives_the_cut(spark, output):
     assert rows_of(files.read().drop("split")) == rows_of(lines)
 
 
+def test_a_long_log_from_one_task_is_read_back_by_several(spark, output):
+    line = small_table(spark, [(*order(9, 1, 1, 1.0), "two\nlines", "a", "b")], ORDER_LOG)
+    files = cut_holdout(spark.range(0, 250_000, 1, 1).crossJoin(line.hint("broadcast")).drop("id"), output)
+    tasks = files.read().selectExpr("spark_partition_id() AS task", "input_file_name() AS file")
+    parts = tasks.groupBy("task", "file").count().collect()
+    assert sorted(part["count"] for part in parts) == [50_000, 100_000, 100_000]
+    assert len({part.task for part in parts}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_prepared_tables_have_the_kept_rows_and_no_nulls(spark, awkward_folder, output):
     prepare_inputs(Tables(spark, awkward_folder), output)
     for account in prepare_inputs(Tables(spark, awkward_folder), output).collect():
