@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.expressions import in_small_methods
+
 _GREATEST = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
 # Totals of the same quantities in another order differ by less than this share of their size.
 _SUMMING_ERROR = 1e-12
@@ -43,8 +45,9 @@ def narrowed(rows: DataFrame, rules: Sequence[Narrowing] = PANEL_TYPES) -> DataF
         if rule is None:
             return name
         value = f"try_cast({_rounded(name) if rule.rounded else name} AS {rule.data_type})"
-        overflow = f"if({name} IS NULL, NULL, raise_error('{name} does not fit {rule.data_type}'))"
-        return f"coalesce({value}, {overflow}) AS {name}"
+        # Marking the message changes how the projection is compiled, and costs a value that fits nothing.
+        message = in_small_methods(f"concat('{name} does not fit {rule.data_type}: ', {name})")
+        return f"coalesce({value}, if({name} IS NULL, NULL, raise_error({message}))) AS {name}"
 
     return rows.selectExpr(*map(cast, rows.columns))
 

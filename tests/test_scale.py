@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import SettingsError
 from shelfcast.operators.demand import batch_demand, weekly_demand
 from shelfcast.operators.joins import BROADCAST_VALUES, lookup_join
+from shelfcast.operators.narrowing import narrowed
 from shelfcast.operators.panel import Panel
 from shelfcast.plans.features import Features
 from shelfcast.queries import accuracy, features, orders, panel, profiles, updates
@@ -101,6 +102,11 @@ def test_the_cells_of_the_panel_are_never_shuffled(cluster, sample_folder, plan_
     assert shuffles(plan_of(panel.series_coverage(cluster, sample_folder))) == 0
 
 
+def test_narrowing_is_not_compiled_into_one_large_method(cluster, plan_of):
+    rows = cluster.range(9).selectExpr(*[f"rand({lag}) AS item_cnt_day_lag_{lag}" for lag in range(50)])
+    assert plan_of(narrowed(rows)).splitlines()[1].startswith("Project")
+
+
 def test_a_search_for_a_few_weeks_reaches_the_scan(cluster, sample_folder, plan_of):
     plan = plan_of(accuracy.align_predictions(cluster, sample_folder))
     assert re.search(r"PushedFilters: .*StringContains\(order_date,9\.2020 \)", plan)
