@@ -17,6 +17,9 @@ from shelfcast.names import (
     QUANTITY,
     SKU,
     SPLIT,
+    TEST,
+    TRAIN,
+    VALIDATION,
     WAREHOUSE,
     WEEK,
     feature_names,
@@ -241,7 +244,7 @@ def _without_label(cells: DataFrame) -> DataFrame:
 
 def snapshot_table(spark: SparkSession, output: str) -> StoredTable:
     """The stored model rows, with a folder per split so that each can be read alone."""
-    return StoredTable(spark, f"{output}/snapshot", partition_by=SPLIT)
+    return StoredTable(spark, f"{output}/snapshot", partition_by=SPLIT, partition_values=(TRAIN, VALIDATION, TEST))
 
 
 def write_snapshot(features: Features, output: str, note: Mapping[str, Any] | None = None) -> StoredTable:

@@ -16,7 +16,8 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.session import materialize_and_measure, small_table
@@ -132,7 +133,8 @@ class StoredTable(StoredResult):
     Each version records its columns, so reading never infers types. With a declared `schema`,
     writes are checked against it and the table reads as empty until the first one. `clustered`
     suits a table of many partitions: it brings each one's rows together before they are written,
-    in as many tasks as its size calls for.
+    in as many tasks as its size calls for. `partition_values` suits a table of few partitions: it
+    lists all that can occur, and each is written alone, which spares Spark sorting the rows by them.
     """
 
     def __init__(
@@ -144,12 +146,14 @@ class StoredTable(StoredResult):
         file_format: Literal["parquet", "csv", "json"] = "parquet",
         partition_by: str | None = None,
         clustered: bool = False,
+        partition_values: Collection[str] = (),
     ) -> None:
         super().__init__(spark, path)
         self.schema = schema
         self.file_format = file_format
         self.partition_by = partition_by
         self.clustered = clustered
+        self.partition_values = partition_values
 
     def read(self, partitions: Iterable[int | str] | None = None, version: Version | None = None) -> DataFrame:
         """The rows of `version` or of the newest one. Only the folders of `partitions` are listed."""
@@ -201,6 +205,16 @@ class StoredTable(StoredResult):
 
     def _write_run(self, rows: DataFrame, run: str) -> list[str]:
         target, options = f"{self.path}/{run}", _WRITE_OPTIONS.get(self.file_format, {})
+        if self.partition_values:
+            written = []
+            for value in sorted(self.partition_values):
+                folder, counted = f"{self.partition_by}={value}", Observation()
+                part = rows.where(F.col(self.partition_by) == value).drop(self.partition_by)
+                part = part.observe(counted, F.expr("count(*) AS rows"))
+                part.write.save(f"{target}/{folder}", self.file_format, **options)
+                if counted.get["rows"]:
+                    written.append(f"{run}/{folder}")
+            return written
         if self.clustered:
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.save(target, self.file_format, partitionBy=self.partition_by, **options)

@@ -14,7 +14,7 @@ from shelfcast.operators.demand import batch_demand, weekly_demand
 from shelfcast.operators.joins import BROADCAST_VALUES, lookup_join
 from shelfcast.operators.narrowing import narrowed
 from shelfcast.operators.panel import Panel
-from shelfcast.plans.features import Features
+from shelfcast.plans.features import Features, snapshot_table
 from shelfcast.queries import accuracy, features, orders, panel, profiles, updates
 from shelfcast.session import CHECKPOINT_DIR, materialize, scratch_folder, shared_folder
 from shelfcast.settings import Caps
@@ -107,6 +107,20 @@ def test_narrowing_is_not_compiled_into_one_large_method(cluster, plan_of):
     assert plan_of(narrowed(rows)).splitlines()[1].startswith("Project")
 
 
+def test_the_snapshot_is_written_without_sorting_its_rows(spark, output):
+    def plans():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(5)
+        return [latest.apply(place).physicalPlanDescription() for place in range(latest.size())]
+
+    rows = spark.range(100).selectExpr("if(id % 4 = 0, 'test', 'train') AS split", "id")
+    snapshot = snapshot_table(spark, output).replace(rows)
+    writes = [plan for plan in plans() if output in plan]
+    assert writes and not any(re.search(r"Sort", plan) for plan in writes)
+    assert snapshot.version().partitions == {"train", "test"}
+    assert_same_rows(snapshot.read(), rows)
+
+
 def test_a_search_for_a_few_weeks_reaches_the_scan(cluster, sample_folder, plan_of):
     plan = plan_of(accuracy.align_predictions(cluster, sample_folder))
     assert re.search(r"PushedFilters: .*StringContains\(order_date,9\.2020 \)", plan)
