@@ -1,5 +1,6 @@
 """The forest and the boosted trees, on rows with a planted signal."""
 
+import pickle
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -7,6 +8,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pytest import approx
@@ -16,7 +18,7 @@ from shelfcast.models import blocks, forest
 from shelfcast.models.binning import bin_edges
 from shelfcast.models.boosted import BoostedModel
 from shelfcast.models.forest import ForestModel
-from shelfcast.models.trees import LEAF_CUT, NODE, Limits, bootstrap, candidate_features, descend, grow
+from shelfcast.models.trees import LEAF_CUT, NODE, Limits, Rows, bootstrap, candidate_features, descend, grow
 from shelfcast.queries import forecasts
 from shelfcast.settings import BoostingSettings, ForestSettings
 from tests.support import rmse, rows_of, run_sql
@@ -80,6 +82,14 @@ def test_every_tree_draws_its_own_rows_and_every_node_its_own_features():
     assert len(sets) == 25 * 24 * 23 // 6 and 45 < min(sets.values()) and max(sets.values()) < 135
 
 
+def test_rows_drawn_in_a_task_have_the_dtype_that_numpy_adds_up_fast():
+    keys = np.arange(100, dtype=np.uint64)
+    draw, label = pickle.loads(cloudpickle.dumps((bootstrap, np.arange(100))))
+    rows = Rows.drawn(np.zeros(100, np.intp), label, draw(np.uint64(1), keys))
+    assert rows.mass.dtype is rows.total.dtype is np.dtype(np.int64)
+    assert rows.total.sum() == bootstrap(np.uint64(1), keys) @ label
+
+
 def test_bin_edges_are_the_exact_quantiles_of_all_rows(spark):
     awkward = ["tan(id) AS wide", "if(id = 9, 7, 0) AS rare", "0D * tan(id) AS zero"]
     rows = planted(spark, 0, 70_000).selectExpr("*", *awkward)
