@@ -14,13 +14,15 @@ from pyspark.ml.regression import GBTRegressor
 from pytest import approx
 
 from shelfcast.errors import EmptySplitError, InputError
-from shelfcast.models import blocks, forest
+from shelfcast.models import binning, blocks, forest
 from shelfcast.models.binning import bin_edges
 from shelfcast.models.boosted import BoostedModel
 from shelfcast.models.forest import ForestModel
 from shelfcast.models.trees import LEAF_CUT, NODE, Limits, Rows, bootstrap, candidate_features, descend, grow
+from shelfcast.names import CELL
+from shelfcast.plans.forecast import Forecast
 from shelfcast.queries import forecasts
-from shelfcast.settings import BoostingSettings, ForestSettings
+from shelfcast.settings import BoostingSettings, ForecastSettings, ForestSettings
 from tests.support import rmse, rows_of, run_sql
 
 FEATURES = ["step", "slope", "noise", "flat"]
@@ -99,6 +101,19 @@ def test_bin_edges_are_the_exact_quantiles_of_all_rows(spark):
         assert found.tolist() == wanted.tolist()
 
 
+@pytest.mark.parametrize(("bins", "passes"), [(32, 1), (8, 2)])
+def test_tree_models_with_as_many_bins_find_their_edges_once(spark, output, bins, passes):
+    cell = [f"id AS {name}" for name in CELL]
+    rows = planted(spark, 0, 300).coalesce(1).selectExpr("'train' AS split", *cell, *FEATURES, "y AS item_cnt_day")
+    settings = ForecastSettings(boosting=BoostingSettings(1, 1), forest=ForestSettings(1, 1, bins=bins))
+    forecast = Forecast(rows, FEATURES, output, settings)
+    with patch.object(binning, "materialize", side_effect=binning.materialize) as counted:
+        models = {32: forecast.base_model("boosted"), bins: forecast.base_model("forest")}
+    assert counted.call_count == passes
+    for size, model in models.items():
+        assert all(map(np.array_equal, model.edges, bin_edges(rows, FEATURES, size)))
+
+
 @pytest.mark.parametrize("name", MODELS)
 def test_unseen_rows_are_predicted_well(spark, fitted, name):
     unseen = fitted[name].predict(planted(spark, 6000, 9000), ["id", "y"], "forecast").toPandas()
