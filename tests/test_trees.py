@@ -14,7 +14,7 @@ from pyspark.ml.regression import GBTRegressor
 from pytest import approx
 
 from shelfcast.errors import EmptySplitError, InputError
-from shelfcast.models import binning, blocks, forest
+from shelfcast.models import binning, blocks, forest, trees
 from shelfcast.models.binning import bin_edges
 from shelfcast.models.boosted import BoostedModel
 from shelfcast.models.forest import ForestModel
@@ -76,6 +76,21 @@ def test_every_split_is_the_best_that_brute_force_finds():
     assert check(0, np.flatnonzero(weight)) == approx(gains.sum())
 
 
+def test_scoring_looks_up_one_value_of_the_tree_and_one_bin_per_step():
+    random = np.random.default_rng(2)
+    bins = random.integers(256, size=(500, 300), dtype=np.uint8)
+    nodes = np.zeros(511, NODE)
+    nodes["left"], nodes["cut"] = np.append(2 * np.arange(255) + 1, np.arange(255, 511)), LEAF_CUT
+    nodes["feature"][:255], nodes["cut"][:255] = random.integers(300, size=255), random.permutation(255)
+    expected = np.zeros(500, int)
+    for _ in range(8):
+        here = nodes[expected]
+        expected = here["left"] + (bins[np.arange(500), here["feature"]] > here["cut"])
+    with patch.object(trees, "_at", side_effect=trees._at) as lookup:
+        assert descend(nodes, 0, bins).tolist() == expected.tolist()
+    assert sum(len(call.args[1]) for call in lookup.call_args_list) <= 500 * (2 * 8 + 1)
+
+
 def test_every_tree_draws_its_own_rows_and_every_node_its_own_features():
     keys = np.arange(200_000, dtype=np.uint64)
     weights = np.array([bootstrap(name, keys * keys) for name in np.uint64([2**40, 2**41])])
