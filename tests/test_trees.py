@@ -17,6 +17,7 @@ from shelfcast.errors import EmptySplitError, InputError
 from shelfcast.models import binning, blocks, forest, trees
 from shelfcast.models.binning import bin_edges
 from shelfcast.models.boosted import BoostedModel
+from shelfcast.models.chunks import Chunk, Deck
 from shelfcast.models.forest import ForestModel
 from shelfcast.models.trees import LEAF_CUT, NODE, Limits, Rows, bootstrap, candidate_features, descend, grow
 from shelfcast.names import CELL
@@ -186,6 +187,19 @@ def test_the_size_of_the_scoring_blocks_does_not_change_a_forecast(spark, fitted
     assert dict(fitted["forest"].predict(rows, ["id"], "forecast").collect()) == approx(expected, rel=1e-13)
 
 
+def test_dealt_rows_arrive_unchanged_and_take_less_room_than_their_columns():
+    random = np.random.default_rng(3)
+    bins = np.empty((40, 6000), np.uint8)
+    bins[::2] = random.integers(32, size=(20, 600)).repeat(10, axis=1)
+    bins[1::2] = random.integers(32, size=(20, 200))[:, random.integers(200, size=6000)]
+    rows = Chunk(random.integers(3, size=6000, dtype=np.uint8), random.integers(2, size=6000), bins)
+    places = np.flatnonzero(rows.key)
+    dealt = Deck.of(rows).deal(rows.key, places)
+    assert all(map(np.array_equal, Deck.pick_up(dealt), rows.at(places)))
+    assert Deck.pick_up(dealt).bins.flags.c_contiguous
+    assert len(dealt) < 0.6 * len(rows.at(places).pack())
+
+
 def test_the_shuffled_rows_of_a_batch_of_trees_are_freed_once_it_is_grown(spark, monkeypatch):
     folders = [Path(folder) for folder in spark._jsc.sc().env().blockManager().getLocalDiskDirs()]
     plans, earlier = [], set()
