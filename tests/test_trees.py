@@ -14,7 +14,7 @@ from pyspark.ml.regression import GBTRegressor
 from pytest import approx
 
 from shelfcast.errors import EmptySplitError, InputError
-from shelfcast.models import binning, blocks, forest, trees
+from shelfcast.models import binning, blocks, boosted, forest, trees
 from shelfcast.models.binning import bin_edges
 from shelfcast.models.boosted import BoostedModel
 from shelfcast.models.chunks import Chunk, Deck
@@ -252,6 +252,27 @@ def test_boosting_agrees_with_mllib(spark):
     assert dict(model.predict(rows, ["id"], "forecast").collect()) == approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize(("width", "size"), [(4, 32), (5, 32), (5, 256)])
+def test_boosting_counts_each_feature_exactly_in_pairs_or_alone(spark, width, size):
+    random = np.random.default_rng(4)
+    bins, label = random.integers(size, size=(width, 900), dtype=np.uint8), random.integers(-(2**50), 2**50, 900)
+    tree = np.array([(1, 2, 9, 0, 0), (1, 0, LEAF_CUT, 1, 0), (2, 0, LEAF_CUT, 1, 0)], NODE)
+    rows = spark.sparkContext.parallelize([(None, label, bins)], 2)
+    found = boosted._histograms(rows, tree, np.array([2, 1]), width, size)
+    in_bin = bins[:, None, :] == np.arange(size)[:, None]
+    expected = [[in_bin @ (1 * side), in_bin @ (label * side)] for side in (bins[2] > 9, bins[2] <= 9)]
+    assert np.array_equal(found, expected)
+
+
+@pytest.mark.parametrize(("subsample", "cached_keys"), [(1, False), (0.5, True)])
+def test_boosting_caches_the_keys_of_rows_only_to_sample_by_them(spark, subsample, cached_keys):
+    with patch.object(boosted, "_grow", side_effect=boosted._grow) as grown:
+        BoostedModel.fit(planted(spark, 0, 600), FEATURES, "y", ["id"], BoostingSettings(2, 1, subsample=subsample))
+    chunks = grown.call_args.args[0].collect()
+    assert {key is not None for key, _, _ in chunks} == {cached_keys}
+    assert sum(len(label) for _, label, _ in chunks) == approx(600 * subsample, rel=0.15)
+
+
 def test_boosting_finds_a_split_that_few_of_many_rows_show(spark):
     rows = spark.range(600_000).selectExpr("id", "if(id = 7, 1D, 0D) AS rare", "if(id = 7, 50D, 0D) AS y")
     model = BoostedModel.fit(rows, ["rare"], "y", ["id"], BoostingSettings(trees=1, max_depth=1, min_leaf_rows=1))
