@@ -7,14 +7,16 @@ from pathlib import Path
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 from pytest import approx
 
 from shelfcast.errors import EmptySplitError, InputError
-from shelfcast.models import binning, blocks, boosted, forest, trees
+from shelfcast.models import binning, blocks, boosted, forest, trees, validation
 from shelfcast.models.binning import bin_edges
 from shelfcast.models.boosted import BoostedModel
 from shelfcast.models.chunks import Chunk, Deck
@@ -279,6 +281,23 @@ def test_boosting_finds_a_split_that_few_of_many_rows_show(spark):
     assert rows_of(model.predict(rows.where("id IN (7, 8)"), ["id"], "forecast")) == [(7, 50), (8, 0)]
 
 
+def test_the_curve_builds_the_train_features_no_more_often_than_the_fit_does(spark):
+    built, settings = spark.sparkContext.accumulator(0), BoostingSettings(trees=2, max_depth=2)
+
+    def counted(values: pa.Array) -> pa.Array:
+        built.add(len(values))
+        return values
+
+    split, cell = "if(id < 600, 'train', 'validation') AS split", [f"id AS {name}" for name in CELL]
+    rows = planted(spark, 0, 700).coalesce(1).selectExpr(split, *cell, *FEATURES, "y AS item_cnt_day")
+    watched = rows.withColumn("step", F.arrow_udf(counted, "double")("step"))
+    curve = validation.boosting_curve(watched, FEATURES, settings).toPandas()
+    assert built.value == 2 * 600 + 100
+    train = rows.where("split = 'train'")
+    model = BoostedModel.fit(train, FEATURES, "item_cnt_day", CELL, settings)
+    assert curve.train_rmse[1:].tolist() == approx(model.rmse_by_tree(train, "item_cnt_day"), abs=1e-9)
+
+
 def test_the_forest_ranks_the_lags_of_the_quantity_first(spark, sample_folder):
     ranked = forecasts.forest_importance(spark, sample_folder).toPandas().sort_values("importance_rank")
     assert ranked.importance_rank.tolist() == list(range(1, 58)) and ranked.importance.is_monotonic_decreasing
