@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.metrics import mae, rmse
 from shelfcast.models.ridge import RidgeModel
-from shelfcast.names import CELL, QUANTITY, SPLIT, TRAIN
+from shelfcast.names import CELL, QUANTITY, SKU, SPLIT, TRAIN, WAREHOUSE, WEEK
 from shelfcast.operators.columns import aggregate
 from shelfcast.operators.splits import in_split, require_splits
 from shelfcast.plans.features import Features, write_snapshot
@@ -38,4 +38,6 @@ def measure_narrowing(tables: Tables, output: str, settings: ForecastSettings =
         "mean_gap": mae("full_pred - narrow_pred"),
         "max_gap": "max(abs(full_pred - narrow_pred))",
     }
-    return aggregate(full.join(narrow, CELL), [SPLIT], measures)
+    # Spark sorts by the first key alone and fetches whole rows only to break its ties. The cells of an item are
+    # few and lie together, while those of a week grow with the catalogue.
+    return aggregate(full.join(narrow, [*SKU, WEEK, WAREHOUSE]), [SPLIT], measures)

@@ -1,5 +1,7 @@
 """The snapshot in narrow types, and what it costs in accuracy."""
 
+import re
+
 import pandas as pd
 import pytest
 from pytest import approx
@@ -50,6 +52,15 @@ def test_only_the_train_split_must_have_rows(spark, shop):
         narrowing_impact(spark, shop(order_log=[order(120, 1, 1, 1)]).folder)
 
 
+def test_the_two_predictions_of_many_cells_meet_sorted_by_item_first(spark, shop, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = narrowing_impact(session, shop(order_log=[order(50, 1, 1, 2.5)]).folder)
+    result.explain()
+    assert re.findall(r"SortMergeJoin \[(\w+)#", capsys.readouterr().out) == ["item_id"]
+    assert rows_of(result) == [("train", 1, 0, 0.5, 0.5, 0.5)]
+
+
 def test_the_order_of_addition_does_not_decide_how_a_half_is_rounded(spark):
     totals = [[2.4999999999999996], [2.5000000000000004], [3.4999999999999996], [2.500001], [3.499999]]
     rows = narrowed(small_table(spark, totals, "item_cnt_day double"))
